@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from larderwatch.models import country_clusters, forecast, gdp_regression, hazard_category, risk
-from larderwatch.reports.queries import read_indicator_tables
+from larderwatch.reports.indicators import read_indicator_tables
 from larderwatch.sources.store import open_store
 from larderwatch.sources.tables import read_table, read_tables
 

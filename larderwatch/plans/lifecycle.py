@@ -5,12 +5,12 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from larderwatch.execution import small_frame
 from larderwatch.schemas import ALERT_TABLES, BIGINT, PUBLISHED_TABLES, SCHEMAS, STAGED_TABLES, TEXT, Alerts, schema
-from larderwatch.sources.store import Append, Snapshot, Store
+from larderwatch.sources.store import Append, Snapshot, Store, open_store
 from larderwatch.sources.tables import table_path
 
 log = logging.getLogger(__name__)
@@ -59,6 +59,13 @@ def import_tables(store: Store, data_dir: str, tables: Sequence[str] = ALERT_TAB
     return before.write(*copies).commit("import tables", audit=tables)
 
 
+def rehearsal_store(spark: SparkSession, data_dir: str, tables: Sequence[str], link: bool = True) -> Store:
+    """A scratch store holding copies, shallow by default, of the given tables of a data folder."""
+    store = open_store(spark)
+    import_tables(store, data_dir, tables, link)
+    return store
+
+
 def clear_tables(store: Store, action: str = "all") -> Snapshot:
     """Empty the six tables ("truncate"), remove them ("delete") or do both ("all"). Missing ones are no error.
 

@@ -15,11 +15,12 @@ from pyspark.sql import functions as F
 from larderwatch.execution import materialize, scratch_folder, small_frame, use_all_cores
 from larderwatch.functions.text import fit_width
 from larderwatch.plans import backfill, lifecycle, loads, merge, publishing, quality, staging
+from larderwatch.plans.lifecycle import rehearsal_store
 from larderwatch.plans.publishing import MergeRules, with_child_counts
 from larderwatch.schemas import ALERT_TABLES, BIGINT, BOOLEAN, PUBLISHED_TABLES, TEXT, schema
 from larderwatch.sources import files
 from larderwatch.sources.landing import write_json_lines
-from larderwatch.sources.store import Overwrite, Store, open_store
+from larderwatch.sources.store import Overwrite, open_store
 from larderwatch.sources.tables import read_published, read_staged, read_table
 
 # Field widths of the fixed-width export.
@@ -29,13 +30,6 @@ HEADLINE_COLUMNS = ("reference", "subject", "notification_date", "last_update",
 _NOTIFICATION_TABLES = ("notifications", "staged_notifications")
 
 
-def rehearsal_store(spark: SparkSession, data_dir: str, tables: Sequence[str], link: bool = True) -> Store:
-    """A scratch store holding copies, shallow by default, of the given tables of a data folder."""
-    store = open_store(spark)
-    lifecycle.import_tables(store, data_dir, tables, link)
-    return store
-
-
 def create_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set up a store that has only its two notification tables, twice, and list the columns of all six."""
     store = rehearsal_store(spark, data_dir, _NOTIFICATION_TABLES)

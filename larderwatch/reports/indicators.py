@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larderwatch.execution import concurrently
@@ -16,6 +16,7 @@ from larderwatch.functions.conversions import finite_number, four_digit_year, wi
 from larderwatch.functions.text import loose_name, reporter_name
 from larderwatch.operators.histogram import weighted_histogram
 from larderwatch.sources.store import Overwrite, Snapshot, Store
+from larderwatch.sources.tables import read_tables
 
 SMOKING_INDICATOR = "Percentage of youth who currently smoke cigarettes"
 UNREADABLE_GDP = "unreadable_gdp"
@@ -40,6 +41,11 @@ class IndicatorTables(NamedTuple):
         )
 
 
+def read_indicator_tables(spark: SparkSession, data_dir: str) -> IndicatorTables:
+    """The notifications and the two indicator tables of a data folder."""
+    return IndicatorTables(*read_tables(spark, data_dir, "notifications", "country_gdp", "youth_tobacco"))
+
+
 def reporter_and_year(notifications: DataFrame, *carry: str) -> DataFrame:
     """Each notification's reporting ``country`` and ``year``."""
     country = reporter_name(F.col("notification_from"))

@@ -10,11 +10,11 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from larderwatch.execution import concurrently, materialize, scratch_folder
+from larderwatch.plans.lifecycle import rehearsal_store
 from larderwatch.plans.publishing import publish_staged
-from larderwatch.plans.queries import rehearsal_store
 from larderwatch.reports import dashboard, facts, indicator_files, indicators
 from larderwatch.reports.dashboard import OPENING_SELECTION, Selection
-from larderwatch.reports.indicators import IndicatorTables
+from larderwatch.reports.indicators import read_indicator_tables
 from larderwatch.schemas import ALERT_TABLES
 from larderwatch.sources import files
 from larderwatch.sources.landing import write_csv
@@ -24,12 +24,6 @@ from larderwatch.sources.tables import read_published, read_table
 PESTICIDE_ORIGINS = Selection(dimension="origin", years=(2005, 2019), category="alert", hazard="pesticide traces")
 
 
-def read_indicator_tables(spark: SparkSession, data_dir: str) -> IndicatorTables:
-    """The notifications and the two indicator tables of a data folder."""
-    names = ("notifications", "country_gdp", "youth_tobacco")
-    return IndicatorTables(*(read_table(spark, data_dir, name) for name in names))
-
-
 def _opening_instances(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboard.selected_instances(read_published(spark, data_dir))
 

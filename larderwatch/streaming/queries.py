@@ -11,8 +11,9 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from larderwatch.execution import concurrently, scratch_folder, use_all_cores
+from larderwatch.plans.lifecycle import rehearsal_store
 from larderwatch.plans.publishing import with_child_counts
-from larderwatch.plans.queries import HEADLINE_COLUMNS, rehearsal_store
+from larderwatch.plans.queries import HEADLINE_COLUMNS
 from larderwatch.schemas import PUBLISHED_TABLES
 from larderwatch.sources import files
 from larderwatch.sources.landing import replay
