@@ -2,24 +2,22 @@
 
 from __future__ import annotations
 
-import itertools
 import math
 
 
 def _incomplete_beta(a: float, b: float, x: float) -> float:
-    """The regularized incomplete beta function, by its hypergeometric series (DLMF 8.17.8)."""
+    """The regularized incomplete beta function, by its continued fraction (DLMF 8.17.22), from the deep end up."""
     if x <= 0:
         return 0.0
     if x > (a + 1) / (a + b + 2):
         return 1 - _incomplete_beta(b, a, 1 - x)
-    term = total = 1.0
-    for k in itertools.count():
-        term *= x * (a + b + k) / (a + 1 + k)
-        total += term
-        if term < 1e-17 * total:
-            break
+    fraction = 1.0
+    for m in range(100 + 10 * math.isqrt(math.ceil(a + b)), -1, -1):
+        fraction = 1 - x * (a + m) * (a + b + m) / ((a + 2 * m) * (a + 2 * m + 1)) / fraction
+        if m:
+            fraction = 1 + x * m * (b - m) / ((a + 2 * m - 1) * (a + 2 * m)) / fraction
     log_beta = math.lgamma(a) + math.lgamma(b) - math.lgamma(a + b)
-    return math.exp(a * math.log(x) + b * math.log1p(-x) - log_beta) * total / a
+    return math.exp(a * math.log(x) + b * math.log1p(-x) - log_beta) / (a * fraction)
 
 
 def f_tail(statistic: float, model_freedom: int, residual_freedom: int) -> float:

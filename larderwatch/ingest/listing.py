@@ -40,6 +40,11 @@ def page_dates(html: Column) -> Column:
     return F.sort_array(F.array_compact(dates), asc=False)
 
 
+def seek_date(html: Column) -> Column:
+    """The date that places a page in time: its third newest, or null if it has fewer."""
+    return F.get(page_dates(html), STRAY_DATES)
+
+
 def page_links(pages: DataFrame) -> DataFrame:
     """One row per link to an alert: the page's columns but ``html``, ``link_no`` from 1, and ``reference``."""
     links = pages.select("*", F.posexplode(linked_references(F.col("html"))).alias("link_no", "reference"))
@@ -65,7 +70,7 @@ def digest_pages(pages: DataFrame) -> DataFrame:
         "crawl_id",
         "start_row",
         F.col("html").isNotNull().alias("fetched"),
-        F.get(page_dates(F.col("html")), STRAY_DATES).alias("seek_date"),
+        seek_date(F.col("html")).alias("seek_date"),
         linked_references(F.col("html")).alias("references"),
     )
 

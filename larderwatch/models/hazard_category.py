@@ -60,7 +60,7 @@ def suggest(rules: DataFrame, alerts: DataFrame) -> DataFrame:
         .join(rules, "clue", "left")
         .groupBy(*carried)
         .agg(F.max(F.struct("confidence", "predicted")).alias("best"))
-        .select(*carried, "best.predicted", "best.confidence")
+        .select(*carried, "best.predicted", F.zeroifnull("best.confidence").alias("confidence"))
     )
 
 

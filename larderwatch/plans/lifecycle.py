@@ -6,6 +6,7 @@ import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from larderwatch.execution import small_frame
@@ -30,9 +31,10 @@ def published(snapshot: Snapshot) -> Alerts:
     return Alerts(*map(snapshot.read, PUBLISHED_TABLES))
 
 
-def staged(snapshot: Snapshot) -> Alerts:
-    """The three staging tables with all their batches, from the same state of the store."""
-    return Alerts(*map(snapshot.read, STAGED_TABLES))
+def staged(snapshot: Snapshot, batch_ids: Sequence[int] | None = None) -> Alerts:
+    """The given batches of the three staging tables, by default all, from the same state of the store."""
+    wanted = F.lit(True) if batch_ids is None else F.col("batch_id").isin(list(batch_ids))
+    return Alerts(*(snapshot.read(table).where(wanted) for table in STAGED_TABLES))
 
 
 def create_tables(store: Store) -> Snapshot:

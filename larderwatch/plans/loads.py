@@ -17,8 +17,9 @@ from larderwatch.functions.conversions import iso_date
 from larderwatch.ingest import listing
 from larderwatch.ingest.documents import accepted, newest_per_reference, parse_documents, rejected
 from larderwatch.plans import lifecycle, staging
-from larderwatch.plans.publishing import DEFAULT_RULES, MergeRules, Publication, publish, with_child_counts
-from larderwatch.schemas import ALERT_TABLES, BIGINT, TEXT, Alerts, schema
+from larderwatch.plans.merge import DEFAULT_RULES, MergeRules
+from larderwatch.plans.publishing import Publication, publish, with_child_counts
+from larderwatch.schemas import ALERT_TABLES, BIGINT, TEXT, schema
 from larderwatch.sources import files
 from larderwatch.sources.landing import read_json_lines
 from larderwatch.sources.store import Append, Snapshot, Store
@@ -48,11 +49,9 @@ class Load(Publication):
         return with_child_counts(fates, self.after)
 
 
-def _load_of_batch(before: Snapshot, after: Snapshot, batch_id: int | None) -> Load:
-    of_batch = F.col("batch_id") == F.lit(batch_id)
-    staged = Alerts(*(rows.where(of_batch) for rows in lifecycle.staged(after)))
-    listed = after.read(LISTED_REFERENCES).where(of_batch).drop("batch_id")
-    return Load(before.create(_LOAD_SCHEMAS), after, staged, listed)
+def _finished_load(before: Snapshot, after: Snapshot, *batch_ids: int) -> Load:
+    listed = after.read(LISTED_REFERENCES).where(F.col("batch_id").isin(list(batch_ids))).drop("batch_id")
+    return Load(before.create(_LOAD_SCHEMAS), after, lifecycle.staged(after, batch_ids), listed)
 
 
 def digest_landed_pages(store: Store, landing: str) -> DataFrame:
@@ -74,12 +73,12 @@ def _load(store: Store, landing: str, job: str, min_date: date | None, max_date:
     request = f"{job} from {landing} ({landed[0]} + {landed[1]} bytes), {rules}, new_only={new_only}"
     if before.marks.get(LAST_LOAD) == {"request": request, "version": before.version}:
         # The newest commit is this very load's: it was stopped only after it had done its work.
-        return _load_of_batch(store.snapshot(before.version - 1), before, before.marks[staging.LAST_BATCH])
+        return _finished_load(store.snapshot(before.version - 1), before, before.marks[staging.LAST_BATCH])
 
     notifications = before.read("notifications")
     min_date = min_date or notifications.agg(F.max("notification_date")).first()[0]
     if min_date is None or min_date >= max_date:
-        return _load_of_batch(before, before, None)
+        return _finished_load(before, before)
     digests = digest_landed_pages(store, landing)
     pages = listing.pages_in_windows(digests, [listing.DateWindow(min_date, max_date)])
     references = pages.select(F.explode("references").alias("reference")).distinct()
@@ -87,7 +86,7 @@ def _load(store: Store, landing: str, job: str, min_date: date | None, max_date:
         references = references.join(notifications, "reference", "left_anti")
     listed, listed_count = materialize_counted(references, "listed")
     if not listed_count:
-        return _load_of_batch(before, before, None)
+        return _finished_load(before, before)
 
     batch_id = staging.next_batch_id(before)
     parsed = staging.in_batch(parse_listed_documents(store, landing, listed), batch_id)
@@ -103,7 +102,7 @@ def _load(store: Store, landing: str, job: str, min_date: date | None, max_date:
     )
     after = publish(staged, staging.just_staged(staged), rules)
     after = after.mark(LAST_LOAD, {"request": request, "version": before.version + 1}).commit(job, audit=ALERT_TABLES)
-    return _load_of_batch(before, after, batch_id)
+    return _finished_load(before, after, batch_id)
 
 
 def load_latest(

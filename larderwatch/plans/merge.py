@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -10,8 +11,9 @@ from pyspark.sql import functions as F
 from larderwatch.functions.conversions import day_month_year
 from larderwatch.functions.text import is_valid_reference
 from larderwatch.operators.groups import top_per_key
+from larderwatch.operators.ids import next_free_id, with_new_ids
 from larderwatch.plans.quality import quarantine_rows
-from larderwatch.schemas import DISTRIBUTION, HAZARD_FIELDS, NOTIFICATION_FIELDS, ORIGIN, Alerts
+from larderwatch.schemas import DISTRIBUTION, HAZARD_FIELDS, NOTIFICATION_FIELDS, ORIGIN, PRIMARY_KEYS, Alerts
 
 # Of a reference's staged rows, the one that is greatest in these columns wins.
 VERSION_ORDER = ("last_update", "stage_id")
@@ -19,6 +21,26 @@ VERSION_ORDER = ("last_update", "stage_id")
 DATE_SEPARATORS = {"notification_date": "/", "last_update": "/", "sampling_date": "-"}
 
 
+@dataclass(frozen=True)
+class MergeRules:
+    """How a publish settles doubtful rows.
+
+    Attributes:
+        strict: refuse conflicting versions and unreadable dates, rather than let the latest win and store null.
+        distinct_hazards: store equal staged findings of an alert once.
+        distinct_countries: store equal staged country rows of an alert once.
+        whole_alerts: a staged alert comes with all its children, so it loses those of a kind it has none of.
+    """
+
+    strict: bool = False
+    distinct_hazards: bool = True
+    distinct_countries: bool = False
+    whole_alerts: bool = False
+
+
+DEFAULT_RULES = MergeRules()
+
+
 def _read_date(name: str) -> Column:
     return day_month_year(F.col(name), DATE_SEPARATORS[name])
 
@@ -58,6 +80,23 @@ def orphan_references(staged: Alerts, notifications: DataFrame) -> DataFrame:
     return not_staged.join(notifications, "reference", "left_anti")
 
 
+def child_replacement(
+    table: str, staged: Alerts, stored: DataFrame, orphans: DataFrame, rules: MergeRules
+) -> tuple[DataFrame, DataFrame]:
+    """For one published child table: the rows to add, with new ids, and the references whose stored rows go."""
+    if table == "notification_hazards":
+        rows, distinct = publishable_hazards(staged.hazards), rules.distinct_hazards
+    else:
+        rows, distinct = publishable_countries(staged.countries), rules.distinct_countries
+    replaced = rows.select("reference")
+    if rules.whole_alerts:
+        replaced = replaced.union(mergeable_notifications(staged.notifications).select("reference"))
+    replaced = replaced.distinct()
+    # Counting on from the rows that stay, not from all stored ones, gives a repeated publish the same ids.
+    first_id = next_free_id(stored.join(replaced, "reference", "left_anti"), PRIMARY_KEYS[table])
+    return with_new_ids(rows.join(orphans, "reference", "left_anti"), PRIMARY_KEYS[table], first_id, distinct), replaced
+
+
 def problem_rows(staged: Alerts, orphans: DataFrame) -> DataFrame:
     """A quarantine row for every staged row and each thing about it that publishing drops or blanks."""
 

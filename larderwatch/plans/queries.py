@@ -16,7 +16,7 @@ from larderwatch.execution import materialize, scratch_folder, small_frame, use_
 from larderwatch.functions.text import fit_width
 from larderwatch.plans import backfill, lifecycle, loads, merge, publishing, quality, staging
 from larderwatch.plans.lifecycle import rehearsal_store
-from larderwatch.plans.publishing import MergeRules, with_child_counts
+from larderwatch.plans.publishing import with_child_counts
 from larderwatch.schemas import ALERT_TABLES, BIGINT, BOOLEAN, PUBLISHED_TABLES, TEXT, schema
 from larderwatch.sources import files
 from larderwatch.sources.landing import write_json_lines
@@ -71,7 +71,7 @@ def publish_staged(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_notifications(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """The notifications after upserting the staged ones. ``strict`` refuses conflicts and bad dates instead."""
     store = rehearsal_store(spark, data_dir, _NOTIFICATION_TABLES)
-    return publishing.publish_staged(store, MergeRules(strict=strict)).notifications()
+    return publishing.publish_staged(store, merge.MergeRules(strict=strict)).notifications()
 
 
 def replace_countries(spark: SparkSession, data_dir: str) -> DataFrame:

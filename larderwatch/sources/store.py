@@ -116,10 +116,11 @@ class Store:
 
     def history(self) -> DataFrame:
         """The audit trail: each commit with the row counts that its job recorded, one row per table."""
+        folder = files.join(self.location, "commits")
         commits = self.spark.read.schema(
             "version bigint, job string, committed_at timestamp,"
             " row_counts array<struct<table_name: string, rows_before: bigint, rows_after: bigint>>"
-        ).json(files.join(self.location, "commits"), pathGlobFilter="*.json")
+        ).json([folder] if files.exists(self.spark, folder) else [], pathGlobFilter="*.json")
         counts = commits.select("version", "job", "committed_at", F.inline_outer("row_counts"))
         return counts.withColumn("rows_added", F.zeroifnull("rows_after") - F.zeroifnull("rows_before"))
 

@@ -1,4 +1,7 @@
-"""Reading a data folder: one Parquet file or folder ``NAME.parquet`` per table."""
+"""Reading tables by name from a data folder, which has a Parquet file or folder ``NAME.parquet`` per table.
+
+The location of a store can stand in for a data folder.
+"""
 
 from __future__ import annotations
 
@@ -6,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from larderwatch.schemas import PUBLISHED_TABLES, SCHEMAS, STAGED_TABLES, Alerts
 from larderwatch.sources import files
+from larderwatch.sources.store import Store
 
 
 def table_path(data_dir: str, table: str) -> str:
@@ -13,14 +17,21 @@ def table_path(data_dir: str, table: str) -> str:
     return files.join(data_dir, f"{table}.parquet")
 
 
-def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """A table with its declared schema, so that no job is spent on inferring one."""
-    return spark.read.schema(SCHEMAS[table]).parquet(table_path(data_dir, table))
+def read_tables(spark: SparkSession, data_dir: str, *tables: str) -> list[DataFrame]:
+    """The named tables with their declared schemas. Those of a store all come from one snapshot."""
+    snapshot = Store(spark, data_dir).snapshot()
 
+    def read(table: str) -> DataFrame:
+        if table in snapshot:
+            return snapshot.read(table)
+        return spark.read.schema(SCHEMAS[table]).parquet(table_path(data_dir, table))
 
-def read_tables(spark: SparkSession, data_dir: str, *tables: str) -> list[DataFrame]:
-    """Several tables, in the order named."""
-    return [read_table(spark, data_dir, table) for table in tables]
+    return [read(table) for table in tables]
+
+
+def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """One table with its declared schema."""
+    return read_tables(spark, data_dir, table)[0]
 
 
 def read_published(spark: SparkSession, data_dir: str) -> Alerts:

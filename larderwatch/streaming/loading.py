@@ -11,7 +11,8 @@ from larderwatch.ingest.documents import DOWNLOAD_ORDER, accepted, newest_per_re
 from larderwatch.ingest.listing import page_links
 from larderwatch.operators.groups import absent_from
 from larderwatch.plans import lifecycle, staging
-from larderwatch.plans.publishing import MergeRules, publish
+from larderwatch.plans.merge import MergeRules
+from larderwatch.plans.publishing import publish
 from larderwatch.schemas import ALERT_TABLES, BIGINT, TEXT, TIMESTAMP, Alerts, schema
 from larderwatch.sources.store import Append, Snapshot, Upsert
 from larderwatch.streaming.runner import StreamJob
