@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from larderwatch.operators.groups import salted_join
+from larderwatch.operators.joins import skew_safe_join
 
 SKETCH_TABLE = "alert_sketches"
 # A sketch has 2**13 registers: at most 8 KB, for a standard error of about 1.2%.
@@ -23,7 +23,8 @@ def cell_sketches(countries: DataFrame, hazards: DataFrame) -> DataFrame:
     found = hazards.select("reference", "hazard_category").dropna().distinct()
     # Sketches ignore empty text, so they are given the reference's hash.
     sketch = F.hll_sketch_agg(F.xxhash64("reference"), SKETCH_BITS)
-    return salted_join(found, flagged, "reference").groupBy("country", "hazard_category").agg(sketch.alias("sketch"))
+    memberships = skew_safe_join(flagged, found, on=["reference"], sized_by=countries)
+    return memberships.groupBy("country", "hazard_category").agg(sketch.alias("sketch"))
 
 
 def _estimate() -> Column:

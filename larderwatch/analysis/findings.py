@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from larderwatch.execution import materialize
 from larderwatch.functions.text import is_filled
-from larderwatch.operators.groups import salted_join
+from larderwatch.operators.joins import skew_safe_join
 from larderwatch.schemas import ORIGIN, Alerts
 
 
@@ -22,9 +22,13 @@ def hazard_values(hazards: DataFrame, column: str) -> DataFrame:
     return hazards.where(is_filled(column)).select("reference", column).distinct()
 
 
-def origin_findings(countries: DataFrame, hazards: DataFrame, column: str) -> DataFrame:
-    """The distinct combinations of a ``reference``, an ``origin`` of it and one of its values of a hazard column."""
-    return salted_join(hazard_values(hazards, column), countries_in_role(countries, ORIGIN, "origin"), "reference")
+def origin_findings(countries: DataFrame, hazards: DataFrame, column: str, *details: DataFrame) -> DataFrame:
+    """The distinct combinations of a ``reference``, an ``origin`` of it and one of its values of a hazard column.
+
+    Each of ``details`` has at most one row per reference. It adds its columns and leaves out the other references.
+    """
+    origins = countries_in_role(countries, ORIGIN, "origin")
+    return skew_safe_join(hazard_values(hazards, column), origins, *details, on=["reference"], sized_by=hazards)
 
 
 def frequent_findings(alerts: Alerts, one_in: int = 5000) -> DataFrame:
@@ -34,7 +38,8 @@ def frequent_findings(alerts: Alerts, one_in: int = 5000) -> DataFrame:
     sketch would add error without saving anything.
     """
     products = alerts.notifications.where(is_filled("product")).select("reference", "product")
-    findings = origin_findings(alerts.countries, alerts.hazards, "substance").join(products, "reference")
-    counts = materialize(findings.groupBy("origin", "product", "substance").agg(F.count("*").alias("findings")), "findings")
+    findings = origin_findings(alerts.countries, alerts.hazards, "substance", products)
+    counts = findings.groupBy("origin", "product", "substance").agg(F.count("*").alias("findings"))
+    counts = materialize(counts, "findings")
     with_total = counts.withColumn("total_findings", counts.agg(F.sum("findings")).scalar())
     return with_total.where(F.col("findings") * one_in >= F.col("total_findings"))

@@ -11,7 +11,7 @@ from larderwatch.analysis.findings import hazard_values
 from larderwatch.execution import materialize
 from larderwatch.functions.conversions import measured_level
 from larderwatch.functions.text import is_filled, reporter_name
-from larderwatch.operators.groups import salted_join
+from larderwatch.operators.joins import skew_safe_join
 from larderwatch.operators.quantiles import exact_quantiles
 
 # What older loads stored for a blank date.
@@ -57,13 +57,15 @@ def substance_pairs(hazards: DataFrame, min_alerts: int = 2) -> DataFrame:
         .where(F.col("alerts") >= min_alerts),
         "frequent",
     )
-    paired = items.where(~in_widest).join(frequent, "substance", "left_semi")
+    narrower = items.where(~in_widest)
+    paired = skew_safe_join(narrower, frequent, on=["substance"], how="left_semi")
+    both_orders = F.stack(F.lit(2), "substance", "companion", "companion", "substance").alias("substance", "companion")
     pairs = (
-        salted_join(paired, paired.withColumnRenamed("substance", "companion"), "reference")
+        skew_safe_join(paired, paired.withColumnRenamed("substance", "companion"), on=["reference"], sized_by=narrower)
         .where(F.col("substance") < F.col("companion"))
         .groupBy("substance", "companion")
         .agg(F.count("*").alias("elsewhere"))
-        .select(F.stack(F.lit(2), "substance", "companion", "companion", "substance").alias("substance", "companion"), "elsewhere")
+        .select(both_orders, "elsewhere")
     )
     together = F.col("elsewhere") + (F.col("in_widest") & F.col("companion_in_widest")).cast("bigint")
     confidence = together / F.col("alerts")
@@ -95,7 +97,8 @@ def sampling_delays(notifications: DataFrame, hazards: DataFrame) -> DataFrame:
         samples.join(reported.dropna(), "reference")
         .groupBy("reporter", F.datediff("notification_date", "sampling_date").alias("days"))
         .agg(F.sum("count").alias("count"))
-        .withColumns({"so_far": F.sum("count").over(of_reporter.orderBy("days")), "samples": F.sum("count").over(of_reporter)})
+        .withColumn("so_far", F.sum("count").over(of_reporter.orderBy("days")))
+        .withColumn("samples", F.sum("count").over(of_reporter))
     )
     percentiles = [
         F.min(F.when(100 * F.col("so_far") >= percent * F.col("samples"), F.col("days"))).alias(name)

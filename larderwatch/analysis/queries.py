@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from larderwatch.analysis import alert_sketches, dossiers, findings, laboratory, recurrence, routes
 from larderwatch.execution import scratch_folder
-from larderwatch.sources import files
 from larderwatch.sources.landing import write_json_lines
 from larderwatch.sources.store import Overwrite, open_store
 from larderwatch.sources.tables import read_published, read_table, read_tables
@@ -15,7 +14,7 @@ from larderwatch.sources.tables import read_published, read_table, read_tables
 def alert_dossiers(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Export each alert with its findings, origins and destinations as JSON lines, into the new folder ``output``."""
     records = dossiers.build_dossiers(read_published(spark, data_dir))
-    folder = output or files.join(scratch_folder(spark, "export"), "dossiers")
+    folder = output or scratch_folder(spark, "dossiers")
     write_json_lines(records, folder)
     return spark.read.schema(records.schema).json(folder, mode="FAILFAST")
 

@@ -13,6 +13,7 @@ from larderwatch.analysis.findings import countries_in_role, origin_findings
 from larderwatch.execution import materialize
 from larderwatch.functions.text import is_filled
 from larderwatch.operators.graphs import connected_components
+from larderwatch.operators.joins import skew_safe_join
 from larderwatch.schemas import ORIGIN, Alerts
 
 BASELINE_MONTHS = 12
@@ -23,10 +24,9 @@ def monthly_spikes(alerts: Alerts, min_alerts: int = 5, factor: float = 3) -> Da
 
     A month is a ``spike`` if it has at least ``min_alerts`` and more than ``factor`` times that ``baseline``.
     """
-    months = alerts.notifications.select("reference", F.trunc("notification_date", "month").alias("month_start")).dropna()
+    months = alerts.notifications.select("reference", F.trunc("notification_date", "month").alias("month_start"))
     counts = (
-        origin_findings(alerts.countries, alerts.hazards, "hazard_category")
-        .join(months, "reference")
+        origin_findings(alerts.countries, alerts.hazards, "hazard_category", months.dropna())
         .groupBy("origin", "hazard_category", "month_start")
         .agg(F.count("*").alias("alerts"))
     )
@@ -40,8 +40,9 @@ def monthly_spikes(alerts: Alerts, min_alerts: int = 5, factor: float = 3) -> Da
 
 def repeat_reports(notifications: DataFrame, countries: DataFrame, look_back_days: int = 365) -> DataFrame:
     """Per alert and origin: how many alerts on that origin and product category came shortly before, and how lately."""
-    dated = notifications.where(is_filled("product_category")).select("reference", "product_category", "notification_date")
-    reports = countries_in_role(countries, ORIGIN, "origin").join(dated.dropna(), "reference")
+    dated = notifications.select("reference", "product_category", "notification_date").dropna()
+    reports = countries_in_role(countries, ORIGIN, "origin").join(dated, "reference")
+    reports = materialize(reports.where(is_filled("product_category")), "reports")
     day = ["origin", "product_category", "notification_date"]
     by_day = Window.partitionBy("origin", "product_category").orderBy("day_no")
     days = (
@@ -54,7 +55,7 @@ def repeat_reports(notifications: DataFrame, countries: DataFrame, look_back_day
             (F.col("day_no") - F.lag("day_no").over(by_day)).alias("days_since_previous"),
         )
     )
-    return reports.join(days, day).select("reference", *days.columns)
+    return skew_safe_join(reports, days, on=day).select("reference", *days.columns)
 
 
 def _episodes(alerts: Alerts, max_gap_days: int) -> DataFrame:
@@ -64,17 +65,20 @@ def _episodes(alerts: Alerts, max_gap_days: int) -> DataFrame:
     joins them just the same with one edge per alert.
     """
     topic = ["product", "origin", "substance"]
-    dated = alerts.notifications.where(is_filled("product")).select("reference", "product", F.unix_date("notification_date").alias("day"))
-    reports = materialize(origin_findings(alerts.countries, alerts.hazards, "substance").join(dated.dropna(), "reference"), "reports")
-    by_day = Window.partitionBy(*topic).orderBy("day")
-    days = (
+    dated = alerts.notifications.select("reference", "product", F.unix_date("notification_date").alias("day"))
+    reports = origin_findings(alerts.countries, alerts.hazards, "substance", dated.dropna().where(is_filled("product")))
+    reports = materialize(reports, "reports")
+    by_day, in_episode = Window.partitionBy(*topic).orderBy("day"), Window.partitionBy(*topic, "gaps")
+    shared_days = (
         reports.groupBy(*topic, "day")
-        .agg(F.min("reference").alias("first"))
+        .agg(F.min("reference").alias("first"), F.count("*").alias("alerts"))
         .withColumn("after_gap", F.col("day") - F.lag("day").over(by_day) > max_gap_days)
         .withColumn("gaps", F.count_if("after_gap").over(by_day))
-        .select(*topic, "day", F.min("first").over(Window.partitionBy(*topic, "gaps")).alias("episode"))
+        .withColumns({"episode": F.min("first").over(in_episode), "size": F.sum("alerts").over(in_episode)})
+        .where(F.col("size") > 1)
+        .select(*topic, "day", "episode")
     )
-    return reports.join(days, [*topic, "day"]).select("reference", "episode")
+    return skew_safe_join(reports, shared_days, on=[*topic, "day"]).select("reference", "episode")
 
 
 def group_incidents(alerts: Alerts, max_gap_days: int = 14) -> DataFrame:
@@ -92,8 +96,11 @@ def group_incidents(alerts: Alerts, max_gap_days: int = 14) -> DataFrame:
         F.min("notification_date").alias("first_date"),
         F.max("notification_date").alias("last_date"),
     )
-    members = linked.select("reference", "component").join(incidents, "component")
-    when_alone = {"incident": "reference", "incident_size": F.lit(1), "first_date": "notification_date", "last_date": "notification_date"}
+    members = skew_safe_join(linked.select("reference", "component"), incidents, on=["component"])
     return dates.join(members, "reference", "left").select(
-        "reference", *(F.coalesce(name, own).alias(name) for name, own in when_alone.items())
+        "reference",
+        F.coalesce("incident", "reference").alias("incident"),
+        F.coalesce("incident_size", F.lit(1)).alias("incident_size"),
+        F.coalesce("first_date", "notification_date").alias("first_date"),
+        F.coalesce("last_date", "notification_date").alias("last_date"),
     )

@@ -8,24 +8,27 @@ from pyspark.sql import functions as F
 from larderwatch.analysis.findings import countries_in_role
 from larderwatch.execution import materialize
 from larderwatch.operators.graphs import page_rank
-from larderwatch.operators.groups import salted_join
+from larderwatch.operators.joins import skew_safe_join
 from larderwatch.schemas import DISTRIBUTION, ORIGIN
 
 
-def _routes(origins: DataFrame, countries: DataFrame) -> DataFrame:
-    """Extend each alert's distinct origins by its distinct destinations in other countries."""
-    routes = salted_join(origins, countries_in_role(countries, DISTRIBUTION, "destination"), "reference")
+def _routes(countries: DataFrame, *details: DataFrame) -> DataFrame:
+    """Each alert's distinct routes from an origin to a destination in another country, with its ``details``."""
+    destinations = countries_in_role(countries, DISTRIBUTION, "destination")
+    origins = countries_in_role(countries, ORIGIN, "origin")
+    routes = skew_safe_join(destinations, origins, *details, on=["reference"], sized_by=countries)
     return routes.where(F.col("origin") != F.col("destination"))
 
 
 def yearly_flows(notifications: DataFrame, countries: DataFrame) -> DataFrame:
     """Per year and route: its alerts, the serious ones, and its share of all that reach the destination."""
     dated = notifications.where(F.col("notification_date").isNotNull()).select(
-        "reference", F.year("notification_date").alias("alert_year"), (F.col("risk_decision") == "serious").alias("is_serious")
+        "reference",
+        F.year("notification_date").alias("alert_year"),
+        (F.col("risk_decision") == "serious").alias("is_serious"),
     )
     flows = (
-        _routes(countries_in_role(countries, ORIGIN, "origin"), countries)
-        .join(dated, "reference")
+        _routes(countries, dated)
         .groupBy("alert_year", "origin", "destination")
         .agg(F.count("*").alias("alerts"), F.count_if("is_serious").alias("serious_alerts"))
     )
@@ -35,12 +38,12 @@ def yearly_flows(notifications: DataFrame, countries: DataFrame) -> DataFrame:
 
 def rank_sources(countries: DataFrame) -> DataFrame:
     """Score countries as ultimate sources: PageRank along the routes, walked back from destination to origin."""
-    routes = _routes(countries_in_role(countries, ORIGIN, "origin"), countries)
-    edges = materialize(routes.groupBy("destination", "origin").count().toDF("source", "target", "weight"), "routes")
+    counts = _routes(countries).groupBy("destination", "origin").count()
+    edges = materialize(counts.toDF("source", "target", "weight"), "routes")
     nothing = F.lit(0).cast("bigint")
-    ends = F.stack(F.lit(2), "target", "weight", nothing, "source", nothing, "weight").alias("node", "incoming", "outgoing")
+    ends = F.stack(F.lit(2), "target", "weight", nothing, "source", nothing, "weight")
     weights = (
-        edges.select(ends)
+        edges.select(ends.alias("node", "incoming", "outgoing"))
         .groupBy("node")
         .agg(F.sum("incoming").alias("weight_as_origin"), F.sum("outgoing").alias("weight_as_destination"))
     )

@@ -4,7 +4,9 @@ WITH places AS (
     GROUP BY reference, flag_type
 ), findings AS (
     SELECT reference,
-           list_sort(list(DISTINCT {hazard_category: coalesce(hazard_category, ''), substance: coalesce(substance, '')})) AS pairs
+           list_sort(list(DISTINCT {
+               hazard_category: coalesce(hazard_category, ''), substance: coalesce(substance, '')
+           })) AS pairs
     FROM notification_hazards
     GROUP BY reference
 )

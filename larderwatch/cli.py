@@ -60,6 +60,7 @@ _ARGUMENTS = {
     "--keep": dict(choices=("tail", "head"), default="tail", help="which side of an over-long text to keep"),
     "--strict": dict(action="store_true", help="refuse conflicting versions and unreadable dates"),
     "--batches": dict(nargs="+", type=int, help="only these batches of staging"),
+    "--full": dict(action="store_true", help="build all facts anew"),
     "--today": dict(type=iso_date, help="YYYY-MM-DD; by default the current date"),
     "--new-only": dict(action="store_true", help="pass over references that are already published"),
     "--whole-calendar": dict(action="store_true", help="also cover December and the last days of each month"),
@@ -163,14 +164,11 @@ def _sync(spark: SparkSession, args: Namespace) -> None:
     outside_sync.sync(database, read_staged(spark, args.data), MergeRules(strict=args.strict))
 
 
-@_command("facts", "store", "--batches")
+@_command("facts", "store", "--full")
 def _facts(spark: SparkSession, args: Namespace) -> None:
-    """Build the fact table, or with --batches redo only the alerts that those published batches brought."""
-    snapshot = args.store.snapshot()
-    if args.batches is None:
-        facts.build_facts(snapshot)
-    else:
-        facts.refresh_facts(snapshot, lifecycle.staged(snapshot, args.batches))
+    """Bring the fact table up to date, redoing only the alerts published since the last time."""
+    update = facts.build_facts if args.full else facts.refresh_facts
+    update(args.store.snapshot())
 
 
 @_command("dashboard", "store", "data", "--dimension", "--years", "--category", "--hazard", "--country")

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import TypeVar
 
 import pyarrow as pa
@@ -21,6 +23,9 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 Result = TypeVar("Result")
 
+_scratch_roots: dict[tuple[str, str], str] = {}
+_scoped_folders: ContextVar[files.OwnFolders | None] = ContextVar("scoped_folders", default=None)
+
 
 def _shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
@@ -32,11 +37,33 @@ def _shared_folder(spark: SparkSession) -> str:
     return spark.sparkContext.getCheckpointDir()
 
 
+def _scratch_root(spark: SparkSession) -> str:
+    """This application's own folder within the shared one. It is made on first use and removed at the end."""
+    shared = _shared_folder(spark)
+    owner = (spark.sparkContext.applicationId, shared)
+    if owner not in _scratch_roots:
+        root = files.join(shared, f"larderwatch-{uuid.uuid4().hex}")
+        files.make_temporary_folder(spark, root)
+        _scratch_roots[owner] = root
+    return _scratch_roots[owner]
+
+
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """Make a new folder under ``spark.checkpoint.dir`` that lasts until the application ends."""
-    folder = files.join(_shared_folder(spark), f"larderwatch-{purpose}-{uuid.uuid4().hex}")
-    files.make_temporary_folder(spark, folder)
-    return folder
+    """An unused location under ``spark.checkpoint.dir``, for data that is needed until the application ends."""
+    folders = _scoped_folders.get() or files.OwnFolders(spark)
+    return folders.new(files.join(_scratch_root(spark), purpose))
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch folders of a block as soon as it ends, so that a long-running job doesn't pile them up."""
+    folders = files.OwnFolders(spark)
+    outer = _scoped_folders.set(folders)
+    try:
+        yield
+    finally:
+        _scoped_folders.reset(outer)
+        folders.remove_all()
 
 
 def write_counted(rows: DataFrame, folder: str) -> int:
@@ -52,23 +79,25 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     Unlike a cache, the copy survives lost executors and cuts the lineage. Its readers also get column
     pruning and a true size, from which Spark decides whether it is small enough to broadcast.
     """
-    folder = files.join(scratch_folder(rows.sparkSession, purpose), "rows")
+    folder = scratch_folder(rows.sparkSession, purpose)
     rows.write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
 def materialize_counted(rows: DataFrame, purpose: str) -> tuple[DataFrame, int]:
     """Like :func:`materialize`, and also tell how many rows there are."""
-    folder = files.join(scratch_folder(rows.sparkSession, purpose), "rows")
+    folder = scratch_folder(rows.sparkSession, purpose)
     count = write_counted(rows, folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder), count
 
 
 def concurrently(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
     """Run independent Spark actions side by side, so that the tail of one doesn't idle the cluster."""
-    targets = [inheritable_thread_target(spark)(action) for action in actions]
-    with ThreadPoolExecutor(max(len(targets), 1)) as pool:
-        futures = [pool.submit(target) for target in targets]
+    actions = list(actions)
+    if len(actions) < 2:
+        return [action() for action in actions]
+    with ThreadPoolExecutor(len(actions)) as pool:
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in futures]
 
 

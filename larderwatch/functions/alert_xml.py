@@ -20,21 +20,29 @@ from pyspark.sql.pandas.types import to_arrow_type
 from larderwatch.schemas import TEXT, schema
 
 
-def alert_sections(xml_text: Column, row_sections: Mapping[str, Sequence[str]]) -> Column:
+def _texts(tags: Sequence[str]) -> T.StructType:
+    return schema(**dict.fromkeys(tags, TEXT))
+
+
+def alert_sections(
+    xml_text: Column, detail_tags: Sequence[str] | None, row_sections: Mapping[str, Sequence[str]]
+) -> Column:
     """Parse a document once into a struct, which is null if the text is null or not well-formed.
 
-    The field ``Details`` maps each child tag of ``Notification/Details`` to its text; the last of a
-    repeated tag counts. Each of ``row_sections`` (section name to child tags) adds an array with a
-    struct per ``row`` element. An empty element gives empty text and an absent one null.
+    The field ``Details`` has the texts of the children of ``Notification/Details``: a struct of the
+    ``detail_tags`` or, without those, a map of all that occur. The last of a repeated tag counts. Each of
+    ``row_sections`` (section name to child tags) adds an array with a struct per ``row`` element. An empty
+    element gives empty text and an absent one null.
     """
-    rows_types = {name: T.ArrayType(schema(**dict.fromkeys(tags, TEXT))) for name, tags in row_sections.items()}
-    sections_type = schema(Details=T.MapType(TEXT, TEXT), **rows_types)
+    details_type = T.MapType(TEXT, TEXT) if detail_tags is None else _texts(detail_tags)
+    rows_types = {name: T.ArrayType(_texts(tags)) for name, tags in row_sections.items()}
+    sections_type = schema(Details=details_type, **rows_types)
     arrow_type = to_arrow_type(sections_type)
 
     # Nested functions are shipped by value, so executors don't need this package installed.
-    def sections(text: str | None) -> tuple | None:
+    def sections(text: str) -> tuple | None:
         try:
-            root = ElementTree.fromstring(text or "")
+            root = ElementTree.fromstring(text)
         except ElementTree.ParseError:
             return None
         details, rows = {}, {name: [] for name in row_sections}
@@ -44,10 +52,14 @@ def alert_sections(xml_text: Column, row_sections: Mapping[str, Sequence[str]])
                     details.update({child.tag: child.text or "" for child in section})
                 elif tags := row_sections.get(section.tag):
                     rows[section.tag] += [tuple(map(row.findtext, tags)) for row in section.findall("row")]
-        return (list(details.items()), *rows.values())
+        chosen = list(details.items()) if detail_tags is None else tuple(map(details.get, detail_tags))
+        return (chosen, *rows.values())
 
     def parse_alert_xml(texts: pa.Array) -> pa.Array:
-        return pa.array([sections(text) for text in texts.to_pylist()], arrow_type)
+        # An alert is often downloaded again unchanged, so each distinct text of a batch is parsed only once.
+        distinct = texts.dictionary_encode()
+        parsed = pa.array([sections(text) for text in distinct.dictionary.to_pylist()], arrow_type)
+        return parsed.take(distinct.indices)
 
     # Unless it is marked non-deterministic, a filter on the result makes Spark parse every document twice.
     return F.arrow_udf(parse_alert_xml, sections_type).asNondeterministic()(xml_text)

@@ -5,12 +5,13 @@ Repetitions in the patterns are possessive, so they neither backtrack nor recurs
 
 from __future__ import annotations
 
-import json
 from html.entities import html5, name2codepoint
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from larderwatch.functions.literals import constant
+
 # Named entities: those of HTML 4, and the later names for ASCII and white space.
 _ENTITIES = {
     name[:-1]: character
@@ -34,8 +35,7 @@ def _decode_leading_entity(piece: Column) -> Column:
     code = F.coalesce(decimal.try_cast("int"), hexadecimal.try_cast("int"))
     is_character = code.between(1, 0xD7FF) | code.between(0xE000, 0x10FFFF)
     numbered = F.when(is_character, F.decode(F.unhex(F.lpad(F.hex(code), 8, "0")), "UTF-32"))
-    names = F.from_json(F.lit(json.dumps(_ENTITIES)), "map<string, string>")
-    named = F.try_element_at(names, F.regexp_extract(piece, r"\A&(\w++);", 1))
+    named = F.try_element_at(constant(_ENTITIES, "map<string, string>"), F.regexp_extract(piece, r"\A&(\w++);", 1))
     rest = F.substr(piece, F.instr(piece, ";") + 1)
     return F.coalesce(F.concat(F.coalesce(numbered, named), rest), piece)
 

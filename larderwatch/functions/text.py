@@ -8,9 +8,20 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # The characters with the Unicode property White_Space.
-WHITE_SPACE = "".join(
-    map(chr, (*range(0x9, 0xE), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000))
+_WHITE_SPACE_CODES = (
+    *range(0x0009, 0x000E),
+    0x0020,
+    0x0085,
+    0x00A0,
+    0x1680,
+    *range(0x2000, 0x200B),
+    0x2028,
+    0x2029,
+    0x202F,
+    0x205F,
+    0x3000,
 )
+WHITE_SPACE = "".join(map(chr, _WHITE_SPACE_CODES))
 
 Keep = Literal["tail", "head"]
 
@@ -51,5 +62,7 @@ def shorten(text: Column, limit: int, keep: Keep = "tail") -> Column:
 
 
 def fit_width(text: Column, width: int, filler: str = "x") -> Column:
-    """Cut a text to ``width`` or pad it on the left. Null and empty text stay as they are."""
-    return F.when(text != "", F.lpad(text, width, filler)).otherwise(text)
+    """Cut a text to ``width`` or pad it on the left with one character. Null and empty text stay as they are."""
+    # lpad gives the same, but copies the filler one character at a time.
+    fitted = F.concat(F.repeat(F.lit(filler), width - F.length(text)), F.substring(text, 1, width))
+    return F.when(text != "", fitted).otherwise(text)

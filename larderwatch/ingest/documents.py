@@ -34,6 +34,7 @@ TEXT_TAGS = {
 }
 DATE_TAGS = {"notification_date": "DateOfCase", "last_update": "LastUpdate"}
 TYPE_TAG = "NotificationType"
+DETAIL_TAGS = (TYPE_TAG, *TEXT_TAGS.values(), *DATE_TAGS.values())
 TYPE_PIECES = ("notification_type", "notification_category", "notification_source", "notification_status")
 ROW_TAGS = {
     "Hazards": ("Substance", "Category", "AnalyticalResult", "Units", "SamplingDate"),
@@ -47,7 +48,8 @@ CHILD_FIELDS = {"hazards": HAZARD_FIELDS, "countries": COUNTRY_FIELDS}
 DOWNLOAD_ORDER = ("fetched_at", "fetch_id")
 
 
-def _rejection_reason(xml_text: Column, sections: Column) -> Column:
+def rejection_reason(xml_text: Column, sections: Column) -> Column:
+    """Why a download with this text and these parsed sections can't be loaded; null if it can."""
     details = sections["Details"]
     has_required_tags = reduce(and_, [details[tag].isNotNull() for tag in (TYPE_TAG, *TEXT_TAGS.values())])
     return (
@@ -92,8 +94,8 @@ def parse_documents(
     xml_text, sections = F.col("xml_text"), F.col("sections")
     wanted = {CHILD_SECTIONS[kind]: ROW_TAGS[CHILD_SECTIONS[kind]] for kind in children}
     as_child = {"hazards": _hazard, "countries": _flagged_country}
-    parsed = documents.withColumn("sections", alert_sections(xml_text, wanted))
-    return parsed.withColumn("reason", _rejection_reason(xml_text, sections)).select(
+    parsed = documents.withColumn("sections", alert_sections(xml_text, DETAIL_TAGS, wanted))
+    return parsed.withColumn("reason", rejection_reason(xml_text, sections)).select(
         "fetch_id",
         F.upper("reference").alias("reference"),
         "fetched_at",
@@ -119,6 +121,12 @@ def newest_per_reference(documents: DataFrame) -> DataFrame:
     return top_per_key(documents, ["reference"], DOWNLOAD_ORDER)
 
 
+def newest_and_rejected(parsed: DataFrame) -> DataFrame:
+    """Each reference's latest loadable download and all rejected ones, so that one pass serves both needs."""
+    apart = parsed.withColumn("rejected_id", F.when(F.col("reason").isNotNull(), F.col("fetch_id")))
+    return top_per_key(apart, ["reference", "rejected_id"], DOWNLOAD_ORDER).drop("rejected_id")
+
+
 def child_rows(documents: DataFrame, kind: str, carry: Sequence[str] = ("fetch_id", "reference")) -> DataFrame:
     """Unnest the "hazards" or "countries" of accepted documents, with ``row_no`` from 1.
 
@@ -132,16 +140,3 @@ def child_rows(documents: DataFrame, kind: str, carry: Sequence[str] = ("fetch_i
         *(value.alias(name) for name, value in fields.items()),
         reduce(and_, [value.isNotNull() for value in fields.values()]).alias("complete"),
     )
-
-
-def tag_census(documents: DataFrame) -> DataFrame:
-    """Per detail tag found in any well-formed document: how often, how long, and when it was seen."""
-    parsed = documents.select("fetched_at", alert_sections(F.col("xml_text"), {}).alias("sections"))
-    tags = parsed.select("fetched_at", F.explode("sections.Details").alias("tag_name", "text"))
-    return tags.groupBy("tag_name").agg(
-        F.count("*").alias("document_count"),
-        F.count_if(F.col("text") == "").alias("empty_count"),
-        F.max(F.length("text")).alias("longest"),
-        F.min("fetched_at").alias("first_seen_at"),
-        F.max("fetched_at").alias("last_seen_at"),
-    )

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import json
 from collections.abc import Sequence
 from datetime import date
 from typing import NamedTuple
@@ -11,11 +10,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from larderwatch.functions.conversions import day_month_year
+from larderwatch.functions.literals import constant
 from larderwatch.functions.markup import link_targets, text_runs
 from larderwatch.functions.text import strip_white_space
+from larderwatch.operators.joins import skew_safe_join
 
 # What precedes an alert's reference in a link.
 REFERENCE_MARK = "REFERENCE="
+# How many entries a full page has.
+PAGE_ROWS = 100
 # A page may show this many recent dates, such as the day of the crawl, without being placed by them.
 STRAY_DATES = 2
 
@@ -88,15 +91,15 @@ def pages_in_windows(digests: DataFrame, windows: Sequence[DateWindow]) -> DataF
     first ``start_row`` placed on or before ``min_date``, which it still takes. That stop is a plain minimum
     per crawl and window, so no task has to walk a crawl. ``digests`` is read twice: materialize it first.
     """
-    bounds = json.dumps([window._asdict() for window in windows if window.max_date > window.min_date], default=str)
-    all_windows = F.from_json(F.lit(bounds), "array<struct<min_date: date, max_date: date>>")
+    bounds = [window._asdict() for window in windows if window.max_date > window.min_date]
+    all_windows = constant(bounds, "array<struct<min_date: date, max_date: date>>")
     candidates = digests.select("*", F.inline(F.filter(all_windows, lambda w: F.col("seek_date") <= w["max_date"])))
     walk = ["crawl_id", "min_date", "max_date"]
     stops = (
         candidates.where(F.col("seek_date") <= F.col("min_date")).groupBy(*walk).agg(F.min("start_row").alias("stop"))
     )
     reached = F.col("stop").isNull() | (F.col("start_row") <= F.col("stop"))
-    return candidates.join(stops, walk, "left").where(reached).drop("stop")
+    return skew_safe_join(candidates, stops, on=walk, how="left").where(reached).drop("stop")
 
 
 def unpublished_references(pages: DataFrame, verdicts: DataFrame, notifications: DataFrame) -> DataFrame:

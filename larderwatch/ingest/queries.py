@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from larderwatch.execution import materialize, use_all_cores
 from larderwatch.functions.conversions import iso_date
-from larderwatch.ingest import documents, listing, revisions
+from larderwatch.ingest import documents, inspection, listing, revisions
 from larderwatch.schemas import NOTIFICATION_FIELDS
 from larderwatch.sources.store import Overwrite, open_store
 from larderwatch.sources.tables import read_table
@@ -27,7 +27,8 @@ def _parsed_details(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def listing_references(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every link from a listing page to an alert, numbered in page order."""
-    return listing.page_links(_pages(spark, data_dir)).select("page_id", "crawl_id", "start_row", "link_no", "reference")
+    links = listing.page_links(_pages(spark, data_dir))
+    return links.select("page_id", "crawl_id", "start_row", "link_no", "reference")
 
 
 def listing_seek_dates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,7 +84,22 @@ def parse_countries(spark: SparkSession, data_dir: str, output: str | None = Non
 
 def detail_tag_census(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which detail tags the documents carry and since when, to notice changes in their format."""
-    return documents.tag_census(_downloads(spark, data_dir))
+    return inspection.tag_census(_downloads(spark, data_dir))
+
+
+def cleaning_losses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The downloads that load without complaint but lose part of a text, a type or a country's role on the way."""
+    return inspection.cleaning_losses(_downloads(spark, data_dir))
+
+
+def listing_crawl_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each crawl's failed, repeated and missing pages, to tell whether it can be relied on or must be run again."""
+    return inspection.crawl_health(_pages(spark, data_dir))
+
+
+def download_retry_queue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Alerts whose latest download failed, with how often it has failed in a row and when to try again."""
+    return revisions.retry_queue(_parsed_details(spark, data_dir))
 
 
 def stale_notifications(spark: SparkSession, data_dir: str) -> DataFrame:

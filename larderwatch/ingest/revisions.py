@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from larderwatch.execution import materialize
 from larderwatch.functions.conversions import day_month_year
-from larderwatch.ingest.documents import DOWNLOAD_ORDER, newest_per_reference
+from larderwatch.ingest.documents import DOWNLOAD_ORDER, accepted, newest_and_rejected, newest_per_reference, rejected
+from larderwatch.operators.joins import skew_safe_join
 from larderwatch.operators.runs import runs_of_equal_values
 
 TRACKED_FIELDS = ("notification_status", "action_taken", "risk_decision")
@@ -41,3 +43,27 @@ def version_history(documents: DataFrame) -> DataFrame:
     """Each alert's unbroken stretches of equal status, action and risk, with the time that each was valid."""
     runs = runs_of_equal_values(documents, "reference", TRACKED_FIELDS, time="fetched_at", tie_breaker="fetch_id")
     return runs.withColumnsRenamed({"run_no": "version_no", "row_count": "downloads"})
+
+
+def retry_queue(parsed: DataFrame, max_wait_hours: int = 168) -> DataFrame:
+    """The references whose newest download was rejected, and when to ask for each again.
+
+    ``failures`` counts the rejected downloads since the last loadable one. The wait is an hour after the
+    first and doubles with each further one, up to ``max_wait_hours``.
+    """
+    verdicts = materialize(newest_and_rejected(parsed.select("reference", *DOWNLOAD_ORDER, "reason")), "verdicts")
+    attempt = F.struct(*DOWNLOAD_ORDER)
+    successes = accepted(verdicts).select("reference", attempt.alias("last_success"))
+    failing = (
+        skew_safe_join(rejected(verdicts), successes, on=["reference"], how="left")
+        .where(F.col("last_success").isNull() | (attempt > F.col("last_success")))
+        .groupBy("reference")
+        .agg(
+            F.count("*").alias("failures"),
+            F.max_by("reason", attempt).alias("last_reason"),
+            F.max("last_success.fetched_at").alias("last_success_at"),
+            F.max("fetched_at").alias("last_failure_at"),
+        )
+    )
+    wait_hours = F.least(F.pow(2, F.col("failures") - 1), F.lit(max_wait_hours)).cast("int")
+    return failing.withColumn("retry_at", F.timestamp_add("HOUR", wait_hours, "last_failure_at"))

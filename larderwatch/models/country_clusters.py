@@ -23,7 +23,7 @@ def hazard_profiles(countries: DataFrame, hazards: DataFrame, min_findings: int)
 
 
 def cluster_countries(countries: DataFrame, hazards: DataFrame, clusters: int = 5, min_findings: int = 5) -> DataFrame:
-    """Each profiled country's ``cluster_no``, counted from 1 by first country, and ``distance`` to the cluster's mean."""
+    """Each profiled country's ``cluster_no``, counted from 1 by first country, and ``distance`` to its mean."""
     profiles = materialize(hazard_profiles(countries, hazards, min_findings), "profiles")
     assigned = k_means(profiles, clusters, name="country", weight="findings")
     firsts = assigned.groupBy("cluster").agg(F.min("country").alias("first"))

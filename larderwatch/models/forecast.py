@@ -7,15 +7,15 @@ All three are weighted sums, which makes the whole model two aggregations.
 
 from __future__ import annotations
 
-import json
-
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from larderwatch.execution import materialize
+from larderwatch.functions.literals import constant
 from larderwatch.functions.text import reporter_name
 
+SERIES = ("reporter", "product_category")
 # Each year weighs this much of the one after it.
 YEARLY_DECAY = 0.8
 # A category's season is damped as if each month had this many more alerts, and its growth as if each year had.
@@ -32,53 +32,59 @@ def _year_weights(years: int) -> tuple[np.ndarray, np.ndarray]:
     return level, trend
 
 
-def forecast_months(notifications: DataFrame, first_year: int, forecast_year: int) -> DataFrame:
-    """Per series seen from ``first_year`` on and month of ``forecast_year``: the ``actual`` count and the ``forecast``."""
-    series = ["reporter", "product_category"]
+def _month_sums(notifications: DataFrame, first_year: int, forecast_year: int) -> DataFrame:
+    """Per series and calendar month: the ``actual`` count, the ``past`` count, and the past weighted in two ways."""
+
+    def weighted(weights: np.ndarray) -> Column:
+        # Decimal weights add up to the same in any order, so that reruns agree to the last digit.
+        return F.sum(constant([0, *weights.round(7).tolist()], "array<decimal(8, 7)>")[F.col("age")])
+
+    level, trend = map(weighted, _year_weights(forecast_year - first_year))
     dated = notifications.select(
         reporter_name(F.col("notification_from")).alias("reporter"),
         "product_category",
         (forecast_year - F.year("notification_date")).alias("age"),
         F.month("notification_date").alias("month"),
     )
-
-    def weighted(weights: np.ndarray) -> Column:
-        by_age = F.from_json(F.lit(json.dumps([0, *weights.round(7).tolist()])), "array<decimal(8, 7)>")
-        return F.sum(by_age[F.col("age")])
-
-    level, trend = map(weighted, _year_weights(forecast_year - first_year))
-    months = materialize(
+    return (
         dated.dropna()
         .where(F.col("age").between(0, forecast_year - first_year))
-        .groupBy(*series, "month")
+        .groupBy(*SERIES, "month")
         .agg(
             F.count_if(F.col("age") == 0).alias("actual"),
             F.count_if(F.col("age") > 0).alias("past"),
             level.alias("level"),
             trend.alias("trend"),
-        ),
-        "months",
+        )
     )
 
-    def by_month(column: str) -> Column:
-        return F.expr("array(" + ", ".join(f"sum(if(month = {month}, {column}, 0))" for month in range(1, 13)) + ")")
 
+def _by_month(column: str) -> Column:
+    """An aggregate: the column's twelve sums from January to December, as an array."""
+    return F.array(*(F.expr(f"sum(if(month = {month}, {column}, 0))") for month in range(1, 13)))
+
+
+def forecast_months(notifications: DataFrame, first_year: int, forecast_year: int) -> DataFrame:
+    """Per series seen since ``first_year`` and month of ``forecast_year``: the ``actual`` count and a ``forecast``."""
+    if forecast_year <= first_year:
+        raise ValueError("a forecast needs at least one earlier year to learn from")
+    months = materialize(_month_sums(notifications, first_year, forecast_year), "months")
+    level, trend = F.sum("level").cast("double"), F.sum("trend").cast("double")
     categories = months.groupBy("product_category").agg(
-        by_month("past").alias("past_by_month"),
+        _by_month("past").alias("past_by_month"),
         F.sum("past").alias("past"),
-        ((F.sum("trend").cast("double") + PRIOR_ALERTS) / (F.sum("level").cast("double") + PRIOR_ALERTS)).alias("growth"),
+        ((trend + PRIOR_ALERTS) / (level + PRIOR_ALERTS)).alias("growth"),
     )
-    levels = (
-        months.groupBy(*series)
-        .agg(F.sum("level").cast("double").alias("level"), F.sum("past").alias("seen"), by_month("actual").alias("actuals"))
-        .where(F.col("seen") > 0)
+    series = months.groupBy(*SERIES).agg(
+        level.alias("level"), F.sum("past").alias("seen"), _by_month("actual").alias("actuals")
     )
     season = (F.col("past_by_month")[F.col("place")] + PRIOR_ALERTS) / (F.col("past") + 12 * PRIOR_ALERTS)
     return (
-        levels.join(categories, "product_category")
+        series.where(F.col("seen") > 0)
+        .join(categories, "product_category")
         .select("*", F.posexplode("actuals").alias("place", "actual"))
         .select(
-            *series,
+            *SERIES,
             F.make_date(F.lit(forecast_year), F.col("place") + 1, F.lit(1)).alias("month_start"),
             "actual",
             (F.col("level") * F.greatest("growth", F.lit(0.0)) * season).alias("forecast"),

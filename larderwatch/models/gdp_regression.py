@@ -106,9 +106,11 @@ def _fit_statistics(
             "bic": terms * math.log(n) - 2 * likelihood,
         }
     if skewness is not None:
-        tests = {"jarque_bera": n / 6 * (skewness**2 + (kurtosis - 3) ** 2 / 4), "omnibus": omnibus(n, skewness, kurtosis)}
-        # Both follow the chi-squared law with two degrees of freedom.
-        figures |= tests | {f"{name}_p_value": math.exp(-value / 2) for name, value in tests.items() if value is not None}
+        jarque_bera = n / 6 * (skewness**2 + (kurtosis - 3) ** 2 / 4)
+        for name, value in (("jarque_bera", jarque_bera), ("omnibus", omnibus(n, skewness, kurtosis))):
+            if value is not None:
+                # Both follow the chi-squared law with two degrees of freedom.
+                figures |= {name: value, f"{name}_p_value": math.exp(-value / 2)}
     return figures
 
 
@@ -176,8 +178,8 @@ def _sums_struct() -> Column:
 def fit_by_year(tables: IndicatorTables) -> DataFrame:
     """A separate fit without a constant for every year, all in one aggregation."""
     years = observations(tables, by_year=True).groupBy("alert_year").agg(_sums_struct().alias("sums"))
-    figures = zip(("coef_instances", "coef_smoke", "r_squared"), solve_plane(F.col("sums")))
-    return years.select("alert_year", F.col("sums.n").alias("observations"), *(value.alias(name) for name, value in figures))
+    fits = years.select("alert_year", "sums.n", *solve_plane(F.col("sums")))
+    return fits.toDF("alert_year", "observations", "coef_instances", "coef_smoke", "r_squared")
 
 
 def leave_one_country_out(tables: IndicatorTables) -> DataFrame:
@@ -187,7 +189,8 @@ def leave_one_country_out(tables: IndicatorTables) -> DataFrame:
     grand total instead would let a huge economy wipe out the digits of everyone else.
     """
     rows = materialize(observations(tables), "observations")
-    before, after = (Window.orderBy(order).rowsBetween(Window.unboundedPreceding, -1) for order in ("country", F.desc("country")))
+    before = Window.orderBy("country").rowsBetween(Window.unboundedPreceding, -1)
+    after = Window.orderBy(F.desc("country")).rowsBetween(Window.unboundedPreceding, -1)
     countries = rows.groupBy("country").agg(_sums_struct().alias("sums")).select("country", "sums.*")
     others = [
         (F.zeroifnull(F.sum(name).over(before)) + F.zeroifnull(F.sum(name).over(after))).alias(name)

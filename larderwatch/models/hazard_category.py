@@ -15,15 +15,19 @@ from pyspark.sql import functions as F
 from larderwatch.execution import materialize, use_all_cores
 from larderwatch.functions.text import is_filled
 from larderwatch.models.splits import TEST_FROM, split_name
+from larderwatch.operators.joins import skew_safe_join
 from larderwatch.sources.store import Overwrite, Snapshot, Store
 
-MODEL_TABLE, SUGGESTION_TABLE, QUALITY_TABLE = "hazard_rules", "hazard_suggestions", "hazard_rules_quality"
+MODEL_TABLE = "hazard_rules"
+SUGGESTION_TABLE = "hazard_suggestions"
+QUALITY_TABLE = "hazard_rules_quality"
 
 
 def _clues() -> Column:
     """A notification's distinct lower-case words, its product category, and a catch-all that every alert has."""
     words = F.regexp_extract_all(F.lower(F.coalesce("subject", F.lit(""))), F.lit(r"[\p{L}\p{M}\p{N}]++"), 0)
-    return F.concat(F.array_distinct(words), F.array(F.concat_ws("", F.lit("product: "), "product_category"), F.lit("*")))
+    product = F.concat_ws("", F.lit("product: "), "product_category")
+    return F.concat(F.array_distinct(words), F.array(product, F.lit("*")))
 
 
 def label_alerts(notifications: DataFrame, hazards: DataFrame, test_from: date = TEST_FROM) -> DataFrame:
@@ -33,8 +37,10 @@ def label_alerts(notifications: DataFrame, hazards: DataFrame, test_from: date =
         .groupBy("reference")
         .agg(F.when(F.min("hazard_category") == F.max("hazard_category"), F.min("hazard_category")).alias("label"))
     )
-    labelled = notifications.select("reference", "notification_date", "subject", "product_category").join(labels, "reference", "left")
-    return labelled.withColumn("split_name", split_name(F.col("label"), test_from)).drop("notification_date")
+    split = split_name(F.col("label"), test_from).alias("split_name")
+    return notifications.join(labels, "reference", "left").select(
+        "reference", "subject", "product_category", "label", split
+    )
 
 
 def train(labelled: DataFrame) -> DataFrame:
@@ -55,9 +61,9 @@ def train(labelled: DataFrame) -> DataFrame:
 def suggest(rules: DataFrame, alerts: DataFrame) -> DataFrame:
     """Replace each alert's ``subject`` and ``product_category`` by the verdict of its most reliable rule."""
     carried = alerts.drop("subject", "product_category").columns
+    clues = alerts.select(*carried, F.explode(_clues()).alias("clue"))
     return (
-        alerts.select(*carried, F.explode(_clues()).alias("clue"))
-        .join(rules, "clue", "left")
+        skew_safe_join(clues, rules, on=["clue"], how="left")
         .groupBy(*carried)
         .agg(F.max(F.struct("confidence", "predicted")).alias("best"))
         .select(*carried, "best.predicted", F.zeroifnull("best.confidence").alias("confidence"))
@@ -71,9 +77,11 @@ def measure_quality(suggestions: DataFrame) -> DataFrame:
     return tested.agg(F.count("*").alias("test_rows"), F.avg(is_right.cast("double")).alias("accuracy"))
 
 
-def train_and_suggest(notifications: DataFrame, hazards: DataFrame, output: Store, test_from: date = TEST_FROM) -> Snapshot:
+def train_and_suggest(
+    notifications: DataFrame, hazards: DataFrame, output: Store, test_from: date = TEST_FROM
+) -> Snapshot:
     """Write the rules, every alert's suggestion and the quality on the test alerts, in one commit."""
-    labelled = use_all_cores(materialize(label_alerts(notifications, hazards, test_from), "labelled"))
+    labelled = materialize(label_alerts(use_all_cores(notifications), hazards, test_from), "labelled")
     trained = output.snapshot().write(Overwrite(MODEL_TABLE, train(labelled)))
     suggested = trained.write(Overwrite(SUGGESTION_TABLE, suggest(trained.read(MODEL_TABLE), labelled)))
     quality = Overwrite(QUALITY_TABLE, measure_quality(suggested.read(SUGGESTION_TABLE)))

@@ -46,14 +46,16 @@ def gdp_regression_robust(spark: SparkSession, data_dir: str) -> DataFrame:
 def risk_decision_model(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Learn which alerts are serious and score all of them, the undecided too. The model and its quality are kept."""
     notifications, hazards = read_tables(spark, data_dir, "notifications", "notification_hazards")
-    return risk.train_and_score(notifications, hazards, open_store(spark, output)).read(risk.SCORE_TABLE).drop("is_serious")
+    stored = risk.train_and_score(notifications, hazards, open_store(spark, output))
+    return stored.read(risk.SCORE_TABLE).drop("is_serious")
 
 
 def hazard_category_model(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Suggest a hazard category for every alert from its subject. The rules and their quality are kept."""
     notifications, hazards = read_tables(spark, data_dir, "notifications", "notification_hazards")
     stored = hazard_category.train_and_suggest(notifications, hazards, open_store(spark, output))
-    return stored.read(hazard_category.SUGGESTION_TABLE).select("reference", "split_name", "label", "predicted", "confidence")
+    suggestions = stored.read(hazard_category.SUGGESTION_TABLE)
+    return suggestions.select("reference", "split_name", "label", "predicted", "confidence")
 
 
 def country_hazard_clusters(spark: SparkSession, data_dir: str, clusters: int = 5) -> DataFrame:
@@ -62,6 +64,8 @@ def country_hazard_clusters(spark: SparkSession, data_dir: str, clusters: int =
     return country_clusters.cluster_countries(countries, hazards, clusters)
 
 
-def monthly_alert_forecast(spark: SparkSession, data_dir: str, first_year: int = 1997, forecast_year: int = 2019) -> DataFrame:
+def monthly_alert_forecast(
+    spark: SparkSession, data_dir: str, first_year: int = 1997, forecast_year: int = 2019
+) -> DataFrame:
     """A year of monthly alerts forecast for every reporter and product category, beside what came."""
     return forecast.forecast_months(read_table(spark, data_dir, "notifications"), first_year, forecast_year)

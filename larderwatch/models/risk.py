@@ -13,9 +13,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from larderwatch.models.splits import TEST_FROM, split_name
+from larderwatch.operators.joins import skew_safe_join
 from larderwatch.sources.store import Overwrite, Snapshot, Store
 
-MODEL_TABLE, SCORE_TABLE, QUALITY_TABLE = "risk_model", "risk_scores", "risk_model_quality"
+MODEL_TABLE = "risk_model"
+SCORE_TABLE = "risk_scores"
+QUALITY_TABLE = "risk_model_quality"
 
 NOTIFICATION_FEATURES = ("notification_category", "product_category")
 HAZARD_FEATURES = ("substance", "hazard_category")
@@ -29,7 +32,8 @@ SCORE_STEPS = 10_000
 
 def _features(notifications: DataFrame, hazards: DataFrame) -> DataFrame:
     """The distinct ``(reference, feature, value)`` of each alert, with null as empty text."""
-    own = notifications.withColumn(BASELINE, F.lit("")).unpivot("reference", [BASELINE, *NOTIFICATION_FEATURES], "feature", "value")
+    with_baseline = notifications.withColumn(BASELINE, F.lit(""))
+    own = with_baseline.unpivot("reference", [BASELINE, *NOTIFICATION_FEATURES], "feature", "value")
     found = hazards.unpivot("reference", list(HAZARD_FEATURES), "feature", "value")
     return own.fillna("").union(found.fillna("").distinct())
 
@@ -37,7 +41,8 @@ def _features(notifications: DataFrame, hazards: DataFrame) -> DataFrame:
 def _labels(notifications: DataFrame, test_from: date) -> DataFrame:
     decision = F.col("risk_decision")
     is_serious = F.when(decision.isin("serious", "not serious"), decision == "serious")
-    return notifications.select("reference", is_serious.alias("is_serious"), split_name(is_serious, test_from).alias("split_name"))
+    split = split_name(is_serious, test_from)
+    return notifications.select("reference", is_serious.alias("is_serious"), split.alias("split_name"))
 
 
 def _log_odds(rate: Column) -> Column:
@@ -66,13 +71,14 @@ def score(model: DataFrame, notifications: DataFrame, hazards: DataFrame) -> Dat
         F.zeroifnull(F.avg(F.when(F.col("feature") == feature, F.col("weight"))).cast("double"))
         for feature in (BASELINE, *NOTIFICATION_FEATURES, *HAZARD_FEATURES)
     ]
+    probability = 1 / (1 + F.exp(-sum(means)))
+    predicted = F.when(F.col("p_serious") >= 0.5, "serious").otherwise("not serious")
     return (
-        _features(notifications, hazards)
-        .join(model, ["feature", "value"], "left")
+        skew_safe_join(_features(notifications, hazards), model, on=["feature", "value"], how="left")
         .groupBy("reference")
-        .agg((1 / (1 + F.exp(-sum(means)))).alias("p_serious"), F.bool_or(F.col("feature") == BASELINE).alias("has_parent"))
-        .where("has_parent")
-        .select("reference", "p_serious", F.when(F.col("p_serious") >= 0.5, "serious").otherwise("not serious").alias("predicted"))
+        .agg(probability.alias("p_serious"), F.bool_or(F.col("feature") == BASELINE).alias("has_notification"))
+        .where("has_notification")
+        .select("reference", "p_serious", predicted.alias("predicted"))
     )
 
 
@@ -96,9 +102,11 @@ def measure_quality(scores: DataFrame) -> DataFrame:
     )
 
 
-def train_and_score(notifications: DataFrame, hazards: DataFrame, output: Store, test_from: date = TEST_FROM) -> Snapshot:
+def train_and_score(
+    notifications: DataFrame, hazards: DataFrame, output: Store, test_from: date = TEST_FROM
+) -> Snapshot:
     """Write the model, every alert's score and the quality on the test alerts, in one commit."""
     trained = output.snapshot().write(Overwrite(MODEL_TABLE, train(notifications, hazards, test_from)))
-    scores = _labels(notifications, test_from).join(score(trained.read(MODEL_TABLE), notifications, hazards), "reference")
-    scored = trained.write(Overwrite(SCORE_TABLE, scores))
+    scores = score(trained.read(MODEL_TABLE), notifications, hazards)
+    scored = trained.write(Overwrite(SCORE_TABLE, _labels(notifications, test_from).join(scores, "reference")))
     return scored.write(Overwrite(QUALITY_TABLE, measure_quality(scored.read(SCORE_TABLE)))).commit("train risk model")

@@ -11,5 +11,5 @@ TEST_FROM = date(2017, 1, 1)
 
 
 def split_name(label: Column, test_from: date = TEST_FROM) -> Column:
-    """'train' for labelled notifications dated before ``test_from``, 'test' for other labelled ones, else 'unlabelled'."""
+    """'train' for labelled alerts dated before ``test_from``, 'test' for other labelled ones, else 'unlabelled'."""
     return F.when(label.isNull(), "unlabelled").when(F.col("notification_date") < test_from, "train").otherwise("test")

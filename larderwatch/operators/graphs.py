@@ -1,39 +1,49 @@
-"""Graph algorithms as repeated joins. Every iteration is written to shared storage, so lineage stays short."""
+"""Graph algorithms as repeated joins. Iterations are written to shared storage, so lineage stays short."""
 
 from __future__ import annotations
 
-import itertools
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from larderwatch.execution import materialize, materialize_counted
+from larderwatch.operators.groups import union_all
+from larderwatch.operators.joins import skew_safe_join
 
 _STEPS_PER_WRITE = 8
 
 
+def _both_ways(edges: DataFrame) -> tuple[DataFrame, int]:
+    """The distinct edges between different nodes, once in each direction, and their number."""
+    mirrored = F.stack(F.lit(2), "node", "neighbour", "neighbour", "node").alias("node", "neighbour")
+    return materialize_counted(edges.where(F.col("node") != F.col("neighbour")).select(mirrored).distinct(), "edges")
+
+
+def _draw_leaders(edges: DataFrame, seed: int) -> DataFrame:
+    """For each ``node``, as its ``component``, the node with the least hash among those up to two links away."""
+
+    def drawn(name: str) -> Column:
+        return F.struct(F.xxhash64(F.lit(seed), name).alias("draw"), F.col(name).alias("name"))
+
+    nearby = edges.groupBy("neighbour").agg(F.min(F.least(drawn("node"), drawn("neighbour"))).alias("least"))
+    offers = skew_safe_join(edges, nearby, on=["neighbour"])
+    return offers.groupBy("node").agg(F.min("least")["name"].alias("component"))
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """For the undirected edges ``(node, neighbour)``, each linked ``node`` and a ``component`` label.
 
-    This is randomised contraction (Bögeholz, Brand and Todor, 2020): every node merges into the member of its
-    neighbourhood with the least hash. The graph shrinks by a constant factor each time, so even a long chain
-    takes a logarithmic number of ever cheaper iterations, and a hub is only aggregated over, never collected.
+    This is randomised contraction (Bögeholz, Brand and Todor, 2020): every node merges into a nearby one that is
+    drawn by lot. The graph shrinks by a constant factor each time, so even a long chain takes a logarithmic
+    number of ever cheaper iterations. Looking two links ahead lets a hub take in all its neighbours at once.
     """
-    node, neighbour = F.col("node"), F.col("neighbour")
-
-    def both_ways(pairs: DataFrame) -> tuple[DataFrame, int]:
-        mirrored = F.stack(F.lit(2), node, neighbour, neighbour, node).alias("node", "neighbour")
-        return materialize_counted(pairs.where(node != neighbour).select(mirrored).distinct(), "edges")
-
-    edges, remaining = both_ways(edges)
+    edges, remaining = _both_ways(edges)
     merges = []
     while remaining:
-        seed = F.lit(len(merges))
-        own, others = (F.struct(F.xxhash64(seed, name).alias("draw"), name.alias("name")) for name in (node, neighbour))
-        merged = edges.groupBy("node").agg(F.min(F.least(own, others))["name"].alias("component"))
-        merges.append(materialize(merged, "merges"))
-        contracted = edges.join(merges[-1], "node").join(merges[-1].toDF("neighbour", "other"), "neighbour")
-        edges, remaining = both_ways(contracted.select("component", "other").toDF("node", "neighbour"))
+        leaders = materialize(_draw_leaders(edges, seed=len(merges)), "leaders")
+        merges.append(leaders)
+        half = skew_safe_join(edges, leaders, on=["node"])
+        whole = skew_safe_join(half, leaders.toDF("neighbour", "other"), on=["neighbour"], sized_by=edges)
+        edges, remaining = _both_ways(whole.select("component", "other").toDF("node", "neighbour"))
 
     labels = merges.pop() if merges else edges.toDF("node", "component")
     for earlier in reversed(merges):
@@ -42,37 +52,51 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return labels
 
 
+def _moves(edges: DataFrame, nodes: DataFrame, node_count: int, damping: float) -> DataFrame:
+    """The ``share`` of its score that each ``source`` passes to each ``target`` in one step.
+
+    Jumps and dead ends are routed through one extra node, named null, that links to all others. That leaves
+    the proportions among the real nodes as they are and makes a step one join and one sum, with no global
+    figure to fetch in between. The extra node keeps half its score, which stops the walk from oscillating.
+    """
+    extra = F.lit(None)
+    follow = edges.join(nodes, "source").select("source", "target", damping * F.col("weight") / F.col("out"))
+    jump = nodes.select("source", extra, F.when(F.col("out") > 0, 1 - damping).otherwise(1.0))
+    land = nodes.select(extra, "source", F.lit(0.5 / node_count))
+    stay = edges.sparkSession.range(1, numPartitions=1).select(extra, extra, F.lit(0.5))
+    return union_all([follow, jump, land, stay]).toDF("source", "target", "share")
+
+
+def _step(moves: DataFrame, scores: DataFrame) -> DataFrame:
+    passed = moves.join(scores, F.col("source").eqNullSafe(F.col("node")))
+    return passed.groupBy(F.col("target").alias("node")).agg(F.sum(F.col("share") * F.col("score")).alias("score"))
+
+
+def _total_change(scores: DataFrame, previous: DataFrame) -> float:
+    signed = scores.union(previous.withColumn("score", -F.col("score")))
+    return signed.groupBy("node").agg(F.sum("score").alias("change")).agg(F.sum(F.abs("change"))).first()[0]
+
+
 def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -> DataFrame:
     """Weighted PageRank of the distinct edges ``(source, target, weight)``: each ``node`` and its ``score``.
 
     A node without outgoing edges passes its score evenly to all nodes. Scores add up to 1, and together they
     moved less than ``tolerance`` in the last several steps. ``edges`` is read several times.
-
-    Jumps and dead ends are routed through one extra node, named null, that links to all others. That leaves
-    the proportions among the real nodes as they are and makes a step one join and one sum, with no global
-    figure to fetch in between. The extra node keeps half its score, which stops the walk from oscillating.
     """
     ends = F.stack(F.lit(2), "source", "weight", "target", F.col("weight") * 0).alias("source", "weight")
-    nodes, node_count = materialize_counted(edges.select(ends).groupBy("source").agg(F.sum("weight").alias("out")), "nodes")
+    outgoing = edges.select(ends).groupBy("source").agg(F.sum("weight").alias("out"))
+    nodes, node_count = materialize_counted(outgoing, "nodes")
+    scores = nodes.select(F.col("source").alias("node"), F.lit(1 / max(node_count, 1)).alias("score"))
     if not node_count:
-        return nodes.select(F.col("source").alias("node"), F.lit(0.0).alias("score"))
+        return scores
 
-    hub = F.lit(None)
-    follow = edges.join(nodes, "source").select("source", "target", damping * F.col("weight") / F.col("out"))
-    jump = nodes.select("source", hub, F.when(F.col("out") > 0, 1 - damping).otherwise(1.0))
-    land = nodes.select(hub, "source", F.lit(0.5 / node_count))
-    stay = edges.sparkSession.range(1, numPartitions=1).select(hub, hub, F.lit(0.5))
-    moves = materialize(follow.union(jump).union(land).union(stay).toDF("source", "target", "share"), "moves")
-
-    scores = nodes.select(F.col("source").alias("node"), F.lit(1 / node_count).alias("score"))
-    for _ in itertools.count():
-        stepped = scores
+    moves = materialize(_moves(edges, nodes, node_count, damping), "moves")
+    while True:
+        previous = scores
         for _ in range(_STEPS_PER_WRITE):
-            passed = moves.join(stepped, F.col("source").eqNullSafe(F.col("node")))
-            stepped = passed.groupBy(F.col("target").alias("node")).agg(F.sum(F.col("share") * F.col("score")).alias("score"))
-        previous, scores = scores, materialize(stepped, "scores")
-        changes = scores.union(previous.withColumn("score", -F.col("score"))).groupBy("node").agg(F.sum("score").alias("by"))
-        if changes.agg(F.sum(F.abs("by"))).first()[0] < tolerance:
+            scores = _step(moves, scores)
+        scores = materialize(scores, "scores")
+        if _total_change(scores, previous) < tolerance:
             break
     real = scores.where(F.col("node").isNotNull())
     return real.withColumn("score", F.col("score") / real.agg(F.sum("score")).scalar())

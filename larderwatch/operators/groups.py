@@ -1,15 +1,17 @@
-"""Picking from and combining within groups, some of which may be very large."""
+"""Picking from and counting within groups, some of which may be very large."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# How many of the largest groups a salted join splits. Any other group has under 1% of the rows.
-SPLIT_GROUPS = 100
+
+def union_all(frames: Iterable[DataFrame]) -> DataFrame:
+    """The rows of one or more frames whose columns match by position."""
+    return reduce(DataFrame.union, frames)
 
 
 def top_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -22,39 +24,8 @@ def top_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> Da
     return best.select(*key, "best.*").select(*rows.columns)
 
 
-def absent_from(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
-    """The rows whose key isn't in ``table``, which may be far larger. ``rows`` is read twice.
-
-    A plain anti join can't broadcast its left side, so it would shuffle the whole table to look up a few rows.
-    """
-    return rows.join(table.join(rows.select(key), key, "left_semi"), key, "left_anti")
-
-
 def count_by(key: Sequence[str], tables: Mapping[str, DataFrame]) -> DataFrame:
     """Per key found in any of the named frames, a column of row counts for each. Takes one shuffle and no join."""
     labelled = [rows.select(*key, F.lit(no).alias("frame_no")) for no, rows in enumerate(tables.values())]
     counts = [F.count_if(F.col("frame_no") == no).alias(name) for no, name in enumerate(tables)]
-    return reduce(DataFrame.union, labelled).groupBy(*key).agg(*counts)
-
-
-def salted_join(left: DataFrame, right: DataFrame, key: str, slice_rows: int = 128) -> DataFrame:
-    """An inner join for sides that both repeat the key, with the largest groups shared out among tasks.
-
-    Adaptive execution splits partitions whose input is large, but it can't see that a modest group
-    multiplies into a large output. So the left rows of such a group are dealt into slices of about
-    ``slice_rows``, and only that group's right rows are repeated per slice. The result is the plain join's.
-    """
-    largest = (
-        left.groupBy(key)
-        .agg(F.ceil(F.count("*") / slice_rows).alias("slices"))
-        .where((F.col("slices") > 1) & F.col(key).isNotNull())
-        .orderBy(F.desc("slices"), key)
-        .limit(SPLIT_GROUPS)
-    )
-    slices_by_key = largest.agg(F.map_from_entries(F.collect_list(F.struct(key, "slices")))).scalar()
-    slices = F.coalesce(F.try_element_at(slices_by_key, F.col(key)), F.lit(1))
-    dealt = left.withColumn("_slice", F.pmod(F.xxhash64(*left.columns), slices))
-    repeated = right.withColumn("_slices", slices).withColumn(
-        "_slice", F.explode(F.sequence(F.lit(0), F.col("_slices") - 1))
-    )
-    return dealt.join(repeated, [key, "_slice"]).drop("_slice", "_slices")
+    return union_all(labelled).groupBy(*key).agg(*counts)

@@ -9,6 +9,8 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from larderwatch.functions.literals import constant
+
 
 def bin_edges(lowest: float, highest: float, max_bins: int) -> list[float]:
     """Edges at the multiples of the least width of 1, 2, 5, 10, 20, ... that spans the values in ``max_bins``."""
@@ -30,10 +32,11 @@ def weighted_histogram(rows: DataFrame, value: str, weight: str, max_bins: int =
     usable = rows.dropna(subset=[value, weight])
     lowest, highest = usable.agg(F.min(value), F.max(value)).first()
     bounds = [] if lowest is None else bin_edges(lowest, highest, max_bins)
-    edges = F.from_json(F.lit(str(bounds)), "array<double>")
+    edges = constant(bounds, "array<double>")
     # Comparing with the edges, unlike dividing by the width, can't tip a value into the next bin.
     bin_no = F.least(F.size(F.filter(edges, lambda edge: edge <= F.col(value))), F.lit(len(bounds) - 1)) - 1
     all_bins = rows.sparkSession.range(max(len(bounds) - 1, 0), numPartitions=1).select("id", F.lit(0))
-    sums = usable.select(bin_no.alias("bin_no"), weight).union(all_bins).groupBy("bin_no").agg(F.sum(weight).alias(weight))
+    binned = usable.select(bin_no.alias("bin_no"), weight)
+    sums = binned.union(all_bins).groupBy("bin_no").agg(F.sum(weight).alias(weight))
     place = F.col("bin_no").cast("int")
     return sums.select(F.get(edges, place).alias("bin_start"), F.get(edges, place + 1).alias("bin_end"), weight)

@@ -2,32 +2,38 @@
 
 from __future__ import annotations
 
-import json
 from collections import defaultdict
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from larderwatch.functions.literals import constant
+
 Centre = dict[str, float]
 
 # Squared distances up to this are noise from averaging equal points.
 _SAME_POINT = 1e-26
 
+_SQUARED_DISTANCES = """
+    transform(centres, centre -> aggregate(
+        map_values(map_zip_with(profile, centre, (dimension, a, b) -> zeroifnull(a) - zeroifnull(b))),
+        0D,
+        (total, gap) -> total + gap * gap
+    ))
+"""
+
 
 def _assign(points: DataFrame, centres: Sequence[Centre]) -> DataFrame:
     """Add the index of the nearest centre as ``cluster``, and the ``squared_distance`` to it."""
-
-    def squared_distance(centre):
-        squares = F.map_zip_with("profile", centre, lambda _, a, b: F.pow(F.zeroifnull(a) - F.zeroifnull(b), 2))
-        return F.aggregate(F.map_values(squares), F.lit(0.0), lambda total, square: total + square)
-
-    distances = F.transform(F.from_json(F.lit(json.dumps(centres)), "array<map<string, double>>"), squared_distance)
     return (
-        points.withColumn("distances", distances)
-        .withColumn("squared_distance", F.array_min("distances"))
-        .withColumn("cluster", F.array_position("distances", F.col("squared_distance")) - 1)
-        .drop("distances")
+        points.withColumn("centres", constant(list(centres), "array<map<string, double>>"))
+        .withColumn("distances", F.expr(_SQUARED_DISTANCES))
+        .select(
+            *points.columns,
+            F.array_min("distances").alias("squared_distance"),
+            (F.array_position("distances", F.array_min("distances")) - 1).alias("cluster"),
+        )
     )
 
 
@@ -45,10 +51,12 @@ def _add_centres(points: DataFrame, centres: list[Centre], k: int, name: str, we
 
 def _means(assigned: DataFrame) -> list[Centre]:
     """The mean profile of each non-empty cluster. Sums are decimal, so the order of rows can't change them."""
+    # An extra entry with a null key counts the cluster's points in the same aggregation.
     membership = F.struct(F.lit(None).cast("string").alias("key"), F.lit(1.0).alias("value"))
     entries = assigned.select("cluster", F.inline(F.array_append(F.map_entries("profile"), membership)))
+    totals = entries.groupBy("cluster", "key").agg(F.sum(F.col("value").cast("decimal(28, 18)")))
     sums = defaultdict(dict)
-    for cluster, key, total in entries.groupBy("cluster", "key").agg(F.sum(F.col("value").cast("decimal(28, 18)"))).collect():
+    for cluster, key, total in totals.collect():
         sums[cluster][key] = total
     means = []
     for cluster in sorted(sums):
@@ -65,8 +73,8 @@ def k_means(points: DataFrame, k: int, name: str, weight: str) -> DataFrame:
     cluster's mean. Unlike the k-means of Spark ML, this refills a cluster that runs empty, stops only at an exact
     fixed point, and doesn't depend on how the rows are partitioned. Only the centres leave the executors.
     """
-    centres, previous = _add_centres(points, [], k, name, weight), []
-    while centres != previous:
-        means = _means(_assign(points, centres))
-        centres, previous = _add_centres(points, means, len(centres), name, weight), centres
+    centres, tried = _add_centres(points, [], k, name, weight), []
+    while centres not in tried:
+        tried.append(centres)
+        centres = _add_centres(points, _means(_assign(points, centres)), len(centres), name, weight)
     return _assign(points, centres).withColumn("distance", F.sqrt("squared_distance")).drop("squared_distance")

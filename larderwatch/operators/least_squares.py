@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import json
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
@@ -10,6 +9,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from larderwatch.functions.literals import constant
+
 # Relative size below which a determinant or a residual is floating-point noise around an exact zero.
 NOISE = 1e-12
 
@@ -90,7 +91,7 @@ def fit_huber(rows: DataFrame, start: LinearFit, threshold: float) -> LinearFit:
     ]
 
     def best_of(trials: Sequence[np.ndarray]) -> tuple[np.ndarray, Row]:
-        listed = F.from_json(F.lit(json.dumps([trial.tolist() for trial in trials])), "array<array<double>>")
+        listed = constant([trial.tolist() for trial in trials], "array<array<double>>")
         tried = rows.select("*", F.posexplode(listed).alias("trial_no", "trial")).withColumn("error", error)
         results = sorted(tried.groupBy("trial_no").agg(*sums).collect())
         least = min(result.loss for result in results)

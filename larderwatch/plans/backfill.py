@@ -3,25 +3,26 @@
 from __future__ import annotations
 
 import calendar
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from larderwatch.execution import materialize, small_frame
-from larderwatch.ingest.documents import accepted, newest_per_reference, rejected
+from larderwatch.ingest.documents import accepted, rejected
 from larderwatch.ingest.listing import DateWindow, pages_in_windows
 from larderwatch.operators.groups import count_by
-from larderwatch.plans import lifecycle, staging
-from larderwatch.plans.loads import digest_landed_pages, parse_listed_documents
+from larderwatch.operators.joins import skew_safe_join
+from larderwatch.plans import staging
+from larderwatch.plans.lifecycle import BACKFILLED_WINDOWS, STORE_SCHEMAS
+from larderwatch.plans.loads import choose_documents, digest_landed_pages
 from larderwatch.schemas import BIGINT, DATE, STAGED_TABLES, schema
-from larderwatch.sources.store import Append, Store
-
-BACKFILLED_WINDOWS = "backfilled_windows"
+from larderwatch.sources.store import Append, Snapshot, Store
 
+_BOUNDS = {"min_date": DATE, "max_date": DATE}
 _COUNTS = ("pages_taken", "references_listed", "documents_used", "notification_rows", "hazard_rows", "country_rows")
-_WINDOW_COLUMNS = {"batch_id": BIGINT, "min_date": DATE, "max_date": DATE}
-_PROGRESS_SCHEMA = schema(**_WINDOW_COLUMNS, **dict.fromkeys(_COUNTS, BIGINT))
+_PROGRESS_SCHEMA = schema(batch_id=BIGINT, **_BOUNDS, **dict.fromkeys(_COUNTS, BIGINT))
 
 
 def month_windows(newest_year: int, years: int, whole_calendar: bool = False) -> list[DateWindow]:
@@ -43,6 +44,34 @@ def month_windows(newest_year: int, years: int, whole_calendar: bool = False) ->
     ]
 
 
+def _stage_windows(snapshot: Snapshot, landing: str, windows: Sequence[DateWindow], per_commit: int) -> Snapshot:
+    """Stage each window as a batch of its own. Pages and documents are read and parsed once for all of them."""
+    first_id = staging.next_batch_id(snapshot)
+    numbered = [{"batch_id": batch_id, **window._asdict()} for batch_id, window in enumerate(windows, first_id)]
+    batches = small_frame(snapshot.spark, numbered, schema(batch_id=BIGINT, **_BOUNDS))
+
+    pages = pages_in_windows(digest_landed_pages(snapshot.spark, landing), windows).join(batches, list(_BOUNDS))
+    listed = materialize(pages.select("batch_id", F.explode("references").alias("reference")).distinct(), "listed")
+    documents = choose_documents(snapshot.spark, landing, listed)
+    used = materialize(listed.join(accepted(documents), "reference"), "used")
+    # A rejected download is quarantined once, with the first batch that lists its reference.
+    first_batches = listed.groupBy("reference").agg(F.min("batch_id").alias("batch_id"))
+    rejects = skew_safe_join(rejected(documents), first_batches, on=["reference"])
+    if staging.QUARANTINED_DOCUMENTS in snapshot:
+        rejects = rejects.join(snapshot.read(staging.QUARANTINED_DOCUMENTS), "fetch_id", "left_anti")
+
+    for first in range(first_id, first_id + len(windows), per_commit):
+        last = min(first + per_commit, first_id + len(windows)) - 1
+        in_commit = F.col("batch_id").between(first, last)
+        quarantine = Append(staging.QUARANTINED_DOCUMENTS, rejects.where(in_commit))
+        snapshot = staging.stage(snapshot, used.where(in_commit), last, [quarantine])
+        counts = count_by(["batch_id"], dict(zip(_COUNTS, (pages, listed, used, *staging.just_staged(snapshot)))))
+        progress = batches.join(counts, "batch_id", "left").where(in_commit).fillna(0)
+        snapshot = snapshot.write(Append(BACKFILLED_WINDOWS, progress))
+        snapshot = snapshot.commit(f"backfill batches {first} to {last}", audit=STAGED_TABLES)
+    return snapshot
+
+
 def backfill(
     store: Store,
     landing: str,
@@ -53,39 +82,27 @@ def backfill(
 ) -> DataFrame:
     """Stage each month's listed alerts as a batch of its own, publishing nothing, and report the windows.
 
-    Pages and documents are read and parsed once for all windows. The batches are then written
-    ``windows_per_commit`` at a time, each time in one commit with their rows in ``backfilled_windows``,
-    so a restart finds exactly the finished windows there and skips them.
+    The batches are written ``windows_per_commit`` at a time, each time in one commit with their rows in
+    ``backfilled_windows``, so a restart finds exactly the finished windows there and skips them.
     """
-    snapshot = store.snapshot().create({**lifecycle.STORE_SCHEMAS, BACKFILLED_WINDOWS: _PROGRESS_SCHEMA})
+    snapshot = store.snapshot().create({**STORE_SCHEMAS, BACKFILLED_WINDOWS: _PROGRESS_SCHEMA})
     windows = month_windows(newest_year, years, whole_calendar)
-    finished = {DateWindow(*row) for row in snapshot.read(BACKFILLED_WINDOWS).select(*DateWindow._fields).collect()}
-    open_windows = [window for window in windows if window not in finished]
-    batches = [
-        {"batch_id": batch_id, **window._asdict()}
-        for batch_id, window in enumerate(open_windows, staging.next_batch_id(snapshot))
-    ]
+    finished = {DateWindow(*row) for row in snapshot.read(BACKFILLED_WINDOWS).select(*_BOUNDS).collect()}
+    if unfinished := [window for window in windows if window not in finished]:
+        snapshot = _stage_windows(snapshot, landing, unfinished, windows_per_commit)
+    wanted = small_frame(store.spark, [window._asdict() for window in windows], schema(**_BOUNDS))
+    return snapshot.read(BACKFILLED_WINDOWS).join(wanted, list(_BOUNDS), "left_semi").drop("batch_id")
+
+
+def missed_references(digests: DataFrame, newest_year: int, years: int) -> DataFrame:
+    """The references that a backfill lists only with ``whole_calendar``, and the latest page that has each.
+
+    ``digests`` are those of :func:`digest_landed_pages`.
+    """
+
+    def listed(whole_calendar: bool) -> DataFrame:
+        pages = pages_in_windows(digests, month_windows(newest_year, years, whole_calendar))
+        links = pages.select("seek_date", F.explode("references").alias("reference"))
+        return links.groupBy("reference").agg(F.max("seek_date").alias("seek_date"))
 
-    if batches:
-        plan = small_frame(store.spark, batches, schema(**_WINDOW_COLUMNS))
-        pages = pages_in_windows(digest_landed_pages(store, landing), open_windows).join(plan, list(DateWindow._fields))
-        listed = materialize(pages.select("batch_id", F.explode("references").alias("reference")).distinct(), "listed")
-        parsed = parse_listed_documents(store, landing, listed)
-        chosen = materialize(listed.join(newest_per_reference(accepted(parsed)), "reference"), "chosen")
-        rejects = listed.groupBy("reference").agg(F.min("batch_id").alias("batch_id")).join(rejected(parsed), "reference")
-        if staging.QUARANTINED_DOCUMENTS in snapshot:
-            rejects = rejects.join(snapshot.read(staging.QUARANTINED_DOCUMENTS), "fetch_id", "left_anti")
-
-        for start in range(0, len(batches), windows_per_commit):
-            group = batches[start : start + windows_per_commit]
-            first, last = group[0]["batch_id"], group[-1]["batch_id"]
-            in_group = F.col("batch_id").between(first, last)
-            quarantine = Append(staging.QUARANTINED_DOCUMENTS, rejects.where(in_group))
-            snapshot = staging.stage(snapshot, chosen.where(in_group), last, quarantine)
-            counts = count_by(["batch_id"], dict(zip(_COUNTS, (pages, listed, chosen, *staging.just_staged(snapshot)))))
-            progress = plan.join(counts, "batch_id", "left").where(in_group).fillna(0)
-            snapshot = snapshot.write(Append(BACKFILLED_WINDOWS, progress))
-            snapshot = snapshot.commit(f"backfill batches {first} to {last}", audit=STAGED_TABLES)
-
-    wanted = small_frame(store.spark, [window._asdict() for window in windows], schema(min_date=DATE, max_date=DATE))
-    return snapshot.read(BACKFILLED_WINDOWS).join(wanted, list(DateWindow._fields), "left_semi").drop("batch_id")
+    return listed(whole_calendar=True).join(listed(whole_calendar=False), "reference", "left_anti")

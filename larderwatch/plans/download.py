@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import logging
 from datetime import date
-from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +12,7 @@ from pyspark.sql import functions as F
 from larderwatch.execution import materialize
 from larderwatch.functions.conversions import iso_date
 from larderwatch.ingest import listing
+from larderwatch.operators.groups import union_all
 from larderwatch.schemas import SCHEMAS
 from larderwatch.sources import files
 from larderwatch.sources.portal import Portal
@@ -50,7 +50,7 @@ def _walk_list(spark: SparkSession, portal: Portal, min_date: date, start_row: i
         dated_place = F.when(F.col("seek_date").isNotNull(), F.col("place"))
         oldest, last_dated = placed.agg(F.min("seek_date"), F.max(dated_place)).first()
         if oldest is None or oldest <= min_date or last_dated < end - END_OF_LIST_PAGES:
-            return reduce(DataFrame.union, waves)
+            return union_all(waves)
         first, end = end, 2 * end
 
 

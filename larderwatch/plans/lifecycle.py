@@ -19,6 +19,12 @@ log = logging.getLogger(__name__)
 CLEAR_ACTIONS = ("truncate", "delete", "all")
 BOOKKEEPING_COLUMNS = ("stage_id", "batch_id", "fetch_id")
 
+# Tables in which jobs note what they have already put into the six. Clearing those empties these too.
+BACKFILLED_WINDOWS = "backfilled_windows"
+DOCUMENTS_IN_FORCE = "documents_in_force"
+# The mark with the last version in which the six were imported or cleared, a change that no publish log shows.
+LAST_RESET = "last_reset"
+
 # In a store, a staged row also names the download that it came from.
 STORE_SCHEMAS = {
     **{table: StructType([*SCHEMAS[table], *schema(fetch_id=BIGINT)]) for table in STAGED_TABLES},
@@ -56,9 +62,11 @@ def import_tables(store: Store, data_dir: str, tables: Sequence[str] = ALERT_TAB
         raise ValueError(f"{store.location} already has rows in {', '.join(filled)}")
     paths = {table: table_path(data_dir, table) for table in tables}
     if link:
-        return before.link(paths).commit("link tables", audit=tables)
-    copies = [Append(table, store.spark.read.schema(STORE_SCHEMAS[table]).parquet(paths[table])) for table in tables]
-    return before.write(*copies).commit("import tables", audit=tables)
+        after = before.link(paths)
+    else:
+        sources = {table: store.spark.read.schema(STORE_SCHEMAS[table]).parquet(paths[table]) for table in tables}
+        after = before.write(*(Append(table, rows) for table, rows in sources.items()))
+    return after.mark(LAST_RESET, before.version + 1).commit("import tables", audit=tables)
 
 
 def rehearsal_store(spark: SparkSession, data_dir: str, tables: Sequence[str], link: bool = True) -> Store:
@@ -82,6 +90,7 @@ def clear_tables(store: Store, action: str = "all") -> Snapshot:
         after = after.drop(ALERT_TABLES)
     if after == before:
         return before
+    after = after.truncate([BACKFILLED_WINDOWS, DOCUMENTS_IN_FORCE]).mark(LAST_RESET, before.version + 1)
     after = after.commit(f"clear tables: {action}", audit=ALERT_TABLES)
     release_folders(before, after)
     return after

@@ -9,13 +9,14 @@ from __future__ import annotations
 from dataclasses import dataclass, replace
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larderwatch.execution import materialize, materialize_counted, use_all_cores
 from larderwatch.functions.conversions import iso_date
 from larderwatch.ingest import listing
-from larderwatch.ingest.documents import accepted, newest_per_reference, parse_documents, rejected
+from larderwatch.ingest.documents import accepted, newest_and_rejected, parse_documents, rejected
+from larderwatch.operators.joins import skew_safe_join
 from larderwatch.plans import lifecycle, staging
 from larderwatch.plans.merge import DEFAULT_RULES, MergeRules
 from larderwatch.plans.publishing import Publication, publish, with_child_counts
@@ -28,81 +29,98 @@ from larderwatch.sources.tables import read_table, table_path
 LISTED_REFERENCES = "listed_references"
 LAST_LOAD = "last_load"
 
+_LANDED_TABLES = ("listing_pages", "alert_documents")
 _LOAD_SCHEMAS = {**lifecycle.STORE_SCHEMAS, LISTED_REFERENCES: schema(batch_id=BIGINT, reference=TEXT, fetch_id=BIGINT)}
 
 
 @dataclass(frozen=True)
 class Load(Publication):
-    """A finished load. ``listed`` has each listed ``reference`` and the ``fetch_id`` of the document used."""
+    """A finished load, with the id of the batch that it staged; None if nothing was listed."""
 
-    listed: DataFrame
+    batch_id: int | None = None
 
     def fates(self) -> DataFrame:
-        """What became of each listed reference, and what the store now holds for it."""
+        """Each listed reference with the ``fetch_id`` used, its ``outcome`` and what the store now holds for it."""
+        listed = self.after.read(LISTED_REFERENCES).where(F.col("batch_id") == self.batch_id).drop("batch_id")
         unmerged = F.when(F.col("fetch_id").isNull(), "no_document").otherwise("refused")
-        stored = self.after.read("notifications").select("reference", "last_update")
+        stored = lifecycle.published(self.after)
         fates = (
-            self.listed.join(self.outcomes(), "reference", "left")
-            .join(stored, "reference", "left")
+            listed.join(self.outcomes(), "reference", "left")
+            .join(stored.notifications.select("reference", "last_update"), "reference", "left")
             .withColumn("outcome", F.coalesce("outcome", unmerged))
         )
-        return with_child_counts(fates, self.after)
+        return with_child_counts(fates, stored)
 
 
-def _finished_load(before: Snapshot, after: Snapshot, *batch_ids: int) -> Load:
-    listed = after.read(LISTED_REFERENCES).where(F.col("batch_id").isin(list(batch_ids))).drop("batch_id")
-    return Load(before.create(_LOAD_SCHEMAS), after, lifecycle.staged(after, batch_ids), listed)
+@dataclass(frozen=True)
+class _Request:
+    """What a load is asked for. Without a ``min_date``, it starts at the store's high-water mark."""
+
+    landing: str
+    min_date: date | None
+    max_date: date
+    rules: MergeRules
+    new_only: bool
 
+    def fingerprint(self, spark: SparkSession) -> str:
+        """Equal for two runs if they ask for the same and nothing has landed in between."""
+        sizes = [files.total_bytes(spark, table_path(self.landing, table)) for table in _LANDED_TABLES]
+        return f"{self} over {sizes} bytes"
 
-def digest_landed_pages(store: Store, landing: str) -> DataFrame:
+
+def digest_landed_pages(spark: SparkSession, landing: str) -> DataFrame:
     """Read the landed HTML once and keep only each page's place in time and its references."""
-    return materialize(listing.digest_pages(use_all_cores(read_table(store.spark, landing, "listing_pages"))), "pages")
+    return materialize(listing.digest_pages(use_all_cores(read_table(spark, landing, "listing_pages"))), "pages")
 
 
-def parse_listed_documents(store: Store, landing: str, listed: DataFrame) -> DataFrame:
-    """Parse the landed downloads of the listed references, and no others, once."""
-    downloads = read_table(store.spark, landing, "alert_documents")
-    wanted = use_all_cores(downloads).join(listed, F.upper(downloads["reference"]) == listed["reference"], "left_semi")
-    return materialize(parse_documents(wanted), "documents")
+def choose_documents(spark: SparkSession, landing: str, listed: DataFrame) -> DataFrame:
+    """Parse the landed downloads of the listed references only, and keep the newest loadable and the rejected."""
+    downloads = use_all_cores(read_table(spark, landing, "alert_documents"))
+    downloads = downloads.withColumn("reference", F.upper("reference"))
+    wanted = skew_safe_join(downloads, listed.select("reference"), on=["reference"], how="left_semi")
+    return materialize(newest_and_rejected(parse_documents(wanted)), "documents")
 
 
-def _load(store: Store, landing: str, job: str, min_date: date | None, max_date: date, rules, new_only: bool) -> Load:
-    """Load one window; without ``min_date``, it starts at the store's high-water mark."""
+def _stage_listed(before: Snapshot, landing: str, digests: DataFrame, listed: DataFrame) -> Snapshot:
+    """Stage the listed references' documents as one batch, and note what was listed and what was unusable."""
+    batch_id = staging.next_batch_id(before)
+    documents = choose_documents(before.spark, landing, listed)
+    notes = {
+        LISTED_REFERENCES: listed.join(accepted(documents).select("reference", "fetch_id"), "reference", "left"),
+        staging.QUARANTINED_PAGES: listing.unusable_pages(digests),
+        staging.QUARANTINED_DOCUMENTS: rejected(documents),
+    }
+    appends = [Append(table, staging.in_batch(rows, batch_id)) for table, rows in notes.items()]
+    return staging.stage(before, staging.in_batch(accepted(documents), batch_id), batch_id, appends)
+
+
+def _load(store: Store, request: _Request) -> Load:
     before = store.snapshot().create(_LOAD_SCHEMAS)
-    landed = [files.total_bytes(store.spark, table_path(landing, name)) for name in ("listing_pages", "alert_documents")]
-    request = f"{job} from {landing} ({landed[0]} + {landed[1]} bytes), {rules}, new_only={new_only}"
-    if before.marks.get(LAST_LOAD) == {"request": request, "version": before.version}:
+    fingerprint = request.fingerprint(store.spark)
+    if before.marks.get(LAST_LOAD) == {"request": fingerprint, "version": before.version}:
         # The newest commit is this very load's: it was stopped only after it had done its work.
-        return _finished_load(store.snapshot(before.version - 1), before, before.marks[staging.LAST_BATCH])
+        return Load(store.snapshot(before.version - 1).create(_LOAD_SCHEMAS), before, before.marks[staging.LAST_BATCH])
 
     notifications = before.read("notifications")
-    min_date = min_date or notifications.agg(F.max("notification_date")).first()[0]
-    if min_date is None or min_date >= max_date:
-        return _finished_load(before, before)
-    digests = digest_landed_pages(store, landing)
-    pages = listing.pages_in_windows(digests, [listing.DateWindow(min_date, max_date)])
+    min_date = request.min_date or notifications.agg(F.max("notification_date")).first()[0]
+    if min_date is None or min_date >= request.max_date:
+        return Load(before, before)
+    digests = digest_landed_pages(store.spark, request.landing)
+    pages = listing.pages_in_windows(digests, [listing.DateWindow(min_date, request.max_date)])
     references = pages.select(F.explode("references").alias("reference")).distinct()
-    if new_only:
+    if request.new_only:
         references = references.join(notifications, "reference", "left_anti")
     listed, listed_count = materialize_counted(references, "listed")
     if not listed_count:
-        return _finished_load(before, before)
+        return Load(before, before)
 
-    batch_id = staging.next_batch_id(before)
-    parsed = staging.in_batch(parse_listed_documents(store, landing, listed), batch_id)
-    newest = materialize(newest_per_reference(accepted(parsed)), "newest")
-    used = listed.join(newest.select("reference", "fetch_id"), "reference", "left")
-    staged = staging.stage(
-        before,
-        newest,
-        batch_id,
-        Append(LISTED_REFERENCES, staging.in_batch(used, batch_id)),
-        Append(staging.QUARANTINED_PAGES, staging.in_batch(listing.unusable_pages(digests), batch_id)),
-        Append(staging.QUARANTINED_DOCUMENTS, rejected(parsed)),
+    staged = _stage_listed(before, request.landing, digests, listed)
+    after = (
+        publish(staged, staging.just_staged(staged), request.rules)
+        .mark(LAST_LOAD, {"request": fingerprint, "version": before.version + 1})
+        .commit(f"load {min_date} to {request.max_date}", audit=ALERT_TABLES)
     )
-    after = publish(staged, staging.just_staged(staged), rules)
-    after = after.mark(LAST_LOAD, {"request": request, "version": before.version + 1}).commit(job, audit=ALERT_TABLES)
-    return _finished_load(before, after, batch_id)
+    return Load(before, after, after.marks[staging.LAST_BATCH])
 
 
 def load_latest(
@@ -113,8 +131,7 @@ def load_latest(
     ``landing`` is a data folder with ``listing_pages`` and ``alert_documents``. Each listed reference is
     loaded from its newest loadable download. With ``new_only``, published references are passed over.
     """
-    today = iso_date(today)
-    return _load(store, landing, f"load up to {today}", None, today, rules, new_only)
+    return _load(store, _Request(landing, None, iso_date(today), rules, new_only))
 
 
 def load_between(
@@ -129,8 +146,7 @@ def load_between(
 
     Pages are taken whole; an alert is never filtered by its own date.
     """
-    min_date, max_date = iso_date(min_date), iso_date(max_date)
-    return _load(store, landing, f"load {min_date} to {max_date}", min_date, max_date, rules, new_only)
+    return _load(store, _Request(landing, iso_date(min_date), iso_date(max_date), rules, new_only))
 
 
 def rebuild(store: Store, landing_folder: str) -> Snapshot:
@@ -142,10 +158,10 @@ def rebuild(store: Store, landing_folder: str) -> Snapshot:
     empty = replace(old, tables={}, marks={}).create(lifecycle.STORE_SCHEMAS)
     batch_id = staging.next_batch_id(empty)
     downloads = use_all_cores(read_json_lines(store.spark, landing_folder, "alert_documents"))
-    parsed = materialize(staging.reject_unpublishable(parse_documents(downloads)), "documents")
-    parsed = staging.in_batch(parsed, batch_id)
-    newest = materialize(newest_per_reference(accepted(parsed)), "newest")
-    staged = staging.stage(empty, newest, batch_id, Append(staging.QUARANTINED_DOCUMENTS, rejected(parsed)))
+    parsed = staging.reject_unpublishable(parse_documents(downloads))
+    documents = staging.in_batch(materialize(newest_and_rejected(parsed), "documents"), batch_id)
+    quarantine = Append(staging.QUARANTINED_DOCUMENTS, rejected(documents))
+    staged = staging.stage(empty, accepted(documents), batch_id, [quarantine])
     rebuilt = publish(staged, staging.just_staged(staged)).commit("rebuild", audit=ALERT_TABLES)
     lifecycle.release_folders(old, rebuilt)
     return rebuilt

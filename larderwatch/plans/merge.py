@@ -1,17 +1,21 @@
-"""What a merge of staged rows into the published tables comes to. Nothing here writes."""
+"""What a merge of staged rows into the published tables comes to. Nothing here writes.
+
+A merge is first planned per reference, by aggregation alone. All further steps look rows up in that plan.
+"""
 
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from larderwatch.functions.conversions import day_month_year
 from larderwatch.functions.text import is_valid_reference
-from larderwatch.operators.groups import top_per_key
+from larderwatch.operators.groups import count_by, top_per_key, union_all
 from larderwatch.operators.ids import next_free_id, with_new_ids
+from larderwatch.operators.joins import narrowed, skew_safe_join
 from larderwatch.plans.quality import quarantine_rows
 from larderwatch.schemas import DISTRIBUTION, HAZARD_FIELDS, NOTIFICATION_FIELDS, ORIGIN, PRIMARY_KEYS, Alerts
 
@@ -41,10 +45,21 @@ class MergeRules:
 DEFAULT_RULES = MergeRules()
 
 
+class TableChange(NamedTuple):
+    """The rows that a merge adds to a published table, and the primary keys of the stored rows that it removes."""
+
+    added: DataFrame
+    removed: DataFrame
+
+
 def _read_date(name: str) -> Column:
     return day_month_year(F.col(name), DATE_SEPARATORS[name])
 
 
+def _winner_stage_id() -> Column:
+    return F.max(F.struct(*VERSION_ORDER))["stage_id"].alias("winner_stage_id")
+
+
 def mergeable_notifications(staged: DataFrame) -> DataFrame:
     """The staged notification rows that a merge considers, with real dates. An unreadable date becomes null."""
     dates = {name: _read_date(name) for name in ("notification_date", "last_update")}
@@ -62,42 +77,70 @@ def publishable_countries(staged: DataFrame) -> DataFrame:
     return staged.select("reference", "country", role.alias("flag_type"))
 
 
-def winning_versions(staged: DataFrame) -> DataFrame:
-    """Per reference, the staged row with the latest ``last_update`` and then the highest ``stage_id``."""
-    versions = mergeable_notifications(staged).select("reference", *NOTIFICATION_FIELDS, "stage_id")
-    return top_per_key(versions, ["reference"], VERSION_ORDER)
+def plan_merge(staged: Alerts, notifications: DataFrame) -> DataFrame:
+    """One row per reference that a merge concerns, with what happens to it.
 
+    The row counts the staged ``notification_rows``, ``hazard_rows`` and ``country_rows``. It names the
+    ``winner_stage_id`` among the notification rows and whether those differ (``has_conflict``). The ``outcome``
+    is 'inserted' or 'updated' if there is a winner. If only children are staged, the stored notification is
+    'kept', and without one they are dropped as an 'orphan'.
+    """
+    candidates = mergeable_notifications(staged.notifications)
+    # A hash skips nulls, so whether each field is null is hashed too.
+    content = ", ".join(f"{name}, isnull({name})" for name in NOTIFICATION_FIELDS)
+    winners = (
+        candidates.selectExpr("reference", *VERSION_ORDER, f"xxhash64({content}) AS content")
+        .groupBy("reference")
+        .agg(_winner_stage_id(), (F.min("content") != F.max("content")).alias("has_conflict"))
+    )
+    counted = {"notification_rows": candidates, "hazard_rows": staged.hazards, "country_rows": staged.countries}
+    stored = narrowed(notifications, union_all(rows.select("reference") for rows in staged), "reference")
+    is_staged, is_stored = F.col("notification_rows") > 0, F.col("stored_rows") > 0
+    outcome = F.when(is_staged & is_stored, "updated").when(is_staged, "inserted").when(is_stored, "kept")
+    return (
+        count_by(["reference"], {**counted, "stored_rows": stored})
+        .where(F.greatest(*counted) > 0)
+        .select("reference", outcome.otherwise("orphan").alias("outcome"), *counted)
+        .join(winners, "reference", "left")
+        .fillna({"has_conflict": False})
+    )
+
+
+def _orphans(plan: DataFrame) -> DataFrame:
+    return plan.where(F.col("outcome") == "orphan").select("reference")
 
-def merged_references(staged: DataFrame) -> DataFrame:
-    """The distinct references that merging these staged notifications inserts or overwrites."""
-    return staged.select("reference").where(is_valid_reference(F.col("reference"))).distinct()
 
+def _notification_change(plan: DataFrame, staged: DataFrame) -> TableChange:
+    winning_ids = plan.select(F.col("winner_stage_id").alias("stage_id"))
+    winners = mergeable_notifications(staged).join(winning_ids, "stage_id", "left_semi")
+    overwritten = plan.where(F.col("outcome") == "updated").select("reference")
+    return TableChange(winners.select("reference", *NOTIFICATION_FIELDS), overwritten)
 
-def orphan_references(staged: Alerts, notifications: DataFrame) -> DataFrame:
-    """The distinct references of staged child rows that have no notification even after the merge."""
-    of_children = staged.hazards.select("reference").union(staged.countries.select("reference")).distinct()
-    not_staged = of_children.join(merged_references(staged.notifications), "reference", "left_anti")
-    return not_staged.join(notifications, "reference", "left_anti")
 
+def table_change(table: str, plan: DataFrame, staged: Alerts, stored: DataFrame, rules: MergeRules) -> TableChange:
+    """How a merge changes one published table, whose present rows are ``stored``. ``plan`` is read several times.
 
-def child_replacement(
-    table: str, staged: Alerts, stored: DataFrame, orphans: DataFrame, rules: MergeRules
-) -> tuple[DataFrame, DataFrame]:
-    """For one published child table: the rows to add, with new ids, and the references whose stored rows go."""
+    A reference with staged rows in a child table has its stored rows there replaced. Added rows get new ids.
+    """
+    if table == "notifications":
+        return _notification_change(plan, staged.notifications)
     if table == "notification_hazards":
-        rows, distinct = publishable_hazards(staged.hazards), rules.distinct_hazards
+        rows, count, distinct = publishable_hazards(staged.hazards), "hazard_rows", rules.distinct_hazards
     else:
-        rows, distinct = publishable_countries(staged.countries), rules.distinct_countries
-    replaced = rows.select("reference")
+        rows, count, distinct = publishable_countries(staged.countries), "country_rows", rules.distinct_countries
+
+    key, is_replaced = PRIMARY_KEYS[table], F.col(count) > 0
     if rules.whole_alerts:
-        replaced = replaced.union(mergeable_notifications(staged.notifications).select("reference"))
-    replaced = replaced.distinct()
+        is_replaced |= F.col("notification_rows") > 0
+    replaced = plan.where(is_replaced).select("reference", F.lit(True).alias("is_replaced"))
+    old = skew_safe_join(stored.select("reference", key), replaced, on=["reference"], how="left")
     # Counting on from the rows that stay, not from all stored ones, gives a repeated publish the same ids.
-    first_id = next_free_id(stored.join(replaced, "reference", "left_anti"), PRIMARY_KEYS[table])
-    return with_new_ids(rows.join(orphans, "reference", "left_anti"), PRIMARY_KEYS[table], first_id, distinct), replaced
+    numbered = with_new_ids(rows, key, next_free_id(old.where(F.isnull("is_replaced")), key), distinct)
+    added = skew_safe_join(numbered, _orphans(plan), on=["reference"], how="left_anti", sized_by=rows)
+    return TableChange(added.select(*numbered.columns), old.where("is_replaced").select(key))
 
 
-def problem_rows(staged: Alerts, orphans: DataFrame) -> DataFrame:
+def problem_rows(plan: DataFrame, staged: Alerts) -> DataFrame:
     """A quarantine row for every staged row and each thing about it that publishing drops or blanks."""
 
     def bad_date(name: str) -> Column:
@@ -106,15 +149,19 @@ def problem_rows(staged: Alerts, orphans: DataFrame) -> DataFrame:
     def report(table: str, rows: DataFrame, *reasons: Column) -> DataFrame:
         return quarantine_rows(rows.withColumn("reason", F.explode(F.array(*reasons))).drop("orphan"), table)
 
-    marked = orphans.select("reference", F.lit("orphan").alias("orphan"))
-    hazards, countries = (rows.join(marked, "reference", "left") for rows in (staged.hazards, staged.countries))
+    def with_orphan_mark(children: DataFrame) -> DataFrame:
+        marks = _orphans(plan).withColumn("orphan", F.lit("orphan"))
+        return skew_safe_join(children, marks, on=["reference"], how="left")
+
     short = F.when(~is_valid_reference(F.col("reference")), "short_reference")
-    reports = [
-        report("staged_notifications", staged.notifications, short, *map(bad_date, ("notification_date", "last_update"))),
-        report("staged_hazards", hazards, F.col("orphan"), bad_date("sampling_date")),
-        report("staged_countries", countries, F.col("orphan")),
-    ]
-    return reduce(DataFrame.union, reports)
+    bad_dates = [bad_date("notification_date"), bad_date("last_update")]
+    return union_all(
+        [
+            report("staged_notifications", staged.notifications, short, *bad_dates),
+            report("staged_hazards", with_orphan_mark(staged.hazards), F.col("orphan"), bad_date("sampling_date")),
+            report("staged_countries", with_orphan_mark(staged.countries), F.col("orphan")),
+        ]
+    )
 
 
 def summarize_problems(problems: DataFrame) -> DataFrame:
@@ -140,7 +187,7 @@ def conflicting_versions(staged: DataFrame) -> DataFrame:
         F.sum("copies").alias("staged_rows"),
         F.count("*").alias("versions"),
         F.concat_ws(",", *differing).alias("differing_columns"),
-        F.max(F.struct(*VERSION_ORDER))["stage_id"].alias("winner_stage_id"),
+        _winner_stage_id(),
     )
     batches = rows.groupBy("reference").agg(F.count_distinct("batch_id").alias("batches"))
     return (
@@ -152,7 +199,9 @@ def conflicting_versions(staged: DataFrame) -> DataFrame:
 
 def changed_values(staged: DataFrame, notifications: DataFrame) -> DataFrame:
     """Each stored value that the merge would overwrite with a different one, as text."""
-    both = notifications.alias("old").join(winning_versions(staged).alias("new"), "reference")
+    versions = mergeable_notifications(staged).select("reference", *NOTIFICATION_FIELDS, "stage_id")
+    winners = top_per_key(versions, ["reference"], VERSION_ORDER)
+    both = notifications.alias("old").join(winners.alias("new"), "reference")
     pairs = ", ".join(f"'{name}', string(old.{name}), string(new.{name})" for name in NOTIFICATION_FIELDS)
     compared = both.selectExpr(
         "reference", f"stack({len(NOTIFICATION_FIELDS)}, {pairs}) AS (column_name, old_value, new_value)", "stage_id"

@@ -9,10 +9,10 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from larderwatch.operators.groups import count_by, union_all
 from larderwatch.schemas import PRIMARY_KEYS, PUBLISHED_TABLES, STAGED_TABLES, Alerts, length_limits
 
 REQUIRED_COLUMNS = ("reference", "hazard_id", "flag_id", "flag_type")
-UNIQUE_COLUMNS = {**PRIMARY_KEYS, "staged_notifications": "reference"}
 
 
 def is_too_long(table: str) -> Column:
@@ -29,83 +29,63 @@ def quarantine_rows(rows: DataFrame, table: str) -> DataFrame:
     )
 
 
+def _check(name: str, table: str, rows_checked: Column, violations: Column) -> Column:
+    return F.struct(
+        F.lit(name).alias("check_name"),
+        F.lit(table).alias("table_name"),
+        F.zeroifnull(rows_checked).alias("rows_checked"),
+        F.zeroifnull(violations).alias("violations"),
+    )
+
+
+def _run_checks(rows: DataFrame, *checks: Column) -> DataFrame:
+    return rows.agg(F.array(*checks).alias("results")).select(F.inline("results"))
+
+
+def _check_values(table: str, rows: DataFrame) -> DataFrame:
+    lacks_value = reduce(or_, [F.isnull(name) for name in REQUIRED_COLUMNS if name in rows.columns])
+    return _run_checks(
+        rows,
+        _check("null_required", table, F.count("*"), F.count_if(lacks_value)),
+        _check("too_long", table, F.count("*"), F.count_if(is_too_long(table))),
+    )
+
+
 def check_constraints(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Per check and table, the rows checked and the violations among them, for the six tables by name.
 
-    All references go through one aggregation instead of a join per parent link. Duplicate keys of the
-    notification tables fall out of it too, so only the two id columns need a second one.
+    Instead of a join per parent link, each table's rows are counted per reference in one aggregation.
     """
 
-    def profile(table: str) -> DataFrame:
-        lacks_value = reduce(or_, [F.isnull(name) for name in REQUIRED_COLUMNS if name in tables[table].columns])
-        return tables[table].select(
-            F.lit(table).alias("table_name"),
-            "reference",
-            lacks_value.alias("lacks_value"),
-            is_too_long(table).alias("is_too_long"),
-        )
-
-    table_name, row_count = F.col("table_name"), F.col("row_count")
-    per_reference = (
-        reduce(DataFrame.union, map(profile, STAGED_TABLES + PUBLISHED_TABLES))
-        .groupBy("reference", "table_name")
-        .agg(
-            F.count("*").alias("row_count"),
-            F.count_if("lacks_value").alias("null_required"),
-            F.count_if("is_too_long").alias("too_long"),
-        )
-    )
+    def duplicates(table: str) -> Column:
+        return _check("duplicate_key", table, F.sum(table), F.sum(F.greatest(F.col(table) - 1, F.lit(0))))
 
-    def is_in(parent: str) -> Column:
-        return F.col("reference").isNotNull() & F.bool_or(table_name == parent).over(Window.partitionBy("reference"))
+    def orphans(table: str, *parents: str) -> Column:
+        has_parent = F.col("reference").isNotNull() & (sum(map(F.col, parents)) > 0)
+        return _check("orphan", table, F.sum(table), F.sum(F.when(~has_parent, F.col(table))))
 
-    has_parent = is_in("notifications") | (table_name.isin(*STAGED_TABLES) & is_in("staged_notifications"))
-    is_parent = table_name.isin("notifications", "staged_notifications")
-    by_reference = per_reference.withColumns(
-        {"orphan": F.when(~has_parent, row_count), "duplicate_key": F.when(is_parent, row_count - 1)}
-    )
-    ids = [
-        tables[table].select(F.lit(table).alias("table_name"), F.col(PRIMARY_KEYS[table]).alias("id"))
-        for table in PUBLISHED_TABLES[1:]
-    ]
-    by_id = reduce(DataFrame.union, ids).groupBy("table_name", "id").agg((F.count("*") - 1).alias("duplicate_key"))
-
-    applicable = {
-        "duplicate_key": list(UNIQUE_COLUMNS),
-        "orphan": STAGED_TABLES[1:] + PUBLISHED_TABLES[1:],
-        "null_required": list(tables),
-        "too_long": list(tables),
-    }
-    every_table = by_id.sparkSession.range(1, numPartitions=1).select(F.explode(F.lit(list(tables))).alias("table_name"))
-    totals = (
-        by_reference.unionByName(by_id, allowMissingColumns=True)
-        .unionByName(every_table, allowMissingColumns=True)
-        .groupBy("table_name")
-        .agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in ("row_count", *applicable)))
-        .unpivot(["table_name", "row_count"], list(applicable), "check_name", "violations")
-    )
-    applies = [(F.col("check_name") == check) & table_name.isin(*names) for check, names in applicable.items()]
-    return totals.where(reduce(or_, applies)).select(
-        "check_name", "table_name", row_count.alias("rows_checked"), "violations"
+    by_reference = _run_checks(
+        count_by(["reference"], tables),
+        duplicates("notifications"),
+        duplicates("staged_notifications"),
+        *(orphans(table, "notifications") for table in PUBLISHED_TABLES[1:]),
+        *(orphans(table, "notifications", "staged_notifications") for table in STAGED_TABLES[1:]),
     )
+    ids = {table: tables[table].withColumnRenamed(PRIMARY_KEYS[table], "id") for table in PUBLISHED_TABLES[1:]}
+    by_id = _run_checks(count_by(["id"], ids), *map(duplicates, ids))
+    return union_all([by_reference, by_id, *(_check_values(table, rows) for table, rows in tables.items())])
 
 
 def audit_batches(staged: Alerts, notifications: DataFrame) -> DataFrame:
     """Per staging table and batch: its rows before and after, and the references it brought for the first time."""
     cell = ["table_name", "batch_id"]
-    labelled = [
-        rows.select(F.lit(table).alias("table_name"), "batch_id", "reference")
-        for table, rows in zip(STAGED_TABLES, staged)
-    ]
-    rows = reduce(DataFrame.union, labelled)
+    tables = dict(zip(STAGED_TABLES, staged))
     # Every batch gets a cell in all three tables, also in those to which it added nothing.
-    sizes = (
-        rows.groupBy("batch_id")
-        .agg(*(F.count_if(F.col("table_name") == table).alias(table) for table in STAGED_TABLES))
-        .unpivot("batch_id", list(STAGED_TABLES), "table_name", "rows_added")
-    )
+    sizes = count_by(["batch_id"], tables).unpivot("batch_id", list(tables), "table_name", "rows_added")
+    labelled = [rows.select(F.lit(name).alias("table_name"), "batch_id", "reference") for name, rows in tables.items()]
     arrivals = (
-        rows.groupBy("table_name", "reference")
+        union_all(labelled)
+        .groupBy("table_name", "reference")
         .agg(F.min("batch_id").alias("batch_id"))
         .join(notifications.select("reference", F.lit(True).alias("is_published")), "reference", "left")
         .select(*cell, F.isnull("is_published").alias("is_unpublished"))

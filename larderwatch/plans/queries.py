@@ -15,16 +15,21 @@ from pyspark.sql import functions as F
 from larderwatch.execution import materialize, scratch_folder, small_frame, use_all_cores
 from larderwatch.functions.text import fit_width
 from larderwatch.plans import backfill, lifecycle, loads, merge, publishing, quality, staging
-from larderwatch.plans.lifecycle import rehearsal_store
+from larderwatch.plans.lifecycle import published, rehearsal_store
 from larderwatch.plans.publishing import with_child_counts
 from larderwatch.schemas import ALERT_TABLES, BIGINT, BOOLEAN, PUBLISHED_TABLES, TEXT, schema
-from larderwatch.sources import files
 from larderwatch.sources.landing import write_json_lines
 from larderwatch.sources.store import Overwrite, open_store
-from larderwatch.sources.tables import read_published, read_staged, read_table
+from larderwatch.sources.tables import read_published, read_staged, read_table, read_tables
 
 # Field widths of the fixed-width export.
-FIELD_WIDTHS = {"subject": 30, "product": 255, "product_category": 255, "risk_decision": 255, "distribution_status": 1000}
+FIELD_WIDTHS = {
+    "subject": 30,
+    "product": 255,
+    "product_category": 255,
+    "risk_decision": 255,
+    "distribution_status": 1000,
+}
 
 HEADLINE_COLUMNS = ("reference", "subject", "notification_date", "last_update", "risk_decision")
 _NOTIFICATION_TABLES = ("notifications", "staged_notifications")
@@ -65,31 +70,34 @@ def publish_staged(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish all staged batches, and list every notification afterwards with its outcome and child counts."""
     publication = publishing.publish_staged(rehearsal_store(spark, data_dir, ALERT_TABLES))
     headlines = publication.notifications().select(*HEADLINE_COLUMNS, "outcome")
-    return with_child_counts(headlines, publication.after, by_role=True)
+    return with_child_counts(headlines, published(publication.after), by_role=True)
 
 
 def merge_notifications(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """The notifications after upserting the staged ones. ``strict`` refuses conflicts and bad dates instead."""
     store = rehearsal_store(spark, data_dir, _NOTIFICATION_TABLES)
-    return publishing.publish_staged(store, merge.MergeRules(strict=strict)).notifications()
+    return publishing.publish_staged(store, merge.MergeRules(strict=strict), tables=["notifications"]).notifications()
+
+
+def _replace_children(spark: SparkSession, data_dir: str, staged_table: str, table: str) -> DataFrame:
+    store = rehearsal_store(spark, data_dir, (*_NOTIFICATION_TABLES, staged_table, table))
+    return publishing.publish_staged(store, tables=["notifications", table]).children(table)
 
 
 def replace_countries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The country table after each staged alert's rows have been replaced by its staged ones."""
-    store = rehearsal_store(spark, data_dir, (*_NOTIFICATION_TABLES, "staged_countries", "notification_countries"))
-    return publishing.publish_staged(store).children("notification_countries")
+    return _replace_children(spark, data_dir, "staged_countries", "notification_countries")
 
 
 def replace_hazards(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hazard table after each staged alert's rows have been replaced by its distinct staged ones."""
-    store = rehearsal_store(spark, data_dir, (*_NOTIFICATION_TABLES, "staged_hazards", "notification_hazards"))
-    return publishing.publish_staged(store).children("notification_hazards")
+    return _replace_children(spark, data_dir, "staged_hazards", "notification_hazards")
 
 
 def load_latest(spark: SparkSession, data_dir: str, today: str = "2021-05-01") -> DataFrame:
     """Bring the published tables up to ``today``, and list every notification with its outcome and child counts."""
     load = loads.load_latest(rehearsal_store(spark, data_dir, PUBLISHED_TABLES), data_dir, today)
-    return with_child_counts(load.notifications().select(*HEADLINE_COLUMNS, "outcome"), load.after)
+    return with_child_counts(load.notifications().select(*HEADLINE_COLUMNS, "outcome"), published(load.after))
 
 
 def load_between(
@@ -104,12 +112,22 @@ def backfill_months(spark: SparkSession, data_dir: str, newest_year: int = 2006,
     return backfill.backfill(open_store(spark), data_dir, newest_year, years)
 
 
+def backfill_gaps(spark: SparkSession, data_dir: str, newest_year: int = 2006, years: int = 10) -> DataFrame:
+    """The alerts that a backfill of these years misses, because its months leave out December and their last days."""
+    return backfill.missed_references(loads.digest_landed_pages(spark, data_dir), newest_year, years)
+
+
 def rebuild_from_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the downloads as JSON lines, build a store from those alone, and list its notifications."""
-    landing = files.join(scratch_folder(spark, "landing"), "documents")
+    landing = scratch_folder(spark, "landing")
     write_json_lines(use_all_cores(read_table(spark, data_dir, "alert_documents")), landing)
-    rebuilt = loads.rebuild(open_store(spark), landing)
-    return with_child_counts(rebuilt.read("notifications"), rebuilt)
+    rebuilt = published(loads.rebuild(open_store(spark), landing))
+    return with_child_counts(rebuilt.notifications, rebuilt)
+
+
+def merge_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A preview of the publish: per staged reference, its rows, the winning version and what would become of it."""
+    return merge.plan_merge(read_staged(spark, data_dir), read_table(spark, data_dir, "notifications"))
 
 
 def merge_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,22 +137,20 @@ def merge_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merge_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """A preview of the merge: each published value that staging would overwrite with a different one."""
-    staged = read_table(spark, data_dir, "staged_notifications")
-    return merge.changed_values(staged, read_table(spark, data_dir, "notifications"))
+    return merge.changed_values(*read_tables(spark, data_dir, "staged_notifications", "notifications"))
 
 
 def staging_quarantine(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """What publishing will drop or blank, by reference. The table ``staging_problems`` gets the raw rows."""
-    staged = read_staged(spark, data_dir)
-    orphans = materialize(merge.orphan_references(staged, read_table(spark, data_dir, "notifications")), "orphans")
-    problems = Overwrite("staging_problems", merge.problem_rows(staged, orphans))
+    plan = materialize(merge_plan(spark, data_dir).select("reference", "outcome"), "plan")
+    problems = Overwrite("staging_problems", merge.problem_rows(plan, read_staged(spark, data_dir)))
     stored = open_store(spark, output).snapshot().write(problems).commit("inspect staging")
     return merge.summarize_problems(stored.read(problems.table))
 
 
 def constraint_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Violations of the keys, parent links, required values and length limits of the six tables."""
-    return quality.check_constraints({table: read_table(spark, data_dir, table) for table in ALERT_TABLES})
+    return quality.check_constraints(dict(zip(ALERT_TABLES, read_tables(spark, data_dir, *ALERT_TABLES))))
 
 
 def load_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,8 @@ SELECT c.table_name, c.batch_id,
        count(*) FILTER (s.batch_id < c.batch_id) AS rows_before,
        count(*) FILTER (s.batch_id = c.batch_id) AS rows_added,
        count(*) FILTER (s.batch_id <= c.batch_id) AS rows_after,
-       (SELECT count(*) FROM arrivals a WHERE a.table_name = c.table_name AND a.batch_id = c.batch_id) AS new_references,
+       (SELECT count(*) FROM arrivals a WHERE a.table_name = c.table_name AND a.batch_id = c.batch_id)
+           AS new_references,
        (SELECT count(*) FROM arrivals a WHERE a.table_name = c.table_name AND a.batch_id = c.batch_id AND unpublished)
            AS unpublished_references
 FROM cells c LEFT JOIN staged s USING (table_name)

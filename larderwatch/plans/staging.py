@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 from operator import and_
 
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from larderwatch.execution import materialize, use_all_cores
 from larderwatch.functions.text import Keep, is_valid_reference
 from larderwatch.ingest.documents import CHILD_FIELDS, DOWNLOAD_ORDER, accepted, child_rows, parse_documents, rejected
-from larderwatch.operators.groups import count_by
+from larderwatch.operators.groups import count_by, union_all
 from larderwatch.operators.ids import next_free_id
 from larderwatch.plans.lifecycle import STORE_SCHEMAS, staged
 from larderwatch.plans.quality import is_too_long, quarantine_rows
@@ -30,7 +31,7 @@ def next_batch_id(snapshot: Snapshot) -> int:
         return snapshot.marks[LAST_BATCH] + 1
     if not any(map(snapshot.count, STAGED_TABLES)):
         return 1
-    batch_ids = reduce(DataFrame.union, [rows.select("batch_id") for rows in staged(snapshot)])
+    batch_ids = union_all(rows.select("batch_id") for rows in staged(snapshot))
     return batch_ids.agg(F.max("batch_id")).first()[0] + 1
 
 
@@ -70,26 +71,33 @@ def fitting_children(kind: str) -> Column:
     """Of a parsed document's "hazards" or "countries", those that staging would take, still as an array."""
     limits = length_limits(f"staged_{kind}")
 
-    def fits(row: Column) -> Column:
-        checks = [F.length(row[name]) <= limits[name] if name in limits else row[name].isNotNull() for name in CHILD_FIELDS[kind]]
-        return reduce(and_, checks)
+    def fits(row: Column, name: str) -> Column:
+        return F.length(row[name]) <= limits[name] if name in limits else row[name].isNotNull()
 
-    return F.filter(kind, fits)
+    return F.filter(kind, lambda row: reduce(and_, [fits(row, name) for name in CHILD_FIELDS[kind]]))
 
 
-def stage(snapshot: Snapshot, documents: DataFrame, last_batch_id: int, *also: Write) -> Snapshot:
-    """Append accepted documents, which carry their ``batch_id``, to the staging tables, without committing.
+def stage(
+    snapshot: Snapshot, documents: DataFrame, last_batch_id: int, also: Sequence[Write] = (), repeats: bool = False
+) -> Snapshot:
+    """Append accepted documents to the staging tables, without committing.
 
-    ``documents`` is read several times and should be materialized. The writes in ``also`` run alongside.
+    Args:
+        snapshot: the state to build on.
+        documents: parsed documents with their ``batch_id``. They are read several times: materialize them first.
+        last_batch_id: the greatest of those ids.
+        also: other writes to run alongside.
+        repeats: whether a reference can come with several downloads. If so, stage ids are made to rise with the
+            time of download, so that the newer of two versions wins a tie when they are merged.
     """
     judged = judge_rows(documents)
-    fitting = fitting_rows(judged)
-    # Ids rise with the time of download, so that the newer of two versions wins a tie when they are merged.
+    notifications, hazards, countries = fitting_rows(judged)
+    if repeats:
+        notifications = notifications.orderBy("batch_id", *DOWNLOAD_ORDER)
     stage_id = next_free_id(snapshot.read("staged_notifications"), "stage_id") + F.monotonically_increasing_id()
-    numbered = fitting.notifications.orderBy("batch_id", *DOWNLOAD_ORDER).withColumn("stage_id", stage_id)
-    appends = map(Append, STAGED_TABLES, fitting._replace(notifications=numbered))
-    refused = reduce(DataFrame.union, map(quarantine_rows, judged, STAGED_TABLES))
-    return snapshot.write(*appends, Append(QUARANTINED_ROWS, refused), *also).mark(LAST_BATCH, last_batch_id)
+    appends = map(Append, STAGED_TABLES, (notifications.withColumn("stage_id", stage_id), hazards, countries))
+    refused = Append(QUARANTINED_ROWS, union_all(map(quarantine_rows, judged, STAGED_TABLES)))
+    return snapshot.write(*appends, refused, *also).mark(LAST_BATCH, last_batch_id)
 
 
 def just_staged(snapshot: Snapshot) -> Alerts:
@@ -102,7 +110,7 @@ def stage_documents(store: Store, downloads: DataFrame, keep: Keep = "tail") ->
     before = store.snapshot().create(STORE_SCHEMAS)
     batch_id = next_batch_id(before)
     parsed = in_batch(materialize(parse_documents(use_all_cores(downloads), keep=keep), "documents"), batch_id)
-    after = stage(before, accepted(parsed), batch_id, Append(QUARANTINED_DOCUMENTS, rejected(parsed)))
+    after = stage(before, accepted(parsed), batch_id, [Append(QUARANTINED_DOCUMENTS, rejected(parsed))], repeats=True)
     return after.commit(f"stage batch {batch_id}", audit=STAGED_TABLES)
 
 

@@ -7,12 +7,13 @@ which number no more than the labels on a chart, never over the instances themse
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from larderwatch.execution import materialize
+from larderwatch.operators.groups import union_all
+from larderwatch.operators.joins import skew_safe_join
 from larderwatch.operators.quantiles import Method, box_summary
 from larderwatch.reports.facts import alert_instances
 from larderwatch.schemas import Alerts
@@ -142,6 +143,14 @@ def top_hazards(facts: DataFrame) -> DataFrame:
     )
 
 
+def alerts_with_top_hazard(facts: DataFrame) -> DataFrame:
+    """The alerts in which their product category's most common hazard was found, with their instances of it."""
+    topic = ["product_category", "hazard_category"]
+    per_alert = materialize(totals_by(facts, "reference", *topic), "alert-sums")
+    tops = materialize(top_hazards(per_alert).select("product", "most_common_hazard").toDF(*topic), "top-hazards")
+    return skew_safe_join(per_alert, tops, on=topic, how="left_semi").select(*per_alert.columns)
+
+
 def country_boxes(facts: DataFrame, threshold: int = BOX_THRESHOLD, method: Method = "hazen") -> DataFrame:
     """Per dimension, the box plot of instances per country, over the countries above ``threshold``."""
     totals = totals_by(_in_all_dimensions(facts), "dimension", "country").where(F.col("num_instances") > threshold)
@@ -152,11 +161,24 @@ def filter_choices(notifications: DataFrame, hazards: DataFrame) -> DataFrame:
     """The entries of the two drop-down lists in display order: ``ALL``, then every stored value."""
 
     def choices(name: str, rows: DataFrame, column: str) -> DataFrame:
-        everything = rows.sparkSession.range(1, numPartitions=1).select(F.lit(ALL).alias("choice"), F.lit(0).alias("ord"))
-        return everything.union(rows.select(column, F.lit(1))).select(F.lit(name).alias("list_name"), "*")
+        everything = rows.sparkSession.range(1, numPartitions=1).select(F.lit(name), F.lit(ALL), F.lit(0))
+        return everything.union(rows.select(F.lit(name), column, F.lit(1))).toDF("list_name", "choice", "ord")
+
+    categories = choices("category", notifications, "notification_category")
+    entries = categories.union(choices("hazard", hazards, "hazard_category")).distinct()
+    return entries.withColumn("place", F.row_number().over(Window.partitionBy("list_name").orderBy("ord", "choice")))
+
 
-    both = choices("category", notifications, "notification_category").union(choices("hazard", hazards, "hazard_category"))
-    return both.distinct().withColumn("place", F.row_number().over(Window.partitionBy("list_name").orderBy("ord", "choice")))
+def split_countries(countries: DataFrame) -> DataFrame:
+    """Each ``spelling`` that differs from a more common one only in case or outer spaces, with the rows of both."""
+    spellings = countries.dropna(subset="country").groupBy(F.col("country").alias("spelling")).count()
+    by_use = Window.partitionBy(F.lower(F.trim("spelling"))).orderBy(F.desc("count"), "spelling")
+    return spellings.select(
+        "spelling",
+        F.col("count").alias("spelling_rows"),
+        F.first("spelling").over(by_use).alias("usual_spelling"),
+        F.first("count").over(by_use).alias("usual_rows"),
+    ).where(F.col("spelling") != F.col("usual_spelling"))
 
 
 def selection_cube(facts: DataFrame) -> DataFrame:
@@ -228,5 +250,4 @@ def refresh_dashboard(alerts: Alerts, output: Store, selection: Selection = OPEN
 
 def read_panels(snapshot: Snapshot) -> DataFrame:
     """The stored panels in one frame, each row with the name of its ``panel``."""
-    frames = [snapshot.read(f"panel_{name}").select(F.lit(name).alias("panel"), "*") for name in PANELS]
-    return reduce(DataFrame.union, frames)
+    return union_all(snapshot.read(f"panel_{name}").select(F.lit(name).alias("panel"), "*") for name in PANELS)

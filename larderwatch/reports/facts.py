@@ -6,19 +6,21 @@ three countries and two hazard categories is six instances, so sums of instances
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from larderwatch.execution import materialize
 from larderwatch.functions.text import reporter_name
 from larderwatch.operators.groups import count_by
-from larderwatch.plans.lifecycle import published
+from larderwatch.operators.joins import narrowed
+from larderwatch.plans.lifecycle import LAST_RESET, published
+from larderwatch.plans.publishing import published_since
 from larderwatch.schemas import DISTRIBUTION, ORIGIN, Alerts
 from larderwatch.sources.store import Overwrite, Snapshot, Upsert
 
 FACT_TABLE = "alert_fact"
+# The mark with the version of the store whose published tables the fact table reflects.
+FACTS_AS_OF = "facts_as_of"
 FACT_COLUMNS = (
     "country",
     "origin",
@@ -65,16 +67,28 @@ def alert_instances(alerts: Alerts) -> DataFrame:
 
 def build_facts(snapshot: Snapshot, alerts: Alerts | None = None) -> Snapshot:
     """Write and commit the whole fact table, from ``alerts`` or else from the snapshot's published tables."""
-    facts = alert_instances(published(snapshot) if alerts is None else alerts)
-    return snapshot.write(Overwrite(FACT_TABLE, facts)).commit("build facts", audit=[FACT_TABLE])
+    facts = Overwrite(FACT_TABLE, alert_instances(published(snapshot) if alerts is None else alerts))
+    as_of = snapshot.version if alerts is None else None
+    return snapshot.write(facts).mark(FACTS_AS_OF, as_of).commit("build facts", audit=[FACT_TABLE])
+
 
+def refresh_facts(snapshot: Snapshot) -> Snapshot:
+    """Redo the facts of just the references that have been published since the last time, in one commit.
 
-def refresh_facts(snapshot: Snapshot, staged: Alerts) -> Snapshot:
-    """After ``staged`` has been published, redo the facts of just its references, in one commit."""
-    touched = materialize(reduce(DataFrame.union, [rows.select("reference") for rows in staged]).distinct(), "touched")
-    alerts = Alerts(*(rows.join(touched, "reference", "left_semi") for rows in published(snapshot)))
-    facts = Upsert(FACT_TABLE, alert_instances(alerts), ["reference"], replacing=touched)
-    return snapshot.write(facts).commit("refresh facts")
+    If there are no facts of this store yet, or its tables have been imported or cleared since, all are built anew.
+    """
+    as_of = snapshot.marks.get(FACTS_AS_OF)
+    if as_of is None or as_of < snapshot.marks.get(LAST_RESET, 0):
+        return build_facts(snapshot)
+    touched = materialize(published_since(snapshot, as_of).select("reference").distinct(), "touched")
+    notifications, hazards, countries = published(snapshot)
+    changed = Alerts(
+        notifications.join(touched, "reference", "left_semi"),
+        narrowed(hazards, touched, "reference"),
+        narrowed(countries, touched, "reference"),
+    )
+    facts = Upsert(FACT_TABLE, alert_instances(changed), ["reference"], replacing=touched)
+    return snapshot.write(facts).mark(FACTS_AS_OF, snapshot.version).commit("refresh facts")
 
 
 def compare_facts(before: DataFrame, after: DataFrame) -> DataFrame:

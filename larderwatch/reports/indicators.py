@@ -180,15 +180,15 @@ def write_report(tables: IndicatorTables, output: Store, years: tuple[int, int]
 
 def join_coverage(tables: IndicatorTables) -> DataFrame:
     """Per reporter and year, whether each indicator table has its name 'exact', only 'loose', or 'none'."""
-    coverage = alerts_per_year(tables.notifications).withColumn("loose", loose_name(F.col("country")))
-    indicators = {"gdp_match": _typed_gdp(tables.gdp), "tobacco_match": tables.tobacco.withColumnRenamed("survey_year", "year")}
+    loose = loose_name(F.col("country")).alias("loose")
+    coverage = alerts_per_year(tables.notifications).select("*", loose)
+    indicators = {
+        "gdp_match": _typed_gdp(tables.gdp),
+        "tobacco_match": tables.tobacco.withColumnRenamed("survey_year", "year"),
+    }
     for name, rows in indicators.items():
         # A group holds only the spellings of one name, which differ in case and trailing spaces.
-        spellings = rows.groupBy(loose_name(F.col("country")).alias("loose"), "year").agg(
-            F.collect_set("country").alias(name)
-        )
-        match = (
-            F.when(F.col(name).isNull(), "none").when(F.array_contains(name, F.col("country")), "exact").otherwise("loose")
-        )
-        coverage = coverage.join(spellings, ["loose", "year"], "left").withColumn(name, match)
+        spellings = rows.groupBy(loose, "year").agg(F.collect_set("country").alias(name))
+        match = F.when(F.isnull(name), "none").when(F.array_contains(name, F.col("country")), "exact")
+        coverage = coverage.join(spellings, ["loose", "year"], "left").withColumn(name, match.otherwise("loose"))
     return coverage.select(F.col("country").alias("reporter"), F.col("year").alias("alert_year"), "alerts", *indicators)

@@ -9,17 +9,16 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from larderwatch.execution import concurrently, materialize, scratch_folder
+from larderwatch.execution import concurrently, materialize, scratch_folder, use_all_cores
 from larderwatch.plans.lifecycle import rehearsal_store
 from larderwatch.plans.publishing import publish_staged
 from larderwatch.reports import dashboard, facts, indicator_files, indicators
 from larderwatch.reports.dashboard import OPENING_SELECTION, Selection
 from larderwatch.reports.indicators import read_indicator_tables
 from larderwatch.schemas import ALERT_TABLES
-from larderwatch.sources import files
 from larderwatch.sources.landing import write_csv
 from larderwatch.sources.store import Overwrite, open_store
-from larderwatch.sources.tables import read_published, read_table
+from larderwatch.sources.tables import read_published, read_table, read_tables
 
 PESTICIDE_ORIGINS = Selection(dimension="origin", years=(2005, 2019), category="alert", hazard="pesticide traces")
 
@@ -38,8 +37,7 @@ def alert_fact_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish staging onto a copy of the store, redo only the facts it touches, and report the effect."""
     store = rehearsal_store(spark, data_dir, ALERT_TABLES)
     before = facts.build_facts(store.snapshot())
-    publication = publish_staged(store)
-    after = facts.refresh_facts(publication.after, publication.staged)
+    after = facts.refresh_facts(publish_staged(store).after)
     return facts.compare_facts(before.read(facts.FACT_TABLE), after.read(facts.FACT_TABLE))
 
 
@@ -82,6 +80,11 @@ def product_top_hazard(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboard.top_hazards(_opening_instances(spark, data_dir))
 
 
+def top_hazard_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The alerts behind each product category's most common hazard, for drilling into that table."""
+    return dashboard.alerts_with_top_hazard(_opening_instances(spark, data_dir))
+
+
 def country_box_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The box plot of instances per country, with its outlying countries, for each country view."""
     return dashboard.country_boxes(_opening_instances(spark, data_dir))
@@ -89,29 +92,30 @@ def country_box_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def filter_options(spark: SparkSession, data_dir: str) -> DataFrame:
     """The choices of the category and hazard filters in display order, with 'All' first."""
-    hazards = read_table(spark, data_dir, "notification_hazards")
-    return dashboard.filter_choices(read_table(spark, data_dir, "notifications"), hazards)
+    return dashboard.filter_choices(*read_tables(spark, data_dir, "notifications", "notification_hazards"))
+
+
+def country_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Country names that differ only in case or outer spaces, and so split one country on the map."""
+    return dashboard.split_countries(read_table(spark, data_dir, "notification_countries"))
 
 
 def load_indicator_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Deliver the two indicator tables as CSV files, load those into typed tables, and count the verdicts."""
-    landing = scratch_folder(spark, "landing")
-    folders = {table: files.join(landing, table) for table in ("country_gdp", "youth_tobacco")}
-    concurrently(spark, [partial(write_csv, read_table(spark, data_dir, table), folders[table]) for table in folders])
-    loaded = indicator_files.load_indicator_files(open_store(spark, output), *folders.values())
-    return indicator_files.summarize_load(loaded)
+    tables = read_tables(spark, data_dir, "country_gdp", "youth_tobacco")
+    folders = [scratch_folder(spark, "landing") for _ in tables]
+    concurrently(spark, [partial(write_csv, use_all_cores(rows), folder) for rows, folder in zip(tables, folders)])
+    return indicator_files.summarize_load(indicator_files.load_indicator_files(open_store(spark, output), *folders))
 
 
 def alerts_by_gdp(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alerts that each country reported per year, beside its GDP of that year."""
-    gdp = read_table(spark, data_dir, "country_gdp")
-    return indicators.alerts_by_gdp(read_table(spark, data_dir, "notifications"), gdp)
+    return indicators.alerts_by_gdp(*read_tables(spark, data_dir, "notifications", "country_gdp"))
 
 
 def smoking_by_gdp(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each country's mean youth smoking rate per year, beside its GDP of that year."""
-    gdp = read_table(spark, data_dir, "country_gdp")
-    return indicators.smoking_by_gdp(read_table(spark, data_dir, "youth_tobacco"), gdp)
+    return indicators.smoking_by_gdp(*read_tables(spark, data_dir, "youth_tobacco", "country_gdp"))
 
 
 def alerts_smoking_gdp(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,6 +123,11 @@ def alerts_smoking_gdp(spark: SparkSession, data_dir: str) -> DataFrame:
     return indicators.alerts_smoking_gdp(read_indicator_tables(spark, data_dir))
 
 
+def alerts_smoking_gdp_loose(spark: SparkSession, data_dir: str) -> DataFrame:
+    """That mart as a case-blind SQL database gives it, where case and trailing spaces don't tell countries apart."""
+    return indicators.alerts_smoking_gdp(read_indicator_tables(spark, data_dir).with_loose_names())
+
+
 def gdp_alert_density(spark: SparkSession, data_dir: str, years: tuple[int, int] | None = None) -> DataFrame:
     """The histogram of alerts over the reporting country's GDP, as a density."""
     return indicators.alert_density(materialize(alerts_by_gdp(spark, data_dir), "mart"), years)

@@ -7,7 +7,8 @@ WITH plotted AS (
          (VALUES (0.25), (0.5), (0.75)) AS wanted (p)
 ), quantiles AS (
     SELECT dimension, p,
-           totals[CAST(floor(place) AS INTEGER)] * (1 - place % 1) + totals[CAST(ceil(place) AS INTEGER)] * (place % 1) AS q
+           totals[CAST(floor(place) AS INTEGER)] * (1 - place % 1)
+               + totals[CAST(ceil(place) AS INTEGER)] * (place % 1) AS q
     FROM places
 ), boxes AS (
     SELECT dimension, min(q) AS q1, max(q) FILTER (p = 0.5) AS median, max(q) AS q3 FROM quantiles GROUP BY dimension

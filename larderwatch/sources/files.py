@@ -102,3 +102,8 @@ class OwnFolders:
         file_system.delete(path, True)
         self._named.discard(folder)
         return True
+
+    def remove_all(self) -> None:
+        """Remove every folder that came from :meth:`new`."""
+        for folder in list(self._named):
+            self.remove(folder)

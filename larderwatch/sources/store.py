@@ -6,8 +6,9 @@ then create one numbered JSON file that lists the folders of every table::
     <location>/tables/<table>/<random name>/part-*.parquet
     <location>/commits/000000000007.json
 
-Readers take the newest commit file. A job that stops before creating its own leaves nothing visible, and
-an upsert writes only the rows that it brings, however large the table is.
+Readers take the newest commit file, so a job that stops before creating its own leaves nothing visible.
+A change writes only the rows that it adds and the keys that it takes out, however large the table is;
+reading is a union of the folders and an anti join with those keys.
 """
 
 from __future__ import annotations
@@ -16,18 +17,24 @@ import json
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from datetime import datetime, timezone
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from larderwatch.execution import concurrently, scratch_folder, small_frame, write_counted
+from larderwatch.operators.groups import count_by, union_all
 from larderwatch.sources import files
 
-# A table spread over more folders than this has its newest ones merged at the next commit.
+# A table that is spread over this many folders has its newest ones merged before it gets another.
 MAX_PARTS = 24
 
+_HISTORY_SCHEMA = (
+    "version bigint, job string, committed_at timestamp,"
+    " row_counts array<struct<table_name: string, rows_before: bigint, rows_after: bigint>>"
+)
+
 
 class ConcurrentChange(RuntimeError):
     """Another job committed first. Nothing was changed, and the job can be run again."""
@@ -51,7 +58,7 @@ class Overwrite:
 
 @dataclass(frozen=True)
 class Upsert:
-    """Take out the stored rows whose ``key`` is in ``replacing`` (by default in ``rows``), and add ``rows``."""
+    """Take out any stored rows whose ``key`` is in ``replacing`` (by default in ``rows``), and add ``rows``."""
 
     table: str
     rows: DataFrame
@@ -59,16 +66,33 @@ class Upsert:
     replacing: DataFrame | None = None
 
 
-Write = Append | Overwrite | Upsert
+@dataclass(frozen=True)
+class Replace:
+    """An upsert that knows which stored rows go: ``removed`` has the unique key of each, and nothing else.
+
+    The table's size then stays known without a count.
+    """
+
+    table: str
+    rows: DataFrame
+    removed: DataFrame
+
+    @property
+    def key(self) -> Sequence[str]:
+        """The columns that tell the table's rows apart."""
+        return self.removed.columns
+
+
+Write = Append | Overwrite | Upsert | Replace
 
 
 @dataclass(frozen=True)
 class Part:
-    """A folder of rows and, after an upsert, the folder of the keys that it takes out of earlier parts."""
+    """What one write left: a folder of rows and, if it took rows out of earlier parts, a folder of their keys."""
 
     folder: str
     row_count: int
-    replaced_keys: str | None = None
+    removed_keys: str | None = None
 
 
 @dataclass(frozen=True)
@@ -80,11 +104,19 @@ class Table:
     key: Sequence[str] = ()
     row_count: int | None = 0
 
-    def plus(self, part: Part) -> Table:
-        """The table with one more part. How many rows an upsert takes out isn't known without counting."""
-        is_known = self.row_count == 0 or (self.row_count is not None and part.replaced_keys is None)
-        earlier = [old for old in self.parts if old.row_count or old.replaced_keys]
-        return replace(self, parts=[*earlier, part], row_count=self.row_count + part.row_count if is_known else None)
+    @classmethod
+    def empty(cls, schema: StructType) -> Table:
+        """A table without rows."""
+        return cls(schema.toNullable().jsonValue())
+
+    def plus(self, part: Part, removed_rows: int | None = 0) -> Table:
+        """The table with one more part, which takes out ``removed_rows`` rows; None if that isn't known."""
+        if self.row_count == 0 or removed_rows == 0:
+            part, removed_rows = replace(part, removed_keys=None), 0
+        is_known = self.row_count is not None and removed_rows is not None
+        row_count = self.row_count - removed_rows + part.row_count if is_known else None
+        earlier = [old for old in self.parts if old.row_count or old.removed_keys]
+        return replace(self, parts=[*earlier, part], row_count=row_count)
 
 
 class Store:
@@ -99,6 +131,14 @@ class Store:
         """Where the given commit is recorded."""
         return files.join(self.location, "commits", f"{version:012d}.json")
 
+    def new_folder(self, table: str) -> str:
+        """An unused folder for a table. It is named relative to the store, so that a store can be moved."""
+        return self.own_folders.new(files.join(self.location, "tables", table)).removeprefix(self.location).lstrip("/")
+
+    def resolve(self, folder: str) -> str:
+        """The full location of a part's folder. Linked folders have theirs already."""
+        return folder if ":/" in folder else files.join(self.location, folder)
+
     def snapshot(self, version: int | None = None) -> Snapshot:
         """The tables as of the given commit, by default the newest. Version 0 is the empty store."""
         if version is None:
@@ -117,10 +157,8 @@ class Store:
     def history(self) -> DataFrame:
         """The audit trail: each commit with the row counts that its job recorded, one row per table."""
         folder = files.join(self.location, "commits")
-        commits = self.spark.read.schema(
-            "version bigint, job string, committed_at timestamp,"
-            " row_counts array<struct<table_name: string, rows_before: bigint, rows_after: bigint>>"
-        ).json([folder] if files.exists(self.spark, folder) else [], pathGlobFilter="*.json")
+        folders = [folder] if files.exists(self.spark, folder) else []
+        commits = self.spark.read.schema(_HISTORY_SCHEMA).json(folders, pathGlobFilter="*.json")
         counts = commits.select("version", "job", "committed_at", F.inline_outer("row_counts"))
         return counts.withColumn("rows_added", F.zeroifnull("rows_after") - F.zeroifnull("rows_before"))
 
@@ -159,15 +197,18 @@ class Snapshot:
 
     def read(self, name: str) -> DataFrame:
         """A table's rows."""
-        return self._read(self._table(name))
+        return self._read(self._table(name), slice(None))
 
     def last_written(self, name: str) -> DataFrame:
-        """The rows that the latest uncommitted write brought to a table."""
-        table = self._table(name)
-        return self._read(replace(table, parts=table.parts[-1:]))
+        """The rows that the latest write to a table added."""
+        return self._read(self._table(name), slice(-1, None))
+
+    def last_kept(self, name: str) -> DataFrame:
+        """The older rows that the latest write to a table left in place."""
+        return self._read(self._table(name), slice(-1))
 
     def count(self, name: str) -> int | None:
-        """A table's row count, or None if it doesn't exist. Takes a Spark job only after upserts."""
+        """A table's row count, or None if it doesn't exist. Takes a Spark job only after an :class:`Upsert`."""
         if name not in self:
             return None
         known = self.tables[name].row_count
@@ -176,26 +217,21 @@ class Snapshot:
     def folders(self) -> set[str]:
         """Every folder that some table reads."""
         parts = [part for table in self.tables.values() for part in table.parts]
-        return {folder for part in parts for folder in (part.folder, part.replaced_keys) if folder}
+        return {self.store.resolve(folder) for part in parts for folder in (part.folder, part.removed_keys) if folder}
 
     def create(self, schemas: Mapping[str, StructType]) -> Snapshot:
         """Add those of the given tables that don't exist yet, without rows."""
-        empty = {name: Table(schema.toNullable().jsonValue()) for name, schema in schemas.items()}
-        return replace(self, tables={**empty, **self.tables})
+        return self._with({name: Table.empty(schema) for name, schema in schemas.items() if name not in self})
 
     def link(self, folders: Mapping[str, str]) -> Snapshot:
         """Append existing Parquet data to existing tables without moving it. The store never changes that data."""
-        scans = [self._scan(self._table(name), [folder]) for name, folder in folders.items()]
-        counts = concurrently(self.spark, [scan.count for scan in scans])
-        tables = dict(self.tables)
-        for (name, folder), count in zip(folders.items(), counts):
-            tables[name] = tables[name].plus(Part(files.qualified(self.spark, folder), count))
-        return replace(self, tables=tables)
+        linked = {name: files.qualified(self.spark, folder) for name, folder in folders.items()}
+        counts = count_by([], {name: self._scan(self._table(name), [linked[name]]) for name in linked}).first()
+        return self._with({name: self.tables[name].plus(Part(linked[name], counts[name])) for name in linked})
 
     def truncate(self, names: Iterable[str]) -> Snapshot:
         """Empty those of the named tables that exist."""
-        emptied = {name: Table(self.tables[name].schema) for name in names if name in self}
-        return replace(self, tables={**self.tables, **emptied})
+        return self._with({name: Table(self.tables[name].schema) for name in names if name in self})
 
     def drop(self, names: Sequence[str]) -> Snapshot:
         """Take out those of the named tables that exist."""
@@ -206,43 +242,38 @@ class Snapshot:
         return replace(self, marks={**self.marks, name: value})
 
     def write(self, *writes: Write) -> Snapshot:
-        """Run the writes side by side. A table that doesn't exist takes the schema of its rows."""
-        parts = concurrently(self.spark, [partial(self._write_part, write) for write in writes])
-        tables = dict(self.tables)
-        for write, part in zip(writes, parts):
-            if isinstance(write, Overwrite) or write.table not in tables:
-                tables[write.table] = Table(write.rows.schema.toNullable().jsonValue())
-            table = tables[write.table].plus(part)
-            tables[write.table] = replace(table, key=list(write.key)) if isinstance(write, Upsert) else table
-        return replace(self, tables=tables)
+        """Run writes to different tables side by side. A table that doesn't exist takes the schema of its rows."""
+        names = [write.table for write in writes]
+        if len(set(names)) < len(names):
+            raise ValueError("writes to the same table must be made one after the other")
+        written = concurrently(self.spark, [partial(self._apply, write) for write in writes])
+        return self._with(dict(zip(names, written)))
 
     def commit(self, job: str, audit: Sequence[str] = ()) -> Snapshot:
         """Make this state the store's newest in one step.
 
         The ``audit`` tables have their row counts before and after recorded for :meth:`Store.history`.
         """
-        tables = {name: self._compact(name, table) for name, table in self.tables.items()}
-        states = (self.store.snapshot(self.version), self) if audit else ()
-        counts = concurrently(self.spark, [partial(state.count, name) for name in audit for state in states])
-        row_counts = []
-        for name, before, after in zip(audit, counts[::2], counts[1::2]):
-            row_counts.append({"table_name": name, "rows_before": before, "rows_after": after})
-            if name in tables:
-                tables[name] = replace(tables[name], row_count=after)
-        committed = replace(self, version=self.version + 1, job=job, tables=tables)
+        before = self.store.snapshot(self.version)
         record = {
-            "version": committed.version,
+            "version": self.version + 1,
             "job": job,
             "committed_at": datetime.now(timezone.utc).isoformat(),
-            "row_counts": row_counts,
+            "row_counts": [
+                {"table_name": name, "rows_before": before.count(name), "rows_after": self.count(name)}
+                for name in audit
+            ],
             "marks": dict(self.marks),
-            "tables": {name: asdict(table) for name, table in tables.items()},
+            "tables": {name: asdict(table) for name, table in self.tables.items()},
         }
         try:
-            files.create_text(self.spark, self.store.commit_file(committed.version), json.dumps(record))
+            files.create_text(self.spark, self.store.commit_file(record["version"]), json.dumps(record))
         except FileExistsError as taken:
             raise ConcurrentChange(f"{self.store.location} changed while '{job}' was running") from taken
-        return committed
+        return replace(self, version=record["version"], job=job)
+
+    def _with(self, tables: Mapping[str, Table]) -> Snapshot:
+        return replace(self, tables={**self.tables, **tables})
 
     def _table(self, name: str) -> Table:
         if name not in self:
@@ -251,46 +282,69 @@ class Snapshot:
 
     def _scan(self, table: Table, folders: Sequence[str]) -> DataFrame:
         schema = StructType.fromJson(table.schema)
-        return self.spark.read.schema(schema).parquet(*folders) if folders else small_frame(self.spark, [], schema)
-
-    def _read(self, table: Table) -> DataFrame:
-        upserts = [(no, part.replaced_keys) for no, part in enumerate(table.parts) if no and part.replaced_keys]
-        if not upserts:
-            return self._scan(table, [part.folder for part in table.parts])
-
-        def numbered(folders: Iterable[tuple[int, str]]) -> DataFrame:
-            scans = [self._scan(table, [folder]).withColumn("_part", F.lit(no)) for no, folder in folders]
-            return reduce(DataFrame.union, scans)
-
-        last_upsert = upserts[-1][0]
-        older = numbered(enumerate(part.folder for part in table.parts[:last_upsert]))
-        keys = numbered(upserts)
-        replaced_later = [older["_part"] < keys["_part"], *(older[column] == keys[column] for column in table.key)]
-        newest = self._scan(table, [part.folder for part in table.parts[last_upsert:]])
-        return older.join(keys, replaced_later, "left_anti").drop("_part").union(newest)
-
-    def _new_folder(self, name: str) -> str:
-        return self.store.own_folders.new(files.join(self.store.location, "tables", name))
-
-    def _write_part(self, write: Write) -> Part:
-        rows, folder = write.rows, self._new_folder(write.table)
-        if write.table in self and not isinstance(write, Overwrite):
-            rows = rows.to(StructType.fromJson(self.tables[write.table].schema))
-        if not isinstance(write, Upsert):
-            return Part(folder, write_counted(rows, folder))
-        if write.replacing is None:
-            return Part(folder, write_counted(rows, folder), replaced_keys=folder)
-        keys, keys_folder = write.replacing.select(*write.key).distinct(), self._new_folder(write.table)
-        both = [partial(write_counted, rows, folder), partial(keys.write.parquet, keys_folder)]
-        return Part(folder, concurrently(self.spark, both)[0], keys_folder)
-
-    def _compact(self, name: str, table: Table) -> Table:
-        """Merge the newest parts. An older part joins in only if it is no larger than all that follow it."""
-        if len(table.parts) <= MAX_PARTS:
+        if not folders:
+            return small_frame(self.spark, [], schema)
+        return self.spark.read.schema(schema).parquet(*map(self.store.resolve, folders))
+
+    def _read(self, table: Table, wanted: slice) -> DataFrame:
+        """The rows of the wanted parts that no later part has taken out."""
+        parts = list(enumerate(table.parts))
+        folders = {no: part.folder for no, part in parts[wanted]}
+        removals = {no: part.removed_keys for no, part in parts if part.removed_keys and no > min(folders, default=no)}
+        if not removals:
+            return self._scan(table, list(folders.values()))
+
+        def numbered(folders_by_no: Mapping[int, str]) -> DataFrame:
+            scans = {no: self._scan(table, [folder]) for no, folder in folders_by_no.items()}
+            return union_all(scan.withColumn("_part", F.lit(no)) for no, scan in scans.items())
+
+        older = numbered({no: folder for no, folder in folders.items() if no < max(removals)})
+        keys = numbered(removals)
+        removed_later = [older["_part"] < keys["_part"], *(older[column] == keys[column] for column in table.key)]
+        kept = older.join(keys, removed_later, "left_anti").drop("_part")
+        newer = [folder for no, folder in folders.items() if no >= max(removals)]
+        return kept.union(self._scan(table, newer)) if newer else kept
+
+    def _save(self, name: str, rows: DataFrame) -> Part:
+        folder = self.store.new_folder(name)
+        return Part(folder, write_counted(rows, self.store.resolve(folder)))
+
+    def _apply(self, write: Write) -> Table:
+        """Write the data of one change, and return what the table is afterwards."""
+        if isinstance(write, Overwrite) or write.table not in self:
+            table, rows = Table.empty(write.rows.schema), write.rows
+        else:
+            table = self._with_room(write.table)
+            rows = write.rows.to(StructType.fromJson(table.schema))
+        save = partial(self._save, write.table)
+        if isinstance(write, Append | Overwrite):
+            return table.plus(save(rows))
+
+        if table.key and list(table.key) != list(write.key):
+            raise ValueError(f"'{write.table}' is keyed by {', '.join(table.key)}")
+        table = replace(table, key=list(write.key))
+        if isinstance(write, Upsert) and write.replacing is None:
+            added = save(rows)
+            return table.plus(replace(added, removed_keys=added.folder), removed_rows=None)
+        keys = write.removed if isinstance(write, Replace) else write.replacing.select(*write.key)
+        added, removed = concurrently(self.spark, [partial(save, rows), partial(save, keys)])
+        removed_rows = removed.row_count if isinstance(write, Replace) else None
+        return table.plus(replace(added, removed_keys=removed.folder), removed_rows)
+
+    def _with_room(self, name: str) -> Table:
+        """The table with fewer than ``MAX_PARTS`` parts, its newest ones merged if need be.
+
+        An older part joins in only if it is no larger than all that follow it, so that small changes
+        don't cause a large table to be rewritten.
+        """
+        table = self.tables[name]
+        if len(table.parts) < MAX_PARTS:
             return table
         sizes = [part.row_count for part in table.parts]
         start = next((no for no, size in enumerate(sizes[:-2]) if size <= sum(sizes[no + 1 :])), len(sizes) - 2)
-        rows = self._read(replace(table, parts=table.parts[start:]))
-        keys = [part.replaced_keys for part in table.parts[start:] if part.replaced_keys]
-        merged = Upsert(name, rows, table.key, self._scan(table, keys)) if start and keys else Append(name, rows)
-        return replace(table, parts=[*table.parts[:start], self._write_part(merged)])
+        merged = self._save(name, self._read(table, slice(start, None)).hint("rebalance"))
+        key_folders = [part.removed_keys for part in table.parts[start:] if part.removed_keys]
+        if start and key_folders:
+            keys = self._scan(table, key_folders).select(*table.key).distinct()
+            merged = replace(merged, removed_keys=self._save(name, keys).folder)
+        return replace(table, parts=[*table.parts[:start], merged])

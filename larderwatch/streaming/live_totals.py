@@ -8,6 +8,7 @@ subtracts what the same alerts contributed before.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,83 +19,100 @@ from larderwatch.ingest.documents import DOWNLOAD_ORDER, accepted, newest_per_re
 from larderwatch.operators.groups import top_per_key
 from larderwatch.plans import staging
 from larderwatch.plans.merge import VERSION_ORDER, mergeable_notifications
-from larderwatch.reports.indicators import beside_gdp, reporter_and_year
+from larderwatch.reports.indicators import alerts_per_year, beside_gdp, reporter_and_year
 from larderwatch.schemas import BIGINT, INT, ORIGIN, TEXT, schema
 from larderwatch.sources.store import Overwrite, Snapshot, Upsert
 from larderwatch.streaming.runner import StreamJob
 
-COUNTRY_TOTALS, ALERT_COUNTRIES = "live_country_totals", "live_alert_countries"
-GDP_MART, REPORTER_TOTALS, ALERT_REPORTERS = "live_alerts_by_gdp", "live_reporter_totals", "live_alert_reporters"
-
-
-def _revised_totals(
-    totals: DataFrame, old: DataFrame, new: DataFrame, key: Sequence[str], contribution: Callable[[DataFrame], DataFrame]
-) -> DataFrame:
-    """``totals`` once the alerts in ``new`` have replaced their versions in ``old``. Emptied groups vanish."""
-    measures = [name for name in totals.columns if name not in key]
-    replaced = contribution(old.join(new, "reference", "left_semi"))
-    taken_back = replaced.withColumns({name: -F.col(name) for name in measures})
-    changed = totals.unionByName(contribution(new)).unionByName(taken_back)
-    return changed.groupBy(*key).agg(*(F.sum(name).alias(name) for name in measures)).where(F.col("alerts") > 0)
-
-
-def _instance_countries(documents: DataFrame) -> DataFrame:
-    """A document's facts in brief: its country once per role, and the hazard categories that multiply each."""
-    roles = F.transform(staging.fitting_children("countries"), lambda row: F.struct(row["country"].alias("name"), row["flag_type"] == ORIGIN))
-    flagged = F.array_distinct(roles)["name"]
+COUNTRY_TOTALS = "live_country_totals"
+GDP_MART = "live_alerts_by_gdp"
+
+
+@dataclass(frozen=True)
+class _RunningTotals:
+    """A table of totals, and the table of current alert versions that they are the sum of.
+
+    Attributes:
+        versions: the table with one row per ``reference``.
+        totals: the table with the ``key`` columns and summed measures, one of which is ``alerts``.
+        key: what the totals are grouped by.
+        contribution: turns versions into the rows that they add to the totals.
+    """
+
+    versions: str
+    totals: str
+    key: Sequence[str]
+    contribution: Callable[[DataFrame], DataFrame]
+
+    def revise(self, before: Snapshot, new_versions: DataFrame) -> Snapshot:
+        """Let the new versions replace the stored ones in both tables. Emptied groups vanish."""
+        after = before.write(Upsert(self.versions, new_versions, ["reference"]))
+        new = after.last_written(self.versions)
+        old = before.read(self.versions).join(new, "reference", "left_semi")
+
+        totals = before.read(self.totals)
+        measures = [name for name in totals.columns if name not in self.key]
+        taken_back = self.contribution(old).withColumns({name: -F.col(name) for name in measures})
+        changes = totals.unionByName(self.contribution(new)).unionByName(taken_back)
+        revised = changes.groupBy(*self.key).agg(*(F.sum(name).alias(name) for name in measures))
+        return after.write(Overwrite(self.totals, revised.where(F.col("alerts") > 0)))
+
+
+def _facts_in_brief(documents: DataFrame) -> DataFrame:
+    """Per document: its ``countries``, each once per role, and the number of hazard ``categories`` to multiply by."""
+    flags = F.transform(
+        staging.fitting_children("countries"),
+        lambda row: F.struct(row["country"].alias("name"), (row["flag_type"] == ORIGIN).alias("is_origin")),
+    )
+    reporter = F.array(reporter_name(F.col("notification_from")))
     categories = F.size(F.array_distinct(staging.fitting_children("hazards")["hazard_category"]))
-    return documents.withColumn("flagged", flagged).select(
+    return documents.withColumn("flagged", F.array_distinct(flags)["name"]).select(
         "reference",
         *DOWNLOAD_ORDER,
         F.year(day_month_year(F.col("notification_date"))).alias("alert_year"),
-        F.when(F.size("flagged") > 0, F.col("flagged")).otherwise(F.array(reporter_name(F.col("notification_from")))).alias("countries"),
+        F.when(F.size("flagged") > 0, F.col("flagged")).otherwise(reporter).alias("countries"),
         F.greatest(categories, F.lit(1)).alias("categories"),
     )
 
 
 def _country_contribution(alerts: DataFrame) -> DataFrame:
-    def counted(countries, instances, alerts_counted: int) -> DataFrame:
-        return alerts.select(F.explode(countries), "alert_year", instances, F.lit(alerts_counted))
+    is_first_mention = F.array_position("countries", F.col("country")) == F.col("place") + 1
+    mentions = alerts.select("*", F.posexplode("countries").alias("place", "country"))
+    counts = [F.col("categories").alias("num_instances"), is_first_mention.cast("int").alias("alerts")]
+    return mentions.select("country", "alert_year", *counts).dropna()
 
-    rows = counted("countries", "categories", 0).union(counted(F.array_distinct("countries"), F.lit(0), 1))
-    return rows.toDF("country", "alert_year", "num_instances", "alerts").dropna()
 
+def _reporter_contribution(alerts: DataFrame) -> DataFrame:
+    return alerts.select("country", "year", F.lit(1).alias("alerts"))
 
-def country_totals(downloads: DataFrame) -> StreamJob:
-    """Keep ``live_country_totals``, instances and alerts per country and year, by each alert's newest usable document."""
-    usable = accepted(staging.reject_unpublishable(parse_documents(downloads)))
-    current = newest_per_reference(_instance_countries(usable)).drop(*DOWNLOAD_ORDER)
-    schemas = {ALERT_COUNTRIES: current.schema, COUNTRY_TOTALS: schema(country=TEXT, alert_year=INT, num_instances=BIGINT, alerts=BIGINT)}
 
-    def apply_batch(before: Snapshot, batch: DataFrame) -> Snapshot:
-        after = before.write(Upsert(ALERT_COUNTRIES, batch, ["reference"]))
-        old, new = before.read(ALERT_COUNTRIES), after.last_written(ALERT_COUNTRIES)
-        totals = _revised_totals(before.read(COUNTRY_TOTALS), old, new, ["country", "alert_year"], _country_contribution)
-        return after.write(Overwrite(COUNTRY_TOTALS, totals))
+_BY_COUNTRY = _RunningTotals("live_alert_countries", COUNTRY_TOTALS, ("country", "alert_year"), _country_contribution)
+_BY_REPORTER = _RunningTotals("live_alert_reporters", "live_reporters", ("country", "year"), _reporter_contribution)
+
 
-    return StreamJob("country totals", current, lambda snapshot: snapshot.create(schemas), apply_batch)
+def country_totals(downloads: DataFrame) -> StreamJob:
+    """Keep ``live_country_totals``: instances and alerts per country and year, by the newest usable documents."""
+    usable = accepted(staging.reject_unpublishable(parse_documents(downloads)))
+    current = newest_per_reference(_facts_in_brief(usable)).drop(*DOWNLOAD_ORDER)
+    tables = {
+        _BY_COUNTRY.versions: current.schema,
+        _BY_COUNTRY.totals: schema(country=TEXT, alert_year=INT, num_instances=BIGINT, alerts=BIGINT),
+    }
+    return StreamJob("country totals", current, _BY_COUNTRY.revise, tables)
 
 
 def alerts_by_gdp(staged: DataFrame, notifications: DataFrame, gdp: DataFrame) -> StreamJob:
     """Keep ``live_alerts_by_gdp`` equal to the mart over ``notifications`` with a stream of staged rows merged in."""
-    key = ["country", "year"]
     versions = reporter_and_year(mergeable_notifications(staged), "reference", *VERSION_ORDER)
     current = top_per_key(versions, ["reference"], VERSION_ORDER).drop(*VERSION_ORDER)
-
-    def contribution(alerts: DataFrame) -> DataFrame:
-        return alerts.select(*key, F.lit(1).alias("alerts"))
-
-    def totals_and_mart(totals: DataFrame) -> list[Overwrite]:
-        return [Overwrite(REPORTER_TOTALS, totals), Overwrite(GDP_MART, beside_gdp(totals, gdp))]
-
-    def set_up(snapshot: Snapshot) -> Snapshot:
-        published = reporter_and_year(notifications, "reference")
-        totals = published.groupBy(*key).agg(F.count("*").alias("alerts"))
-        return snapshot.write(Overwrite(ALERT_REPORTERS, published), *totals_and_mart(totals))
+    first_writes = [
+        Overwrite(_BY_REPORTER.versions, reporter_and_year(notifications, "reference")),
+        Overwrite(_BY_REPORTER.totals, alerts_per_year(notifications)),
+        Overwrite(GDP_MART, beside_gdp(alerts_per_year(notifications), gdp)),
+    ]
 
     def apply_batch(before: Snapshot, batch: DataFrame) -> Snapshot:
-        after = before.write(Upsert(ALERT_REPORTERS, batch, ["reference"]))
-        old, new = before.read(ALERT_REPORTERS), after.last_written(ALERT_REPORTERS)
-        return after.write(*totals_and_mart(_revised_totals(before.read(REPORTER_TOTALS), old, new, key, contribution)))
+        after = _BY_REPORTER.revise(before, batch)
+        return after.write(Overwrite(GDP_MART, beside_gdp(after.read(_BY_REPORTER.totals), gdp)))
 
-    return StreamJob("alerts by GDP", current, set_up, apply_batch)
+    return StreamJob("alerts by GDP", current, apply_batch, first_writes=first_writes)

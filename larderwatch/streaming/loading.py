@@ -9,8 +9,9 @@ from larderwatch.execution import materialize, use_all_cores
 from larderwatch.functions.text import is_valid_reference
 from larderwatch.ingest.documents import DOWNLOAD_ORDER, accepted, newest_per_reference, parse_documents, rejected
 from larderwatch.ingest.listing import page_links
-from larderwatch.operators.groups import absent_from
-from larderwatch.plans import lifecycle, staging
+from larderwatch.operators.joins import narrowed
+from larderwatch.plans import staging
+from larderwatch.plans.lifecycle import DOCUMENTS_IN_FORCE, STORE_SCHEMAS
 from larderwatch.plans.merge import MergeRules
 from larderwatch.plans.publishing import publish
 from larderwatch.schemas import ALERT_TABLES, BIGINT, TEXT, TIMESTAMP, Alerts, schema
@@ -18,7 +19,8 @@ from larderwatch.sources.store import Append, Snapshot, Upsert
 from larderwatch.streaming.runner import StreamJob
 
 DOWNLOAD_QUEUE = "download_queue"
-DOCUMENTS_IN_FORCE = "documents_in_force"
+
+_IN_FORCE_SCHEMA = schema(reference=TEXT, fetched_at=TIMESTAMP, fetch_id=BIGINT)
 
 
 def queue_downloads(pages: DataFrame, notifications: DataFrame) -> StreamJob:
@@ -32,9 +34,28 @@ def queue_downloads(pages: DataFrame, notifications: DataFrame) -> StreamJob:
     def apply_batch(before: Snapshot, batch: DataFrame) -> Snapshot:
         listed = materialize(batch.groupBy("reference").agg(F.min("page_id").alias("page_id")), "listed")
         known = notifications.select("reference").union(before.read(DOWNLOAD_QUEUE).select("reference"))
-        return before.write(Append(DOWNLOAD_QUEUE, absent_from(listed, known, "reference")))
+        new = listed.join(narrowed(known, listed, "reference"), "reference", "left_anti")
+        return before.write(Append(DOWNLOAD_QUEUE, new))
+
+    return StreamJob("queue downloads", links, apply_batch, {DOWNLOAD_QUEUE: links.schema})
+
+
+def _load_batch(before: Snapshot, downloads: DataFrame) -> Snapshot:
+    batch_id = staging.next_batch_id(before)
+    parsed = staging.reject_unpublishable(parse_documents(use_all_cores(downloads)))
+    documents = staging.in_batch(materialize(parsed, "documents"), batch_id)
 
-    return StreamJob("queue downloads", links, lambda empty: empty.create({DOWNLOAD_QUEUE: links.schema}), apply_batch, [DOWNLOAD_QUEUE])
+    arrived = accepted(documents).select("reference", *DOWNLOAD_ORDER)
+    rivals = before.read(DOCUMENTS_IN_FORCE).join(arrived.select("reference").distinct(), "reference", "left_semi")
+    notes = [
+        Append(staging.QUARANTINED_DOCUMENTS, rejected(documents)),
+        Upsert(DOCUMENTS_IN_FORCE, newest_per_reference(arrived.union(rivals)), ["reference"]),
+    ]
+    staged = staging.stage(before, accepted(documents), batch_id, notes, repeats=True)
+
+    in_force = staged.last_written(DOCUMENTS_IN_FORCE)
+    winning = Alerts(*(rows.join(in_force, "fetch_id", "left_semi") for rows in staging.just_staged(staged)))
+    return publish(staged, winning, MergeRules(whole_alerts=True))
 
 
 def load_documents(downloads: DataFrame) -> StreamJob:
@@ -42,23 +63,5 @@ def load_documents(downloads: DataFrame) -> StreamJob:
 
     ``documents_in_force`` names that document per reference, so that a late older one is staged but changes nothing.
     """
-    schemas = {**lifecycle.STORE_SCHEMAS, DOCUMENTS_IN_FORCE: schema(reference=TEXT, fetched_at=TIMESTAMP, fetch_id=BIGINT)}
-
-    def apply_batch(before: Snapshot, batch: DataFrame) -> Snapshot:
-        batch_id = staging.next_batch_id(before)
-        parsed = materialize(staging.reject_unpublishable(parse_documents(use_all_cores(batch))), "documents")
-        parsed = staging.in_batch(parsed, batch_id)
-        arrived = accepted(parsed).select("reference", *DOWNLOAD_ORDER)
-        rivals = before.read(DOCUMENTS_IN_FORCE).join(arrived.select("reference").distinct(), "reference", "left_semi")
-        staged = staging.stage(
-            before,
-            accepted(parsed),
-            batch_id,
-            Append(staging.QUARANTINED_DOCUMENTS, rejected(parsed)),
-            Upsert(DOCUMENTS_IN_FORCE, newest_per_reference(arrived.union(rivals)), ["reference"]),
-        )
-        in_force = staged.last_written(DOCUMENTS_IN_FORCE)
-        winning = Alerts(*(rows.join(in_force, "fetch_id", "left_semi") for rows in staging.just_staged(staged)))
-        return publish(staged, winning, MergeRules(whole_alerts=True))
-
-    return StreamJob("load documents", downloads, lambda snapshot: snapshot.create(schemas), apply_batch, ALERT_TABLES)
+    tables = {**STORE_SCHEMAS, DOCUMENTS_IN_FORCE: _IN_FORCE_SCHEMA}
+    return StreamJob("load documents", downloads, _load_batch, tables, audit=ALERT_TABLES)

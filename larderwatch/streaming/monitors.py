@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,13 +11,19 @@ from larderwatch.execution import materialize
 from larderwatch.ingest.documents import DOWNLOAD_ORDER, accepted, parse_documents
 from larderwatch.ingest.listing import page_links
 from larderwatch.operators.as_of import with_next_event
+from larderwatch.operators.groups import union_all
+from larderwatch.operators.joins import skew_safe_join
 from larderwatch.schemas import BIGINT, BOOLEAN, TEXT, TIMESTAMP, schema
 from larderwatch.sources.store import Append, Snapshot, Upsert
 from larderwatch.streaming.runner import StreamJob
 
 FETCH_HEALTH = "fetch_health"
 RISK_ESCALATIONS = "risk_escalations"
-FETCH_DELAYS, DOWNLOAD_TIMES = "fetch_delays", "download_times"
+FETCH_DELAYS = "fetch_delays"
+DOWNLOAD_TIMES = "download_times"
+
+_LISTING = {"crawl_id": BIGINT, "reference": TEXT, "listed_at": TIMESTAMP}
+_DOWNLOAD = {"reference": TEXT, "downloaded_at": TIMESTAMP}
 
 
 def fetch_health(downloads: DataFrame) -> StreamJob:
@@ -33,12 +41,11 @@ def fetch_health(downloads: DataFrame) -> StreamJob:
         .agg(*(count.alias(name) for name, count in counts.items()))
         .select(F.col("window.start").alias("hour_start"), *counts)
     )
-    return StreamJob(
-        "fetch health",
-        hours,
-        set_up=lambda snapshot: snapshot.create({FETCH_HEALTH: hours.schema}),
-        apply_batch=lambda before, batch: before.write(Upsert(FETCH_HEALTH, batch, ["hour_start"])),
-    )
+
+    def apply_batch(before: Snapshot, batch: DataFrame) -> Snapshot:
+        return before.write(Upsert(FETCH_HEALTH, batch, ["hour_start"]))
+
+    return StreamJob("fetch health", hours, apply_batch, {FETCH_HEALTH: hours.schema})
 
 
 def risk_escalations(downloads: DataFrame) -> StreamJob:
@@ -48,10 +55,11 @@ def risk_escalations(downloads: DataFrame) -> StreamJob:
     order of arrival, so a late document corrects or withdraws a row like any other.
     """
     document = F.struct(*DOWNLOAD_ORDER, "risk_decision")
+    serious_document = F.when(F.col("risk_decision") == "serious", document)
     ever_serious = (
         accepted(parse_documents(downloads, children=()))
         .groupBy("reference")
-        .agg(F.min(document).alias("first"), F.min(F.when(F.col("risk_decision") == "serious", document)).alias("serious"))
+        .agg(F.min(document).alias("first"), F.min(serious_document).alias("serious"))
         .where(F.col("serious").isNotNull())
         .select(
             "reference",
@@ -67,8 +75,41 @@ def risk_escalations(downloads: DataFrame) -> StreamJob:
         escalated = changed.where(F.col("first_risk") != "serious")
         return before.write(Upsert(RISK_ESCALATIONS, escalated, ["reference"], replacing=changed))
 
-    schemas = {RISK_ESCALATIONS: ever_serious.schema}
-    return StreamJob("risk escalations", ever_serious, lambda snapshot: snapshot.create(schemas), apply_batch)
+    return StreamJob("risk escalations", ever_serious, apply_batch, {RISK_ESCALATIONS: ever_serious.schema})
+
+
+def _downloads_in_reach(history: DataFrame, listings: DataFrame, allowed_seconds: int) -> DataFrame:
+    """The stored downloads that could answer the listings: those in a listing's own period or the next."""
+
+    def period(time: str) -> Column:
+        return F.floor(F.unix_seconds(time) / allowed_seconds)
+
+    periods = F.explode(F.array(period("listed_at"), period("listed_at") + 1))
+    reach = listings.select("reference", periods.alias("period"))
+    # The history is appended roughly in time order, so this filter lets the scan skip its older files.
+    recent = history.where(F.col("downloaded_at") >= listings.agg(F.min("listed_at")).scalar())
+    recent = recent.withColumn("period", period("downloaded_at"))
+    return skew_safe_join(recent, reach, on=["reference", "period"], how="left_semi").select(*_DOWNLOAD)
+
+
+def _revise_delays(allowed_seconds: int, before: Snapshot, batch: DataFrame) -> Snapshot:
+    first_listed = F.min("listed_at").alias("listed_at")
+    events = materialize(batch.groupBy("crawl_id", *_DOWNLOAD).agg(first_listed), "events")
+    new_listings, new_downloads = events.select(*_LISTING).dropna(), events.select(*_DOWNLOAD).dropna()
+    stored = before.read(FETCH_DELAYS).join(events.select("reference").distinct(), "reference", "left_semi")
+    listings = new_listings.union(stored.select(*_LISTING)).groupBy("crawl_id", "reference").agg(first_listed)
+
+    # A stored row already names its best earlier download. Only new listings have to search the history.
+    earlier = _downloads_in_reach(before.read(DOWNLOAD_TIMES), new_listings, allowed_seconds)
+    downloads = union_all([new_downloads, earlier, stored.select(*_DOWNLOAD).dropna()])
+
+    in_time = F.unix_micros("downloaded_at") - F.unix_micros("listed_at") <= allowed_seconds * 1_000_000
+    delays = (
+        with_next_event(listings, downloads, "reference", "listed_at", "downloaded_at")
+        .withColumn("downloaded_at", F.when(in_time, F.col("downloaded_at")))
+        .withColumn("overdue", F.isnull("downloaded_at"))
+    )
+    return before.write(Upsert(FETCH_DELAYS, delays, ["crawl_id", "reference"]), Append(DOWNLOAD_TIMES, new_downloads))
 
 
 def fetch_delays(pages: DataFrame, downloads: DataFrame, allowed_hours: int = 168) -> StreamJob:
@@ -77,35 +118,10 @@ def fetch_delays(pages: DataFrame, downloads: DataFrame, allowed_hours: int = 16
     A stream-stream join would need a watermark, drop late rows, and pair each listing of a hot alert with all of its
     downloads. Instead both streams feed one batch, which revises the stored rows of the references in it.
     """
-    allowed = allowed_hours * 3600
     listings = page_links(pages).select("crawl_id", "reference", F.col("fetched_at").alias("listed_at"))
     fetches = downloads.where(F.col("xml_text").isNotNull()).select(
         F.upper("reference").alias("reference"), F.col("fetched_at").alias("downloaded_at")
     )
-    schemas = {
-        DOWNLOAD_TIMES: fetches.schema,
-        FETCH_DELAYS: schema(crawl_id=BIGINT, reference=TEXT, listed_at=TIMESTAMP, downloaded_at=TIMESTAMP, overdue=BOOLEAN),
-    }
-
-    def period(time: str) -> Column:
-        return F.floor(F.unix_seconds(time) / allowed)
-
-    def apply_batch(before: Snapshot, batch: DataFrame) -> Snapshot:
-        events = materialize(batch.groupBy("crawl_id", *fetches.columns).agg(F.min("listed_at").alias("listed_at")), "events")
-        new_listings, new_fetches = (events.select(*side.columns).dropna() for side in (listings, fetches))
-        stored = before.read(FETCH_DELAYS).join(events.select("reference").distinct(), "reference", "left_semi")
-        listed = new_listings.union(stored.select(*listings.columns)).groupBy("crawl_id", "reference").agg(F.min("listed_at").alias("listed_at"))
-
-        # A stored row already names its best earlier download. Only new listings have to search the history.
-        reach = new_listings.select("reference", F.explode(F.array(period("listed_at"), period("listed_at") + 1)).alias("period"))
-        history = before.read(DOWNLOAD_TIMES).withColumn("period", period("downloaded_at"))
-        in_reach = history.join(reach, ["reference", "period"], "left_semi").drop("period")
-        candidates = new_fetches.union(in_reach).union(stored.select(*fetches.columns).dropna())
-
-        matched = with_next_event(listed, candidates, "reference", "listed_at", "downloaded_at")
-        in_time = F.unix_micros("downloaded_at") - F.unix_micros("listed_at") <= allowed * 1_000_000
-        delays = matched.withColumn("downloaded_at", F.when(in_time, F.col("downloaded_at"))).withColumn("overdue", F.isnull("downloaded_at"))
-        return before.write(Upsert(FETCH_DELAYS, delays, ["crawl_id", "reference"]), Append(DOWNLOAD_TIMES, new_fetches))
-
     both = listings.unionByName(fetches, allowMissingColumns=True)
-    return StreamJob("fetch delays", both, lambda snapshot: snapshot.create(schemas), apply_batch)
+    tables = {DOWNLOAD_TIMES: schema(**_DOWNLOAD), FETCH_DELAYS: schema(**_LISTING | _DOWNLOAD, overdue=BOOLEAN)}
+    return StreamJob("fetch delays", both, partial(_revise_delays, allowed_hours * 3600), tables)

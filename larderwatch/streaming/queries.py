@@ -11,11 +11,10 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from larderwatch.execution import concurrently, scratch_folder, use_all_cores
-from larderwatch.plans.lifecycle import rehearsal_store
+from larderwatch.plans.lifecycle import DOCUMENTS_IN_FORCE, published, rehearsal_store
 from larderwatch.plans.publishing import with_child_counts
 from larderwatch.plans.queries import HEADLINE_COLUMNS
 from larderwatch.schemas import PUBLISHED_TABLES
-from larderwatch.sources import files
 from larderwatch.sources.landing import replay
 from larderwatch.sources.store import open_store
 from larderwatch.sources.tables import read_table, read_tables
@@ -23,21 +22,22 @@ from larderwatch.streaming import live_totals, loading, monitors
 
 
 def _replayed(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    folder = files.join(scratch_folder(spark, "landing"), table)
-    return replay(use_all_cores(read_table(spark, data_dir, table)), folder).read(spark, table)
+    rows = use_all_cores(read_table(spark, data_dir, table))
+    return replay(rows, scratch_folder(spark, "landing")).read(spark, table)
 
 
 def stream_load_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the downloads into a copy of the published tables, and list each alert with the document in force."""
     job = loading.load_documents(_replayed(spark, data_dir, "alert_documents"))
     final = job.catch_up(rehearsal_store(spark, data_dir, PUBLISHED_TABLES))
-    alerts = final.read("notifications").join(final.read(loading.DOCUMENTS_IN_FORCE), "reference", "left")
-    return with_child_counts(alerts.select(*HEADLINE_COLUMNS, "fetch_id"), final)
+    alerts = final.read("notifications").join(final.read(DOCUMENTS_IN_FORCE), "reference", "left")
+    return with_child_counts(alerts.select(*HEADLINE_COLUMNS, "fetch_id"), published(final))
 
 
 def stream_listed_references(spark: SparkSession, data_dir: str) -> DataFrame:
     """The download queue after streaming all listing pages: each unpublished reference once."""
-    job = loading.queue_downloads(_replayed(spark, data_dir, "listing_pages"), read_table(spark, data_dir, "notifications"))
+    pages = _replayed(spark, data_dir, "listing_pages")
+    job = loading.queue_downloads(pages, read_table(spark, data_dir, "notifications"))
     return job.catch_up(open_store(spark)).read(loading.DOWNLOAD_QUEUE)
 
 
@@ -68,5 +68,6 @@ def stream_fetch_health(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_fetch_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each crawl's listed alerts with their first download, overdue if there was none within a week."""
-    streams = concurrently(spark, [partial(_replayed, spark, data_dir, table) for table in ("listing_pages", "alert_documents")])
-    return monitors.fetch_delays(*streams).catch_up(open_store(spark)).read(monitors.FETCH_DELAYS)
+    landings = [partial(_replayed, spark, data_dir, table) for table in ("listing_pages", "alert_documents")]
+    job = monitors.fetch_delays(*concurrently(spark, landings))
+    return job.catch_up(open_store(spark)).read(monitors.FETCH_DELAYS)

@@ -2,16 +2,25 @@
 
 from __future__ import annotations
 
+import logging
 import uuid
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
+from larderwatch.execution import scratch_scope
 from larderwatch.sources import files
-from larderwatch.sources.store import Snapshot, Store
+from larderwatch.sources.store import ConcurrentChange, Snapshot, Store, Write
+
+log = logging.getLogger(__name__)
+
+# How often a batch is applied afresh when other jobs keep committing first.
+COMMIT_RETRIES = 4
 
 
 @contextmanager
@@ -46,38 +55,32 @@ class StreamJob:
     Attributes:
         name: identifies the job's progress in the store.
         stream: the streaming frame. If it aggregates, each batch holds the groups that changed.
-        set_up: adds the job's starting tables to a snapshot, before the first batch.
         apply_batch: adds a batch's writes to a snapshot.
+        tables: the schemas of the tables that the job needs. Missing ones are created empty.
+        first_writes: what to write once, before the first batch.
         audit: the tables whose row counts are recorded with every batch.
     """
 
     name: str
     stream: DataFrame
-    set_up: Callable[[Snapshot], Snapshot]
     apply_batch: Callable[[Snapshot, DataFrame], Snapshot]
+    tables: Mapping[str, StructType] = field(default_factory=dict)
+    first_writes: Sequence[Write] = ()
     audit: Sequence[str] = ()
 
     def start(self, store: Store, interval: str | None = None) -> StreamingQuery:
-        """Start or resume the job. It polls at ``interval``, such as "1 minute", or else stops once it has caught up."""
+        """Start or resume the job. It polls at ``interval``, such as "1 minute", or else stops when caught up."""
         snapshot = store.snapshot()
         if self.name not in snapshot.marks:
             progress = {"checkpoint": uuid.uuid4().hex, "batch_no": -1}
-            snapshot = self.set_up(snapshot).mark(self.name, progress).commit(f"{self.name}: set up")
-        checkpoint = snapshot.marks[self.name]["checkpoint"]
-
-        def commit_batch(batch: DataFrame, batch_no: int) -> None:
-            before = store.snapshot()
-            if batch_no <= before.marks[self.name]["batch_no"]:
-                # Spark saves a batch's aggregation state only if the batch is computed.
-                batch.write.format("noop").mode("append").save()
-                return
-            after = self.apply_batch(before, batch).mark(self.name, {"checkpoint": checkpoint, "batch_no": batch_no})
-            after.commit(f"{self.name}: batch {batch_no}", audit=self.audit)
+            prepared = snapshot.create(self.tables).write(*self.first_writes).mark(self.name, progress)
+            snapshot = prepared.commit(f"{self.name}: set up")
+        checkpoint = files.join(store.location, "streams", snapshot.marks[self.name]["checkpoint"])
 
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        writer = self.stream.writeStream.outputMode("update").foreachBatch(commit_batch).trigger(**trigger)
+        writer = self.stream.writeStream.outputMode("update").trigger(**trigger)
         with _stream_defaults(store.spark):
-            return writer.start(checkpointLocation=files.join(store.location, "streams", checkpoint))
+            return writer.foreachBatch(partial(self._take_batch, store)).start(checkpointLocation=checkpoint)
 
     def catch_up(self, store: Store) -> Snapshot:
         """Process everything that has landed so far, and return the store's state afterwards."""
@@ -87,3 +90,21 @@ class StreamJob:
         finally:
             query.stop()
         return store.snapshot()
+
+    def _take_batch(self, store: Store, batch: DataFrame, batch_no: int) -> None:
+        for _ in range(COMMIT_RETRIES):
+            try:
+                return self._commit_batch(store.snapshot(), batch, batch_no)
+            except ConcurrentChange as conflict:
+                log.info("%s; applying the batch again", conflict)
+        return self._commit_batch(store.snapshot(), batch, batch_no)
+
+    def _commit_batch(self, before: Snapshot, batch: DataFrame, batch_no: int) -> None:
+        progress = before.marks[self.name]
+        if batch_no <= progress["batch_no"]:
+            # Spark saves a batch's aggregation state only if the batch is computed.
+            batch.write.format("noop").mode("append").save()
+            return
+        with scratch_scope(before.spark):
+            after = self.apply_batch(before.create(self.tables), batch)
+        after.mark(self.name, progress | {"batch_no": batch_no}).commit(f"{self.name}: batch {batch_no}", self.audit)

@@ -3,6 +3,7 @@
 import os
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 
 from larderwatch.session import build_session
@@ -18,6 +19,8 @@ def spark():
     settings = {
         "spark.sql.shuffle.partitions": "4",
         "spark.driver.memory": "4g",
+        # Thousands of short queries gain nothing from the JVM's optimising compiler.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.ui.showConsoleProgress": "false",
         # Not UTC, and not a whole hour from it: no result may depend on the session's time zone.
         "spark.sql.session.timeZone": "Asia/Kathmandu",
@@ -52,3 +55,9 @@ def data_dir(request):
 @pytest.fixture
 def store(spark, tmp_path):
     return Store(spark, str(tmp_path / "store"))
+
+
+@pytest.fixture
+def table(spark):
+    """Makes a frame from column names and row tuples."""
+    return lambda names, rows: spark.createDataFrame(pa.table(list(zip(*rows)), names.split()))

@@ -16,7 +16,9 @@ REPORTERS = [f"{name} (XX)" for name in COUNTRIES[:5]]
 ODD_REPORTERS = [None, "", "Arland", "(AR)", " (AR)", "Arland(AR)", "ARLAND (AR)", "Arland  (AR) (old)"]
 CATEGORIES = ["pesticide traces", "mould", "metals", "Mould", "All", "", None]
 SUBSTANCES = ["toxin", "lead", "Lead", "dye", "glass", "", None]
-RESULTS = ["1", "2.5", "2,5", " 7 ", "1000000", "0", "<0.5", " >3", "1.", ".5", "1e3", "-2", "3\n", "٣", "found", "", None]
+RESULTS = [
+    "1", "2.5", "2,5", " 7 ", "1000000", "0", "<0.5", " >3", "1.", ".5", "1e3", "-2", "3\n", "٣", "found", "", None
+]
 RISKS = ["serious", "not serious", "undecided", "Serious", "", None]
 TEXTS = ["plain", "Plain", "", " padded ", "line\nbreak", "🍄" * 40, "w" * 256, "w" * 501, "w" * 1001, None]
 
@@ -92,7 +94,9 @@ class _Draw(random.Random):
             text.replace("row>", "Row>"),
             "<Export/>",
         ]
-        broken = [None, "", " \n", text[:-3], text + "junk", text + text, text.replace("figs", "a & b"), "<p>Busy<br></p>"]
+        broken = [
+            None, "", " \n", text[:-3], text + "junk", text + text, text.replace("figs", "a & b"), "<p>Busy<br></p>"
+        ]
         return self.mostly([text], legal * 2 + broken, 0.3)
 
     def html(self, newest):
@@ -144,7 +148,9 @@ def awkward_tables(seed):
             {
                 "fetch_id": fetch_id,
                 "reference": draw.choice([str.lower, str.upper])(draw.reference()),
-                "fetched_at": moment(draw.choice([0, 100, 101, 268, 269, 300, 368, 470, 900]), draw.choice([0, 0, 1, -1])),
+                "fetched_at": moment(
+                    draw.choice([0, 100, 101, 268, 269, 300, 368, 470, 900]), draw.choice([0, 0, 1, -1])
+                ),
                 "xml_text": draw.xml_text(),
             }
             for fetch_id in ids(500)
@@ -159,19 +165,31 @@ def awkward_tables(seed):
         ]
         * 2,
         "staged_countries": [
-            {"batch_id": draw.choice([2, 7]), "reference": draw.reference(), "country": draw.country(), "flag_type": draw.randrange(3)}
+            {
+                "batch_id": draw.choice([2, 7]),
+                "reference": draw.reference(),
+                "country": draw.country(),
+                "flag_type": draw.randrange(3),
+            }
             for _ in range(200)
         ],
         "notifications": [draw.notification(reference) for reference in published],
         "notification_hazards": [{"hazard_id": key, **draw.finding(), "sampling_date": draw.day()} for key in ids(500)],
         "notification_countries": [
-            {"flag_id": key, "reference": draw.reference(), "country": draw.country(), "flag_type": draw.mostly([0, 1], [2, -1])}
+            {
+                "flag_id": key,
+                "reference": draw.reference(),
+                "country": draw.country(),
+                "flag_type": draw.mostly([0, 1], [2, -1]),
+            }
             for key in ids(1200)
         ],
         "country_gdp": [
             {
                 "country_name": draw.country(),
-                "gdp_year": draw.mostly(["2005", "2006", "2016", " 2018 ", "2019", "2020"], ["2016*", "+2016", "16", None]),
+                "gdp_year": draw.mostly(
+                    ["2005", "2006", "2016", " 2018 ", "2019", "2020"], ["2016*", "+2016", "16", None]
+                ),
                 "gdp_value": draw.mostly([str(draw.randrange(9000))], gdp_values, 0.5),
             }
             for _ in range(250)

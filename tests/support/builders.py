@@ -36,7 +36,9 @@ def elements(**texts):
 
 
 def hazard_row(substance="toxin", category="mould", result="1.5", units="mg/kg", sampled="20-01-2021"):
-    return elements(row=elements(Substance=substance, Category=category, AnalyticalResult=result, Units=units, SamplingDate=sampled))
+    return elements(
+        row=elements(Substance=substance, Category=category, AnalyticalResult=result, Units=units, SamplingDate=sampled)
+    )
 
 
 def flagged_row(country="Borvia", distr="0", orig="1"):
@@ -50,7 +52,9 @@ def alert_xml(hazards=hazard_row(), flagged=flagged_row(), **details):
 
 def download(fetch_id, reference, xml_text=alert_xml(), hours=None):
     fetched_at = moment(fetch_id if hours is None else hours)
-    return {"fetch_id": fetch_id, "reference": reference, "fetched_at": fetched_at, "http_status": 200, "xml_text": xml_text}
+    return {
+        "fetch_id": fetch_id, "reference": reference, "fetched_at": fetched_at, "http_status": 200, "xml_text": xml_text
+    }
 
 
 def listing_html(day, references):
@@ -61,7 +65,9 @@ def listing_html(day, references):
 
 def page(page_id, day, references, crawl_id=1):
     html = listing_html(day, references)
-    return {"page_id": page_id, "crawl_id": crawl_id, "start_row": 100 * page_id - 99, "fetched_at": moment(), "html": html}
+    return {
+        "page_id": page_id, "crawl_id": crawl_id, "start_row": 100 * page_id - 99, "fetched_at": moment(), "html": html
+    }
 
 
 def frame(spark, table, rows):

@@ -86,7 +86,9 @@ def _children(parents, tag=None):
 
 
 def _texts(parents):
-    return {child.tagName: "".join(getattr(node, "data", "") for node in child.childNodes) for child in _children(parents)}
+    return {
+        child.tagName: "".join(getattr(node, "data", "") for node in child.childNodes) for child in _children(parents)
+    }
 
 
 def _parse(row):
@@ -115,7 +117,9 @@ def _parse(row):
         numbered = enumerate((_texts([element]) for element in _children(_children(body, section), "row")), 1)
         return [(origin | {"row_no": number}, texts) for number, texts in numbered if set(tags) <= texts.keys()]
 
-    hazards = [key | {HAZARD_TAGS[tag]: texts[tag] for tag in HAZARD_TAGS} for key, texts in rows("Hazards", HAZARD_TAGS)]
+    hazards = [
+        key | {HAZARD_TAGS[tag]: texts[tag] for tag in HAZARD_TAGS} for key, texts in rows("Hazards", HAZARD_TAGS)
+    ]
     countries = [
         key | {"country": texts["Country"], "flag_type": [texts["Orig"], texts["Distr"], "1"].index("1")}
         for key, texts in rows("Flagged", ("Country", "Distr", "Orig"))
@@ -170,8 +174,13 @@ class Published:
             if is_usable(document):
                 (row,) = document["notifications"]
                 self.outcomes[reference] = "updated" if reference in self.notifications else "inserted"
-                self.notifications[reference] = row | {name: read_date(row[name]) for name in ("notification_date", "last_update")}
-            findings = [row | {"row_no": 0, "sampling_date": read_date(row["sampling_date"], "-")} for row in staged(document, "hazards")]
+                self.notifications[reference] = row | {
+                    name: read_date(row[name]) for name in ("notification_date", "last_update")
+                }
+            findings = [
+                row | {"row_no": 0, "sampling_date": read_date(row["sampling_date"], "-")}
+                for row in staged(document, "hazards")
+            ]
             new = {
                 "hazards": [dict(fields) for fields in {tuple(row.items()) for row in findings}],
                 "countries": [row | {"flag_type": min(row["flag_type"], 1)} for row in staged(document, "countries")],
@@ -182,7 +191,10 @@ class Published:
         return self
 
     def child_counts(self, reference):
-        return {"hazard_rows": len(self.children["hazards"][reference]), "country_rows": len(self.children["countries"][reference])}
+        return {
+            "hazard_rows": len(self.children["hazards"][reference]),
+            "country_rows": len(self.children["countries"][reference]),
+        }
 
     def report(self):
         return [

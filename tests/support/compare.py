@@ -26,7 +26,8 @@ def run_statement(name, data_dir):
 def _sort_key(row):
     values = [row[name] for name in sorted(row)]
     exact = [v.astimezone(timezone.utc).isoformat() if isinstance(v, datetime) else v for v in values]
-    return repr([v for v in exact if not isinstance(v, float)]), [float(f"{v:.7g}") for v in exact if isinstance(v, float)]
+    rounded = [float(f"{v:.7g}") for v in exact if isinstance(v, float)]
+    return repr([v for v in exact if not isinstance(v, float)]), rounded
 
 
 def _agree(a, b):
@@ -37,7 +38,9 @@ def _agree(a, b):
 
 def assert_same_rows(actual, expected):
     """Both hold the same rows, each as often; floats may differ in their last digits."""
-    actual, expected = (sorted(rows if isinstance(rows, list) else records(rows), key=_sort_key) for rows in (actual, expected))
+    actual, expected = (
+        sorted(rows if isinstance(rows, list) else records(rows), key=_sort_key) for rows in (actual, expected)
+    )
     for got, wanted in zip(actual, expected):
         if got.keys() != wanted.keys() or not all(_agree(got[name], wanted[name]) for name in got):
             assert got == wanted

@@ -1,13 +1,14 @@
 """The queries over pages and documents return what a row-by-row reading of the same tables gives."""
 
 from collections import Counter, defaultdict
-from datetime import date
-from itertools import groupby
+from datetime import date, timedelta
+from itertools import groupby, takewhile
 
 import pytest
 
 from larderwatch.ingest import queries as ingest
 from larderwatch.plans import queries as plans
+from larderwatch.plans.backfill import month_windows
 from larderwatch.streaming import queries as streaming
 from tests.support import by_hand
 from tests.support.compare import assert_same_rows, pick, records
@@ -28,7 +29,11 @@ def by_reference(rows):
 
 def links(data_dir):
     pages = by_hand.pages(data_dir)
-    return [page | {"link_no": no, "reference": linked} for page in pages for no, linked in enumerate(page["content"].references, 1)]
+    return [
+        page | {"link_no": no, "reference": linked}
+        for page in pages
+        for no, linked in enumerate(page["content"].references, 1)
+    ]
 
 
 def unpublished_links(data_dir):
@@ -54,7 +59,15 @@ def test_listing_new_references(spark, data_dir):
         reasons = [document["reason"] for document in downloads[reference]]
         readiness = "ready" if None in reasons else "failed" if reasons else "unfetched"
         first = min(link["fetched_at"] for link in found)
-        expected.append(dict(reference=reference, links=len(found), first_listed_at=first, downloads=len(reasons), readiness=readiness))
+        expected.append(
+            dict(
+                reference=reference,
+                links=len(found),
+                first_listed_at=first,
+                downloads=len(reasons),
+                readiness=readiness,
+            )
+        )
 
     assert_same_rows(ingest.listing_new_references(spark, data_dir), expected)
 
@@ -92,7 +105,11 @@ def test_stale_notifications(spark, data_dir):
         if updated and updated > (old["last_update"] or date.min):
             dates = dict(stored_update=old["last_update"], document_update=updated)
             behind = old["last_update"] and (updated - old["last_update"]).days
-            expected.append(dict(new, **dates, days_behind=behind, risk_changed=new["risk_decision"] != (old["risk_decision"] or "")))
+            expected.append(
+                dict(
+                    new, **dates, days_behind=behind, risk_changed=new["risk_decision"] != (old["risk_decision"] or "")
+                )
+            )
 
     assert_reports(ingest.stale_notifications(spark, data_dir), expected)
 
@@ -111,6 +128,25 @@ def test_alert_version_history(spark, data_dir):
     assert_same_rows(ingest.alert_version_history(spark, data_dir), expected)
 
 
+def test_download_retry_queue(spark, data_dir):
+    expected = []
+    for reference, documents in by_reference(by_hand.documents(data_dir)).items():
+        documents.sort(key=lambda document: (document["fetched_at"], document["fetch_id"]), reverse=True)
+        if failed := list(takewhile(lambda document: document["reason"], documents)):
+            expected.append(
+                {
+                    "reference": reference,
+                    "failures": len(failed),
+                    "last_reason": failed[0]["reason"],
+                    "last_success_at": next((document["fetched_at"] for document in documents[len(failed) :]), None),
+                    "last_failure_at": failed[0]["fetched_at"],
+                    "retry_at": failed[0]["fetched_at"] + timedelta(hours=min(2 ** (len(failed) - 1), 168)),
+                }
+            )
+
+    assert_same_rows(ingest.download_retry_queue(spark, data_dir), expected)
+
+
 def test_stage_documents(spark, data_dir):
     expected = []
     for document in by_hand.accepted(data_dir):
@@ -162,6 +198,19 @@ def test_backfill_months(spark, data_dir):
     assert_same_rows(plans.backfill_months(spark, data_dir), expected)
 
 
+def test_backfill_gaps(spark, data_dir):
+    def taken(whole_calendar):
+        windows = month_windows(2006, 10, whole_calendar)
+        return [page for window in windows for page in by_hand.pages_taken(data_dir, *window)]
+
+    covered = by_hand.listed(taken(whole_calendar=False))
+    contents = sorted((page["content"] for page in taken(whole_calendar=True)), key=lambda content: content.seek_date)
+    latest = {reference: content.seek_date for content in contents for reference in content.references}
+    expected = [dict(reference=reference, seek_date=latest[reference]) for reference in latest.keys() - covered]
+
+    assert_same_rows(plans.backfill_gaps(spark, data_dir), expected)
+
+
 def test_rebuild_from_documents(spark, data_dir):
     rebuilt = by_hand.Published().load(newest_usable(data_dir))
     assert_reports(plans.rebuild_from_documents(spark, data_dir), rebuilt.report())
@@ -173,7 +222,9 @@ def test_stream_load_documents(spark, data_dir):
 
 
 def test_stream_listed_references(spark, data_dir):
-    wanted = {reference: found for reference, found in unpublished_links(data_dir).items() if len(reference.rstrip(" ")) > 1}
+    wanted = {
+        reference: found for reference, found in unpublished_links(data_dir).items() if len(reference.rstrip(" ")) > 1
+    }
 
     queue = records(streaming.stream_listed_references(spark, data_dir))
 
@@ -192,7 +243,14 @@ def test_stream_risk_escalations(spark, data_dir):
         risk = first["notifications"][0]["risk_decision"]
         serious = [document for document in later if document["notifications"][0]["risk_decision"] == "serious"]
         if risk != "serious" and serious:
-            expected.append(dict(serious[0], first_risk=risk, first_seen_at=first["fetched_at"], escalated_at=serious[0]["fetched_at"]))
+            expected.append(
+                dict(
+                    serious[0],
+                    first_risk=risk,
+                    first_seen_at=first["fetched_at"],
+                    escalated_at=serious[0]["fetched_at"],
+                )
+            )
 
     assert_reports(streaming.stream_risk_escalations(spark, data_dir), expected)
 
@@ -204,6 +262,10 @@ def test_stream_fetch_health(spark, data_dir):
     expected = []
     for hour, reasons in hours.items():
         total, failed, lost = reasons.total(), reasons.total() - reasons[None], reasons["not_fetched"]
-        expected.append(dict(hour_start=hour, downloads=total, not_fetched=lost, unusable=failed - lost, failure_rate=failed / total))
+        expected.append(
+            dict(
+                hour_start=hour, downloads=total, not_fetched=lost, unusable=failed - lost, failure_rate=failed / total
+            )
+        )
 
     assert_same_rows(streaming.stream_fetch_health(spark, data_dir), expected)

@@ -51,7 +51,9 @@ def test_the_regression_summary_is_shown(run, store, awkward_dir):
     assert all(word in shown for word in ("perc_smoke", "std_error", "durbin_watson", "f_p_value"))
 
 
-@pytest.mark.parametrize("arguments", [["load-between", "s", "l", "1/1/2021", "2021-02-01"], ["clear", "s", "--action", "wipe"]])
+@pytest.mark.parametrize(
+    "arguments", [["load-between", "s", "l", "1/1/2021", "2021-02-01"], ["clear", "s", "--action", "wipe"]]
+)
 def test_bad_arguments_are_refused_before_spark_starts(arguments):
     with pytest.raises(SystemExit):
         cli.main(arguments)

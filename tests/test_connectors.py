@@ -31,7 +31,8 @@ def test_a_crawl_skips_failures_and_feeds_a_load(spark, portal, store, tmp_path,
 
     crawl = download(spark, portal, landing, "2018-01-01", "2020-12-31")
 
-    assert {row.reference: row.error is None for row in crawl.documents.collect()} == {"É 1": False, "É 3": True, "É 4": True}
+    succeeded = {row.reference: row.error is None for row in crawl.documents.collect()}
+    assert succeeded == {"É 1": False, "É 3": True, "É 4": True}
     assert "1 of 3 requests for alert_documents failed" in caplog.text
     assert "1 of 16 requests for listing_pages failed" in caplog.text
     loaded = loads.load_between(store, landing, "2018-01-01", "2020-12-31").notifications()

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from larderwatch.execution import small_frame
 from larderwatch.functions import conversions, distributions, markup, text
-from larderwatch.ingest import documents, listing
+from larderwatch.ingest import documents, inspection, listing
 from larderwatch.schemas import TEXT, schema
 from tests.support.builders import alert_xml, download, flagged_row, frame, hazard_row, page
 
@@ -40,23 +40,30 @@ def test_fit_width(check):
 
 
 def test_strip_white_space(check):
-    check(text.strip_white_space, {"\t\xa0a b \r\n": "a b", "​a": "​a", " ": ""})
+    check(text.strip_white_space, {"\t\xa0a b \r\n": "a b", "\u200ba": "\u200ba", " ": ""})
 
 
 def test_day_month_year(check):
     readable = {"1/2/2020": date(2020, 2, 1), " 29/02/2020 ": date(2020, 2, 29), "10/10/1582": date(1582, 10, 10)}
-    unreadable = ["29/02/2021", "0/1/2020", "1/1/0000", "1/2/20", "001/2/2020", "1-2-2020", "1/2/2020\n", "2020", "", None]
+    unreadable = [
+        "29/02/2021", "0/1/2020", "1/1/0000", "1/2/20", "001/2/2020", "1-2-2020", "1/2/2020\n", "2020", "", None
+    ]
     check(conversions.day_month_year, readable | dict.fromkeys(unreadable))
 
 
 def test_finite_number(check):
     readable = {" -1.5E+3 ": -1500.0, "+.5": 0.5, "7.": 7.0}
-    check(conversions.finite_number, readable | dict.fromkeys(["1e999", "NaN", "Infinity", "1d", "0x1p3", "1,5", ".", ""]))
+    check(
+        conversions.finite_number, readable | dict.fromkeys(["1e999", "NaN", "Infinity", "1d", "0x1p3", "1,5", ".", ""])
+    )
 
 
 def test_entities_are_decoded_once(check):
     decoded = {"a&amp;b": "a&b", "&amp;lt;&lt;": "&lt;<", "&#65;&#x1F344;&eacute;;&apos;": "A🍄é;'"}
-    check(markup.decode_entities, decoded | {kept: kept for kept in ["a & b", "&nosuch;", "&#xD800;&#99999999;", "", None]})
+    check(
+        markup.decode_entities,
+        decoded | {kept: kept for kept in ["a & b", "&nosuch;", "&#xD800;&#99999999;", "", None]},
+    )
 
 
 def test_only_real_href_attributes_are_links(check):
@@ -107,7 +114,9 @@ def test_reasons_for_rejecting_a_document(spark):
         '<!DOCTYPE a [<!ENTITY e SYSTEM "file:///etc/hostname">]>' + alert_xml(Subject="&e;"): "malformed",
         **dict.fromkeys(["<a/>", alert_xml(Product=None), good.replace("Subject>", "subject>")], "missing_tag"),
         alert_xml(NotificationType=""): "empty_type",
-        **dict.fromkeys([good, alert_xml(NotificationType=" ", DateOfCase=None, Product=""), alert_xml("<row/>", None)]),
+        **dict.fromkeys(
+            [good, alert_xml(NotificationType=" ", DateOfCase=None, Product=""), alert_xml("<row/>", None)]
+        ),
         '<?xml version="1.0" encoding="UTF-16"?>' + good: None,
     }
     downloads = frame(spark, "alert_documents", [download(number, "AA", xml) for number, xml in enumerate(cases)])
@@ -128,6 +137,29 @@ def test_an_incomplete_row_keeps_its_place(spark):
     assert countries.select("row_no", "flag_type").collect() == [(1, 0), (3, 1), (4, 2)]
 
 
+def test_a_batch_without_any_text_is_parsed_too(spark):
+    parsed = documents.parse_documents(frame(spark, "alert_documents", [download(1, "AA", None)]))
+    assert parsed.first().reason == "not_fetched"
+
+
+def test_losses_in_cleaning_are_named(spark):
+    cases = {
+        alert_xml(Product="p" * 255): set(),
+        alert_xml(Product="p" * 256, Subject="s" * 501): {("head_dropped", "product"), ("head_dropped", "subject")},
+        alert_xml(NotificationType="food - follow-up"): {("word_split", "notification_type")},
+        alert_xml(NotificationType="a - b - c - d - e"): {("pieces_dropped", "notification_type")},
+        alert_xml(flagged=flagged_row(distr="1") * 2): {("distribution_hidden", "flag_type")},
+        alert_xml(flagged=flagged_row(orig="01")): {("role_assumed", "flag_type")},
+        alert_xml(flagged=flagged_row(None, orig="0") + flagged_row(orig=None)): set(),
+        alert_xml(Product="p" * 256, Subject=None): set(),
+        None: set(),
+    }
+    downloads = frame(spark, "alert_documents", [download(number, "aa", xml) for number, xml in enumerate(cases)])
+
+    expected = [(number, "AA", *loss) for number, losses in enumerate(cases.values()) for loss in losses]
+    assert sorted(inspection.cleaning_losses(downloads).collect()) == sorted(expected)
+
+
 def test_tail_probabilities_match_closed_forms_and_tables():
     for t in (0.0, 0.3, 2.0, 40.0):
         assert distributions.t_two_sided(t, 1) == pytest.approx(1 - 2 * math.atan(t) / math.pi)

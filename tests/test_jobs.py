@@ -187,7 +187,7 @@ class TestPublishing:
             publishing.publish_staged(store)
 
     def test_the_parent_check_stops_orphans(self, filled, monkeypatch):
-        monkeypatch.setattr(publishing.merge, "orphan_references", lambda _, parents: parents.select("reference"))
+        monkeypatch.setattr(publishing.merge, "_orphans", lambda plan: plan.select("reference").where("false"))
         store = filled(staged_hazards=[dict(batch_id=1, reference="BB")])
         with pytest.raises(PublishRefused, match="orphans in notification_hazards"):
             publishing.publish_staged(store)
@@ -202,7 +202,20 @@ class TestPublishing:
         problems = column(after, publishing.PUBLISH_PROBLEMS, "reference", "reason", "raw_values")
         assert [row[:2] for row in problems] == [("AA", "bad_last_update"), ("X", "short_reference"), ("ZZ", "orphan")]
         assert '"last_update":"soon"' in problems[0][2]
-        assert column(after, publishing.PUBLISH_CONFLICTS, "reference", "winner_stage_id") == [("AA", 1)]
+        logged = column(after, publishing.PUBLISH_LOG, "reference", "outcome", "has_conflict", "winner_stage_id")
+        assert logged == [("AA", "inserted", True, 1), ("ZZ", "orphan", False, None)]
+
+    def test_a_value_that_moves_to_the_next_column_is_a_conflict(self, spark, tmp_path):
+        rows = [staged_row(1, "AA", product="figs"), staged_row(2, "AA", product_category="figs")]
+        assert queries.merge_plan(spark, write_tables(tmp_path, staged_notifications=rows)).first().has_conflict
+
+    def test_the_recorded_row_counts_are_the_real_ones(self, store, awkward_dir):
+        lifecycle.import_tables(store, awkward_dir, link=True)
+
+        after = publishing.publish_staged(store).after
+
+        recorded = store.history().where("job = 'publish'").select("table_name", "rows_after").collect()
+        assert dict(recorded) == {table: after.read(table).count() for table in PUBLISHED_TABLES}
 
     def test_chosen_batches_and_other_rules_for_repeats(self, filled):
         store = filled(
@@ -220,7 +233,13 @@ class TestPublishing:
         rebuilt = records(facts.alert_instances(lifecycle.published(publication.after)))
 
         for _ in range(2):
-            assert_same_rows(facts.refresh_facts(store.snapshot(), publication.staged).read(facts.FACT_TABLE), rebuilt)
+            refreshed = facts.refresh_facts(store.snapshot())
+            assert refreshed.job == "refresh facts"
+            assert_same_rows(refreshed.read(facts.FACT_TABLE), rebuilt)
+
+    def test_facts_are_built_anew_at_first_and_after_clearing(self, behind):
+        assert facts.refresh_facts(behind.snapshot()).count(facts.FACT_TABLE) == 1
+        assert facts.refresh_facts(lifecycle.clear_tables(behind, "truncate")).count(facts.FACT_TABLE) == 0
 
 
 class TestLoads:
@@ -282,7 +301,8 @@ class TestBackfill:
     def test_windows(self):
         usual, whole = backfill.month_windows(2004, 2), backfill.month_windows(2004, 2, whole_calendar=True)
 
-        assert (len(usual), usual[0], usual[-1].max_date) == (22, (date(2004, 11, 1), date(2004, 11, 30)), date(2003, 1, 30))
+        assert (len(usual), usual[0]) == (22, (date(2004, 11, 1), date(2004, 11, 30)))
+        assert usual[-1].max_date == date(2003, 1, 30)
         assert (date(2004, 2, 1), date(2004, 2, 28)) in usual
         assert (len(whole), whole[0].max_date, whole[10].max_date) == (24, date(2004, 12, 31), date(2004, 2, 29))
 
@@ -300,3 +320,4 @@ class TestBackfill:
         assert store.snapshot().count("notifications") == 0
         assert_same_rows(backfill.backfill(store, landing, 2021, 1), expected)
         assert store.snapshot().version == 2
+        assert lifecycle.clear_tables(store, "truncate").count(backfill.BACKFILLED_WINDOWS) == 0

@@ -97,15 +97,19 @@ class TestRegression:
         rates = dict(zip("ABCD", (1.1, 2.3, 5.7, 9.9)))
         folder = write_tables(
             tmp_path,
-            notifications=[dict(reference=c, notification_from=f"{c} (X)", notification_date=date(2020, 1, 1)) for c in rates],
-            country_gdp=[dict(country_name=c, gdp_year="2020", gdp_value=str(3 + 7 * rate)) for c, rate in rates.items()],
+            notifications=[
+                dict(reference=c, notification_from=f"{c} (X)", notification_date=date(2020, 1, 1)) for c in rates
+            ],
+            country_gdp=[
+                dict(country_name=c, gdp_year="2020", gdp_value=str(3 + 7 * rate)) for c, rate in rates.items()
+            ],
             youth_tobacco=[dict(country=c, survey_year=2020, data_value=rate) for c, rate in rates.items()],
         )
         report = queries.gdp_regression_report(spark, folder).select("coefficient", "std_error", "t_value", "r_squared")
         diagnostics = queries.gdp_regression_diagnostics(spark, folder).first()
 
         assert report.collect() == [(pytest.approx(3), 0, None, 1), (pytest.approx(7), 0, None, 1)]
-        assert (diagnostics.f_statistic, diagnostics.aic, diagnostics.skewness, diagnostics.durbin_watson) == (None,) * 4
+        assert all(diagnostics[name] is None for name in ("f_statistic", "aic", "skewness", "durbin_watson"))
         assert queries.gdp_regression_robust(spark, folder).isEmpty()
 
 
@@ -122,7 +126,8 @@ class TestClassifiers:
         assert area >= 0.84
         assert store.snapshot().read(risk.QUALITY_TABLE).first().area_under_roc == pytest.approx(area, abs=1e-3)
         unseen = frame(spark, "notifications", [dict(reference="AA", product_category="unheard of")])
-        (new,) = risk.score(store.snapshot().read(risk.MODEL_TABLE), unseen, read_published(spark, sample_dir).hazards).collect()
+        model = store.snapshot().read(risk.MODEL_TABLE)
+        (new,) = risk.score(model, unseen, read_published(spark, sample_dir).hazards).collect()
         assert 0 < new.p_serious < 1
 
     def test_risk_scores_ignore_test_labels_repeats_and_partitioning(self, spark, awkward_dir, store):
@@ -130,11 +135,13 @@ class TestClassifiers:
         decision = F.when(F.col("notification_date") < TEST_FROM, F.col("risk_decision")).otherwise("serious")
 
         def scores(*tables):
-            return dict(risk.train_and_score(*tables, store).read(risk.SCORE_TABLE).select("reference", "p_serious").collect())
+            scored = risk.train_and_score(*tables, store).read(risk.SCORE_TABLE)
+            return dict(scored.select("reference", "p_serious").collect())
 
         original = scores(notifications, hazards)
         assert len(original) == notifications.count() and all(0 < p < 1 for p in original.values())
-        assert scores(notifications.withColumn("risk_decision", decision), hazards.union(hazards).repartition(5)) == original
+        relabelled = notifications.withColumn("risk_decision", decision)
+        assert scores(relabelled, hazards.union(hazards).repartition(5)) == original
 
     def test_suggested_categories_match_held_out_labels(self, spark, sample_dir, store):
         categories = defaultdict(set)
@@ -152,14 +159,17 @@ class TestClassifiers:
 
     def test_suggestions_ignore_case_and_test_labels(self, spark, awkward_dir, store):
         notifications, hazards, _ = read_published(spark, awkward_dir)
-        past_hazards = hazards.join(notifications.where(F.col("notification_date") < TEST_FROM), "reference", "left_semi")
+        past_hazards = hazards.join(
+            notifications.where(F.col("notification_date") < TEST_FROM), "reference", "left_semi"
+        )
 
         def suggestions(*tables):
             return records(hazard_category.train_and_suggest(*tables, store).read(hazard_category.SUGGESTION_TABLE))
 
         original = suggestions(notifications, hazards)
         changed = suggestions(notifications.withColumn("subject", F.upper("subject")), past_hazards)
-        assert {row["predicted"] for row in original} <= {row["label"] for row in original if row["split_name"] == "train"}
+        learnt = {row["label"] for row in original if row["split_name"] == "train"}
+        assert {row["predicted"] for row in original} <= learnt
         assert_same_rows(*(pick(rows, "reference", "predicted", "confidence") for rows in (changed, original)))
 
     def test_without_training_rows_every_alert_still_gets_a_row(self, spark, tmp_path):
@@ -169,8 +179,11 @@ class TestClassifiers:
 
 
 def test_no_country_is_nearer_to_another_cluster(spark, filled_dir):
-    flags, hazards = (pd.DataFrame(by_hand.table(filled_dir, f"notification_{kind}")) for kind in ("countries", "hazards"))
-    findings = flags[flags["flag_type"] == 0].merge(hazards)[["reference", "country", "hazard_category"]].drop_duplicates()
+    flags, hazards = (
+        pd.DataFrame(by_hand.table(filled_dir, f"notification_{kind}")) for kind in ("countries", "hazards")
+    )
+    origins = flags[flags["flag_type"] == 0]
+    findings = origins.merge(hazards)[["reference", "country", "hazard_category"]].drop_duplicates()
     counts = pd.crosstab(findings["country"], findings["hazard_category"]).drop(index="", columns="", errors="ignore")
     counts = counts[counts.sum(axis=1) >= 5]
     profiles = counts.div(counts.sum(axis=1), axis=0)

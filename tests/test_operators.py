@@ -5,7 +5,6 @@ from collections import Counter
 from itertools import groupby, pairwise
 
 import numpy as np
-import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -19,23 +18,11 @@ def draw():
     return random.Random(3)
 
 
-@pytest.fixture
-def table(spark):
-    """A frame from column names and row tuples."""
-    return lambda names, rows: spark.createDataFrame(pa.table(list(zip(*rows)), names.split()))
-
-
 def test_top_per_key_ranks_null_lowest(table):
     rows = table("key first second", [("a", None, 9), ("a", 1, 1), ("a", 1, 2), ("b", None, 1), ("b", None, 2)])
     assert sorted(groups.top_per_key(rows, ["key"], ["first", "second"]).collect()) == [("a", 1, 2), ("b", None, 2)]
 
 
-def test_salted_join_equals_the_plain_join(table, draw):
-    keys = ["hot"] * 6 + ["warm"] * 2 + ["a", "b", None]
-    left, right = (table(f"key {name}", [(draw.choice(keys), draw.randrange(50)) for _ in range(80)]) for name in "lr")
-    assert_same_rows(groups.salted_join(left, right, "key", slice_rows=4), left.join(right, "key"))
-
-
 def test_new_ids_are_unique_and_independent_of_partitioning(table):
     content = [("hot", None)] * (3 * ids.BLOCK_ROWS + 5) + [(str(number), number) for number in range(3000)] * 2
     rows = table("key value", content)
@@ -50,7 +37,10 @@ def test_new_ids_are_unique_and_independent_of_partitioning(table):
 
 @pytest.mark.parametrize("slices", [1, 7, 60])
 def test_runs_are_the_same_however_they_are_sliced(table, draw, slices):
-    events = [(draw.choice("hhhab"), moment(draw.randrange(40)), no, draw.choice(["x", "x", "x", "y", None])) for no in range(200)]
+    events = [
+        (draw.choice("hhhab"), moment(draw.randrange(40)), no, draw.choice(["x", "x", "x", "y", None]))
+        for no in range(200)
+    ]
     expected = []
     for key, own in groupby(sorted(events), lambda event: event[0]):
         found = [list(run) for _, run in groupby(own, lambda event: event[3])]
@@ -64,12 +54,16 @@ def test_runs_are_the_same_however_they_are_sliced(table, draw, slices):
 
 
 def test_next_event(table, draw):
-    rows, events = ([(draw.choice(keys), moment(draw.randrange(200) / 8)) for _ in range(90)] for keys in ("hhhab", "hhhac"))
+    rows, events = (
+        [(draw.choice(keys), moment(draw.randrange(200) / 8)) for _ in range(90)] for keys in ("hhhab", "hhhac")
+    )
     expected = [
         dict(key=key, time=time, next=min((at for other, at in events if other == key and at >= time), default=None))
         for key, time in rows
     ]
-    assert_same_rows(as_of.with_next_event(table("key time", rows), table("key next", events), "key", "time", "next"), expected)
+    assert_same_rows(
+        as_of.with_next_event(table("key time", rows), table("key next", events), "key", "time", "next"), expected
+    )
 
 
 def test_exact_quantiles(table, draw):
@@ -81,7 +75,10 @@ def test_exact_quantiles(table, draw):
     }
     rows = table("key value", [(key, value) for key, values in samples.items() for value in [*values, None]])
     wanted = {"low": 0.0, "median": 0.5, "high": 0.95, "top": 1.0}
-    expected = [dict(zip(wanted, np.quantile(values, list(wanted.values())).tolist()), key=key) for key, values in samples.items()]
+    expected = [
+        dict(zip(wanted, np.quantile(values, list(wanted.values())).tolist()), key=key)
+        for key, values in samples.items()
+    ]
 
     assert_same_rows(quantiles.exact_quantiles(rows, ["key"], "value", wanted), expected)
 
@@ -94,7 +91,8 @@ def test_box_summary(table, method):
     boxes = {row.box: row for row in quantiles.box_summary(rows, "box", "label", "total", method).collect()}
 
     for name, box in boxes.items():
-        assert [box.q1, box.median, box.q3] == pytest.approx(np.quantile(totals[name], [0.25, 0.5, 0.75], method=method))
+        quartiles = np.quantile(totals[name], [0.25, 0.5, 0.75], method=method)
+        assert [box.q1, box.median, box.q3] == pytest.approx(quartiles)
     assert (boxes["many"][-3:], boxes["one"][-3:]) == ((10, 19, ["-90", "300"]), (5, 5, []))
 
 
@@ -129,7 +127,9 @@ def test_page_rank_solves_its_equations(table, edges):
     for source, target, weight in edges:
         weights[nodes.index(target), nodes.index(source)] = weight
     weights[:, weights.sum(0) == 0] = 1
-    exact = np.linalg.solve(np.eye(len(nodes)) - 0.85 * weights / weights.sum(0), np.full(len(nodes), 0.15 / len(nodes)))
+    exact = np.linalg.solve(
+        np.eye(len(nodes)) - 0.85 * weights / weights.sum(0), np.full(len(nodes), 0.15 / len(nodes))
+    )
 
     scores = dict(graphs.page_rank(table("source target weight", edges)).collect())
 
@@ -159,7 +159,9 @@ def test_collinear_or_too_few_rows_give_no_fit(table):
 
 def test_the_huber_fit_shrugs_off_outliers_even_from_a_far_start(table, draw):
     points = [(draw.uniform(1, 9), draw.uniform(100, 900)) for _ in range(60)]
-    rows = table("y a b", [(2 * a + 3 * b + (1e6 if no < 4 else draw.gauss(0, 0.1)), a, b) for no, (a, b) in enumerate(points)])
+    rows = table(
+        "y a b", [(2 * a + 3 * b + (1e6 if no < 4 else draw.gauss(0, 0.1)), a, b) for no, (a, b) in enumerate(points)]
+    )
 
     fit = least_squares.fit_huber(rows, least_squares.fit_ordinary(rows, "y", "ab"), threshold=0.2)
 

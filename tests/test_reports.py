@@ -68,7 +68,8 @@ def test_the_indicator_report_writes_its_marts_and_charts(spark, awkward_dir, st
 def test_the_alert_histogram_takes_a_year_range(spark, awkward_dir):
     mart = [row for row in run_statement("alerts_by_gdp", awkward_dir) if row["gdp_value"] is not None]
     bins = queries.gdp_alert_density(spark, awkward_dir, years=(2016, 2018)).collect()
-    assert sum(row.num_instances for row in bins) == sum(row["num_instances"] for row in mart if row["gdp_year"] == 2018)
+    in_range = sum(row["num_instances"] for row in mart if row["gdp_year"] == 2018)
+    assert sum(row.num_instances for row in bins) == in_range
 
 
 def test_smoking_rates_come_in_order(spark, sample_dir):
@@ -77,7 +78,9 @@ def test_smoking_rates_come_in_order(spark, sample_dir):
 
 
 def test_loose_names_recover_other_spellings(spark):
-    alerts = [dict(notification_from=name, notification_date=date(2020, 1, 1)) for name in ("CÉLAND (C)", "Céland  (C)")]
+    alerts = [
+        dict(notification_from=name, notification_date=date(2020, 1, 1)) for name in ("CÉLAND (C)", "Céland  (C)")
+    ]
     gdp = [dict(country_name="Céland", gdp_year="2020", gdp_value="1")]
     tables = indicators.IndicatorTables(
         frame(spark, "notifications", alerts), frame(spark, "country_gdp", gdp), frame(spark, "youth_tobacco", [])
@@ -92,7 +95,9 @@ def test_marts_can_be_built_on_the_typed_tables_of_a_file_load(spark, awkward_di
     queries.load_indicator_files(spark, awkward_dir, store.location)
     tables = read_table(spark, awkward_dir, "notifications"), read_table(spark, store.location, "country_gdp")
 
-    expected = [row for row in run_statement("alerts_by_gdp", awkward_dir) if row["country"] and row["gdp_value"] is not None]
+    expected = [
+        row for row in run_statement("alerts_by_gdp", awkward_dir) if row["country"] and row["gdp_value"] is not None
+    ]
     assert_same_rows(indicators.alerts_by_gdp(*tables), expected)
 
 

@@ -1,6 +1,7 @@
 """The store: atomic commits, upserts, compaction and what it may remove."""
 
 import random
+import shutil
 from pathlib import Path
 from urllib.parse import urlparse
 
@@ -9,7 +10,7 @@ import pytest
 from larderwatch.execution import small_frame
 from larderwatch.schemas import INT, TEXT, schema
 from larderwatch.sources import store as store_module
-from larderwatch.sources.store import Append, ConcurrentChange, Overwrite, Store, Upsert
+from larderwatch.sources.store import Append, ConcurrentChange, Overwrite, Replace, Store, Upsert
 from tests.support.compare import assert_same_rows
 
 COLUMNS = schema(key=TEXT, value=INT)
@@ -62,6 +63,33 @@ def test_upsert_replaces_all_rows_of_a_key_and_can_delete(store, pairs):
     assert after.count("t") == 3
 
 
+def test_replace_keeps_the_size_known_and_tells_old_rows_from_new(store, pairs):
+    base = store.snapshot().write(Append("t", pairs(("a", 1), ("b", 2), ("c", 3))))
+
+    after = base.write(Replace("t", pairs(("a", 9)), removed=pairs(("a", 1), ("b", 2)).select("key")))
+
+    assert after.tables["t"].row_count == 2
+    assert (after.last_kept("t").collect(), after.last_written("t").collect()) == ([("c", 3)], [("a", 9)])
+
+
+def test_writes_that_would_undo_each_other_are_refused(store, pairs):
+    keyed = store.snapshot().write(Upsert("t", pairs(("a", 1)), ["key"]))
+    with pytest.raises(ValueError, match="keyed by key"):
+        keyed.write(Upsert("t", pairs(("a", 1)), ["value"]))
+    with pytest.raises(ValueError, match="same table"):
+        keyed.write(Append("t", pairs()), Append("t", pairs()))
+
+
+def test_a_copy_of_a_store_reads_its_own_files(spark, store, pairs, tmp_path):
+    store.snapshot().write(Append("t", pairs(("a", 1)))).commit("fill")
+    shutil.copytree(urlparse(store.location).path, tmp_path / "copy")
+
+    copy = Store(spark, str(tmp_path / "copy"))
+
+    assert content(copy.snapshot()) == [("a", 1)]
+    assert all(folder.startswith(copy.location) for folder in copy.snapshot().folders())
+
+
 def test_random_changes_match_a_list_through_compactions(store, pairs, monkeypatch):
     monkeypatch.setattr(store_module, "MAX_PARTS", 3)
     draw = random.Random(1)

@@ -1,6 +1,7 @@
 """The streaming jobs under late arrivals, revisions, stops and replayed batches."""
 
 import os
+from dataclasses import replace
 from datetime import date
 from itertools import count
 
@@ -52,6 +53,21 @@ def test_a_stateful_job_resumes_without_losing_or_repeating_input(landing, store
     assert table(job.catch_up(store), monitors.FETCH_HEALTH) == [(moment(), 3, 1, 1, 2 / 3)]
 
 
+def test_a_batch_is_applied_again_if_another_job_commits_meanwhile(landing, store):
+    job = monitors.fetch_health(landing.stream("alert_documents"))
+    for fetch_id in (1, 2):
+        landing.drop("alert_documents", download(fetch_id, "AA", hours=0))
+
+    def overtaken_once(before, batch):
+        if "rival" not in before.marks:
+            before.mark("rival", True).commit("rival")
+        return job.apply_batch(before, batch)
+
+    final = replace(job, apply_batch=overtaken_once).catch_up(store)
+
+    assert final.marks["rival"] and table(final, monitors.FETCH_HEALTH, "downloads") == [(2,)]
+
+
 def test_a_file_with_an_old_date_is_not_skipped(landing, store):
     job = monitors.fetch_health(landing.stream("alert_documents"))
     landing.drop("alert_documents", download(1, "AA", hours=900))
@@ -86,7 +102,9 @@ def test_loading_follows_the_newest_document_and_stages_a_replayed_batch_once(la
 
 
 def test_the_queue_never_rewrites_or_repeats_a_reference(spark, landing, store):
-    job = loading.queue_downloads(landing.stream("listing_pages"), frame(spark, "notifications", [dict(reference="PP")]))
+    job = loading.queue_downloads(
+        landing.stream("listing_pages"), frame(spark, "notifications", [dict(reference="PP")])
+    )
     landing.drop("listing_pages", page(5, "1/1/2021", ["aa", "AA", "pp", "X ", ""]))
     with stopping_at_commit(2, afterwards=True), pytest.raises(StreamingQueryException):
         job.catch_up(store)
