@@ -25,7 +25,7 @@ _HIDDEN = r"!--.*?(?:-->|\z)|(?i:script\b.*?(?:</script\s*+>|\z)|style\b.*?(?:</
 _TAG_NAME = r"[A-Za-z][^\s/>]*+"
 _QUOTED = "\"[^\"]*+\"|'[^']*+'"
 _ATTRIBUTE = rf"[\s/]*+[^\s/>][^\s/>=]*+(?:\s*+=\s*+(?:{_QUOTED}|[^\s>]*+))?+"
-_ANY_TAG = rf"{_HIDDEN}|[/!?][^>]*+>?|{_TAG_NAME}(?:{_ATTRIBUTE})*+[\s/]*+>?"
+_ANY_TAG = rf"[/?][^>]*+>?|{_HIDDEN}|![^>]*+>?|[A-Za-z][^>=]*+(?:=\s*+(?:{_QUOTED})?+[^>=]*+)*+>?"
 _TAG_WITH_HREF = rf"{_HIDDEN}|{_TAG_NAME}(?:[\s/]*+(?i:href)\s*+=\s*+({_QUOTED})|{_ATTRIBUTE})++"
 
 
@@ -52,12 +52,12 @@ def link_targets(html: Column) -> Column:
     return F.transform(quoted, lambda value: decode_entities(F.substr(value, F.lit(2), F.length(value) - 2)))
 
 
-def text_runs(html: Column, alphabet: str = "^<&") -> Column:
+def text_runs(html: Column, alphabet: str = "^<&", min_length: int = 1) -> Column:
     """The decoded runs of text between two tags that hold nothing but entities and ``alphabet``.
 
-    ``alphabet`` is the inside of a regular expression's character class. A narrow one skips most of a
-    page before any text is copied out of it.
+    ``alphabet`` is the inside of a regular expression's character class. A narrow one, like a ``min_length``
+    for the run as it is written, skips most of a page before any text is copied out of it.
     """
-    run = rf"((?:[{alphabet}]++|{_ENTITY}|&)++(?=<[A-Za-z/!?]))?"
-    runs = F.array_remove(F.regexp_extract_all(html, F.lit(f"(?s)<(?:{_ANY_TAG}){run}"), 1), "")
+    run = rf"((?=[^<]{{{min_length}}})(?:[{alphabet}]++|{_ENTITY}|&)++(?=<[A-Za-z/!?]))?"
+    runs = F.array_remove(F.regexp_extract_all(html, F.lit(f"(?s)(?:<(?:{_ANY_TAG}))++{run}"), 1), "")
     return F.transform(runs, decode_entities)

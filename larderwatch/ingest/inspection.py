@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from larderwatch.functions.alert_xml import alert_sections
 from larderwatch.ingest.documents import DETAIL_TAGS, ROW_TAGS, TEXT_TAGS, TYPE_PIECES, TYPE_TAG, rejection_reason
-from larderwatch.ingest.listing import PAGE_ROWS, seek_date
-from larderwatch.schemas import length_limits
+from larderwatch.ingest.listing import seek_date
+from larderwatch.schemas import PAGE_ROWS, length_limits
 
 
 def tag_census(downloads: DataFrame) -> DataFrame:

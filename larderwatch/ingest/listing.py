@@ -17,8 +17,6 @@ from larderwatch.operators.joins import skew_safe_join
 
 # What precedes an alert's reference in a link.
 REFERENCE_MARK = "REFERENCE="
-# How many entries a full page has.
-PAGE_ROWS = 100
 # A page may show this many recent dates, such as the day of the crawl, without being placed by them.
 STRAY_DATES = 2
 
@@ -38,8 +36,8 @@ def linked_references(html: Column) -> Column:
 
 def page_dates(html: Column) -> Column:
     """The dates that stand alone between two tags of a page, newest first, repeats included."""
-    runs = text_runs(F.coalesce(html, F.lit("")), alphabet=r"0-9/\p{IsWhite_Space}")
-    dates = F.transform(runs, lambda run: day_month_year(strip_white_space(run)))
+    runs = text_runs(F.coalesce(html, F.lit("")), alphabet=r"0-9/\p{IsWhite_Space}", min_length=len("d/m/yyyy"))
+    dates = F.transform(F.transform(runs, strip_white_space), lambda run: day_month_year(run))
     return F.sort_array(F.array_compact(dates), asc=False)
 
 
@@ -66,42 +64,43 @@ def seek_dates(pages: DataFrame) -> DataFrame:
     )
 
 
-def digest_pages(pages: DataFrame) -> DataFrame:
-    """All that a load needs of each page, at a small fraction of the size of its HTML."""
+def place_pages(pages: DataFrame) -> DataFrame:
+    """Where each page stands in its crawl and in time, at a tiny fraction of the size of its HTML."""
+    html = F.col("html")
     return pages.select(
-        "page_id",
-        "crawl_id",
-        "start_row",
-        F.col("html").isNotNull().alias("fetched"),
-        seek_date(F.col("html")).alias("seek_date"),
-        linked_references(F.col("html")).alias("references"),
+        "page_id", "crawl_id", "start_row", html.isNotNull().alias("fetched"), seek_date(html).alias("seek_date")
     )
 
 
-def unusable_pages(digests: DataFrame) -> DataFrame:
+def unusable_pages(places: DataFrame) -> DataFrame:
     """The pages that can't be placed in time, each with its reason."""
     reason = F.when(F.col("fetched"), "too_few_dates").otherwise("not_fetched")
-    return digests.where(F.col("seek_date").isNull()).select("page_id", "crawl_id", "start_row", reason.alias("reason"))
+    return places.where(F.col("seek_date").isNull()).select("page_id", "crawl_id", "start_row", reason.alias("reason"))
 
 
-def pages_in_windows(digests: DataFrame, windows: Sequence[DateWindow]) -> DataFrame:
+def pages_in_windows(places: DataFrame, windows: Sequence[DateWindow]) -> DataFrame:
     """The pages that each window's load reads, with that window's ``min_date`` and ``max_date``.
 
     A crawl runs from new alerts to old ones. A load skips pages placed after ``max_date`` and stops at the
     first ``start_row`` placed on or before ``min_date``, which it still takes. That stop is a plain minimum
-    per crawl and window, so no task has to walk a crawl. ``digests`` is read twice: materialize it first.
+    per crawl and window, so no task has to walk a crawl. ``places`` is read twice: materialize it first.
     """
     bounds = [window._asdict() for window in windows if window.max_date > window.min_date]
     all_windows = constant(bounds, "array<struct<min_date: date, max_date: date>>")
-    candidates = digests.select("*", F.inline(F.filter(all_windows, lambda w: F.col("seek_date") <= w["max_date"])))
+    candidates = places.select("*", F.inline(all_windows)).where(F.col("seek_date") <= F.col("max_date"))
     walk = ["crawl_id", "min_date", "max_date"]
-    stops = (
-        candidates.where(F.col("seek_date") <= F.col("min_date")).groupBy(*walk).agg(F.min("start_row").alias("stop"))
-    )
+    old_enough = candidates.where(F.col("seek_date") <= F.col("min_date"))
+    stops = old_enough.groupBy(*walk).agg(F.min("start_row").alias("stop"))
     reached = F.col("stop").isNull() | (F.col("start_row") <= F.col("stop"))
     return skew_safe_join(candidates, stops, on=walk, how="left").where(reached).drop("stop")
 
 
+def references_on(taken: DataFrame, pages: DataFrame) -> DataFrame:
+    """Each row of ``taken`` once per ``reference`` that its page links to. Other pages aren't searched for links."""
+    with_html = taken.join(pages.select("page_id", "html"), "page_id")
+    return with_html.select(*taken.columns, F.explode(linked_references(F.col("html"))).alias("reference"))
+
+
 def unpublished_references(pages: DataFrame, verdicts: DataFrame, notifications: DataFrame) -> DataFrame:
     """Listed references that aren't published, and whether a loadable download of each has landed.
 

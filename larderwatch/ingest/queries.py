@@ -41,9 +41,8 @@ def listing_page_window(
 ) -> DataFrame:
     """The listing pages that a load between two dates has to read."""
     window = listing.DateWindow(iso_date(min_date), iso_date(max_date))
-    columns = ["page_id", "crawl_id", "start_row", "seek_date"]
-    digests = materialize(listing.digest_pages(_pages(spark, data_dir)).select(*columns), "pages")
-    return listing.pages_in_windows(digests, [window]).select(*columns)
+    places = materialize(listing.place_pages(_pages(spark, data_dir)), "places")
+    return listing.pages_in_windows(places, [window]).select("page_id", "crawl_id", "start_row", "seek_date")
 
 
 def listing_new_references(spark: SparkSession, data_dir: str) -> DataFrame:

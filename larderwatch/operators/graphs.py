@@ -47,7 +47,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     labels = merges.pop() if merges else edges.toDF("node", "component")
     for earlier in reversed(merges):
-        followed = earlier.join(labels.toDF("component", "final"), "component", "left")
+        followed = skew_safe_join(earlier, labels.toDF("component", "final"), on=["component"], how="left")
         labels = followed.select("node", F.coalesce("final", "component").alias("component"))
     return labels
 

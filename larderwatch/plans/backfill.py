@@ -11,14 +11,15 @@ from pyspark.sql import functions as F
 
 from larderwatch.execution import materialize, small_frame
 from larderwatch.ingest.documents import accepted, rejected
-from larderwatch.ingest.listing import DateWindow, pages_in_windows
+from larderwatch.ingest.listing import DateWindow
 from larderwatch.operators.groups import count_by
 from larderwatch.operators.joins import skew_safe_join
 from larderwatch.plans import staging
+from larderwatch.plans.choosing import PageIndex, choose_documents
 from larderwatch.plans.lifecycle import BACKFILLED_WINDOWS, STORE_SCHEMAS
-from larderwatch.plans.loads import choose_documents, digest_landed_pages
-from larderwatch.schemas import BIGINT, DATE, STAGED_TABLES, schema
+from larderwatch.schemas import BIGINT, DATE, LANDED_TABLES, STAGED_TABLES, schema
 from larderwatch.sources.store import Append, Snapshot, Store
+from larderwatch.sources.tables import read_tables
 
 _BOUNDS = {"min_date": DATE, "max_date": DATE}
 _COUNTS = ("pages_taken", "references_listed", "documents_used", "notification_rows", "hazard_rows", "country_rows")
@@ -50,9 +51,12 @@ def _stage_windows(snapshot: Snapshot, landing: str, windows: Sequence[DateWindo
     numbered = [{"batch_id": batch_id, **window._asdict()} for batch_id, window in enumerate(windows, first_id)]
     batches = small_frame(snapshot.spark, numbered, schema(batch_id=BIGINT, **_BOUNDS))
 
-    pages = pages_in_windows(digest_landed_pages(snapshot.spark, landing), windows).join(batches, list(_BOUNDS))
-    listed = materialize(pages.select("batch_id", F.explode("references").alias("reference")).distinct(), "listed")
-    documents = choose_documents(snapshot.spark, landing, listed)
+    landed_pages, downloads = read_tables(snapshot.spark, landing, *LANDED_TABLES)
+    index = PageIndex(landed_pages)
+    taken = index.take(windows)
+    pages, links = taken.join(batches, list(_BOUNDS)), index.links(taken).join(batches, list(_BOUNDS))
+    listed = materialize(links.select("batch_id", "reference").distinct(), "listed")
+    documents = choose_documents(downloads, listed)
     used = materialize(listed.join(accepted(documents), "reference"), "used")
     # A rejected download is quarantined once, with the first batch that lists its reference.
     first_batches = listed.groupBy("reference").agg(F.min("batch_id").alias("batch_id"))
@@ -94,15 +98,12 @@ def backfill(
     return snapshot.read(BACKFILLED_WINDOWS).join(wanted, list(_BOUNDS), "left_semi").drop("batch_id")
 
 
-def missed_references(digests: DataFrame, newest_year: int, years: int) -> DataFrame:
-    """The references that a backfill lists only with ``whole_calendar``, and the latest page that has each.
-
-    ``digests`` are those of :func:`digest_landed_pages`.
-    """
+def missed_references(pages: DataFrame, newest_year: int, years: int) -> DataFrame:
+    """The references that a backfill lists only with ``whole_calendar``, each with its latest page's ``seek_date``."""
+    index = PageIndex(pages)
 
     def listed(whole_calendar: bool) -> DataFrame:
-        pages = pages_in_windows(digests, month_windows(newest_year, years, whole_calendar))
-        links = pages.select("seek_date", F.explode("references").alias("reference"))
+        links = index.links(index.take(month_windows(newest_year, years, whole_calendar)))
         return links.groupBy("reference").agg(F.max("seek_date").alias("seek_date"))
 
     return listed(whole_calendar=True).join(listed(whole_calendar=False), "reference", "left_anti")

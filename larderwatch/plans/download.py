@@ -9,10 +9,10 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larderwatch.execution import materialize
 from larderwatch.functions.conversions import iso_date
 from larderwatch.ingest import listing
 from larderwatch.operators.groups import union_all
+from larderwatch.plans.choosing import PageIndex
 from larderwatch.schemas import SCHEMAS
 from larderwatch.sources import files
 from larderwatch.sources.portal import Portal
@@ -61,6 +61,14 @@ def _land(responses: DataFrame, landing: str, table: str) -> None:
         log.warning("%d of %d requests for %s failed, for example with %s", failures, requests, table, example)
 
 
+def download_documents(portal: Portal, landing: str, wanted: DataFrame) -> DataFrame:
+    """Fetch each distinct ``reference``, say of a download or retry queue, and append it to ``alert_documents``."""
+    documents = portal.fetch_documents(wanted.select("reference").distinct())
+    fetch_id = _next_id(wanted.sparkSession, landing, "alert_documents", "fetch_id") + F.monotonically_increasing_id()
+    _land(documents.withColumn("fetch_id", fetch_id), landing, "alert_documents")
+    return documents
+
+
 def download(
     spark: SparkSession, portal: Portal, landing: str, min_date: str | date, max_date: str | date, start_row: int = 1
 ) -> Crawl:
@@ -76,10 +84,8 @@ def download(
             "crawl_id": F.lit(_next_id(spark, landing, "listing_pages", "crawl_id")),
         }
     )
-    taken = listing.pages_in_windows(materialize(listing.digest_pages(pages), "pages"), [window])
-    documents = portal.fetch_documents(taken.select(F.explode("references").alias("reference")).distinct())
-    fetch_id = _next_id(spark, landing, "alert_documents", "fetch_id") + F.monotonically_increasing_id()
+    index = PageIndex(pages)
     # Documents land first, so that a load running meanwhile never finds a page whose alerts are still to come.
-    _land(documents.withColumn("fetch_id", fetch_id), landing, "alert_documents")
+    documents = download_documents(portal, landing, index.links(index.take([window])))
     _land(pages, landing, "listing_pages")
     return Crawl(pages.drop("place"), documents)

@@ -14,22 +14,21 @@ from pyspark.sql import functions as F
 
 from larderwatch.execution import materialize, materialize_counted, use_all_cores
 from larderwatch.functions.conversions import iso_date
-from larderwatch.ingest import listing
 from larderwatch.ingest.documents import accepted, newest_and_rejected, parse_documents, rejected
-from larderwatch.operators.joins import skew_safe_join
+from larderwatch.ingest.listing import DateWindow
 from larderwatch.plans import lifecycle, staging
+from larderwatch.plans.choosing import PageIndex, choose_documents
 from larderwatch.plans.merge import DEFAULT_RULES, MergeRules
 from larderwatch.plans.publishing import Publication, publish, with_child_counts
-from larderwatch.schemas import ALERT_TABLES, BIGINT, TEXT, schema
+from larderwatch.schemas import ALERT_TABLES, BIGINT, LANDED_TABLES, TEXT, schema
 from larderwatch.sources import files
 from larderwatch.sources.landing import read_json_lines
 from larderwatch.sources.store import Append, Snapshot, Store
-from larderwatch.sources.tables import read_table, table_path
+from larderwatch.sources.tables import read_tables, table_path
 
 LISTED_REFERENCES = "listed_references"
 LAST_LOAD = "last_load"
 
-_LANDED_TABLES = ("listing_pages", "alert_documents")
 _LOAD_SCHEMAS = {**lifecycle.STORE_SCHEMAS, LISTED_REFERENCES: schema(batch_id=BIGINT, reference=TEXT, fetch_id=BIGINT)}
 
 
@@ -64,30 +63,17 @@ class _Request:
 
     def fingerprint(self, spark: SparkSession) -> str:
         """Equal for two runs if they ask for the same and nothing has landed in between."""
-        sizes = [files.total_bytes(spark, table_path(self.landing, table)) for table in _LANDED_TABLES]
+        sizes = [files.total_bytes(spark, table_path(self.landing, table)) for table in LANDED_TABLES]
         return f"{self} over {sizes} bytes"
 
 
-def digest_landed_pages(spark: SparkSession, landing: str) -> DataFrame:
-    """Read the landed HTML once and keep only each page's place in time and its references."""
-    return materialize(listing.digest_pages(use_all_cores(read_table(spark, landing, "listing_pages"))), "pages")
-
-
-def choose_documents(spark: SparkSession, landing: str, listed: DataFrame) -> DataFrame:
-    """Parse the landed downloads of the listed references only, and keep the newest loadable and the rejected."""
-    downloads = use_all_cores(read_table(spark, landing, "alert_documents"))
-    downloads = downloads.withColumn("reference", F.upper("reference"))
-    wanted = skew_safe_join(downloads, listed.select("reference"), on=["reference"], how="left_semi")
-    return materialize(newest_and_rejected(parse_documents(wanted)), "documents")
-
-
-def _stage_listed(before: Snapshot, landing: str, digests: DataFrame, listed: DataFrame) -> Snapshot:
+def _stage_listed(before: Snapshot, pages: PageIndex, listed: DataFrame, downloads: DataFrame) -> Snapshot:
     """Stage the listed references' documents as one batch, and note what was listed and what was unusable."""
     batch_id = staging.next_batch_id(before)
-    documents = choose_documents(before.spark, landing, listed)
+    documents = choose_documents(downloads, listed)
     notes = {
         LISTED_REFERENCES: listed.join(accepted(documents).select("reference", "fetch_id"), "reference", "left"),
-        staging.QUARANTINED_PAGES: listing.unusable_pages(digests),
+        staging.QUARANTINED_PAGES: pages.unusable(),
         staging.QUARANTINED_DOCUMENTS: rejected(documents),
     }
     appends = [Append(table, staging.in_batch(rows, batch_id)) for table, rows in notes.items()]
@@ -105,16 +91,16 @@ def _load(store: Store, request: _Request) -> Load:
     min_date = request.min_date or notifications.agg(F.max("notification_date")).first()[0]
     if min_date is None or min_date >= request.max_date:
         return Load(before, before)
-    digests = digest_landed_pages(store.spark, request.landing)
-    pages = listing.pages_in_windows(digests, [listing.DateWindow(min_date, request.max_date)])
-    references = pages.select(F.explode("references").alias("reference")).distinct()
+    landed_pages, downloads = read_tables(store.spark, request.landing, *LANDED_TABLES)
+    pages = PageIndex(landed_pages)
+    references = pages.links(pages.take([DateWindow(min_date, request.max_date)])).select("reference").distinct()
     if request.new_only:
         references = references.join(notifications, "reference", "left_anti")
     listed, listed_count = materialize_counted(references, "listed")
     if not listed_count:
         return Load(before, before)
 
-    staged = _stage_listed(before, request.landing, digests, listed)
+    staged = _stage_listed(before, pages, listed, downloads)
     after = (
         publish(staged, staging.just_staged(staged), request.rules)
         .mark(LAST_LOAD, {"request": fingerprint, "version": before.version + 1})

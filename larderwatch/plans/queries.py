@@ -114,7 +114,7 @@ def backfill_months(spark: SparkSession, data_dir: str, newest_year: int = 2006,
 
 def backfill_gaps(spark: SparkSession, data_dir: str, newest_year: int = 2006, years: int = 10) -> DataFrame:
     """The alerts that a backfill of these years misses, because its months leave out December and their last days."""
-    return backfill.missed_references(loads.digest_landed_pages(spark, data_dir), newest_year, years)
+    return backfill.missed_references(read_table(spark, data_dir, "listing_pages"), newest_year, years)
 
 
 def rebuild_from_documents(spark: SparkSession, data_dir: str) -> DataFrame:

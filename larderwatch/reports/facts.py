@@ -6,7 +6,7 @@ three countries and two hazard categories is six instances, so sums of instances
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from larderwatch.execution import materialize
@@ -21,25 +21,21 @@ from larderwatch.sources.store import Overwrite, Snapshot, Upsert
 FACT_TABLE = "alert_fact"
 # The mark with the version of the store whose published tables the fact table reflects.
 FACTS_AS_OF = "facts_as_of"
-FACT_COLUMNS = (
-    "country",
-    "origin",
-    "distribution",
-    "reported_by",
-    "alert_year",
-    "notification_category",
-    "hazard_category",
-    "product_category",
-    "num_instances",
-)
+
+
+def _distinct_flags(countries: DataFrame) -> DataFrame:
+    """Each alert's distinct countries with their ``role``, and whether it ``has_nameless`` flags among them."""
+    role = F.when(F.isnotnull("country") & F.col("flag_type").isin(ORIGIN, DISTRIBUTION), F.col("flag_type"))
+    flags = countries.select("reference", "country", role.alias("role")).distinct()
+    return flags.withColumn("has_nameless", F.bool_or(F.isnull("country")).over(Window.partitionBy("reference")))
 
 
 def alert_instances(alerts: Alerts) -> DataFrame:
     """The instances of the published alerts, each with its ``reference``.
 
     An alert without countries or hazards keeps nulls there, and ``country`` falls back on the reporter.
-    Both child tables are made distinct before they are joined: that shrinks a hot alert's rows inside the
-    scan tasks, and the joins then produce only rows that belong to the result.
+    Both child tables are made distinct before they are joined. That shrinks a hot alert to one row per name
+    inside the scan tasks, and the joins then produce only rows that belong to the result.
     """
     notifications = alerts.notifications.select(
         "reference",
@@ -48,21 +44,26 @@ def alert_instances(alerts: Alerts) -> DataFrame:
         "notification_category",
         "product_category",
     )
-    flags = alerts.countries.select("reference", "country", "flag_type").distinct()
-    categories = alerts.hazards.select("reference", "hazard_category").distinct()
-    places = (
-        notifications.join(flags, "reference", "left")
+    country, role = F.col("country"), F.col("role")
+    # A nameless flag stands for the reporter, so a flag without a role that names the reporter would repeat it.
+    is_repeat = F.col("has_nameless") & role.isNull() & (country == F.col("reported_by"))
+    return (
+        notifications.join(_distinct_flags(alerts.countries), "reference", "left")
+        .where(~is_repeat.eqNullSafe(True))
+        .join(alerts.hazards.select("reference", "hazard_category").distinct(), "reference", "left")
         .select(
-            *notifications.columns,
-            F.coalesce("country", "reported_by").alias("country"),
-            F.when(F.col("flag_type") == ORIGIN, F.col("country")).alias("origin"),
-            F.when(F.col("flag_type") == DISTRIBUTION, F.col("country")).alias("distribution"),
+            "reference",
+            F.coalesce(country, "reported_by").alias("country"),
+            F.when(role == ORIGIN, country).alias("origin"),
+            F.when(role == DISTRIBUTION, country).alias("distribution"),
+            "reported_by",
+            "alert_year",
+            "notification_category",
+            "hazard_category",
+            "product_category",
+            F.lit(1).cast("bigint").alias("num_instances"),
         )
-        # Different flags can fall back on the same reporter. This reuses the join's partitioning.
-        .distinct()
     )
-    instances = places.join(categories, "reference", "left").withColumn("num_instances", F.lit(1).cast("bigint"))
-    return instances.select("reference", *FACT_COLUMNS)
 
 
 def build_facts(snapshot: Snapshot, alerts: Alerts | None = None) -> Snapshot:

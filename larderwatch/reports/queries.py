@@ -30,7 +30,7 @@ def _opening_instances(spark: SparkSession, data_dir: str) -> DataFrame:
 def alert_fact(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the fact table: one row per alert, flagged country with its role, and hazard category."""
     stored = facts.build_facts(open_store(spark, output).snapshot(), read_published(spark, data_dir))
-    return stored.read(facts.FACT_TABLE).select(*facts.FACT_COLUMNS)
+    return stored.read(facts.FACT_TABLE).drop("reference")
 
 
 def alert_fact_incremental(spark: SparkSession, data_dir: str) -> DataFrame:

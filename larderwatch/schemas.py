@@ -19,6 +19,7 @@ class Alerts(NamedTuple):
     countries: DataFrame
 
 
+LANDED_TABLES = ("listing_pages", "alert_documents")
 # Table names in the order of the fields of Alerts.
 STAGED_TABLES = ("staged_notifications", "staged_hazards", "staged_countries")
 PUBLISHED_TABLES = ("notifications", "notification_hazards", "notification_countries")
@@ -44,6 +45,9 @@ NOTIFICATION_FIELDS = (
 HAZARD_FIELDS = ("substance", "hazard_category", "analytical_result", "units", "sampling_date")
 COUNTRY_FIELDS = ("country", "flag_type")
 
+# How many entries a full listing page has.
+PAGE_ROWS = 100
+
 # Values of flag_type. Publishing folds OTHER into DISTRIBUTION.
 ORIGIN, DISTRIBUTION, OTHER = 0, 1, 2
 

@@ -16,7 +16,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from larderwatch.execution import materialize
-from larderwatch.schemas import INT, TEXT, TIMESTAMP, schema
+from larderwatch.schemas import INT, PAGE_ROWS, TEXT, TIMESTAMP, schema
 
 _RESPONSE = schema(fetched_at=TIMESTAMP, http_status=INT, body=TEXT, error=TEXT)
 _RESPONSES_IN_MEMORY = 256
@@ -36,7 +36,7 @@ class Portal:
 
     listing_url: str
     document_url: str
-    page_rows: int = 100
+    page_rows: int = PAGE_ROWS
     timeout: float = 10
     connections: int = 8
 

@@ -14,7 +14,7 @@ from larderwatch.execution import concurrently, scratch_folder, use_all_cores
 from larderwatch.plans.lifecycle import DOCUMENTS_IN_FORCE, published, rehearsal_store
 from larderwatch.plans.publishing import with_child_counts
 from larderwatch.plans.queries import HEADLINE_COLUMNS
-from larderwatch.schemas import PUBLISHED_TABLES
+from larderwatch.schemas import LANDED_TABLES, PUBLISHED_TABLES
 from larderwatch.sources.landing import replay
 from larderwatch.sources.store import open_store
 from larderwatch.sources.tables import read_table, read_tables
@@ -68,6 +68,6 @@ def stream_fetch_health(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_fetch_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each crawl's listed alerts with their first download, overdue if there was none within a week."""
-    landings = [partial(_replayed, spark, data_dir, table) for table in ("listing_pages", "alert_documents")]
+    landings = [partial(_replayed, spark, data_dir, table) for table in LANDED_TABLES]
     job = monitors.fetch_delays(*concurrently(spark, landings))
     return job.catch_up(open_store(spark)).read(monitors.FETCH_DELAYS)

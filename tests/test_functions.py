@@ -99,7 +99,7 @@ def test_a_crawl_stops_at_its_first_old_page(spark):
     pages += [page(7, "8/1/2021", []) | {"start_row": pages[3]["start_row"]}, page(8, "6/1/2021", [], crawl_id=2)]
     window = listing.DateWindow(date(2021, 1, 5), date(2021, 1, 8))
 
-    taken = listing.pages_in_windows(listing.digest_pages(frame(spark, "listing_pages", pages)), [window])
+    taken = listing.pages_in_windows(listing.place_pages(frame(spark, "listing_pages", pages)), [window])
 
     assert sorted(row.page_id for row in taken.collect()) == [2, 4, 7, 8]
 
