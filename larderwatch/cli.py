@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import inspect
 import logging
 import sys
 from argparse import ArgumentParser, Namespace
@@ -22,7 +23,7 @@ from larderwatch.session import build_session
 from larderwatch.sources.database import Database
 from larderwatch.sources.landing import Feed
 from larderwatch.sources.portal import Portal
-from larderwatch.sources.store import ConcurrentChange, Store
+from larderwatch.sources.store import ConcurrentChange, MissingTable, Store
 from larderwatch.sources.tables import read_published, read_staged, read_table, table_path
 from larderwatch.streaming import live_totals, loading, monitors
 
@@ -75,6 +76,7 @@ _ARGUMENTS = {
     "--static": dict(help="where the tables are that aren't streamed; by default the store"),
     "--interval": dict(help="keep polling at this interval, such as '1 minute', instead of stopping when caught up"),
     "--files-per-batch": dict(type=int),
+    "--output": dict(help="where a query that writes tables, a model or an export keeps them"),
     "--save": dict(help="write the result as Parquet into this new folder instead of showing it"),
 }
 
@@ -212,10 +214,15 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
     make_job(*streams, *tables).start(args.store, args.interval).awaitTermination()
 
 
-@_command("query", "query", "data", "--save")
+@_command("query", "query", "data", "--output", "--save")
 def _query(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run a ready-made query."""
-    return ready_made_queries()[args.query](spark, args.data)
+    query = ready_made_queries()[args.query]
+    if args.output is None:
+        return query(spark, args.data)
+    if "output" not in inspect.signature(query).parameters:
+        raise ValueError(f"{args.query} has nothing to keep but its result; use --save for that")
+    return query(spark, args.data, output=args.output)
 
 
 @_command("show", "store", "table", "--save")
@@ -230,6 +237,12 @@ def _history(spark: SparkSession, args: Namespace) -> DataFrame:
     return args.store.history().orderBy(F.desc("version"), "table_name")
 
 
+@_command("compact", "store")
+def _compact(spark: SparkSession, args: Namespace) -> None:
+    """Rewrite the tables that have had rows replaced, to make reading them cheaper."""
+    args.store.compact()
+
+
 @_command("unused", "store")
 def _unused(spark: SparkSession, args: Namespace) -> None:
     """List the data folders that a store's newest commit doesn't use."""
@@ -270,7 +283,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("larderwatch").setLevel(logging.INFO)
     try:
         _run(build_session(), args)
-    except (publishing.PublishRefused, ConcurrentChange, LookupError, ValueError) as refusal:
+    except (publishing.PublishRefused, ConcurrentChange, MissingTable, ValueError) as refusal:
         print(f"larderwatch: {refusal}", file=sys.stderr)
         return 1
     return 0

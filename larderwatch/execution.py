@@ -102,11 +102,13 @@ def concurrently(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -
 
 
 def use_all_cores(rows: DataFrame) -> DataFrame:
-    """Spread a scan ahead of costly per-row work, but only if it has too few splits for the cluster."""
+    """Spread a scan ahead of costly per-row work, but only if it would leave half of the cluster idle."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    if rows.isStreaming or 2 * rows.rdd.getNumPartitions() > cores:
-        return rows
-    return rows.repartition(cores)
+    splits = rows.rdd.getNumPartitions()
+    if cores < 2 * splits <= 4 * cores and 0 < 2 * len(rows.inputFiles()) <= cores:
+        # Spark cuts a few small files into one split per core, but a split without a row group stays empty.
+        splits = rows.select(F.spark_partition_id()).distinct().count()
+    return rows if cores < 2 * splits else rows.repartition(cores)
 
 
 def small_frame(spark: SparkSession, records: Sequence[dict], schema: StructType) -> DataFrame:

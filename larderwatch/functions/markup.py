@@ -20,13 +20,17 @@ _ENTITIES = {
 }
 _ENTITY = r"&#?\w++;"
 
-# The patterns below describe what follows a '<'. Comments, scripts and styles hide the markup in them.
-_HIDDEN = r"!--.*?(?:-->|\z)|(?i:script\b.*?(?:</script\s*+>|\z)|style\b.*?(?:</style\s*+>|\z))"
-_TAG_NAME = r"[A-Za-z][^\s/>]*+"
 _QUOTED = "\"[^\"]*+\"|'[^']*+'"
+# An attribute's name, perhaps with a quoted or a bare value; and an href, whose quoted value is captured.
 _ATTRIBUTE = rf"[\s/]*+[^\s/>][^\s/>=]*+(?:\s*+=\s*+(?:{_QUOTED}|[^\s>]*+))?+"
-_ANY_TAG = rf"[/?][^>]*+>?|{_HIDDEN}|![^>]*+>?|[A-Za-z][^>=]*+(?:=\s*+(?:{_QUOTED})?+[^>=]*+)*+>?"
-_TAG_WITH_HREF = rf"{_HIDDEN}|{_TAG_NAME}(?:[\s/]*+(?i:href)\s*+=\s*+({_QUOTED})|{_ATTRIBUTE})++"
+_HREF = rf"[\s/]*+(?i:href)\s*+=\s*+({_QUOTED})"
+
+# The patterns below describe what follows a '<'. Comments, scripts and styles hide the markup in them.
+_HIDDEN = r"!--.*?(?:-->|\z)|(?i:script\b.*?(?:</script\s*+>|\z)|style\b.*?(?:</style\s*+>|\z))"
+# A start tag ends at the first '>' outside a quoted value. End tags and declarations end at the very first.
+_START_TAG = rf"[A-Za-z][^>=]*+(?:=\s*+(?:{_QUOTED})?+[^>=]*+)*+>?"
+_ANY_TAG = rf"[/?][^>]*+>?|{_HIDDEN}|![^>]*+>?|{_START_TAG}"
+_TAG_WITH_HREF = rf"{_HIDDEN}|[A-Za-z][^\s/>]*+(?:{_HREF}|{_ATTRIBUTE})++"
 
 
 def _decode_leading_entity(piece: Column) -> Column:

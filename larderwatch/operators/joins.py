@@ -49,7 +49,7 @@ def skew_safe_join(
     If the others are small enough to be broadcast, ``rows`` isn't shuffled and nothing more is needed. Otherwise
     the rows of each hot key are dealt into slices by a hash of their content, and only that key's partners are
     repeated per slice. Unlike adaptive execution, this also splits a key whose rows are few but multiply, and a
-    join whose partitioning the next step reuses.
+    join whose partitioning the next step reuses. Rows that are equal in every column do stay in one slice.
 
     Args:
         rows: the side to deal out.

@@ -61,13 +61,12 @@ def _stage_windows(snapshot: Snapshot, landing: str, windows: Sequence[DateWindo
     # A rejected download is quarantined once, with the first batch that lists its reference.
     first_batches = listed.groupBy("reference").agg(F.min("batch_id").alias("batch_id"))
     rejects = skew_safe_join(rejected(documents), first_batches, on=["reference"])
-    if staging.QUARANTINED_DOCUMENTS in snapshot:
-        rejects = rejects.join(snapshot.read(staging.QUARANTINED_DOCUMENTS), "fetch_id", "left_anti")
 
     for first in range(first_id, first_id + len(windows), per_commit):
         last = min(first + per_commit, first_id + len(windows)) - 1
         in_commit = F.col("batch_id").between(first, last)
-        quarantine = Append(staging.QUARANTINED_DOCUMENTS, rejects.where(in_commit))
+        unusable = rejects.where(in_commit)
+        quarantine = staging.quarantine_once(snapshot, staging.QUARANTINED_DOCUMENTS, unusable, "fetch_id")
         snapshot = staging.stage(snapshot, used.where(in_commit), last, [quarantine])
         counts = count_by(["batch_id"], dict(zip(_COUNTS, (pages, listed, used, *staging.just_staged(snapshot)))))
         progress = batches.join(counts, "batch_id", "left").where(in_commit).fillna(0)

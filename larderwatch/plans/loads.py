@@ -16,11 +16,12 @@ from larderwatch.execution import materialize, materialize_counted, use_all_core
 from larderwatch.functions.conversions import iso_date
 from larderwatch.ingest.documents import accepted, newest_and_rejected, parse_documents, rejected
 from larderwatch.ingest.listing import DateWindow
+from larderwatch.operators.joins import narrowed
 from larderwatch.plans import lifecycle, staging
 from larderwatch.plans.choosing import PageIndex, choose_documents
 from larderwatch.plans.merge import DEFAULT_RULES, MergeRules
 from larderwatch.plans.publishing import Publication, publish, with_child_counts
-from larderwatch.schemas import ALERT_TABLES, BIGINT, LANDED_TABLES, TEXT, schema
+from larderwatch.schemas import ALERT_TABLES, BIGINT, LANDED_TABLES, TEXT, Alerts, schema
 from larderwatch.sources import files
 from larderwatch.sources.landing import read_json_lines
 from larderwatch.sources.store import Append, Snapshot, Store
@@ -40,9 +41,9 @@ class Load(Publication):
 
     def fates(self) -> DataFrame:
         """Each listed reference with the ``fetch_id`` used, its ``outcome`` and what the store now holds for it."""
-        listed = self.after.read(LISTED_REFERENCES).where(F.col("batch_id") == self.batch_id).drop("batch_id")
+        listed = self.after.last_written(LISTED_REFERENCES).where(F.col("batch_id") == self.batch_id).drop("batch_id")
         unmerged = F.when(F.col("fetch_id").isNull(), "no_document").otherwise("refused")
-        stored = lifecycle.published(self.after)
+        stored = Alerts(*(narrowed(rows, listed, "reference") for rows in lifecycle.published(self.after)))
         fates = (
             listed.join(self.outcomes(), "reference", "left")
             .join(stored.notifications.select("reference", "last_update"), "reference", "left")
@@ -70,14 +71,15 @@ class _Request:
 def _stage_listed(before: Snapshot, pages: PageIndex, listed: DataFrame, downloads: DataFrame) -> Snapshot:
     """Stage the listed references' documents as one batch, and note what was listed and what was unusable."""
     batch_id = staging.next_batch_id(before)
-    documents = choose_documents(downloads, listed)
-    notes = {
-        LISTED_REFERENCES: listed.join(accepted(documents).select("reference", "fetch_id"), "reference", "left"),
-        staging.QUARANTINED_PAGES: pages.unusable(),
-        staging.QUARANTINED_DOCUMENTS: rejected(documents),
-    }
-    appends = [Append(table, staging.in_batch(rows, batch_id)) for table, rows in notes.items()]
-    return staging.stage(before, staging.in_batch(accepted(documents), batch_id), batch_id, appends)
+    documents = staging.in_batch(choose_documents(downloads, listed), batch_id)
+    used = listed.join(accepted(documents).select("reference", "fetch_id"), "reference", "left")
+    unusable_pages = staging.in_batch(pages.unusable(), batch_id)
+    notes = [
+        Append(LISTED_REFERENCES, staging.in_batch(used, batch_id)),
+        staging.quarantine_once(before, staging.QUARANTINED_PAGES, unusable_pages, "page_id"),
+        staging.quarantine_once(before, staging.QUARANTINED_DOCUMENTS, rejected(documents), "fetch_id"),
+    ]
+    return staging.stage(before, accepted(documents), batch_id, notes)
 
 
 def _load(store: Store, request: _Request) -> Load:

@@ -40,6 +40,11 @@ def in_batch(rows: DataFrame, batch_id: int) -> DataFrame:
     return rows.select(F.lit(batch_id).cast("bigint").alias("batch_id"), "*")
 
 
+def quarantine_once(snapshot: Snapshot, table: str, rows: DataFrame, key: str) -> Append:
+    """A write of those ``rows`` that aren't in the quarantine table yet, for jobs that meet the same input again."""
+    return Append(table, rows.join(snapshot.read(table), key, "left_anti") if table in snapshot else rows)
+
+
 def reject_unpublishable(parsed: DataFrame) -> DataFrame:
     """Also reject the documents whose notification row staging would refuse or publishing would ignore."""
     reason = F.when(is_too_long("staged_notifications"), "too_long").when(

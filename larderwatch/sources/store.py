@@ -14,6 +14,7 @@ reading is a union of the folders and an anti join with those keys.
 from __future__ import annotations
 
 import json
+import logging
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from datetime import datetime, timezone
@@ -27,6 +28,8 @@ from larderwatch.execution import concurrently, scratch_folder, small_frame, wri
 from larderwatch.operators.groups import count_by, union_all
 from larderwatch.sources import files
 
+log = logging.getLogger(__name__)
+
 # A table that is spread over this many folders has its newest ones merged before it gets another.
 MAX_PARTS = 24
 
@@ -40,6 +43,10 @@ class ConcurrentChange(RuntimeError):
     """Another job committed first. Nothing was changed, and the job can be run again."""
 
 
+class MissingTable(LookupError):
+    """The store has no table of that name."""
+
+
 @dataclass(frozen=True)
 class Append:
     """Add rows to a table."""
@@ -111,8 +118,8 @@ class Table:
 
     def plus(self, part: Part, removed_rows: int | None = 0) -> Table:
         """The table with one more part, which takes out ``removed_rows`` rows; None if that isn't known."""
-        if self.row_count == 0 or removed_rows == 0:
-            part, removed_rows = replace(part, removed_keys=None), 0
+        if removed_rows == 0:
+            part = replace(part, removed_keys=None)
         is_known = self.row_count is not None and removed_rows is not None
         row_count = self.row_count - removed_rows + part.row_count if is_known else None
         earlier = [old for old in self.parts if old.row_count or old.removed_keys]
@@ -162,6 +169,14 @@ class Store:
         counts = commits.select("version", "job", "committed_at", F.inline_outer("row_counts"))
         return counts.withColumn("rows_added", F.zeroifnull("rows_after") - F.zeroifnull("rows_before"))
 
+    def compact(self) -> Snapshot:
+        """Rewrite the tables that have had rows taken out, so that reading them is a plain scan again."""
+        before = self.snapshot()
+        patched = [name for name, table in before.tables.items() if any(part.removed_keys for part in table.parts)]
+        if not patched:
+            return before
+        return before.write(*(Overwrite(name, before.read(name)) for name in patched)).commit("compact")
+
     def unused_folders(self) -> list[str]:
         """Folders that the newest commit doesn't use: those of older versions and of stopped or running jobs."""
         used = self.snapshot().folders()
@@ -270,6 +285,7 @@ class Snapshot:
             files.create_text(self.spark, self.store.commit_file(record["version"]), json.dumps(record))
         except FileExistsError as taken:
             raise ConcurrentChange(f"{self.store.location} changed while '{job}' was running") from taken
+        log.info("committed '%s' as version %d of %s", job, record["version"], self.store.location)
         return replace(self, version=record["version"], job=job)
 
     def _with(self, tables: Mapping[str, Table]) -> Snapshot:
@@ -277,7 +293,7 @@ class Snapshot:
 
     def _table(self, name: str) -> Table:
         if name not in self:
-            raise LookupError(f"{self.store.location} has no table '{name}'")
+            raise MissingTable(f"{self.store.location} has no table '{name}'")
         return self.tables[name]
 
     def _scan(self, table: Table, folders: Sequence[str]) -> DataFrame:
@@ -323,6 +339,8 @@ class Snapshot:
         if table.key and list(table.key) != list(write.key):
             raise ValueError(f"'{write.table}' is keyed by {', '.join(table.key)}")
         table = replace(table, key=list(write.key))
+        if table.row_count == 0:
+            return table.plus(save(rows))
         if isinstance(write, Upsert) and write.replacing is None:
             added = save(rows)
             return table.plus(replace(added, removed_keys=added.folder), removed_rows=None)

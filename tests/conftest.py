@@ -19,9 +19,9 @@ def spark():
     settings = {
         "spark.sql.shuffle.partitions": "4",
         "spark.driver.memory": "4g",
-        # Thousands of short queries gain nothing from the JVM's optimising compiler.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.ui.showConsoleProgress": "false",
+        # Some tests lose shuffle output on purpose, far more often than a cluster would.
+        "spark.stage.maxConsecutiveAttempts": "100",
         # Not UTC, and not a whole hour from it: no result may depend on the session's time zone.
         "spark.sql.session.timeZone": "Asia/Kathmandu",
     }

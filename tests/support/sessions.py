@@ -1,6 +1,7 @@
 """Changing the shared session's behaviour for a while."""
 
 from contextlib import contextmanager
+from threading import Event, Thread
 from unittest.mock import patch
 
 from larderwatch.operators import joins
@@ -26,3 +27,24 @@ def as_if_large(spark):
     """No table is small enough to broadcast, and a handful of rows make a key hot."""
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}), patch.object(joins, "MIN_SLICE_ROWS", 4):
         yield
+
+
+@contextmanager
+def losing_shuffle_output(spark):
+    """Again and again, Spark finds all shuffle output gone, as after the loss of an executor."""
+    environment, done = spark.sparkContext._jsc.sc().env(), Event()
+
+    def lose():
+        # The pauses grow, so that even a slow machine gets through.
+        pause = 0.2
+        while not done.wait(pause):
+            environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+            pause *= 1.1
+
+    loser = Thread(target=lose)
+    loser.start()
+    try:
+        yield
+    finally:
+        done.set()
+        loser.join()

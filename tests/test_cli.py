@@ -46,6 +46,12 @@ def test_a_refused_publish_is_an_error_message(run, store, awkward_dir):
     assert "conflicting versions" in run("publish", store.location, "--strict", status=1)
 
 
+def test_a_query_keeps_its_tables_where_it_is_told(run, store, awkward_dir):
+    run("query", "document_quarantine", awkward_dir, "--output", store.location)
+    assert store.snapshot().count("rejected_documents") > 0
+    assert "--save" in run("query", "store_status", awkward_dir, "--output", store.location, status=1)
+
+
 def test_the_regression_summary_is_shown(run, store, awkward_dir):
     shown = run("regression", store.location, awkward_dir)
     assert all(word in shown for word in ("perc_smoke", "std_error", "durbin_watson", "f_p_value"))

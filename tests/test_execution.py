@@ -1,12 +1,15 @@
-"""Where intermediate results go, and when they are removed."""
+"""Where intermediate results go, when they are removed, and when a scan is spread."""
 
 from functools import partial
 from unittest.mock import Mock
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from larderwatch import execution
 from larderwatch.sources import files
+from tests.support.sessions import settings
 
 
 def cluster_session(shared_folder):
@@ -38,3 +41,12 @@ def test_a_scope_removes_what_was_materialized_in_it_by_any_thread(spark):
     after = written_file()
 
     assert list(map(partial(files.exists, spark), [before, *inside, after])) == [True, False, False, True]
+
+
+@pytest.mark.parametrize(("row_groups", "is_spread"), [(1, True), (40, False)])
+def test_a_file_is_spread_only_if_it_has_too_few_row_groups(spark, tmp_path, row_groups, is_spread):
+    pq.write_table(pa.table({"number": range(40_000)}), tmp_path / "rows.parquet", row_group_size=40_000 // row_groups)
+
+    with settings(spark, {"spark.sql.files.openCostInBytes": "1"}):
+        rows = spark.read.parquet(str(tmp_path / "rows.parquet"))
+        assert (execution.use_all_cores(rows) is not rows) == is_spread

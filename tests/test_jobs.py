@@ -270,6 +270,7 @@ class TestLoads:
 
         assert second.after.version == first.after.version + 1
         assert_same_tables(second.after, first.after, PUBLISHED_TABLES)
+        assert_same_tables(second.after, first.after, [staging.QUARANTINED_PAGES, staging.QUARANTINED_DOCUMENTS])
 
     def test_published_references_can_be_passed_over(self, behind, landing):
         after = loads.load_latest(behind, landing, "2021-05-01", new_only=True).after

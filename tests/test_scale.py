@@ -1,4 +1,4 @@
-"""What only shows on large tables: the ways taken when nothing can be broadcast, and the shape of the plans."""
+"""What only shows on a cluster: the ways taken when nothing can be broadcast, lost work, and the shape of plans."""
 
 import random
 from collections import Counter
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from larderwatch.catalog import ready_made_queries
 from larderwatch.operators import joins
 from tests.support.compare import assert_same_rows, records, run_statement
-from tests.support.sessions import as_if_large, settings
+from tests.support.sessions import as_if_large, losing_shuffle_output, settings
 
 QUERIES = ready_made_queries()
 
@@ -97,6 +97,13 @@ def test_salted_queries_agree_with_unsalted_ones(spark, awkward_dir, name):
         assert_same_rows(QUERIES[name](spark, awkward_dir), expected)
 
 
+@pytest.mark.parametrize("name", ["alert_version_history", "replace_countries", "stage_documents"])
+def test_lost_shuffle_output_changes_no_row_and_no_id(spark, awkward_dir, name):
+    expected = records(QUERIES[name](spark, awkward_dir))
+    with losing_shuffle_output(spark):
+        assert_same_rows(QUERIES[name](spark, awkward_dir), expected)
+
+
 def test_a_selection_is_filtered_and_pruned_at_the_scans(spark, sample_dir, plan_of):
     plan = plan_of(QUERIES["filtered_country_map"](spark, sample_dir))
 

@@ -107,6 +107,17 @@ def test_random_changes_match_a_list_through_compactions(store, pairs, monkeypat
         assert len(snapshot.tables["t"].parts) <= 3
 
 
+def test_compacting_keeps_the_rows_and_rewrites_only_patched_tables(store, pairs):
+    base = store.snapshot().write(Append("t", pairs(("a", 1), ("b", 2))), Append("u", pairs(("c", 3))))
+    base.write(Upsert("t", pairs(("a", 9)), ["key"])).commit("fill")
+
+    compacted = store.compact()
+
+    assert content(compacted) == [("a", 9), ("b", 2)] and len(compacted.tables["t"].parts) == 1
+    assert compacted.tables["u"].parts == base.tables["u"].parts
+    assert store.compact().version == compacted.version
+
+
 def test_history_has_the_counts_around_each_audited_commit(store, pairs):
     assert store.history().count() == 0
     first = store.snapshot().write(Append("t", pairs(("a", 1), ("b", 1)))).commit("fill", audit=["t"])
