@@ -28,7 +28,9 @@ def cell_sketches(countries: DataFrame, hazards: DataFrame) -> DataFrame:
 
 
 def _estimate() -> Column:
-    return F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("approx_alerts")
+    merged = F.hll_union_agg("sketch")
+    # A sketch's estimate depends on the order of its input until it has been merged with another, or with itself.
+    return F.hll_sketch_estimate(F.hll_union(merged, merged)).alias("approx_alerts")
 
 
 def estimate_rollups(sketches: DataFrame) -> DataFrame:

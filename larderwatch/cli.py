@@ -272,8 +272,9 @@ def _run(spark: SparkSession, args: Namespace) -> None:
     elif result is not None:
         result.show(args.rows, truncate=60)
     if "store" in args and args.store.snapshot().version > version:
-        commits = args.store.history().where(F.col("version") > version).drop("committed_at")
-        commits.orderBy("version", "table_name").show(args.rows, truncate=False)
+        counts = args.store.history().where(F.col("version") > version).dropna(subset="table_name")
+        if not counts.isEmpty():
+            counts.drop("committed_at").orderBy("version", "table_name").show(args.rows, truncate=False)
 
 
 def main(argv: Sequence[str] | None = None) -> int:

@@ -25,7 +25,9 @@ QUALITY_TABLE = "hazard_rules_quality"
 
 def _clues() -> Column:
     """A notification's distinct lower-case words, its product category, and a catch-all that every alert has."""
-    words = F.regexp_extract_all(F.lower(F.coalesce("subject", F.lit(""))), F.lit(r"[\p{L}\p{M}\p{N}]++"), 0)
+    # Going through upper case also folds letters such as 'ß', which have no capital of their own.
+    folded = F.lower(F.concat_ws("", F.upper("subject")))
+    words = F.regexp_extract_all(folded, F.lit(r"[\p{L}\p{M}\p{N}]++"), 0)
     product = F.concat_ws("", F.lit("product: "), "product_category")
     return F.concat(F.array_distinct(words), F.array(product, F.lit("*")))
 

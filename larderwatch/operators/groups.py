@@ -26,6 +26,6 @@ def top_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> Da
 
 def count_by(key: Sequence[str], tables: Mapping[str, DataFrame]) -> DataFrame:
     """Per key found in any of the named frames, a column of row counts for each. Takes one shuffle and no join."""
-    labelled = [rows.select(*key, F.lit(no).alias("frame_no")) for no, rows in enumerate(tables.values())]
-    counts = [F.count_if(F.col("frame_no") == no).alias(name) for no, name in enumerate(tables)]
+    labelled = [rows.select(*key, F.expr(f"{no} AS frame_no")) for no, rows in enumerate(tables.values())]
+    counts = [F.expr(f"count_if(frame_no = {no})").alias(name) for no, name in enumerate(tables)]
     return union_all(labelled).groupBy(*key).agg(*counts)

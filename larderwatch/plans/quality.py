@@ -22,10 +22,13 @@ def is_too_long(table: str) -> Column:
 
 def quarantine_rows(rows: DataFrame, table: str) -> DataFrame:
     """Rows that have a ``reason``, in the shape that all tables share in quarantine: raw values as JSON."""
-    fetch_id = "fetch_id" if "fetch_id" in rows.columns else F.lit(None).cast("bigint").alias("fetch_id")
-    raw_values = F.to_json(F.struct(*rows.drop("reason").columns), {"ignoreNullFields": "false"})
-    return rows.where(F.col("reason").isNotNull()).select(
-        F.lit(table).alias("table_name"), "batch_id", fetch_id, "reference", "reason", raw_values.alias("raw_values")
+    return rows.where("reason IS NOT NULL").selectExpr(
+        f"'{table}' AS table_name",
+        "batch_id",
+        "fetch_id" if "fetch_id" in rows.columns else "CAST(NULL AS BIGINT) AS fetch_id",
+        "reference",
+        "reason",
+        "to_json(struct(* EXCEPT (reason)), map('ignoreNullFields', 'false')) AS raw_values",
     )
 
 

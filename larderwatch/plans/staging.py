@@ -53,7 +53,7 @@ def reject_unpublishable(parsed: DataFrame) -> DataFrame:
     return parsed.withColumn("reason", F.coalesce("reason", reason))
 
 
-def judge_rows(documents: DataFrame) -> Alerts:
+def screen_rows(documents: DataFrame) -> Alerts:
     """The three kinds of rows in accepted documents, each with the ``reason`` staging refuses it for, if any."""
     origin = [name for name in ("batch_id", "fetch_id", "reference") if name in documents.columns]
     notifications = documents.select(*origin, "fetched_at", *NOTIFICATION_FIELDS).withColumn(
@@ -67,9 +67,9 @@ def judge_rows(documents: DataFrame) -> Alerts:
     return Alerts(notifications, children("hazards", "staged_hazards"), children("countries", "staged_countries"))
 
 
-def fitting_rows(judged: Alerts) -> Alerts:
-    """The judged rows that staging takes."""
-    return Alerts(*(rows.where(F.col("reason").isNull()).drop("reason") for rows in judged))
+def fitting_rows(screened: Alerts) -> Alerts:
+    """The screened rows that staging takes."""
+    return Alerts(*(rows.where(F.col("reason").isNull()).drop("reason") for rows in screened))
 
 
 def fitting_children(kind: str) -> Column:
@@ -95,13 +95,13 @@ def stage(
         repeats: whether a reference can come with several downloads. If so, stage ids are made to rise with the
             time of download, so that the newer of two versions wins a tie when they are merged.
     """
-    judged = judge_rows(documents)
-    notifications, hazards, countries = fitting_rows(judged)
+    screened = screen_rows(documents)
+    notifications, hazards, countries = fitting_rows(screened)
     if repeats:
         notifications = notifications.orderBy("batch_id", *DOWNLOAD_ORDER)
     stage_id = next_free_id(snapshot.read("staged_notifications"), "stage_id") + F.monotonically_increasing_id()
     appends = map(Append, STAGED_TABLES, (notifications.withColumn("stage_id", stage_id), hazards, countries))
-    refused = Append(QUARANTINED_ROWS, union_all(map(quarantine_rows, judged, STAGED_TABLES)))
+    refused = Append(QUARANTINED_ROWS, union_all(map(quarantine_rows, screened, STAGED_TABLES)))
     return snapshot.write(*appends, refused, *also).mark(LAST_BATCH, last_batch_id)
 
 

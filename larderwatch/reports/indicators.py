@@ -11,7 +11,6 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larderwatch.execution import concurrently
 from larderwatch.functions.conversions import finite_number, four_digit_year, without_nan
 from larderwatch.functions.text import loose_name, reporter_name
 from larderwatch.operators.histogram import weighted_histogram
@@ -170,12 +169,12 @@ def write_report(tables: IndicatorTables, output: Store, years: tuple[int, int]
         Overwrite("alerts_smoking_gdp", alerts_smoking_gdp(tables)),
         Overwrite(UNREADABLE_GDP, unreadable_gdp(tables.gdp)),
     )
-    charts = [
+    with_charts = marts.write(
         lambda: Overwrite("gdp_alert_density", alert_density(marts.read("alerts_by_gdp"), years)),
         lambda: Overwrite("gdp_smoking_density", smoking_density(marts.read("smoking_by_gdp"))),
         lambda: Overwrite("country_bubbles", country_bubbles(marts.read("alerts_smoking_gdp"))),
-    ]
-    return marts.write(*concurrently(output.spark, charts)).commit("indicator report")
+    )
+    return with_charts.commit("indicator report")
 
 
 def join_coverage(tables: IndicatorTables) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from datetime import datetime, timezone
 from http.client import HTTPException
@@ -32,6 +32,7 @@ class Portal:
         page_rows: how many entries a listing page has.
         timeout: how many seconds to wait for an answer.
         connections: how many requests may be under way at once, across the whole cluster.
+        open_url: what the executors call instead of ``urlopen``, for example to add headers or use a proxy.
     """
 
     listing_url: str
@@ -39,6 +40,7 @@ class Portal:
     page_rows: int = PAGE_ROWS
     timeout: float = 10
     connections: int = 8
+    open_url: Callable = urlopen
 
     def fetch_pages(self, requests: DataFrame) -> DataFrame:
         """Download the page at each ``start_row``, adding ``fetched_at``, ``http_status``, ``html`` and ``error``."""
@@ -50,11 +52,11 @@ class Portal:
 
     def _fetch(self, requests: DataFrame, url: Column) -> DataFrame:
         """A failure or timeout gives a row with its error. Answers are materialized so that none is asked twice."""
-        timeout, response_schema = self.timeout, to_arrow_schema(_RESPONSE)
+        open_url, timeout, response_schema = self.open_url, self.timeout, to_arrow_schema(_RESPONSE)
 
         def get(address: str) -> dict:
             try:
-                with urlopen(address, timeout=timeout) as response:
+                with open_url(address, timeout=timeout) as response:
                     body = response.read().decode(response.headers.get_content_charset("utf-8-sig"), "replace")
                     answer = {"http_status": response.status, "body": body}
             except HTTPError as refusal:

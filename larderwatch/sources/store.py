@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import json
 import logging
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from datetime import datetime, timezone
 from functools import partial
@@ -256,13 +256,20 @@ class Snapshot:
         """Set a progress note to any value that JSON can hold."""
         return replace(self, marks={**self.marks, name: value})
 
-    def write(self, *writes: Write) -> Snapshot:
-        """Run writes to different tables side by side. A table that doesn't exist takes the schema of its rows."""
-        names = [write.table for write in writes]
-        if len(set(names)) < len(names):
+    def write(self, *writes: Write | Callable[[], Write]) -> Snapshot:
+        """Run writes to different tables side by side. A table that doesn't exist takes the schema of its rows.
+
+        A write that takes a while to prepare can be given as a function, so that the others needn't wait for it.
+        """
+
+        def run(given: Write | Callable[[], Write]) -> tuple[str, Table]:
+            write = given() if callable(given) else given
+            return write.table, self._apply(write)
+
+        written = dict(concurrently(self.spark, [partial(run, write) for write in writes]))
+        if len(written) < len(writes):
             raise ValueError("writes to the same table must be made one after the other")
-        written = concurrently(self.spark, [partial(self._apply, write) for write in writes])
-        return self._with(dict(zip(names, written)))
+        return self._with(written)
 
     def commit(self, job: str, audit: Sequence[str] = ()) -> Snapshot:
         """Make this state the store's newest in one step.

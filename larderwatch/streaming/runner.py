@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import threading
 import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
@@ -22,6 +23,9 @@ log = logging.getLogger(__name__)
 # How often a batch is applied afresh when other jobs keep committing first.
 COMMIT_RETRIES = 4
 
+# Starting a stream briefly changes the session's settings, so streams start one at a time.
+_starting = threading.Lock()
+
 
 @contextmanager
 def _stream_defaults(spark: SparkSession) -> Iterator[None]:
@@ -79,7 +83,7 @@ class StreamJob:
 
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         writer = self.stream.writeStream.outputMode("update").trigger(**trigger)
-        with _stream_defaults(store.spark):
+        with _starting, _stream_defaults(store.spark):
             return writer.foreachBatch(partial(self._take_batch, store)).start(checkpointLocation=checkpoint)
 
     def catch_up(self, store: Store) -> Snapshot:

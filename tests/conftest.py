@@ -1,6 +1,8 @@
 """A shared Spark session and the data folders that the tests run on."""
 
 import os
+from concurrent.futures import ThreadPoolExecutor
+from functools import cache
 from pathlib import Path
 
 import pyarrow as pa
@@ -52,6 +54,27 @@ def data_dir(request):
     return request.getfixturevalue(f"{request.param}_dir")
 
 
+@pytest.fixture(scope="session")
+def results_by_folder(spark, sample_dir, awkward_dir, empty_dir):
+    """Runs a query on all three data folders at once, which takes little longer than on one, and keeps the results."""
+
+    @cache
+    def run(query):
+        def rows(folder):
+            return query(spark, folder).toArrow()
+
+        with ThreadPoolExecutor() as pool:
+            return {folder: pool.submit(rows, folder) for folder in (sample_dir, awkward_dir, empty_dir)}
+
+    return run
+
+
+@pytest.fixture
+def result_of(results_by_folder, data_dir):
+    """Gives a query's result on ``data_dir`` as an Arrow table."""
+    return lambda query: results_by_folder(query)[data_dir].result()
+
+
 @pytest.fixture
 def store(spark, tmp_path):
     return Store(spark, str(tmp_path / "store"))

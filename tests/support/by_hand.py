@@ -44,18 +44,26 @@ class Page(HTMLParser):
 
     def __init__(self, html):
         super().__init__()
-        self.references, self.dates = [], []
+        self.references, self.dates, self.run = [], [], ""
         self.feed(html or "")
         self.dates.sort(reverse=True)
         self.seek_date = self.dates[2] if len(self.dates) > 2 else None
 
     def handle_starttag(self, tag, attrs):
+        self.end_run()
         targets = [value for name, value in attrs if name == "href" and "REFERENCE=" in value]
         self.references += [target.split("REFERENCE=", 1)[1].upper() for target in targets]
 
     def handle_data(self, data):
-        if day := read_date(data.strip()):
+        """One run of text comes in several pieces if it has a stray '<'."""
+        self.run += data
+
+    def end_run(self, *markup):
+        if day := read_date(self.run.strip()):
             self.dates.append(day)
+        self.run = ""
+
+    handle_endtag = handle_comment = handle_decl = end_run
 
 
 @cache

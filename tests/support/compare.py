@@ -4,6 +4,7 @@ import math
 from datetime import datetime, timezone
 
 import duckdb
+from pyspark.sql import DataFrame
 
 from larderwatch import crosscheck
 from larderwatch.schemas import SCHEMAS
@@ -11,8 +12,8 @@ from larderwatch.sources.tables import table_path
 
 
 def records(frame):
-    """A frame's rows as dictionaries."""
-    return frame.toArrow().to_pylist()
+    """The rows of a Spark frame or an Arrow table as dictionaries."""
+    return (frame.toArrow() if isinstance(frame, DataFrame) else frame).to_pylist()
 
 
 def run_statement(name, data_dir):

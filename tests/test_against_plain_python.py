@@ -17,7 +17,7 @@ KINDS = {"notifications": "notification_rows", "hazards": "hazard_rows", "countr
 
 
 def assert_reports(result, rows):
-    assert_same_rows(result, pick(rows, *result.columns))
+    assert_same_rows(result, pick(rows, *result.column_names))
 
 
 def by_reference(rows):
@@ -49,11 +49,11 @@ def newest_usable(data_dir):
     return by_hand.newest(filter(by_hand.is_usable, by_hand.accepted(data_dir))).values()
 
 
-def test_listing_references(spark, data_dir):
-    assert_reports(ingest.listing_references(spark, data_dir), links(data_dir))
+def test_listing_references(result_of, data_dir):
+    assert_reports(result_of(ingest.listing_references), links(data_dir))
 
 
-def test_listing_new_references(spark, data_dir):
+def test_listing_new_references(result_of, data_dir):
     downloads, expected = by_reference(by_hand.documents(data_dir)), []
     for reference, found in unpublished_links(data_dir).items():
         reasons = [document["reason"] for document in downloads[reference]]
@@ -69,21 +69,21 @@ def test_listing_new_references(spark, data_dir):
             )
         )
 
-    assert_same_rows(ingest.listing_new_references(spark, data_dir), expected)
+    assert_same_rows(result_of(ingest.listing_new_references), expected)
 
 
-def test_document_quarantine(spark, data_dir):
+def test_document_quarantine(result_of, data_dir):
     rejected = [document for document in by_hand.documents(data_dir) if document["reason"]]
-    assert_reports(ingest.document_quarantine(spark, data_dir), rejected)
+    assert_reports(result_of(ingest.document_quarantine), rejected)
 
 
 @pytest.mark.parametrize("kind", KINDS)
-def test_parsed_rows(spark, data_dir, kind):
+def test_parsed_rows(result_of, data_dir, kind):
     expected = [row for document in by_hand.accepted(data_dir) for row in document[kind]]
-    assert_same_rows(getattr(ingest, f"parse_{kind}")(spark, data_dir), expected)
+    assert_same_rows(result_of(getattr(ingest, f"parse_{kind}")), expected)
 
 
-def test_detail_tag_census(spark, data_dir):
+def test_detail_tag_census(result_of, data_dir):
     seen = defaultdict(list)
     for document in by_hand.documents(data_dir):
         for tag, text in document["details"].items():
@@ -94,10 +94,10 @@ def test_detail_tag_census(spark, data_dir):
         counts = dict(document_count=len(lengths), empty_count=lengths.count(0), longest=max(lengths))
         expected.append(dict(tag_name=tag, **counts, first_seen_at=min(times), last_seen_at=max(times)))
 
-    assert_same_rows(ingest.detail_tag_census(spark, data_dir), expected)
+    assert_same_rows(result_of(ingest.detail_tag_census), expected)
 
 
-def test_stale_notifications(spark, data_dir):
+def test_stale_notifications(result_of, data_dir):
     stored, expected = by_hand.Published(data_dir).notifications, []
     for reference, document in documents_for(data_dir, stored).items():
         (new,), old = document["notifications"], stored[reference]
@@ -111,10 +111,10 @@ def test_stale_notifications(spark, data_dir):
                 )
             )
 
-    assert_reports(ingest.stale_notifications(spark, data_dir), expected)
+    assert_reports(result_of(ingest.stale_notifications), expected)
 
 
-def test_alert_version_history(spark, data_dir):
+def test_alert_version_history(result_of, data_dir):
     def state(document):
         return pick(document["notifications"], "reference", "notification_status", "action_taken", "risk_decision")[0]
 
@@ -125,10 +125,10 @@ def test_alert_version_history(spark, data_dir):
         for number, ((fields, times), end) in enumerate(zip(runs, ends), 1):
             expected.append(dict(fields, version_no=number, valid_from=times[0], valid_to=end, downloads=len(times)))
 
-    assert_same_rows(ingest.alert_version_history(spark, data_dir), expected)
+    assert_same_rows(result_of(ingest.alert_version_history), expected)
 
 
-def test_download_retry_queue(spark, data_dir):
+def test_download_retry_queue(result_of, data_dir):
     expected = []
     for reference, documents in by_reference(by_hand.documents(data_dir)).items():
         documents.sort(key=lambda document: (document["fetched_at"], document["fetch_id"]), reverse=True)
@@ -144,29 +144,29 @@ def test_download_retry_queue(spark, data_dir):
                 }
             )
 
-    assert_same_rows(ingest.download_retry_queue(spark, data_dir), expected)
+    assert_same_rows(result_of(ingest.download_retry_queue), expected)
 
 
-def test_stage_documents(spark, data_dir):
+def test_stage_documents(result_of, data_dir):
     expected = []
     for document in by_hand.accepted(data_dir):
         counts = {column: len(by_hand.staged(document, kind)) for kind, column in KINDS.items()}
         refused = sum(len(document[kind]) for kind in KINDS) - sum(counts.values())
         expected.append(dict(document, **counts, refused_rows=refused))
 
-    assert_reports(plans.stage_documents(spark, data_dir), expected)
+    assert_reports(result_of(plans.stage_documents), expected)
 
 
-def test_load_latest(spark, data_dir):
+def test_load_latest(result_of, data_dir):
     store = by_hand.Published(data_dir)
     if days := [row["notification_date"] for row in store.notifications.values() if row["notification_date"]]:
         listed = by_hand.listed(by_hand.pages_taken(data_dir, max(days), date(2021, 5, 1)))
         store.load(documents_for(data_dir, listed).values())
 
-    assert_reports(plans.load_latest(spark, data_dir), store.report())
+    assert_reports(result_of(plans.load_latest), store.report())
 
 
-def test_load_between(spark, data_dir):
+def test_load_between(result_of, data_dir):
     listed = by_hand.listed(by_hand.pages_taken(data_dir, date(2020, 1, 1), date(2021, 2, 1)))
     used = documents_for(data_dir, listed)
     store = by_hand.Published(data_dir).load(used.values())
@@ -181,10 +181,10 @@ def test_load_between(spark, data_dir):
         for reference in listed
     ]
 
-    assert_same_rows(plans.load_between(spark, data_dir), expected)
+    assert_same_rows(result_of(plans.load_between), expected)
 
 
-def test_backfill_months(spark, data_dir):
+def test_backfill_months(result_of, data_dir):
     newest, expected = by_hand.newest(by_hand.accepted(data_dir)), []
     for start in (date(year, month, 1) for year in range(1997, 2007) for month in range(1, 12)):
         end = start.replace(day=28 if start.month == 2 else 30)
@@ -195,10 +195,10 @@ def test_backfill_months(spark, data_dir):
         counts = dict(pages_taken=len(taken), references_listed=len(listed), documents_used=len(used))
         expected.append(dict(min_date=start, max_date=end, **counts, **rows))
 
-    assert_same_rows(plans.backfill_months(spark, data_dir), expected)
+    assert_same_rows(result_of(plans.backfill_months), expected)
 
 
-def test_backfill_gaps(spark, data_dir):
+def test_backfill_gaps(result_of, data_dir):
     def taken(whole_calendar):
         windows = month_windows(2006, 10, whole_calendar)
         return [page for window in windows for page in by_hand.pages_taken(data_dir, *window)]
@@ -208,36 +208,36 @@ def test_backfill_gaps(spark, data_dir):
     latest = {reference: content.seek_date for content in contents for reference in content.references}
     expected = [dict(reference=reference, seek_date=latest[reference]) for reference in latest.keys() - covered]
 
-    assert_same_rows(plans.backfill_gaps(spark, data_dir), expected)
+    assert_same_rows(result_of(plans.backfill_gaps), expected)
 
 
-def test_rebuild_from_documents(spark, data_dir):
+def test_rebuild_from_documents(result_of, data_dir):
     rebuilt = by_hand.Published().load(newest_usable(data_dir))
-    assert_reports(plans.rebuild_from_documents(spark, data_dir), rebuilt.report())
+    assert_reports(result_of(plans.rebuild_from_documents), rebuilt.report())
 
 
-def test_stream_load_documents(spark, data_dir):
+def test_stream_load_documents(result_of, data_dir):
     final = by_hand.Published(data_dir).load(newest_usable(data_dir), whole_alerts=True)
-    assert_reports(streaming.stream_load_documents(spark, data_dir), final.report())
+    assert_reports(result_of(streaming.stream_load_documents), final.report())
 
 
-def test_stream_listed_references(spark, data_dir):
+def test_stream_listed_references(result_of, data_dir):
     wanted = {
         reference: found for reference, found in unpublished_links(data_dir).items() if len(reference.rstrip(" ")) > 1
     }
 
-    queue = records(streaming.stream_listed_references(spark, data_dir))
+    queue = records(result_of(streaming.stream_listed_references))
 
     assert sorted(row["reference"] for row in queue) == sorted(wanted)
     assert all(row in pick(wanted[row["reference"]], "reference", "page_id") for row in queue)
 
 
-def test_stream_country_totals(spark, data_dir):
+def test_stream_country_totals(result_of, data_dir):
     rebuilt = by_hand.Published().load(newest_usable(data_dir))
-    assert_same_rows(streaming.stream_country_totals(spark, data_dir), rebuilt.country_totals())
+    assert_same_rows(result_of(streaming.stream_country_totals), rebuilt.country_totals())
 
 
-def test_stream_risk_escalations(spark, data_dir):
+def test_stream_risk_escalations(result_of, data_dir):
     expected = []
     for first, *later in by_reference(by_hand.accepted(data_dir)).values():
         risk = first["notifications"][0]["risk_decision"]
@@ -252,10 +252,10 @@ def test_stream_risk_escalations(spark, data_dir):
                 )
             )
 
-    assert_reports(streaming.stream_risk_escalations(spark, data_dir), expected)
+    assert_reports(result_of(streaming.stream_risk_escalations), expected)
 
 
-def test_stream_fetch_health(spark, data_dir):
+def test_stream_fetch_health(result_of, data_dir):
     hours = defaultdict(Counter)
     for document in by_hand.documents(data_dir):
         hours[document["fetched_at"].replace(minute=0, second=0, microsecond=0)][document["reason"]] += 1
@@ -268,4 +268,4 @@ def test_stream_fetch_health(spark, data_dir):
             )
         )
 
-    assert_same_rows(streaming.stream_fetch_health(spark, data_dir), expected)
+    assert_same_rows(result_of(streaming.stream_fetch_health), expected)

@@ -2,16 +2,20 @@
 
 import os
 import uuid
+from email import message_from_string
+from io import BytesIO
+from urllib.error import HTTPError
+from urllib.response import addinfourl
 
 import pytest
 from py4j.protocol import Py4JJavaError
 
 from larderwatch.plans import lifecycle, loads, outside_sync, publishing
-from larderwatch.plans.download import download
+from larderwatch.plans.download import download, download_documents
 from larderwatch.schemas import PUBLISHED_TABLES, STAGED_TABLES, Alerts
 from larderwatch.sources.database import Database
 from larderwatch.sources.portal import Portal
-from larderwatch.sources.tables import read_published, read_staged, read_tables
+from larderwatch.sources.tables import read_published, read_staged, read_table, read_tables
 from tests.support.builders import alert_xml, frame, listing_html
 from tests.support.compare import assert_same_rows
 
@@ -51,6 +55,24 @@ def test_crawls_run_to_the_end_of_the_list_and_never_reuse_ids(spark, portal, tm
     assert len(documents) == 44
 
 
+def test_refusals_and_timeouts_land_without_text(spark, table, tmp_path):
+    def open_url(address, timeout):
+        """Stands in for the network. The portal and its answers are made up for the test."""
+        if address.endswith("SLOW"):
+            raise TimeoutError(f"no answer in {timeout} seconds")
+        headers = message_from_string("Content-Type: text/xml; charset=iso-8859-1")
+        if address.endswith("BUSY"):
+            raise HTTPError(address, 503, "Service Unavailable", headers, None)
+        return addinfourl(BytesIO("<a>µg</a>".encode("iso-8859-1")), headers, address, 200)
+
+    portal = Portal("https://portal.invalid/{start_row}", "https://portal.invalid/{reference}", open_url=open_url)
+
+    download_documents(portal, str(tmp_path), table("reference", [["FINE"], ["FINE"], ["BUSY"], ["SLOW"]]))
+
+    landed = read_table(spark, str(tmp_path), "alert_documents").select("reference", "http_status", "xml_text")
+    assert sorted(landed.collect()) == [("BUSY", 503, None), ("FINE", 200, "<a>µg</a>"), ("SLOW", None, None)]
+
+
 @pytest.fixture
 def database(spark):
     spark._jvm.System.setProperty("derby.stream.error.file", os.devnull)

@@ -1,6 +1,7 @@
 """Column functions at their edges. The broken markup in here is made up for the tests."""
 
 import math
+import random
 from datetime import date
 
 import numpy as np
@@ -11,6 +12,7 @@ from larderwatch.execution import small_frame
 from larderwatch.functions import conversions, distributions, markup, text
 from larderwatch.ingest import documents, inspection, listing
 from larderwatch.schemas import TEXT, schema
+from tests.support import by_hand
 from tests.support.builders import alert_xml, download, flagged_row, frame, hazard_row, page
 
 
@@ -93,6 +95,20 @@ def test_only_whole_runs_of_text_are_dates(check):
     )
 
 
+def test_random_markup_is_read_as_an_html_parser_reads_it(check):
+    pieces = [
+        *("<td>", "</td>", "<br/>", "<!DOCTYPE html>", "<td class=it's>", "<td\ntitle = '>4/4/2020<b>' nowrap=''>"),
+        *("<!-- <b>5/5/2020</b> <a href='?REFERENCE=no'> -->", "<script>'<b>6/6/2020</b>'</script>"),
+        *('<a href="?a=1&amp;REFERENCE=b&#49;">', "<A title='a > b' HREF='?REFERENCE='>", '<a href="?REFERENCE">'),
+        *("1/2/2020", "29/02/2020", "30/02/2020", "3&#47;3&#x2F;2020", " ", "\n\t", "&nbsp;", "word", " > ", " < "),
+    ]
+    draw = random.Random(5)
+    pages = [f"<p>{''.join(draw.choices(pieces, k=30))}</p>" for _ in range(500)]
+
+    check(listing.page_dates, {html: by_hand.Page(html).dates for html in pages})
+    check(listing.linked_references, {html: by_hand.Page(html).references for html in pages})
+
+
 def test_a_crawl_stops_at_its_first_old_page(spark):
     days = ["9/1/2021", "7/1/2021", "none", "5/1/2021", "6/1/2021", "3/1/2021"]
     pages = [page(number, day, []) for number, day in enumerate(days, 1)]

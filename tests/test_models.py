@@ -172,6 +172,17 @@ class TestClassifiers:
         assert {row["predicted"] for row in original} <= learnt
         assert_same_rows(*(pick(rows, "reference", "predicted", "confidence") for rows in (changed, original)))
 
+    def test_words_that_change_their_length_in_upper_case_are_still_recognised(self, table):
+        subjects = {"Süßstoff": "additives", "Blei": "metals", "Zinn": "metals"}
+        columns = "subject label product_category split_name"
+        rules = hazard_category.train(table(columns, [(*labelled, "", "train") for labelled in subjects.items()] * 2))
+
+        suggested = hazard_category.suggest(
+            rules, table("reference subject product_category", [("AA", "SÜSSSTOFF", "")])
+        )
+
+        assert suggested.first().predicted == "additives"
+
     def test_without_training_rows_every_alert_still_gets_a_row(self, spark, tmp_path):
         folder = write_tables(tmp_path, notifications=[dict(reference="AA")])
         assert queries.risk_decision_model(spark, folder).collect() == [("AA", "unlabelled", 0.5, "serious")]
