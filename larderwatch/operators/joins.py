@@ -47,9 +47,9 @@ def skew_safe_join(
     """Join ``rows``, some of whose keys may be hot, to each of ``others`` in turn. The result is the plain joins'.
 
     If the others are small enough to be broadcast, ``rows`` isn't shuffled and nothing more is needed. Otherwise
-    the rows of each hot key are dealt into slices by a hash of their content, and only that key's partners are
-    repeated per slice. Unlike adaptive execution, this also splits a key whose rows are few but multiply, and a
-    join whose partitioning the next step reuses. Rows that are equal in every column do stay in one slice.
+    the rows of each hot key are dealt into slices, and only that key's partners are repeated per slice. Unlike
+    adaptive execution, this also splits a key whose rows are few but multiply, and a join whose partitioning the
+    next step reuses.
 
     Args:
         rows: the side to deal out.
@@ -63,7 +63,9 @@ def skew_safe_join(
     if hot:
         by_hash = F.map_from_arrays(constant(list(hot), "array<bigint>"), constant(list(hot.values()), "array<bigint>"))
         slices = F.try_element_at(by_hash, F.xxhash64(*key))
-        own_slice = F.when(slices.isNotNull(), F.pmod(F.xxhash64(*rows.columns), slices)).otherwise(0)
+        # The input partition tells copies of a row apart. Like the content, it is the same when a task is retried.
+        salt = F.hash(*rows.columns).cast("bigint") + F.spark_partition_id()
+        own_slice = F.when(slices.isNotNull(), F.pmod(salt, slices)).otherwise(0)
         every_slice = F.explode(F.sequence(F.lit(0), F.zeroifnull(slices - 1)))
         rows = rows.withColumn("_slice", own_slice)
         others = [other.withColumn("_slice", every_slice) for other in others]

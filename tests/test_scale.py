@@ -35,8 +35,10 @@ class TestSkewSafeJoin:
 
         assert_same_rows(joined, rows.join(first, "key", how).join(second, "key", how))
 
-    def test_a_key_with_a_third_of_the_rows_is_shared_out(self, spark):
-        rows = spark.range(30_000).withColumn("key", F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id")))
+    @pytest.mark.parametrize("columns", [["key", "id"], ["key"]], ids=["distinct rows", "copies"])
+    def test_a_key_with_a_third_of_the_rows_is_shared_out(self, spark, columns):
+        key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id"))
+        rows = spark.range(30_000, numPartitions=64).withColumn("key", key).select(*columns)
         lookup = spark.range(30_000).toDF("key")
         sixteen_tasks = {"spark.sql.shuffle.partitions": "16", "spark.sql.adaptive.enabled": "false"}
 
@@ -104,6 +106,11 @@ def test_lost_shuffle_output_changes_no_row_and_no_id(spark, awkward_dir, name):
         assert_same_rows(QUERIES[name](spark, awkward_dir), expected)
 
 
+def test_lost_shuffle_output_changes_no_salted_result(spark, awkward_dir):
+    with as_if_large(spark), losing_shuffle_output(spark):
+        assert_same_rows(QUERIES["publish_staged"](spark, awkward_dir), run_statement("publish_staged", awkward_dir))
+
+
 def test_a_selection_is_filtered_and_pruned_at_the_scans(spark, sample_dir, plan_of):
     plan = plan_of(QUERIES["filtered_country_map"](spark, sample_dir))
 
