@@ -58,13 +58,13 @@ def read_text(spark: SparkSession, location: str) -> str:
         stream.close()
 
 
-def create_text(spark: SparkSession, location: str, text: str) -> None:
+def create_bytes(spark: SparkSession, location: str, content: bytes) -> None:
     """Create a small file that appears whole or not at all. Raises ``FileExistsError`` if the name is taken."""
     file_system, path = _resolve(spark, location)
     draft = path.suffix(f".{uuid.uuid4().hex}.draft")
     stream = file_system.create(draft, False)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
     if file_system.exists(path) or not file_system.rename(draft, path):
@@ -72,6 +72,11 @@ def create_text(spark: SparkSession, location: str, text: str) -> None:
         raise FileExistsError(location)
 
 
+def create_text(spark: SparkSession, location: str, text: str) -> None:
+    """Like :func:`create_bytes`, for UTF-8 text."""
+    create_bytes(spark, location, text.encode())
+
+
 def make_temporary_folder(spark: SparkSession, location: str) -> None:
     """Make a folder that must not exist yet, to be removed when the application ends."""
     file_system, path = _resolve(spark, location)
