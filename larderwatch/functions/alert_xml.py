@@ -32,7 +32,7 @@ def alert_sections(
     The field ``Details`` has the texts of the children of ``Notification/Details``: a struct of the
     ``detail_tags`` or, without those, a map of all that occur. The last of a repeated tag counts. Each of
     ``row_sections`` (section name to child tags) adds an array with a struct per ``row`` element. An empty
-    element gives empty text and an absent one null.
+    element gives empty text and an absent one null. Text within nested tags is kept.
     """
     details_type = T.MapType(TEXT, TEXT) if detail_tags is None else _texts(detail_tags)
     rows_types = {name: T.ArrayType(_texts(tags)) for name, tags in row_sections.items()}
@@ -40,6 +40,9 @@ def alert_sections(
     arrow_type = to_arrow_type(sections_type)
 
     # Nested functions are shipped by value, so executors don't need this package installed.
+    def text_in(element: ElementTree.Element | None) -> str | None:
+        return None if element is None else "".join(element.itertext())
+
     def sections(text: str) -> tuple | None:
         try:
             root = ElementTree.fromstring(text)
@@ -49,9 +52,9 @@ def alert_sections(
         for notification in root.findall("Notification"):
             for section in notification:
                 if section.tag == "Details":
-                    details.update({child.tag: child.text or "" for child in section})
+                    details.update({child.tag: text_in(child) for child in section})
                 elif tags := row_sections.get(section.tag):
-                    rows[section.tag] += [tuple(map(row.findtext, tags)) for row in section.findall("row")]
+                    rows[section.tag] += [tuple(map(text_in, map(row.find, tags))) for row in section.findall("row")]
         chosen = list(details.items()) if detail_tags is None else tuple(map(details.get, detail_tags))
         return (chosen, *rows.values())
 

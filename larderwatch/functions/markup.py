@@ -12,12 +12,8 @@ from pyspark.sql import functions as F
 
 from larderwatch.functions.literals import constant
 
-# Named entities: those of HTML 4, and the later names for ASCII and white space.
-_ENTITIES = {
-    name[:-1]: character
-    for name, character in html5.items()
-    if name.endswith(";") and (name[:-1] in name2codepoint or character.isascii() or character.isspace())
-}
+# All named entities. Spark searches a map from its start, so the common ones of HTML 4 come first.
+_ENTITIES = {name: html5[f"{name};"] for name in (*name2codepoint, *(name.rstrip(";") for name in html5))}
 _ENTITY = r"&#?\w++;"
 
 _QUOTED = "\"[^\"]*+\"|'[^']*+'"

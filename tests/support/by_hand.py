@@ -93,10 +93,13 @@ def _children(parents, tag=None):
     return [element for element in elements if tag in (None, element.tagName)]
 
 
+def _text(node):
+    is_text = node.nodeType in (node.TEXT_NODE, node.CDATA_SECTION_NODE)
+    return node.data if is_text else "".join(map(_text, node.childNodes))
+
+
 def _texts(parents):
-    return {
-        child.tagName: "".join(getattr(node, "data", "") for node in child.childNodes) for child in _children(parents)
-    }
+    return {child.tagName: _text(child) for child in _children(parents)}
 
 
 def _parse(row):

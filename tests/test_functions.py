@@ -1,5 +1,6 @@
 """Column functions at their edges. The broken markup in here is made up for the tests."""
 
+import html
 import math
 import random
 from datetime import date
@@ -194,3 +195,11 @@ def test_the_omnibus_statistic_of_normal_samples_follows_chi_squared():
     assert np.mean(values) == pytest.approx(2, abs=0.06)
     assert np.mean(np.array(values) > 5.991) == pytest.approx(0.05, abs=0.01)
     assert distributions.omnibus(7, 0.1, 3.0) is None
+
+
+def test_every_named_entity_is_decoded(table):
+    entities = [f"&{name}" for name in html.entities.html5 if name.endswith(";")]
+
+    decoded = table("text", zip(entities)).select("text", markup.decode_entities(F.col("text")))
+
+    assert dict(decoded.collect()) == {entity: html.unescape(entity) for entity in entities}
