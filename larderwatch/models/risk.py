@@ -11,6 +11,7 @@ from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.window import WindowSpec
 
 from larderwatch.models.splits import TEST_FROM, split_name
 from larderwatch.operators.joins import skew_safe_join
@@ -26,7 +27,7 @@ HAZARD_FEATURES = ("substance", "hazard_category")
 BASELINE = "baseline"
 # A value's rate is pulled towards the overall rate as if it had this many more, average, alerts.
 PRIOR_ALERTS = 10
-# For the area under the ROC curve, scores are counted in this many equal steps.
+# Scores are ranked within this many equal steps side by side, which has no effect on the result.
 SCORE_STEPS = 10_000
 
 
@@ -83,22 +84,30 @@ def score(model: DataFrame, notifications: DataFrame, hazards: DataFrame) -> Dat
 
 
 def measure_quality(scores: DataFrame) -> DataFrame:
-    """One row for the test alerts: their number, the ``accuracy`` and the area under the ROC curve."""
+    """One row for the test alerts: their number, the ``accuracy`` and the exact area under the ROC curve."""
     is_serious, serious, other = F.col("is_serious"), F.col("serious"), F.col("other")
+
+    def wins(lower_scores: WindowSpec) -> Column:
+        """The pairs in which a row's serious alerts outrank the other alerts of the rows below it."""
+        return serious * (F.sum(other).over(lower_scores) - other)
+
     steps = (
         scores.where(F.col("split_name") == "test")
-        .groupBy(F.floor(F.col("p_serious") * SCORE_STEPS).alias("step"))
+        .groupBy(F.floor(F.col("p_serious") * SCORE_STEPS).alias("step"), "p_serious")
         .agg(
             F.count_if(is_serious).cast("double").alias("serious"),
             F.count_if(~is_serious).cast("double").alias("other"),
             F.count_if(is_serious == (F.col("predicted") == "serious")).alias("right"),
         )
-        .withColumn("outranked", F.sum(other).over(Window.orderBy("step")) - other / 2)
+        .withColumn("wins", wins(Window.partitionBy("step").orderBy("p_serious")) + serious * other / 2)
+        .groupBy("step")
+        .agg(*(F.sum(name).alias(name) for name in ("serious", "other", "right", "wins")))
+        .withColumn("wins", F.col("wins") + wins(Window.orderBy("step")))
     )
     return steps.agg(
         F.zeroifnull(F.sum(serious + other)).cast("bigint").alias("test_rows"),
         F.try_divide(F.sum("right"), F.sum(serious + other)).alias("accuracy"),
-        F.try_divide(F.sum(serious * F.col("outranked")), F.sum(serious) * F.sum(other)).alias("area_under_roc"),
+        F.try_divide(F.sum("wins"), F.sum(serious) * F.sum(other)).alias("area_under_roc"),
     )
 
 
