@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from larderwatch.functions.conversions import finite_number, four_digit_year, without_nan
@@ -31,11 +31,16 @@ class IndicatorTables(NamedTuple):
     tobacco: DataFrame
 
     def with_loose_names(self) -> IndicatorTables:
-        """The tables with country names folded, so that the marts ignore case and trailing spaces."""
+        """The tables with country names folded, so that the marts ignore case and trailing spaces.
+
+        The marts then call a country by the spelling that most of its GDP rows have; of tied ones, the first.
+        """
+        folded = loose_name(F.col("country_name"))
+        spelling = F.mode("country_name", deterministic=True).over(Window.partitionBy(folded))
         reporter = F.concat(loose_name(reporter_name(F.col("notification_from"))), F.lit(" ("))
         return IndicatorTables(
             self.notifications.withColumn("notification_from", reporter),
-            self.gdp.withColumn("country_name", loose_name(F.col("country_name"))),
+            self.gdp.withColumns({"spelling": spelling, "country_name": folded}),
             self.tobacco.withColumn("country", loose_name(F.col("country"))),
         )
 
@@ -59,13 +64,18 @@ def alerts_per_year(notifications: DataFrame) -> DataFrame:
 def _typed_gdp(gdp: DataFrame) -> DataFrame:
     return gdp.select(
         F.col("country_name").alias("country"),
+        F.col("spelling" if "spelling" in gdp.columns else "country_name").alias("spelling"),
         four_digit_year(F.col("gdp_year")).alias("year"),
         finite_number(F.col("gdp_value")).alias("gdp_value"),
     )
 
 
+def _as_spelled() -> Column:
+    return F.col("spelling").alias("country")
+
+
 def _gdp_figures(gdp: DataFrame) -> DataFrame:
-    return _typed_gdp(gdp).groupBy(*_COUNTRY_YEAR, "gdp_value").agg(F.count("*").alias("gdp_rows"))
+    return _typed_gdp(gdp).groupBy(*_COUNTRY_YEAR, "spelling", "gdp_value").agg(F.count("*").alias("gdp_rows"))
 
 
 def _tobacco_sums(tobacco: DataFrame) -> DataFrame:
@@ -87,7 +97,7 @@ def unreadable_gdp(gdp: DataFrame) -> DataFrame:
 def beside_gdp(alert_counts: DataFrame, gdp: DataFrame) -> DataFrame:
     """Counts from :func:`alerts_per_year` beside each distinct GDP value of their country and year."""
     return alert_counts.join(_gdp_figures(gdp), _COUNTRY_YEAR).select(
-        "country", F.col("year").alias("gdp_year"), "gdp_value", F.col("alerts").alias("num_instances")
+        _as_spelled(), F.col("year").alias("gdp_year"), "gdp_value", F.col("alerts").alias("num_instances")
     )
 
 
@@ -103,7 +113,7 @@ def smoking_by_gdp(tobacco: DataFrame, gdp: DataFrame) -> DataFrame:
         smoking.join(_gdp_figures(gdp), _COUNTRY_YEAR)
         .select(
             F.col("year").alias("survey_year"),
-            "country",
+            _as_spelled(),
             "gdp_value",
             F.try_divide("value_sum", "value_count").alias("perc_smoke"),
         )
@@ -124,7 +134,7 @@ def alerts_smoking_gdp(tables: IndicatorTables, by_year: bool = False) -> DataFr
     )
     weight = F.col("alerts").cast("double") * F.col("gdp_rows")
     years = [F.col("year").alias("alert_year")] if by_year else []
-    return joined.groupBy(*years, "country", "gdp_value").agg(
+    return joined.groupBy(*years, _as_spelled(), "gdp_value").agg(
         F.sum("alerts").alias("num_instances"),
         F.try_divide(F.sum(weight * F.col("value_sum")), F.sum(weight * F.col("value_count"))).alias("perc_smoke"),
     )
