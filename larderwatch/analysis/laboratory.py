@@ -1,21 +1,15 @@
-"""What the laboratory findings say: typical levels, substances that come together, and how long results take."""
+"""What the laboratory findings say: typical levels, and how long results take."""
 
 from __future__ import annotations
 
-from datetime import date
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from larderwatch.analysis.findings import hazard_values
-from larderwatch.execution import materialize
 from larderwatch.functions.conversions import measured_level
 from larderwatch.functions.text import is_filled, reporter_name
-from larderwatch.operators.joins import skew_safe_join
 from larderwatch.operators.quantiles import exact_quantiles
+from larderwatch.schemas import PLACEHOLDER_DATE
 
-# What older loads stored for a blank date.
-PLACEHOLDER_DATE = date(1900, 1, 1)
 DELAY_PERCENTILES = {"p50_days": 50, "p90_days": 90, "p99_days": 99}
 
 
@@ -38,51 +32,6 @@ def result_levels(hazards: DataFrame) -> DataFrame:
     return counts.join(levels, key, "left")
 
 
-def substance_pairs(hazards: DataFrame, min_alerts: int = 2) -> DataFrame:
-    """Ordered pairs of substances found together in at least ``min_alerts`` (two or more), with confidence and lift.
-
-    Pairs are formed only where they can matter. Substances rarer than ``min_alerts`` take no part. The alert
-    with the most substances forms no pairs at all: a frequent pair also occurs elsewhere, so that alert is just
-    looked up for the pairs that the others yield. Other large alerts are shared out among tasks.
-    """
-    if min_alerts < 2:
-        raise ValueError("an association needs at least two alerts")
-    items = materialize(hazard_values(hazards, "substance"), "substances")
-    sizes = items.groupBy("reference").count()
-    alert_count, widest = sizes.agg(F.count("*"), F.max_by("reference", "count")).first()
-    in_widest = F.col("reference") == F.lit(widest)
-    frequent = materialize(
-        items.groupBy("substance")
-        .agg(F.count("*").alias("alerts"), F.bool_or(in_widest).alias("in_widest"))
-        .where(F.col("alerts") >= min_alerts),
-        "frequent",
-    )
-    narrower = items.where(~in_widest)
-    paired = skew_safe_join(narrower, frequent, on=["substance"], how="left_semi")
-    both_orders = F.stack(F.lit(2), "substance", "companion", "companion", "substance").alias("substance", "companion")
-    pairs = (
-        skew_safe_join(paired, paired.withColumnRenamed("substance", "companion"), on=["reference"], sized_by=narrower)
-        .where(F.col("substance") < F.col("companion"))
-        .groupBy("substance", "companion")
-        .agg(F.count("*").alias("elsewhere"))
-        .select(both_orders, "elsewhere")
-    )
-    together = F.col("elsewhere") + (F.col("in_widest") & F.col("companion_in_widest")).cast("bigint")
-    confidence = together / F.col("alerts")
-    return (
-        pairs.join(frequent, "substance")
-        .join(frequent.toDF("companion", "companion_alerts", "companion_in_widest"), "companion")
-        .where(together >= min_alerts)
-        .select(
-            "substance",
-            "companion",
-            together.alias("alerts_together"),
-            confidence.alias("confidence"),
-            (confidence * alert_count / F.col("companion_alerts")).alias("lift"),
-        )
-    )
-
-
 def sampling_delays(notifications: DataFrame, hazards: DataFrame) -> DataFrame:
     """Per reporter, its number of ``samples`` and percentiles of the days from sampling to notification.
 

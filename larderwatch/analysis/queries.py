@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from larderwatch.analysis import alert_sketches, dossiers, findings, laboratory, recurrence, routes
+from larderwatch.analysis import alert_sketches, associations, dossiers, findings, laboratory, recurrence, routes
 from larderwatch.execution import scratch_folder
 from larderwatch.sources.landing import write_json_lines
 from larderwatch.sources.store import Overwrite, open_store
@@ -51,7 +51,7 @@ def analytical_result_levels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def substance_associations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Substances that turn up together in the same alerts, as a guide to what else to test for."""
-    return laboratory.substance_pairs(read_table(spark, data_dir, "notification_hazards"))
+    return associations.substance_pairs(read_table(spark, data_dir, "notification_hazards"))
 
 
 def approx_sampling_delay(spark: SparkSession, data_dir: str) -> DataFrame:
