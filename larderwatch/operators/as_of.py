@@ -11,24 +11,23 @@ _SLICE_SECONDS = 3600
 def with_next_event(rows: DataFrame, events: DataFrame, key: str, time: str, event_time: str) -> DataFrame:
     """Add to each row, as ``event_time``, the time of its key's first event at or after the row's ``time``.
 
-    Rows and events are sorted together rather than paired up. That happens within each hour first, after which
-    only an hour's first event can still matter, so a hot key's events never meet in one task.
+    Rows and events are sorted together rather than paired up, and only within each hour. What follows an hour is
+    worked out on one row per hour, so neither the rows nor the events of a hot key meet in one task.
     """
     mixed = rows.withColumn("_is_row", F.lit(True)).unionByName(
         events.select(key, event_time, F.col(event_time).alias(time), F.lit(False).alias("_is_row")),
         allowMissingColumns=True,
     )
+    mixed = mixed.withColumn("_hour", F.floor(F.unix_seconds(time) / _SLICE_SECONDS))
 
-    def from_here_on(*partition):
-        return Window.partitionBy(*partition).orderBy(F.desc(time)).rangeBetween(Window.unboundedPreceding, 0)
+    later_hours = Window.partitionBy(key).orderBy(F.desc("_hour")).rowsBetween(Window.unboundedPreceding, -1)
+    hours = mixed.groupBy(key, "_hour").agg(F.min(event_time).alias("_first"))
+    hours = hours.select(key, "_hour", F.min("_first").over(later_hours).alias("_afterwards"))
 
-    in_hour = from_here_on(key, "_hour")
-    whole_hour = in_hour.rangeBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    rest_of_hour = Window.partitionBy(key, "_hour").orderBy(F.desc(time)).rangeBetween(Window.unboundedPreceding, 0)
     return (
-        mixed.withColumn("_hour", F.floor(F.unix_seconds(time) / _SLICE_SECONDS))
-        .withColumns({event_time: F.min(event_time).over(in_hour), "_first": F.min(event_time).over(whole_hour)})
-        .where(F.col("_is_row") | (F.col(time) == F.col("_first")))
-        .withColumn(event_time, F.min(event_time).over(from_here_on(key)))
+        mixed.withColumn(event_time, F.min(event_time).over(rest_of_hour))
         .where("_is_row")
-        .select(*rows.columns, event_time)
+        .join(hours, [key, "_hour"], "left")
+        .select(*rows.columns, F.coalesce(event_time, "_afterwards").alias(event_time))
     )
