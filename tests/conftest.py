@@ -35,6 +35,8 @@ def spark():
 @pytest.fixture(scope="session")
 def sample_dir():
     """The supplied tables, at a size that is enough to train the models."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("Set TEST_DATA_DIR to the folder that holds the sample data folders, such as sf0.01.", 2)
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
