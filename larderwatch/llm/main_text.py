@@ -4,7 +4,8 @@ The first pass classifies each block by itself, from its length, stop-word densi
 say too little for that. In the second pass they inherit from their nearest decided neighbours.
 
 Markup counts as far as a page has any. Menus, adverts, comments and the like are bad whatever they read like. The
-edges of a marked article stand in for good neighbours, so that an article of only short blocks isn't lost.
+edges of a marked article, also those around an advert within it, stand in for good neighbours, so that an article
+of only short blocks isn't lost.
 """
 
 from __future__ import annotations
@@ -68,7 +69,7 @@ def classify(block: Block, rules: BlockRules = DEFAULT_RULES) -> Label:
     """The first pass."""
     in_article = block.region is Region.ARTICLE
     max_link_density = rules.max_article_link_density if in_article else rules.max_link_density
-    if block.region is Region.FURNITURE or block.link_density > max_link_density:
+    if block.region in (Region.FORM, Region.FURNITURE) or block.link_density > max_link_density:
         return Label.UNCLEAR if in_article and block.is_heading else Label.BAD
     if not in_article and len(block.text) < rules.long_chars and "©" in block.text:
         return Label.BAD

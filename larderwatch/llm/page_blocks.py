@@ -26,7 +26,7 @@ _BLOCKS = _HEADINGS | _names(
 _VOID = _names("area base br col embed hr img input link meta param source track wbr")
 _RAW_TEXT = ("iframe", "noembed", "noframes", "noscript", "script", "style", "textarea", "title")
 _UNSEEN = _names("audio button canvas datalist object select svg template video")
-_FURNITURE = _names("aside dialog footer form menu nav")
+_FURNITURE = _names("aside dialog footer menu nav")
 # Elements whose end tag may be left out, and the start tags that end them.
 _ENDED_BY = {
     "p": _BLOCKS,
@@ -64,6 +64,7 @@ class Region(Enum):
 
     UNMARKED = "unmarked"
     ARTICLE = "article"
+    FORM = "form"
     FURNITURE = "furniture"
     UNSEEN = "unseen"
 
@@ -102,6 +103,9 @@ def _region(tag: str, attributes: dict[str, str], outer: Region) -> Region:
     is_page_header = outer is not Region.ARTICLE and (tag == "header" or "header" in words)
     if outer is Region.FURNITURE or tag in _FURNITURE or is_page_header or words & _FURNITURE_WORDS:
         return Region.FURNITURE
+    # Some sites wrap the whole page in a form, so an article element within one is still an article.
+    if tag == "form" or outer is Region.FORM and tag != "article":
+        return Region.FORM
     return Region.ARTICLE if tag == "article" or words & _ARTICLE_WORDS else outer
 
 
