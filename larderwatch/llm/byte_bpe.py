@@ -61,9 +61,9 @@ def _chunk_boundaries(texts: DataFrame, chunk_chars: int, overlap_chars: int) ->
     def split(chunks: pa.Array) -> pa.Array:
         return pa.array(map(sure_boundaries, chunks.to_pylist()), pa.list_(pa.int32()))
 
-    chunks = texts.select("digest", bodies.alias("bodies"))
+    numbered = F.posexplode(F.transform("bodies", with_overlap)).alias("number", "text")
     # This shuffle both spreads the chunks of one text and drops those of its copies.
-    chunks = chunks.select("digest", F.posexplode(F.transform("bodies", with_overlap)).alias("number", "text")).distinct()
+    chunks = texts.withColumn("bodies", bodies).select("digest", numbered).distinct()
     found = chunks.withColumn("found", frames.map_texts(split, "array<int>"))
     placed = F.transform("found", lambda boundary: boundary + F.col("number") * chunk_chars).alias("boundaries")
     ordered = F.sort_array(F.collect_list(F.struct("number", placed)))

@@ -45,7 +45,8 @@ def _held_out(fold: int, n_folds: int) -> Column:
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's word figures, whether it is too short or repetitive, and whether it survives line cleaning."""
     docs = _documents(spark, data_dir)
-    cleaned = line_quality.clean_lines(line_quality.with_text_figures(docs), boilerplate=line_quality.common_lines(docs))
+    boilerplate = line_quality.common_lines(docs)
+    cleaned = line_quality.clean_lines(line_quality.with_text_figures(docs), boilerplate=boilerplate)
     n_words = F.col("n_words")
     base_failed = (n_words < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * n_words)
     return cleaned.select(
@@ -140,7 +141,8 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     pages = read_corpus_table(spark, data_dir, "pages")
     cleaned = line_quality.clean_lines(main_text.extract_main_text(pages))
     labelled = cleaned.select("url", F.when(F.col("html").isNotNull(), ~F.col("kept")).alias("is_bad"))
-    judged = url_templates.judge_urls(pages.select("page_id", "url"), url_templates.learn_templates(labelled), URL_RULES)
+    templates = url_templates.learn_templates(labelled)
+    judged = url_templates.judge_urls(pages.select("page_id", "url"), templates, URL_RULES)
     return judged.select("page_id", "host", "path", "rule", "verdict", "template", "purity")
 
 

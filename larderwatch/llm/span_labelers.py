@@ -42,7 +42,9 @@ _NOT_IN_NAMES = _words(
 _TITLES = _words("dr dra frau herr madame miss mme monsieur mr mrs ms prof señor señora sr sra")
 _MAIL_DOMAINS = _words("at au be br ca ch cn co com de edu es eu fr gov in info io it jp mx net nl org ru uk us")
 _IBAN_COUNTRIES = _words("at be ch cz de dk es fi fr gb gr hu ie it lu nl no pl pt ro se")
-_STREET_WORDS = _words("allee ave avenida avenue blvd boulevard calle drive lane platz rd road rue st street straße weg")
+_STREET_WORDS = _words(
+    "allee ave avenida avenue blvd boulevard calle drive lane platz rd road rue st street straße weg"
+)
 # How the keys of well-known services, and the numbers of the large card networks, begin.
 _KEY_PREFIXES = ("AKIA", "AIza", "ghp_", "gho_", "sk-", "sk_live_", "xoxb-", "xoxp-")
 _CARD_PREFIXES = ("34", "35", "36", "37", "4", "51", "52", "53", "54", "55", "6011", "62", "65")
