@@ -15,7 +15,18 @@ from pyspark.sql import functions as F
 from larderwatch.catalog import ready_made_queries
 from larderwatch.functions.conversions import iso_date
 from larderwatch.models import gdp_regression
-from larderwatch.plans import backfill, download, lifecycle, loads, outside_sync, publishing, staging
+from larderwatch.plans import (
+    backfill,
+    download,
+    lifecycle,
+    loads,
+    outside_sync,
+    publishing,
+    reconciling,
+    refresh,
+    repair,
+    staging,
+)
 from larderwatch.plans.merge import MergeRules
 from larderwatch.reports import dashboard, facts, indicator_files, indicators
 from larderwatch.schemas import ALERT_TABLES
@@ -24,7 +35,7 @@ from larderwatch.sources.database import Database
 from larderwatch.sources.landing import Feed
 from larderwatch.sources.portal import Portal
 from larderwatch.sources.store import ConcurrentChange, MissingTable, Store
-from larderwatch.sources.tables import read_published, read_staged, read_table, table_path
+from larderwatch.sources.tables import read_staged, read_table, table_path
 from larderwatch.streaming import live_totals, loading, monitors
 
 Command = Callable[[SparkSession, Namespace], DataFrame | None]
@@ -43,6 +54,8 @@ _STREAMS = {
 _ARGUMENTS = {
     "store": dict(help="location of the store that the job works on"),
     "data": dict(help="a store, or a folder with NAME.parquet per table"),
+    "old": dict(help="the store or data folder in use"),
+    "new": dict(help="the store or data folder that is to take its place"),
     "landing": dict(help="folder in which the input lands"),
     "min_date": dict(type=iso_date, help="YYYY-MM-DD"),
     "max_date": dict(type=iso_date, help="YYYY-MM-DD"),
@@ -67,6 +80,9 @@ _ARGUMENTS = {
     "--whole-calendar": dict(action="store_true", help="also cover December and the last days of each month"),
     "--start-row": dict(type=int, default=1, help="the list entry to start at"),
     "--connections": dict(type=int, default=8, help="requests under way at once"),
+    "--lists": dict(nargs="+", default=Portal.lists, help="the names that {list} in the listing address stands for"),
+    "--end-of-list": dict(default=Portal.end_of_list, help="regular expression for what a page beyond the last says"),
+    "--multi-line": dict(action="store_true", help="fields may hold line breaks; files then can't be split"),
     "--dimension": dict(choices=dashboard.DIMENSIONS, default="country"),
     "--years": dict(nargs=2, type=int, metavar=("AFTER", "THROUGH")),
     "--category": dict(default=dashboard.ALL),
@@ -80,6 +96,9 @@ _ARGUMENTS = {
     "--save": dict(help="write the result as Parquet into this new folder instead of showing it"),
 }
 
+_PORTAL = ("listing_url", "document_url", "--lists", "--end-of-list", "--connections")
+_REFUSALS = (publishing.PublishRefused, download.IncompleteCrawl, ConcurrentChange, MissingTable, ValueError)
+
 _COMMANDS: dict[str, tuple[Command, Sequence[str]]] = {}
 
 
@@ -109,13 +128,26 @@ def _import(spark: SparkSession, args: Namespace) -> None:
 def _clear(spark: SparkSession, args: Namespace) -> None:
     """Empty or remove the staging and published tables."""
     lifecycle.clear_tables(args.store, args.action)
+    if left := args.store.unused_folders():
+        print("These folders of earlier runs are no longer used, and are yours to remove:", *left, sep="\n")
+
 
+def _portal(args: Namespace) -> Portal:
+    return Portal(args.listing_url, args.document_url, args.lists, args.end_of_list, connections=args.connections)
 
-@_command("download", "landing", "listing_url", "document_url", "min_date", "max_date", "--start-row", "--connections")
+
+@_command("download", "landing", *_PORTAL, "min_date", "max_date", "--start-row")
 def _download(spark: SparkSession, args: Namespace) -> None:
     """Download listing pages and alert documents from a portal."""
-    portal = Portal(args.listing_url, args.document_url, connections=args.connections)
-    download.download(spark, portal, args.landing, args.min_date, args.max_date, args.start_row)
+    download.download(spark, _portal(args), args.landing, args.min_date, args.max_date, args.start_row)
+
+
+@_command("refresh", "store", "landing", *_PORTAL, "--today", "--strict")
+def _refresh(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Download, stage and publish the alerts that a portal has listed since the newest published one."""
+    today, rules = args.today or date.today(), MergeRules(strict=args.strict)
+    fates = refresh.refresh(args.store, _portal(args), args.landing, today, rules).fates()
+    return fates.groupBy("outcome", "cause").count()
 
 
 @_command("stage", "store", "landing", "--keep")
@@ -130,6 +162,12 @@ def _publish(spark: SparkSession, args: Namespace) -> None:
     publishing.publish_staged(args.store, MergeRules(strict=args.strict), args.batches)
 
 
+@_command("prune", "store")
+def _prune(spark: SparkSession, args: Namespace) -> None:
+    """Take the batches that have been published out of staging."""
+    lifecycle.prune_staging(args.store)
+
+
 @_command("load-latest", "store", "landing", "--today", "--strict", "--new-only")
 def _load_latest(spark: SparkSession, args: Namespace) -> None:
     """Stage and publish the alerts listed since the newest published one."""
@@ -154,10 +192,22 @@ def _backfill(spark: SparkSession, args: Namespace) -> DataFrame:
 
 @_command("rebuild", "store", "landing")
 def _rebuild(spark: SparkSession, args: Namespace) -> None:
-    """Replace everything in a store by the documents in a folder of JSON lines."""
+    """Replace the staging and published tables by the documents in a folder of JSON lines."""
     loads.rebuild(args.store, args.landing)
 
 
+@_command("repair", "store")
+def _repair(spark: SparkSession, args: Namespace) -> None:
+    """Take orphans, placeholder dates and repeated child rows out of the published tables."""
+    repair.repair_store(args.store)
+
+
+@_command("reconcile", "store", "old", "new")
+def _reconcile(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Compare two stores alert by alert, and write the verdicts and the differing rows to a third."""
+    return reconciling.reconcile(args.old, args.new, args.store).read(reconciling.VERDICTS).groupBy("verdict").count()
+
+
 @_command("sync", "data", "--strict")
 def _sync(spark: SparkSession, args: Namespace) -> None:
     """Merge staging into the SQL database named by LARDERWATCH_JDBC_URL, _USER and _PASSWORD."""
@@ -173,17 +223,26 @@ def _facts(spark: SparkSession, args: Namespace) -> None:
     update(args.store.snapshot())
 
 
+def _selection(args: Namespace) -> dashboard.Selection:
+    return dashboard.Selection(args.dimension, args.years, args.category, args.hazard, args.country)
+
+
+@_command("drilldown", "store", "--dimension", "--years", "--category", "--hazard", "--country", "--save")
+def _drilldown(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Show every panel for one selection from the stored facts, with ranks and the figures of the box plot."""
+    return dashboard.drill_down(args.store, _selection(args))
+
+
 @_command("dashboard", "store", "data", "--dimension", "--years", "--category", "--hazard", "--country")
 def _dashboard(spark: SparkSession, args: Namespace) -> None:
     """Write the data of every dashboard panel for one selection."""
-    selection = dashboard.Selection(args.dimension, args.years, args.category, args.hazard, args.country)
-    dashboard.refresh_dashboard(read_published(spark, args.data), args.store, selection)
+    dashboard.refresh_dashboard(args.data, args.store, _selection(args))
 
 
-@_command("load-indicators", "store", "gdp_folder", "tobacco_folder")
+@_command("load-indicators", "store", "gdp_folder", "tobacco_folder", "--multi-line")
 def _load_indicators(spark: SparkSession, args: Namespace) -> None:
     """Load GDP and youth tobacco figures from CSV files."""
-    indicator_files.load_indicator_files(args.store, args.gdp_folder, args.tobacco_folder)
+    indicator_files.load_indicator_files(args.store, args.gdp_folder, args.tobacco_folder, args.multi_line)
 
 
 def _indicator_tables(spark: SparkSession, args: Namespace) -> indicators.IndicatorTables:
@@ -239,7 +298,7 @@ def _history(spark: SparkSession, args: Namespace) -> DataFrame:
 
 @_command("compact", "store")
 def _compact(spark: SparkSession, args: Namespace) -> None:
-    """Rewrite the tables that have had rows replaced, to make reading them cheaper."""
+    """Rewrite the tables that appends have scattered over many small folders."""
     args.store.compact()
 
 
@@ -284,7 +343,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("larderwatch").setLevel(logging.INFO)
     try:
         _run(build_session(), args)
-    except (publishing.PublishRefused, ConcurrentChange, MissingTable, ValueError) as refusal:
+    except _REFUSALS as refusal:
         print(f"larderwatch: {refusal}", file=sys.stderr)
         return 1
     return 0

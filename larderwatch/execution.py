@@ -66,10 +66,10 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         folders.remove_all()
 
 
-def write_counted(rows: DataFrame, folder: str) -> int:
+def write_counted(rows: DataFrame, folder: str, partition_by: Sequence[str] | None = None) -> int:
     """Write Parquet into a folder that doesn't exist yet and return the row count, taken in the same pass."""
     written = Observation()
-    rows.observe(written, F.count("*").alias("rows")).write.parquet(folder)
+    rows.observe(written, F.count("*").alias("rows")).write.parquet(folder, partitionBy=partition_by)
     return written.get["rows"]
 
 

@@ -82,28 +82,34 @@ def _flagged_country(row: Column) -> Column:
 
 
 def parse_documents(
-    documents: DataFrame, children: Sequence[str] = tuple(CHILD_SECTIONS), keep: Keep = "tail"
+    documents: DataFrame,
+    children: Sequence[str] = tuple(CHILD_SECTIONS),
+    keep: Keep = "tail",
+    further_reason: Column | None = None,
 ) -> DataFrame:
     """Parse each download once into one nested row.
 
     The row has ``fetch_id``, the upper-cased ``reference``, ``fetched_at``, the notification fields as text,
     and an array for each of ``children`` ("hazards", "countries"). A download that can't be loaded has a
     ``reason`` and keeps its ``xml_text``; both are null otherwise. ``keep`` says which side of an over-long
-    detail text survives.
+    detail text survives. ``further_reason`` can reject more documents by their parsed fields.
     """
     xml_text, sections = F.col("xml_text"), F.col("sections")
     wanted = {CHILD_SECTIONS[kind]: ROW_TAGS[CHILD_SECTIONS[kind]] for kind in children}
     as_child = {"hazards": _hazard, "countries": _flagged_country}
     parsed = documents.withColumn("sections", alert_sections(xml_text, DETAIL_TAGS, wanted))
-    return parsed.withColumn("reason", rejection_reason(xml_text, sections)).select(
+    cleaned = parsed.select(
         "fetch_id",
         F.upper("reference").alias("reference"),
         "fetched_at",
-        "reason",
-        F.when(F.col("reason").isNotNull(), xml_text).alias("xml_text"),
+        rejection_reason(xml_text, sections).alias("reason"),
+        xml_text,
         *_notification_fields(sections["Details"], keep),
         *(F.transform(sections[CHILD_SECTIONS[kind]], as_child[kind]).alias(kind) for kind in children),
     )
+    if further_reason is not None:
+        cleaned = cleaned.withColumn("reason", F.coalesce("reason", further_reason))
+    return cleaned.withColumn("xml_text", F.when(F.col("reason").isNotNull(), xml_text))
 
 
 def accepted(parsed: DataFrame) -> DataFrame:

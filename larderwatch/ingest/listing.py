@@ -64,12 +64,10 @@ def seek_dates(pages: DataFrame) -> DataFrame:
     )
 
 
-def place_pages(pages: DataFrame) -> DataFrame:
+def place_pages(pages: DataFrame, *further: Column) -> DataFrame:
     """Where each page stands in its crawl and in time, at a tiny fraction of the size of its HTML."""
-    html = F.col("html")
-    return pages.select(
-        "page_id", "crawl_id", "start_row", html.isNotNull().alias("fetched"), seek_date(html).alias("seek_date")
-    )
+    fetched, placed = F.isnotnull("html").alias("fetched"), seek_date(F.col("html")).alias("seek_date")
+    return pages.select("page_id", "crawl_id", "start_row", fetched, placed, *further)
 
 
 def unusable_pages(places: DataFrame) -> DataFrame:
@@ -85,20 +83,20 @@ def pages_in_windows(places: DataFrame, windows: Sequence[DateWindow]) -> DataFr
     first ``start_row`` placed on or before ``min_date``, which it still takes. That stop is a plain minimum
     per crawl and window, so no task has to walk a crawl. ``places`` is read twice: materialize it first.
     """
-    bounds = [window._asdict() for window in windows if window.max_date > window.min_date]
-    all_windows = constant(bounds, "array<struct<min_date: date, max_date: date>>")
-    candidates = places.select("*", F.inline(all_windows)).where(F.col("seek_date") <= F.col("max_date"))
-    walk = ["crawl_id", "min_date", "max_date"]
-    old_enough = candidates.where(F.col("seek_date") <= F.col("min_date"))
-    stops = old_enough.groupBy(*walk).agg(F.min("start_row").alias("stop"))
-    reached = F.col("stop").isNull() | (F.col("start_row") <= F.col("stop"))
-    return skew_safe_join(candidates, stops, on=walk, how="left").where(reached).drop("stop")
-
-
-def references_on(taken: DataFrame, pages: DataFrame) -> DataFrame:
-    """Each row of ``taken`` once per ``reference`` that its page links to. Other pages aren't searched for links."""
-    with_html = taken.join(pages.select("page_id", "html"), "page_id")
-    return with_html.select(*taken.columns, F.explode(linked_references(F.col("html"))).alias("reference"))
+    windows = [window for window in windows if window.max_date > window.min_date]
+    bounds = constant([window._asdict() for window in windows], "array<struct<min_date: date, max_date: date>>")
+    if not windows:
+        return places.select("*", F.inline(bounds))
+    stops = ", ".join(f"min(start_row) FILTER (WHERE seek_date <= DATE '{window.min_date}')" for window in windows)
+    walks = places.groupBy("crawl_id").agg(F.expr(f"array({stops})").alias("stops"))
+
+    def takes_page(window: Column, number: Column) -> Column:
+        stop = F.coalesce(F.get("stops", number), "start_row")
+        return (F.col("seek_date") <= window["max_date"]) & (F.col("start_row") <= stop)
+
+    candidates = places.where(F.col("seek_date") <= max(window.max_date for window in windows))
+    walked = skew_safe_join(candidates, walks, on=["crawl_id"])
+    return walked.select(*places.columns, F.inline(F.filter(bounds, takes_page)))
 
 
 def unpublished_references(pages: DataFrame, verdicts: DataFrame, notifications: DataFrame) -> DataFrame:

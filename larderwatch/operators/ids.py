@@ -2,20 +2,43 @@
 
 from __future__ import annotations
 
+from itertools import accumulate
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from larderwatch.execution import materialize
+from larderwatch.functions.literals import constant
+
 # Ids are handed out in this many independent lanes: lane k owns every id that is k modulo LANES.
 LANES = 1 << 16
 # Equal rows are numbered in blocks of at most this many, so that a heavily repeated row spreads over lanes.
 BLOCK_ROWS = 1 << 12
-# Stored ids from here up are stepped around rather than continued, which leaves room to count.
+# Where ids only have to be unique, stored ones from here up are stepped around, which leaves room to count.
 ID_CEILING = 1 << 62
+MAX_ID = (1 << 63) - 1
+# ``monotonically_increasing_id`` has a row's place within its partition in this many low bits.
+_PLACE_BITS = 33
+
 
+def top_id(column: str) -> Column:
+    """An aggregate for the greatest id that new ones have to lie above; 0 if there is none."""
+    return F.greatest(F.max(F.when(F.col(column) < ID_CEILING, F.col(column))), F.lit(0))
 
-def next_free_id(rows: DataFrame, column: str) -> Column:
-    """A scalar subquery for the first id above those that ``rows`` use."""
-    return rows.where(F.col(column) < ID_CEILING).agg(F.greatest(F.max(column), F.lit(0)) + 1).scalar()
+
+def with_serial_numbers(rows: DataFrame, column: str, first: int) -> DataFrame:
+    """Number rows in their order from ``first`` on, without gaps. Raises ``OverflowError`` if there is no room.
+
+    The rows are materialized with their places in their partitions, and only the partitions' sizes are fetched.
+    """
+    placed = materialize(rows.withColumn(column, F.monotonically_increasing_id()), "numbered")
+    partition = F.shiftright(column, _PLACE_BITS).cast("int")
+    sizes = dict(placed.groupBy(partition).count().collect())
+    *starts, end = accumulate((sizes.get(number, 0) for number in range(max(sizes, default=-1) + 1)), initial=first)
+    if end - 1 > MAX_ID:
+        raise OverflowError(f"there is no room for {end - first} more values of {column} from {first} on")
+    start = F.get(constant(starts, "array<bigint>"), partition)
+    return placed.withColumn(column, start + F.col(column) % (1 << _PLACE_BITS))
 
 
 def with_new_ids(rows: DataFrame, column: str, first_id: Column, distinct: bool = False) -> DataFrame:

@@ -4,22 +4,19 @@ from __future__ import annotations
 
 import calendar
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from larderwatch.execution import materialize, small_frame
-from larderwatch.ingest.documents import accepted, rejected
 from larderwatch.ingest.listing import DateWindow
 from larderwatch.operators.groups import count_by
-from larderwatch.operators.joins import skew_safe_join
 from larderwatch.plans import staging
-from larderwatch.plans.choosing import PageIndex, choose_documents
+from larderwatch.plans.choosing import LandingIndex, PageIndex, links_on
 from larderwatch.plans.lifecycle import BACKFILLED_WINDOWS, STORE_SCHEMAS
-from larderwatch.schemas import BIGINT, DATE, LANDED_TABLES, STAGED_TABLES, schema
+from larderwatch.schemas import BIGINT, DATE, STAGED_TABLES, schema
 from larderwatch.sources.store import Append, Snapshot, Store
-from larderwatch.sources.tables import read_tables
 
 _BOUNDS = {"min_date": DATE, "max_date": DATE}
 _COUNTS = ("pages_taken", "references_listed", "documents_used", "notification_rows", "hazard_rows", "country_rows")
@@ -29,45 +26,37 @@ _PROGRESS_SCHEMA = schema(batch_id=BIGINT, **_BOUNDS, **dict.fromkeys(_COUNTS, B
 def month_windows(newest_year: int, years: int, whole_calendar: bool = False) -> list[DateWindow]:
     """One window per month, newest first.
 
-    By default these are January to November, from day 1 to day 30 (28 in February). As pages are taken
-    whole, that misses only the pages placed in the gaps; ``whole_calendar`` closes the gaps.
+    By default these are January to November, from day 1 to day 30 (28 in February). That misses the pages placed
+    in the gaps, and all but the first of those placed on a month's first day, where a load stops. With
+    ``whole_calendar``, each window starts on the day that the one before it ends on, so no page is missed.
     """
 
-    def last_day(year: int, month: int) -> int:
+    def window(year: int, month: int) -> DateWindow:
+        first = date(year, month, 1)
         if whole_calendar:
-            return calendar.monthrange(year, month)[1]
-        return 28 if month == 2 else 30
+            return DateWindow(first - timedelta(days=1), first.replace(day=calendar.monthrange(year, month)[1]))
+        return DateWindow(first, first.replace(day=28 if month == 2 else 30))
 
-    return [
-        DateWindow(date(year, month, 1), date(year, month, last_day(year, month)))
-        for year in range(newest_year, newest_year - years, -1)
-        for month in range(12 if whole_calendar else 11, 0, -1)
-    ]
+    months = range(12 if whole_calendar else 11, 0, -1)
+    return [window(year, month) for year in range(newest_year, newest_year - years, -1) for month in months]
 
 
 def _stage_windows(snapshot: Snapshot, landing: str, windows: Sequence[DateWindow], per_commit: int) -> Snapshot:
-    """Stage each window as a batch of its own. Pages and documents are read and parsed once for all of them."""
+    """Stage each window as a batch of its own. Pages and documents are chosen once for all of them."""
     first_id = staging.next_batch_id(snapshot)
     numbered = [{"batch_id": batch_id, **window._asdict()} for batch_id, window in enumerate(windows, first_id)]
     batches = small_frame(snapshot.spark, numbered, schema(batch_id=BIGINT, **_BOUNDS))
 
-    landed_pages, downloads = read_tables(snapshot.spark, landing, *LANDED_TABLES)
-    index = PageIndex(landed_pages)
-    taken = index.take(windows)
-    pages, links = taken.join(batches, list(_BOUNDS)), index.links(taken).join(batches, list(_BOUNDS))
-    listed = materialize(links.select("batch_id", "reference").distinct(), "listed")
-    documents = choose_documents(downloads, listed)
-    used = materialize(listed.join(accepted(documents), "reference"), "used")
-    # A rejected download is quarantined once, with the first batch that lists its reference.
-    first_batches = listed.groupBy("reference").agg(F.min("batch_id").alias("batch_id"))
-    rejects = skew_safe_join(rejected(documents), first_batches, on=["reference"])
+    index = LandingIndex(snapshot, landing)
+    pages = materialize(index.pages.take(windows).join(batches, list(_BOUNDS)), "taken")
+    listed = materialize(links_on(pages).select("batch_id", "reference").distinct(), "listed")
+    used = materialize(listed.join(index.newest_documents(listed.select("reference")), "reference"), "used")
 
     for first in range(first_id, first_id + len(windows), per_commit):
         last = min(first + per_commit, first_id + len(windows)) - 1
         in_commit = F.col("batch_id").between(first, last)
-        unusable = rejects.where(in_commit)
-        quarantine = staging.quarantine_once(snapshot, staging.QUARANTINED_DOCUMENTS, unusable, "fetch_id")
-        snapshot = staging.stage(snapshot, used.where(in_commit), last, [quarantine])
+        indexing = index.writes(first) if first == first_id else ()
+        snapshot = staging.stage(snapshot, used.where(in_commit), last, indexing)
         counts = count_by(["batch_id"], dict(zip(_COUNTS, (pages, listed, used, *staging.just_staged(snapshot)))))
         progress = batches.join(counts, "batch_id", "left").where(in_commit).fillna(0)
         snapshot = snapshot.write(Append(BACKFILLED_WINDOWS, progress))
@@ -99,10 +88,10 @@ def backfill(
 
 def missed_references(pages: DataFrame, newest_year: int, years: int) -> DataFrame:
     """The references that a backfill lists only with ``whole_calendar``, each with its latest page's ``seek_date``."""
-    index = PageIndex(pages)
+    index = PageIndex.of(pages)
 
     def listed(whole_calendar: bool) -> DataFrame:
-        links = index.links(index.take(month_windows(newest_year, years, whole_calendar)))
+        links = links_on(index.take(month_windows(newest_year, years, whole_calendar)))
         return links.groupBy("reference").agg(F.max("seek_date").alias("seek_date"))
 
     return listed(whole_calendar=True).join(listed(whole_calendar=False), "reference", "left_anti")

@@ -1,40 +1,132 @@
-"""Choosing what a job loads: pages by their dates, references by those pages, and a download for each reference."""
+"""Choosing what a job loads: pages by their dates, references by those pages, and a download for each reference.
+
+A store remembers what it has made of each landed file: the place and links of every page, and the newest loadable
+document of every reference. So HTML and XML are read once, by the first job that meets their file, and a load costs
+what has newly landed and what it lists, not what has ever been downloaded.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from larderwatch.execution import materialize, use_all_cores
+from larderwatch.execution import concurrently, materialize, small_frame, use_all_cores
 from larderwatch.ingest import listing
-from larderwatch.ingest.documents import newest_and_rejected, parse_documents
-from larderwatch.operators.joins import skew_safe_join
+from larderwatch.ingest.documents import accepted, newest_and_rejected, newest_per_reference, parse_documents, rejected
+from larderwatch.operators.groups import count_by
+from larderwatch.plans import staging
+from larderwatch.schemas import BIGINT, LANDED_TABLES, SCHEMAS, TEXT, schema
+from larderwatch.sources import files
+from larderwatch.sources.partitions import BY_REFERENCE, partitions_of
+from larderwatch.sources.store import Append, Overwrite, Snapshot, Write
+from larderwatch.sources.tables import table_path
+
+INDEXED_PAGES = "indexed_pages"
+INDEXED_DOCUMENTS = "indexed_documents"
+# The tables that list the files behind each of those two.
+INDEXED_FILES = {table: f"indexed_files_of_{table}" for table in LANDED_TABLES}
+
+_FILE = schema(path=TEXT, length=BIGINT, modified_micros=BIGINT)
 
 
+@dataclass(frozen=True)
 class PageIndex:
-    """Listing pages whose places in time have been worked out once, so that pages can be chosen without their HTML."""
+    """Listing pages reduced to their places in time and their ``references``, so that they can be chosen cheaply."""
 
-    def __init__(self, pages: DataFrame):
-        self._pages = pages
-        self._places = materialize(listing.place_pages(use_all_cores(pages)), "places")
+    entries: DataFrame
+
+    @classmethod
+    def of(cls, pages: DataFrame) -> PageIndex:
+        """Read each page's HTML once."""
+        references = F.array_distinct(listing.linked_references(F.col("html"))).alias("references")
+        return cls(materialize(listing.place_pages(use_all_cores(pages), references), "pages"))
 
     def unusable(self) -> DataFrame:
         """The pages that can't be placed in time, each with its reason."""
-        return listing.unusable_pages(self._places)
+        return listing.unusable_pages(self.entries)
 
     def take(self, windows: Sequence[listing.DateWindow]) -> DataFrame:
-        """The pages that each window's load reads, materialized."""
-        return materialize(listing.pages_in_windows(self._places, windows), "taken")
+        """The pages that each window's load reads."""
+        return listing.pages_in_windows(self.entries, windows)
+
+
+def links_on(taken: DataFrame) -> DataFrame:
+    """Each of the taken pages once per ``reference`` that it links to."""
+    return taken.withColumn("reference", F.explode("references")).drop("references")
+
+
+class _Arrivals:
+    """The files of a landing table that a store hasn't indexed. A file is known by its path, length and time.
+
+    Files are meant to be added only. If an indexed one has changed or gone, the index is void and all count as new.
+    """
+
+    def __init__(self, snapshot: Snapshot, landing: str, table: str):
+        spark, self._table = snapshot.spark, INDEXED_FILES[table]
+        listed = spark.read.load(files.literally(table_path(landing, table)), "binaryFile", recursiveFileLookup=True)
+        listed = listed.select("path", "length", F.unix_micros("modificationTime")).toDF(*_FILE.names)
+        self.extends_index = self._table in snapshot
+        if self.extends_index:
+            both = count_by(_FILE.names, {"listed": listed, "indexed": snapshot.read(self._table)})
+            differing = both.where(F.col("listed") != F.col("indexed")).collect()
+            self.extends_index = not any(file.indexed for file in differing)
+        self.files = [file.asDict() for file in (differing if self.extends_index else listed.collect())]
+        self.rows = spark.read.schema(SCHEMAS[table]).parquet(*(files.literally(file["path"]) for file in self.files))
+
+    def writes(self, index: str, entries: DataFrame, partition_by: str | None = None) -> list[Write]:
+        """What records that these files have become the given entries of an index."""
+        if self.extends_index and not self.files:
+            return []
+        write = Append if self.extends_index else Overwrite
+        noted = small_frame(entries.sparkSession, self.files, _FILE).coalesce(1)
+        return [write(self._table, noted), write(index, entries, partition_by=partition_by)]
+
+
+class LandingIndex:
+    """A store's index of a landing folder, with what has arrived since. Nothing is stored until a job commits."""
+
+    def __init__(self, snapshot: Snapshot, landing: str):
+        self._snapshot = snapshot
+
+        def read_pages() -> None:
+            self._page_files = _Arrivals(snapshot, landing, "listing_pages")
+            self._new_pages = PageIndex.of(self._page_files.rows)
+
+        def read_downloads() -> None:
+            self._download_files = _Arrivals(snapshot, landing, "alert_documents")
+            parsed = parse_documents(use_all_cores(self._download_files.rows))
+            self._new_documents = materialize(newest_and_rejected(parsed), "documents")
+
+        concurrently(snapshot.spark, [read_pages, read_downloads])
+
+    @property
+    def has_arrivals(self) -> bool:
+        """Whether the folder differs from what the store has indexed."""
+        return any(found.files or not found.extends_index for found in (self._page_files, self._download_files))
 
-    def links(self, taken: DataFrame) -> DataFrame:
-        """Each of the taken pages once per ``reference`` that it links to."""
-        return listing.references_on(taken, self._pages)
+    @property
+    def pages(self) -> PageIndex:
+        """All landed pages."""
+        if not self._page_files.extends_index:
+            return self._new_pages
+        return PageIndex(self._new_pages.entries.union(self._snapshot.read(INDEXED_PAGES)))
 
+    def newest_documents(self, listed: DataFrame) -> DataFrame:
+        """The newest loadable document, parsed, of each listed ``reference`` that has one."""
+        documents = accepted(self._new_documents)
+        if not self._download_files.extends_index:
+            return documents.join(listed, "reference", "left_semi")
+        earlier = self._snapshot.read(INDEXED_DOCUMENTS, partitions_of(listed, BY_REFERENCE))
+        return newest_per_reference(documents.union(earlier).join(listed, "reference", "left_semi"))
 
-def choose_documents(downloads: DataFrame, listed: DataFrame) -> DataFrame:
-    """Parse the downloads of the listed references only, and materialize the newest loadable and the rejected."""
-    downloads = use_all_cores(downloads).withColumn("reference", F.upper("reference"))
-    wanted = skew_safe_join(downloads, listed.select("reference"), on=["reference"], how="left_semi")
-    return materialize(newest_and_rejected(parse_documents(wanted)), "documents")
+    def writes(self, batch_id: int) -> list[Write]:
+        """What brings the stored index up to date, and quarantines the unusable arrivals under the given batch."""
+        unusable = self._new_pages.unusable(), rejected(self._new_documents)
+        return [
+            *self._page_files.writes(INDEXED_PAGES, self._new_pages.entries),
+            *self._download_files.writes(INDEXED_DOCUMENTS, accepted(self._new_documents), BY_REFERENCE),
+            *staging.quarantine_once(self._snapshot, batch_id, *unusable),
+        ]

@@ -4,15 +4,18 @@ from __future__ import annotations
 
 import logging
 from datetime import date
+from http import HTTPStatus
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larderwatch.functions.conversions import iso_date
+from larderwatch.functions.literals import constant
 from larderwatch.ingest import listing
 from larderwatch.operators.groups import union_all
-from larderwatch.plans.choosing import PageIndex
+from larderwatch.operators.ids import with_serial_numbers
+from larderwatch.plans.choosing import PageIndex, links_on
 from larderwatch.schemas import SCHEMAS
 from larderwatch.sources import files
 from larderwatch.sources.portal import Portal
@@ -20,15 +23,27 @@ from larderwatch.sources.tables import read_table, table_path
 
 log = logging.getLogger(__name__)
 
-# After this many pages in a row without dates, the list has ended or the portal is down.
-END_OF_LIST_PAGES = 16
+# The landing table with the address, time and cause of every request that delivered nothing.
+FAILED_REQUESTS = "failed_requests"
+FIRST_WAVE_PAGES = 16
+# After this many pages in a row without a date, the portal is taken to be down, and the crawl fails.
+MAX_SILENT_PAGES = 256
+
+
+class IncompleteCrawl(RuntimeError):
+    """A list led neither to the date that was asked for nor to its end. No page or document was landed."""
+
+
+class ListGone(IncompleteCrawl):
+    """The portal says that a page of a list doesn't exist, so the list's address is no longer right."""
 
 
 class Crawl(NamedTuple):
-    """The requests of one crawl with their answers. Those that failed have an ``error`` and no text."""
+    """The requests of one crawl with their answers, and the ``index`` of its pages. Failed ones have a ``cause``."""
 
     pages: DataFrame
     documents: DataFrame
+    index: PageIndex
 
 
 def _next_id(spark: SparkSession, landing: str, table: str, column: str) -> int:
@@ -37,55 +52,81 @@ def _next_id(spark: SparkSession, landing: str, table: str, column: str) -> int:
     return read_table(spark, landing, table).agg(F.zeroifnull(F.max(column))).first()[0] + 1
 
 
-def _walk_list(spark: SparkSession, portal: Portal, min_date: date, start_row: int) -> DataFrame:
-    """Fetch pages, numbered by ``place`` from 0, until one is old enough or the list ends.
-
-    How far to go shows only in the pages themselves, so they are fetched in parallel waves of doubling size.
-    """
-    waves, first, end = [], 0, END_OF_LIST_PAGES
-    while True:
-        places = spark.range(first, end).toDF("place")
-        waves.append(portal.fetch_pages(places.withColumn("start_row", start_row + F.col("place") * portal.page_rows)))
-        placed = waves[-1].select("place", listing.seek_date(F.col("html")).alias("seek_date"))
-        dated_place = F.when(F.col("seek_date").isNotNull(), F.col("place"))
-        oldest, last_dated = placed.agg(F.min("seek_date"), F.max(dated_place)).first()
-        if oldest is None or oldest <= min_date or last_dated < end - END_OF_LIST_PAGES:
-            return union_all(waves)
-        first, end = end, 2 * end
+def _record_failures(responses: DataFrame, landing: str, table: str) -> None:
+    counts = dict(responses.groupBy("cause").count().collect())
+    if causes := {cause: count for cause, count in counts.items() if cause}:
+        log.warning("%d of %d requests for %s failed: %s", sum(causes.values()), sum(counts.values()), table, causes)
+        failed = responses.dropna(subset="cause").select("url", "fetched_at", "http_status", "cause", "error")
+        failed.withColumn("table_name", F.lit(table)).write.mode("append").parquet(table_path(landing, FAILED_REQUESTS))
 
 
 def _land(responses: DataFrame, landing: str, table: str) -> None:
     responses.to(SCHEMAS[table]).write.mode("append").parquet(table_path(landing, table))
-    requests, failures, example = responses.agg(F.count("*"), F.count("error"), F.min("error")).first()
-    if failures:
-        log.warning("%d of %d requests for %s failed, for example with %s", failures, requests, table, example)
+
+
+def _walk_lists(spark: SparkSession, portal: Portal, landing: str, min_date: date, start_row: int) -> DataFrame:
+    """Fetch each list's pages, numbered by ``place`` from 0, up to the first that is old enough, or to its end.
+
+    How far to go shows only in the pages themselves, so they are fetched in parallel waves of doubling size. A page
+    that failed or has no date says nothing about those behind it, and never ends a list.
+    """
+    place, seek_date = F.col("place"), F.col("seek_date")
+    is_beyond_end = seek_date.isNull() & F.col("html").rlike(portal.end_of_list)
+    landmarks = [
+        F.min(F.when(seek_date <= min_date, place).when(is_beyond_end, place - 1)),
+        F.min(F.when(F.col("http_status") == HTTPStatus.NOT_FOUND.value, place)),
+        F.max(F.when(seek_date.isNotNull(), place)),
+    ]
+    waves, first, end, stops, fault = [], 0, FIRST_WAVE_PAGES, {}, None
+    silent_from = dict.fromkeys(portal.lists, 0)
+    while not waves or not fault and len(stops) < len(silent_from):
+        unfinished = constant([name for name in silent_from if name not in stops], "array<string>")
+        requests = spark.range(first, end, numPartitions=1).toDF("place").withColumn("list", F.explode(unfinished))
+        waves.append(portal.fetch_pages(requests.withColumn("start_row", start_row + place * portal.page_rows)))
+        placed = waves[-1].withColumn("seek_date", listing.seek_date(F.col("html")))
+        for name, stop, missing, last_dated in placed.groupBy("list").agg(*landmarks).collect():
+            silent_from[name] = silent_from[name] if last_dated is None else last_dated + 1
+            if missing is not None and (stop is None or missing <= stop):
+                fault = ListGone(f"page {missing + 1} of the list '{name}' was not found")
+            elif stop is not None:
+                stops[name] = stop
+            elif end - silent_from[name] >= MAX_SILENT_PAGES:
+                fault = IncompleteCrawl(f"the list '{name}' has no usable page from {silent_from[name] + 1} to {end}")
+        first, end = end, 2 * end
+
+    last_place = F.coalesce(F.try_element_at(constant(stops, "map<string, bigint>"), "list"), place)
+    pages = union_all(waves).where(place <= last_place)
+    _record_failures(pages, landing, "listing_pages")
+    if fault:
+        raise fault
+    return pages
 
 
 def download_documents(portal: Portal, landing: str, wanted: DataFrame) -> DataFrame:
     """Fetch each distinct ``reference``, say of a download or retry queue, and append it to ``alert_documents``."""
-    documents = portal.fetch_documents(wanted.select("reference").distinct())
-    fetch_id = _next_id(wanted.sparkSession, landing, "alert_documents", "fetch_id") + F.monotonically_increasing_id()
-    _land(documents.withColumn("fetch_id", fetch_id), landing, "alert_documents")
+    first_id = _next_id(wanted.sparkSession, landing, "alert_documents", "fetch_id")
+    documents = with_serial_numbers(portal.fetch_documents(wanted.select("reference").distinct()), "fetch_id", first_id)
+    _record_failures(documents, landing, "alert_documents")
+    _land(documents, landing, "alert_documents")
     return documents
 
 
 def download(
     spark: SparkSession, portal: Portal, landing: str, min_date: str | date, max_date: str | date, start_row: int = 1
 ) -> Crawl:
-    """Walk the list from ``start_row`` back to ``min_date``, and fetch each alert that a load of those dates reads.
+    """Walk each list from ``start_row`` back to ``min_date``, and fetch each alert that a load of those dates reads.
 
-    Every request is appended to ``listing_pages`` or ``alert_documents`` in the data folder ``landing``. A failed
-    one is logged and lands without text, and the crawl goes on.
+    Every request is appended to ``listing_pages`` or ``alert_documents`` in the data folder ``landing``, each list
+    as a crawl of its own. One that still fails after its retries lands without text and is recorded with its cause
+    in ``failed_requests``, and the crawl goes on. Raises :class:`IncompleteCrawl` if a list can't be followed.
     """
     window = listing.DateWindow(iso_date(min_date), iso_date(max_date))
-    pages = _walk_list(spark, portal, window.min_date, start_row).withColumns(
-        {
-            "page_id": _next_id(spark, landing, "listing_pages", "page_id") + F.col("place"),
-            "crawl_id": F.lit(_next_id(spark, landing, "listing_pages", "crawl_id")),
-        }
-    )
-    index = PageIndex(pages)
+    first_crawl, first_page = (_next_id(spark, landing, "listing_pages", name) for name in ("crawl_id", "page_id"))
+    list_no = F.array_position(constant(list(portal.lists), "array<string>"), F.col("list")) - 1
+    ids = {"crawl_id": first_crawl + list_no, "page_id": first_page + F.col("place") * len(portal.lists) + list_no}
+    pages = _walk_lists(spark, portal, landing, window.min_date, start_row).withColumns(ids).drop("place")
+    index = PageIndex.of(pages)
     # Documents land first, so that a load running meanwhile never finds a page whose alerts are still to come.
-    documents = download_documents(portal, landing, index.links(index.take([window])))
+    documents = download_documents(portal, landing, links_on(index.take([window])))
     _land(pages, landing, "listing_pages")
-    return Crawl(pages.drop("place"), documents)
+    return Crawl(pages, documents, index)

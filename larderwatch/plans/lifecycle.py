@@ -3,15 +3,19 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from larderwatch.execution import small_frame
+from larderwatch.operators.groups import union_all
 from larderwatch.schemas import ALERT_TABLES, BIGINT, PUBLISHED_TABLES, SCHEMAS, STAGED_TABLES, TEXT, Alerts, schema
-from larderwatch.sources.store import Append, Snapshot, Store, open_store
+from larderwatch.sources import files
+from larderwatch.sources.partitions import BY_REFERENCE
+from larderwatch.sources.store import Append, Overwrite, Snapshot, Store, open_store
 from larderwatch.sources.tables import table_path
 
 log = logging.getLogger(__name__)
@@ -22,8 +26,15 @@ BOOKKEEPING_COLUMNS = ("stage_id", "batch_id", "fetch_id")
 # Tables in which jobs note what they have already put into the six. Clearing those empties these too.
 BACKFILLED_WINDOWS = "backfilled_windows"
 DOCUMENTS_IN_FORCE = "documents_in_force"
-# The mark with the last version in which the six were imported or cleared, a change that no publish log shows.
+# The marks with the last version that published anything, and the last that changed the six in a way that no
+# publish log shows.
+LAST_PUBLISH = "last_publish"
 LAST_RESET = "last_reset"
+# Marks that spare jobs a look through the tables: the ids that staging has used, the staged batches that have been
+# published, and the greatest id in each partition of the child tables. They hold until rows are imported or cleared.
+STAGING_IDS = "staging_ids"
+PUBLISHED_BATCHES = "published_batches"
+TOP_IDS = "top_ids"
 
 # In a store, a staged row also names the download that it came from.
 STORE_SCHEMAS = {
@@ -32,9 +43,9 @@ STORE_SCHEMAS = {
 }
 
 
-def published(snapshot: Snapshot) -> Alerts:
-    """The three published tables, all from the same state of the store."""
-    return Alerts(*map(snapshot.read, PUBLISHED_TABLES))
+def published(snapshot: Snapshot, partitions: Collection[str] | None = None) -> Alerts:
+    """The three published tables, or at least their given partitions, all from the same state of the store."""
+    return Alerts(*(snapshot.read(table, partitions) for table in PUBLISHED_TABLES))
 
 
 def staged(snapshot: Snapshot, batch_ids: Sequence[int] | None = None) -> Alerts:
@@ -43,6 +54,29 @@ def staged(snapshot: Snapshot, batch_ids: Sequence[int] | None = None) -> Alerts
     return Alerts(*(snapshot.read(table).where(wanted) for table in STAGED_TABLES))
 
 
+def batches_in(rows: Alerts) -> list[int]:
+    """The ids of the batches that staged rows belong to, in rising order."""
+    return sorted(row.batch_id for row in union_all(table.select("batch_id") for table in rows).distinct().collect())
+
+
+def staging_ids(snapshot: Snapshot) -> dict:
+    """The greatest ``batch_id`` and ``stage_id`` ever used. Staging is searched only if it was filled from outside."""
+    used = {"batch_id": 0, "stage_id": 0, "known": False} | snapshot.marks.get(STAGING_IDS, {})
+    if not used["known"] and any(map(snapshot.count, STAGED_TABLES)):
+        rows = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), staged(snapshot))
+        found = rows.agg(*(F.zeroifnull(F.max(name)).alias(name) for name in ("batch_id", "stage_id"))).first()
+        used |= {name: max(used[name], value) for name, value in found.asDict().items()}
+    return used | {"known": True}
+
+
+def reset(snapshot: Snapshot, tables: Sequence[str] = ALERT_TABLES) -> Snapshot:
+    """Note that the given tables have been filled or emptied wholesale, so that what was known of them is void."""
+    snapshot = snapshot.unmark(TOP_IDS).mark(LAST_RESET, snapshot.version + 1)
+    if set(tables).isdisjoint(STAGED_TABLES):
+        return snapshot
+    return snapshot.unmark(PUBLISHED_BATCHES).mark(STAGING_IDS, snapshot.marks.get(STAGING_IDS, {}) | {"known": False})
+
+
 def create_tables(store: Store) -> Snapshot:
     """Create those of the six tables that are missing. If none is, nothing is committed."""
     before = store.snapshot()
@@ -54,19 +88,20 @@ def create_tables(store: Store) -> Snapshot:
 def import_tables(store: Store, data_dir: str, tables: Sequence[str] = ALERT_TABLES, link: bool = False) -> Snapshot:
     """Bring tables from a data folder into a store where they are missing or empty.
 
-    With ``link`` the copy is shallow: the store reads the folder's files in place and keeps only its own
-    changes, so those files must stay where they are. Either way they are never changed.
+    With ``link`` the copy is shallow: the store reads the folder's files in place until a job first takes rows out
+    of a table, so those files must stay where they are. Either way they are never changed.
     """
     before = store.snapshot().create({table: STORE_SCHEMAS[table] for table in tables})
     if filled := [table for table in tables if before.count(table)]:
         raise ValueError(f"{store.location} already has rows in {', '.join(filled)}")
     paths = {table: table_path(data_dir, table) for table in tables}
-    if link:
-        after = before.link(paths)
-    else:
-        sources = {table: store.spark.read.schema(STORE_SCHEMAS[table]).parquet(paths[table]) for table in tables}
-        after = before.write(*(Append(table, rows) for table, rows in sources.items()))
-    return after.mark(LAST_RESET, before.version + 1).commit("import tables", audit=tables)
+
+    def copy(table: str) -> Append:
+        rows = store.spark.read.schema(STORE_SCHEMAS[table]).parquet(files.literally(paths[table]))
+        return Append(table, rows, partition_by=BY_REFERENCE if table in PUBLISHED_TABLES else None)
+
+    after = before.link(paths) if link else before.write(*map(copy, tables))
+    return reset(after, tables).commit("import tables", audit=tables)
 
 
 def rehearsal_store(spark: SparkSession, data_dir: str, tables: Sequence[str], link: bool = True) -> Store:
@@ -79,7 +114,8 @@ def rehearsal_store(spark: SparkSession, data_dir: str, tables: Sequence[str], l
 def clear_tables(store: Store, action: str = "all") -> Snapshot:
     """Empty the six tables ("truncate"), remove them ("delete") or do both ("all"). Missing ones are no error.
 
-    All six change in one commit, so no reader sees child rows without their notifications.
+    All six change in one commit, so no reader sees child rows without their notifications. A removed table can't
+    be read through older versions of the store either.
     """
     if action not in CLEAR_ACTIONS:
         raise ValueError(f"action must be one of {', '.join(CLEAR_ACTIONS)}, not {action!r}")
@@ -90,12 +126,25 @@ def clear_tables(store: Store, action: str = "all") -> Snapshot:
         after = after.drop(ALERT_TABLES)
     if after == before:
         return before
-    after = after.truncate([BACKFILLED_WINDOWS, DOCUMENTS_IN_FORCE]).mark(LAST_RESET, before.version + 1)
+    after = reset(after.truncate([BACKFILLED_WINDOWS, DOCUMENTS_IN_FORCE]))
     after = after.commit(f"clear tables: {action}", audit=ALERT_TABLES)
     release_folders(before, after)
     return after
 
 
+def prune_staging(store: Store) -> Snapshot:
+    """Take the published batches out of all three staging tables in one commit, so that none is merged again.
+
+    Every publish records the batches that it covered. If none of those is still staged, nothing is committed.
+    """
+    before = store.snapshot()
+    if not (batch_ids := before.marks.get(PUBLISHED_BATCHES)):
+        return before
+    unpublished = (rows.where(~F.col("batch_id").isin(batch_ids)) for rows in staged(before))
+    after = before.mark(STAGING_IDS, staging_ids(before)).write(*map(Overwrite, STAGED_TABLES, unpublished))
+    return after.unmark(PUBLISHED_BATCHES).commit("prune staging", audit=ALERT_TABLES)
+
+
 def release_folders(before: Snapshot, after: Snapshot) -> None:
     """Remove the folders that only ``before`` used, as far as this run wrote them. Older ones are just reported."""
     left = [folder for folder in before.folders() - after.folders() if not after.store.own_folders.remove(folder)]

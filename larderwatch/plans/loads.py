@@ -6,31 +6,32 @@ running it again is all the recovery there is to do.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, replace
+from collections.abc import Sequence
+from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from larderwatch.execution import materialize, materialize_counted, use_all_cores
 from larderwatch.functions.conversions import iso_date
-from larderwatch.ingest.documents import accepted, newest_and_rejected, parse_documents, rejected
+from larderwatch.ingest.documents import DOWNLOAD_ORDER, accepted, newest_and_rejected, rejected
 from larderwatch.ingest.listing import DateWindow
 from larderwatch.operators.joins import narrowed
 from larderwatch.plans import lifecycle, staging
-from larderwatch.plans.choosing import PageIndex, choose_documents
+from larderwatch.plans.choosing import LandingIndex, links_on
+from larderwatch.plans.lifecycle import BACKFILLED_WINDOWS, DOCUMENTS_IN_FORCE
 from larderwatch.plans.merge import DEFAULT_RULES, MergeRules
 from larderwatch.plans.publishing import Publication, publish, with_child_counts
-from larderwatch.schemas import ALERT_TABLES, BIGINT, LANDED_TABLES, TEXT, Alerts, schema
-from larderwatch.sources import files
+from larderwatch.schemas import ALERT_TABLES, BIGINT, TEXT, Alerts, schema
 from larderwatch.sources.landing import read_json_lines
-from larderwatch.sources.store import Append, Snapshot, Store
-from larderwatch.sources.tables import read_tables, table_path
+from larderwatch.sources.partitions import BY_REFERENCE, partitions_of
+from larderwatch.sources.store import Append, Overwrite, Snapshot, Store, Write
 
 LISTED_REFERENCES = "listed_references"
 LAST_LOAD = "last_load"
 
-_LOAD_SCHEMAS = {**lifecycle.STORE_SCHEMAS, LISTED_REFERENCES: schema(batch_id=BIGINT, reference=TEXT, fetch_id=BIGINT)}
+LOAD_SCHEMAS = {**lifecycle.STORE_SCHEMAS, LISTED_REFERENCES: schema(batch_id=BIGINT, reference=TEXT, fetch_id=BIGINT)}
 
 
 @dataclass(frozen=True)
@@ -43,7 +44,8 @@ class Load(Publication):
         """Each listed reference with the ``fetch_id`` used, its ``outcome`` and what the store now holds for it."""
         listed = self.after.last_written(LISTED_REFERENCES).where(F.col("batch_id") == self.batch_id).drop("batch_id")
         unmerged = F.when(F.col("fetch_id").isNull(), "no_document").otherwise("refused")
-        stored = Alerts(*(narrowed(rows, listed, "reference") for rows in lifecycle.published(self.after)))
+        nearby = lifecycle.published(self.after, partitions_of(listed, BY_REFERENCE))
+        stored = Alerts(*(narrowed(rows, listed, "reference") for rows in nearby))
         fates = (
             listed.join(self.outcomes(), "reference", "left")
             .join(stored.notifications.select("reference", "last_update"), "reference", "left")
@@ -62,53 +64,47 @@ class _Request:
     rules: MergeRules
     new_only: bool
 
-    def fingerprint(self, spark: SparkSession) -> str:
-        """Equal for two runs if they ask for the same and nothing has landed in between."""
-        sizes = [files.total_bytes(spark, table_path(self.landing, table)) for table in LANDED_TABLES]
-        return f"{self} over {sizes} bytes"
 
+def high_water_mark(snapshot: Snapshot) -> date | None:
+    """The latest published ``notification_date``, if there is any."""
+    return snapshot.read("notifications").agg(F.max("notification_date")).first()[0]
 
-def _stage_listed(before: Snapshot, pages: PageIndex, listed: DataFrame, downloads: DataFrame) -> Snapshot:
-    """Stage the listed references' documents as one batch, and note what was listed and what was unusable."""
-    batch_id = staging.next_batch_id(before)
-    documents = staging.in_batch(choose_documents(downloads, listed), batch_id)
-    used = listed.join(accepted(documents).select("reference", "fetch_id"), "reference", "left")
-    unusable_pages = staging.in_batch(pages.unusable(), batch_id)
-    notes = [
-        Append(LISTED_REFERENCES, staging.in_batch(used, batch_id)),
-        staging.quarantine_once(before, staging.QUARANTINED_PAGES, unusable_pages, "page_id"),
-        staging.quarantine_once(before, staging.QUARANTINED_DOCUMENTS, rejected(documents), "fetch_id"),
-    ]
-    return staging.stage(before, accepted(documents), batch_id, notes)
+
+def stage_and_publish(
+    before: Snapshot, batch_id: int, listed: DataFrame, documents: DataFrame, also: Sequence[Write], rules: MergeRules
+) -> Snapshot:
+    """Stage and publish accepted documents as one batch, noting each ``listed`` reference, without committing."""
+    used = listed.select("reference").join(documents.select("reference", "fetch_id"), "reference", "left")
+    noted = Append(LISTED_REFERENCES, staging.in_batch(used, batch_id))
+    staged = staging.stage(before, staging.in_batch(documents, batch_id), batch_id, [noted, *also])
+    return publish(staged, staging.just_staged(staged), [batch_id], rules)
 
 
 def _load(store: Store, request: _Request) -> Load:
-    before = store.snapshot().create(_LOAD_SCHEMAS)
-    fingerprint = request.fingerprint(store.spark)
-    if before.marks.get(LAST_LOAD) == {"request": fingerprint, "version": before.version}:
+    before = store.snapshot().create(LOAD_SCHEMAS)
+    index, batch_id = LandingIndex(before, request.landing), staging.next_batch_id(before)
+    if before.marks.get(LAST_LOAD) == {"request": str(request), "version": before.version} and not index.has_arrivals:
         # The newest commit is this very load's: it was stopped only after it had done its work.
-        return Load(store.snapshot(before.version - 1).create(_LOAD_SCHEMAS), before, before.marks[staging.LAST_BATCH])
+        return Load(store.snapshot(before.version - 1).create(LOAD_SCHEMAS), before, batch_id - 1)
 
-    notifications = before.read("notifications")
-    min_date = request.min_date or notifications.agg(F.max("notification_date")).first()[0]
+    min_date = request.min_date or high_water_mark(before)
     if min_date is None or min_date >= request.max_date:
         return Load(before, before)
-    landed_pages, downloads = read_tables(store.spark, request.landing, *LANDED_TABLES)
-    pages = PageIndex(landed_pages)
-    references = pages.links(pages.take([DateWindow(min_date, request.max_date)])).select("reference").distinct()
+    references = links_on(index.pages.take([DateWindow(min_date, request.max_date)])).select("reference").distinct()
     if request.new_only:
-        references = references.join(notifications, "reference", "left_anti")
+        stored = before.read("notifications", partitions_of(references, BY_REFERENCE))
+        references = references.join(stored, "reference", "left_anti")
     listed, listed_count = materialize_counted(references, "listed")
     if not listed_count:
         return Load(before, before)
 
-    staged = _stage_listed(before, pages, listed, downloads)
+    documents = materialize(index.newest_documents(listed), "used")
     after = (
-        publish(staged, staging.just_staged(staged), request.rules)
-        .mark(LAST_LOAD, {"request": fingerprint, "version": before.version + 1})
+        stage_and_publish(before, batch_id, listed, documents, index.writes(batch_id), request.rules)
+        .mark(LAST_LOAD, {"request": str(request), "version": before.version + 1})
         .commit(f"load {min_date} to {request.max_date}", audit=ALERT_TABLES)
     )
-    return Load(before, after, after.marks[staging.LAST_BATCH])
+    return Load(before, after, batch_id)
 
 
 def load_latest(
@@ -138,18 +134,20 @@ def load_between(
 
 
 def rebuild(store: Store, landing_folder: str) -> Snapshot:
-    """Replace everything in the store by the newest usable download of each alert in a JSON-lines folder.
+    """Replace the six tables by the newest usable download of each alert in a JSON-lines folder.
 
-    The old tables stay readable until the new ones have passed their checks.
+    The old tables stay readable until the new ones have passed their checks. Everything else in the store, such as
+    indicators, models and the progress of streams, is left as it is.
     """
     old = store.snapshot()
-    empty = replace(old, tables={}, marks={}).create(lifecycle.STORE_SCHEMAS)
+    empty = lifecycle.reset(old.drop(ALERT_TABLES).truncate([BACKFILLED_WINDOWS])).create(lifecycle.STORE_SCHEMAS)
     batch_id = staging.next_batch_id(empty)
-    downloads = use_all_cores(read_json_lines(store.spark, landing_folder, "alert_documents"))
-    parsed = staging.reject_unpublishable(parse_documents(downloads))
+    parsed = staging.parse_publishable(use_all_cores(read_json_lines(store.spark, landing_folder, "alert_documents")))
     documents = staging.in_batch(materialize(newest_and_rejected(parsed), "documents"), batch_id)
-    quarantine = Append(staging.QUARANTINED_DOCUMENTS, rejected(documents))
-    staged = staging.stage(empty, accepted(documents), batch_id, [quarantine])
-    rebuilt = publish(staged, staging.just_staged(staged)).commit("rebuild", audit=ALERT_TABLES)
+    notes = [Append(staging.QUARANTINED_DOCUMENTS, rejected(documents))]
+    if DOCUMENTS_IN_FORCE in old:
+        notes.append(Overwrite(DOCUMENTS_IN_FORCE, accepted(documents).select("reference", *DOWNLOAD_ORDER)))
+    staged = staging.stage(empty, accepted(documents), batch_id, notes)
+    rebuilt = publish(staged, staging.just_staged(staged), [batch_id]).commit("rebuild", audit=ALERT_TABLES)
     lifecycle.release_folders(old, rebuilt)
     return rebuilt

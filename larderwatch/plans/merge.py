@@ -6,7 +6,6 @@ A merge is first planned per reference, by aggregation alone. All further steps
 from __future__ import annotations
 
 from dataclasses import dataclass
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +13,7 @@ from pyspark.sql import functions as F
 from larderwatch.functions.conversions import day_month_year
 from larderwatch.functions.text import is_valid_reference
 from larderwatch.operators.groups import count_by, top_per_key, union_all
-from larderwatch.operators.ids import next_free_id, with_new_ids
+from larderwatch.operators.ids import with_new_ids
 from larderwatch.operators.joins import narrowed, skew_safe_join
 from larderwatch.plans.quality import quarantine_rows
 from larderwatch.schemas import DISTRIBUTION, HAZARD_FIELDS, NOTIFICATION_FIELDS, ORIGIN, PRIMARY_KEYS, Alerts
@@ -45,13 +44,6 @@ class MergeRules:
 DEFAULT_RULES = MergeRules()
 
 
-class TableChange(NamedTuple):
-    """The rows that a merge adds to a published table, and the primary keys of the stored rows that it removes."""
-
-    added: DataFrame
-    removed: DataFrame
-
-
 def _read_date(name: str) -> Column:
     return day_month_year(F.col(name), DATE_SEPARATORS[name])
 
@@ -110,34 +102,32 @@ def _orphans(plan: DataFrame) -> DataFrame:
     return plan.where(F.col("outcome") == "orphan").select("reference")
 
 
-def _notification_change(plan: DataFrame, staged: DataFrame) -> TableChange:
-    winning_ids = plan.select(F.col("winner_stage_id").alias("stage_id"))
-    winners = mergeable_notifications(staged).join(winning_ids, "stage_id", "left_semi")
-    overwritten = plan.where(F.col("outcome") == "updated").select("reference")
-    return TableChange(winners.select("reference", *NOTIFICATION_FIELDS), overwritten)
+def replaced_references(table: str, plan: DataFrame, rules: MergeRules) -> DataFrame:
+    """The references whose stored rows a merge takes out of a published table: those with staged rows for it."""
+    if table == "notifications":
+        return plan.where(F.col("outcome") == "updated").select("reference")
+    is_replaced = F.col("hazard_rows" if table == "notification_hazards" else "country_rows") > 0
+    if rules.whole_alerts:
+        is_replaced |= F.col("notification_rows") > 0
+    return plan.where(is_replaced).select("reference")
 
 
-def table_change(table: str, plan: DataFrame, staged: Alerts, stored: DataFrame, rules: MergeRules) -> TableChange:
-    """How a merge changes one published table, whose present rows are ``stored``. ``plan`` is read several times.
+def added_rows(table: str, plan: DataFrame, staged: Alerts, rules: MergeRules, top_id: int = 0) -> DataFrame:
+    """The rows that a merge adds to a published table. Child rows get new ids above ``top_id``.
 
-    A reference with staged rows in a child table has its stored rows there replaced. Added rows get new ids.
+    If that is the greatest id of the rows that stay, not of all stored ones, a repeated merge gives the same ids.
     """
     if table == "notifications":
-        return _notification_change(plan, staged.notifications)
+        winning_ids = plan.select(F.col("winner_stage_id").alias("stage_id"))
+        winners = mergeable_notifications(staged.notifications).join(winning_ids, "stage_id", "left_semi")
+        return winners.select("reference", *NOTIFICATION_FIELDS)
     if table == "notification_hazards":
-        rows, count, distinct = publishable_hazards(staged.hazards), "hazard_rows", rules.distinct_hazards
+        rows, distinct = publishable_hazards(staged.hazards), rules.distinct_hazards
     else:
-        rows, count, distinct = publishable_countries(staged.countries), "country_rows", rules.distinct_countries
-
-    key, is_replaced = PRIMARY_KEYS[table], F.col(count) > 0
-    if rules.whole_alerts:
-        is_replaced |= F.col("notification_rows") > 0
-    replaced = plan.where(is_replaced).select("reference", F.lit(True).alias("is_replaced"))
-    old = skew_safe_join(stored.select("reference", key), replaced, on=["reference"], how="left")
-    # Counting on from the rows that stay, not from all stored ones, gives a repeated publish the same ids.
-    numbered = with_new_ids(rows, key, next_free_id(old.where(F.isnull("is_replaced")), key), distinct)
+        rows, distinct = publishable_countries(staged.countries), rules.distinct_countries
+    numbered = with_new_ids(rows, PRIMARY_KEYS[table], F.lit(top_id + 1).cast("bigint"), distinct)
     added = skew_safe_join(numbered, _orphans(plan), on=["reference"], how="left_anti", sized_by=rows)
-    return TableChange(added.select(*numbered.columns), old.where("is_replaced").select(key))
+    return added.select(*numbered.columns)
 
 
 def problem_rows(plan: DataFrame, staged: Alerts) -> DataFrame:

@@ -14,12 +14,13 @@ from pyspark.sql import functions as F
 
 from larderwatch.execution import materialize, scratch_folder, small_frame, use_all_cores
 from larderwatch.functions.text import fit_width
-from larderwatch.plans import backfill, lifecycle, loads, merge, publishing, quality, staging
+from larderwatch.operators.groups import count_by, union_all
+from larderwatch.plans import backfill, lifecycle, loads, merge, publishing, quality, reconciling, repair, staging
 from larderwatch.plans.lifecycle import published, rehearsal_store
 from larderwatch.plans.publishing import with_child_counts
-from larderwatch.schemas import ALERT_TABLES, BIGINT, BOOLEAN, PUBLISHED_TABLES, TEXT, schema
+from larderwatch.schemas import ALERT_TABLES, BIGINT, BOOLEAN, PUBLISHED_TABLES, STAGED_TABLES, TEXT, schema
 from larderwatch.sources.landing import write_json_lines
-from larderwatch.sources.store import Overwrite, open_store
+from larderwatch.sources.store import Overwrite, Snapshot, open_store
 from larderwatch.sources.tables import read_published, read_staged, read_table, read_tables
 
 # Field widths of the fixed-width export.
@@ -63,7 +64,7 @@ def clear_tables(
 def stage_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage every landed download into empty staging, and count each document's staged and refused rows."""
     after = staging.stage_documents(open_store(spark), read_table(spark, data_dir, "alert_documents"))
-    return staging.rows_per_document(after, after.marks[staging.LAST_BATCH])
+    return staging.rows_per_document(after, staging.next_batch_id(after) - 1)
 
 
 def publish_staged(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,14 +118,55 @@ def backfill_gaps(spark: SparkSession, data_dir: str, newest_year: int = 2006, y
     return backfill.missed_references(read_table(spark, data_dir, "listing_pages"), newest_year, years)
 
 
-def rebuild_from_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land the downloads as JSON lines, build a store from those alone, and list its notifications."""
+def _rebuilt(spark: SparkSession, data_dir: str) -> Snapshot:
     landing = scratch_folder(spark, "landing")
     write_json_lines(use_all_cores(read_table(spark, data_dir, "alert_documents")), landing)
-    rebuilt = published(loads.rebuild(open_store(spark), landing))
+    return loads.rebuild(open_store(spark), landing)
+
+
+def rebuild_from_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land the downloads as JSON lines, build a store from those alone, and list its notifications."""
+    rebuilt = published(_rebuilt(spark, data_dir))
     return with_child_counts(rebuilt.notifications, rebuilt)
 
 
+def reconcile_stores(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Compare the published tables with a store that is rebuilt from the downloads, alert by alert."""
+    new = _rebuilt(spark, data_dir).store.location
+    return reconciling.reconcile(data_dir, new, open_store(spark, output)).read(reconciling.VERDICTS)
+
+
+def repair_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remove orphans, placeholder dates and repeated child rows, and tell for each reference what that came to."""
+    return repair.repair_store(rehearsal_store(spark, data_dir, PUBLISHED_TABLES)).effects()
+
+
+def _rows_around(before: Snapshot, after: Snapshot) -> DataFrame:
+    """The rows in two states of a store: of each staging table by batch, and of each published table in all."""
+
+    def by_batch(snapshot: Snapshot) -> DataFrame:
+        rows = union_all(snapshot.read(table).select(F.lit(table), "batch_id") for table in STAGED_TABLES)
+        return rows.toDF("table_name", "batch_id")
+
+    staged = count_by(["table_name", "batch_id"], {"rows_before": by_batch(before), "rows_after": by_batch(after)})
+    totals = [
+        {"table_name": table, "rows_before": before.count(table), "rows_after": after.count(table)}
+        for table in PUBLISHED_TABLES
+    ]
+    return staged.union(small_frame(before.spark, totals, staged.schema.toNullable()))
+
+
+def prune_staging(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish and prune all batches but the first and last, then those two, and count the rows around each pruning."""
+    store = rehearsal_store(spark, data_dir, ALERT_TABLES)
+    reports = []
+    for number, batch_ids in enumerate([lifecycle.batches_in(lifecycle.staged(store.snapshot()))[1:-1], None], 1):
+        before = publishing.publish_staged(store, batch_ids=batch_ids).after
+        counts = _rows_around(before, lifecycle.prune_staging(store))
+        reports.append(counts.select(F.lit(number).alias("round_no"), "*"))
+    return union_all(reports)
+
+
 def merge_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """A preview of the publish: per staged reference, its rows, the winning version and what would become of it."""
     return merge.plan_merge(read_staged(spark, data_dir), read_table(spark, data_dir, "notifications"))

@@ -13,8 +13,8 @@ from larderwatch.execution import materialize, use_all_cores
 from larderwatch.functions.text import Keep, is_valid_reference
 from larderwatch.ingest.documents import CHILD_FIELDS, DOWNLOAD_ORDER, accepted, child_rows, parse_documents, rejected
 from larderwatch.operators.groups import count_by, union_all
-from larderwatch.operators.ids import next_free_id
-from larderwatch.plans.lifecycle import STORE_SCHEMAS, staged
+from larderwatch.operators.ids import with_serial_numbers
+from larderwatch.plans.lifecycle import STAGING_IDS, STORE_SCHEMAS, staged, staging_ids
 from larderwatch.plans.quality import is_too_long, quarantine_rows
 from larderwatch.schemas import NOTIFICATION_FIELDS, STAGED_TABLES, Alerts, length_limits
 from larderwatch.sources.store import Append, Snapshot, Store, Write
@@ -22,17 +22,11 @@ from larderwatch.sources.store import Append, Snapshot, Store, Write
 QUARANTINED_PAGES = "quarantined_pages"
 QUARANTINED_DOCUMENTS = "quarantined_documents"
 QUARANTINED_ROWS = "quarantined_rows"
-LAST_BATCH = "last_batch_id"
 
 
 def next_batch_id(snapshot: Snapshot) -> int:
-    """The id for a new batch. The staging tables are searched only if they were filled from outside."""
-    if LAST_BATCH in snapshot.marks:
-        return snapshot.marks[LAST_BATCH] + 1
-    if not any(map(snapshot.count, STAGED_TABLES)):
-        return 1
-    batch_ids = union_all(rows.select("batch_id") for rows in staged(snapshot))
-    return batch_ids.agg(F.max("batch_id")).first()[0] + 1
+    """An id above that of every batch that the store has ever had, imported, pruned and cleared ones included."""
+    return staging_ids(snapshot)["batch_id"] + 1
 
 
 def in_batch(rows: DataFrame, batch_id: int) -> DataFrame:
@@ -40,17 +34,22 @@ def in_batch(rows: DataFrame, batch_id: int) -> DataFrame:
     return rows.select(F.lit(batch_id).cast("bigint").alias("batch_id"), "*")
 
 
-def quarantine_once(snapshot: Snapshot, table: str, rows: DataFrame, key: str) -> Append:
-    """A write of those ``rows`` that aren't in the quarantine table yet, for jobs that meet the same input again."""
-    return Append(table, rows.join(snapshot.read(table), key, "left_anti") if table in snapshot else rows)
+def quarantine_once(snapshot: Snapshot, batch_id: int, pages: DataFrame, documents: DataFrame) -> list[Append]:
+    """The writes of those unusable pages and documents that aren't in quarantine yet, for the same reason."""
 
+    def write(table: str, rows: DataFrame, key: str) -> Append:
+        new = rows.join(snapshot.read(table), [key, "reason"], "left_anti") if table in snapshot else rows
+        return Append(table, in_batch(new, batch_id))
 
-def reject_unpublishable(parsed: DataFrame) -> DataFrame:
-    """Also reject the documents whose notification row staging would refuse or publishing would ignore."""
+    return [write(QUARANTINED_PAGES, pages, "page_id"), write(QUARANTINED_DOCUMENTS, documents, "fetch_id")]
+
+
+def parse_publishable(downloads: DataFrame) -> DataFrame:
+    """Parse downloads, also rejecting those whose notification row staging would refuse or publishing would ignore."""
     reason = F.when(is_too_long("staged_notifications"), "too_long").when(
         ~is_valid_reference(F.col("reference")), "short_reference"
     )
-    return parsed.withColumn("reason", F.coalesce("reason", reason))
+    return parse_documents(downloads, further_reason=reason)
 
 
 def screen_rows(documents: DataFrame) -> Alerts:
@@ -95,14 +94,17 @@ def stage(
         repeats: whether a reference can come with several downloads. If so, stage ids are made to rise with the
             time of download, so that the newer of two versions wins a tie when they are merged.
     """
-    screened = screen_rows(documents)
-    notifications, hazards, countries = fitting_rows(screened)
-    if repeats:
-        notifications = notifications.orderBy("batch_id", *DOWNLOAD_ORDER)
-    stage_id = next_free_id(snapshot.read("staged_notifications"), "stage_id") + F.monotonically_increasing_id()
-    appends = map(Append, STAGED_TABLES, (notifications.withColumn("stage_id", stage_id), hazards, countries))
+    screened, last_stage_id = screen_rows(documents), staging_ids(snapshot)["stage_id"]
+    notifications, *children = fitting_rows(screened)
+
+    def numbered() -> Append:
+        ordered = notifications.orderBy("batch_id", *DOWNLOAD_ORDER) if repeats else notifications
+        return Append("staged_notifications", with_serial_numbers(ordered, "stage_id", last_stage_id + 1))
+
     refused = Append(QUARANTINED_ROWS, union_all(map(quarantine_rows, screened, STAGED_TABLES)))
-    return snapshot.write(*appends, refused, *also).mark(LAST_BATCH, last_batch_id)
+    after = snapshot.write(numbered, *map(Append, STAGED_TABLES[1:], children), refused, *also)
+    added = after.count("staged_notifications") - snapshot.count("staged_notifications")
+    return after.mark(STAGING_IDS, {"batch_id": last_batch_id, "stage_id": last_stage_id + added, "known": True})
 
 
 def just_staged(snapshot: Snapshot) -> Alerts:

@@ -8,16 +8,18 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from larderwatch.execution import materialize
 from larderwatch.operators.groups import union_all
 from larderwatch.operators.joins import skew_safe_join
 from larderwatch.operators.quantiles import Method, box_summary
-from larderwatch.reports.facts import alert_instances
+from larderwatch.plans.lifecycle import published
+from larderwatch.reports.facts import alert_instances, are_current, refresh_facts, stored_facts, stored_years
 from larderwatch.schemas import Alerts
 from larderwatch.sources.store import Overwrite, Snapshot, Store
+from larderwatch.sources.tables import read_published
 
 # The fact columns that can stand for "the country" of an instance.
 DIMENSIONS = ("country", "reported_by", "origin", "distribution")
@@ -27,6 +29,8 @@ ALL = "All"
 BOX_THRESHOLD = 50
 
 PANELS = ("country", "hazard", "year", "year_median", "box", "product")
+RANKED_PANELS = ("country", "hazard")
+BOX_FIGURES = ("minimum", "q1", "median", "q3", "maximum", "lower_whisker", "upper_whisker")
 
 
 @dataclass(frozen=True)
@@ -77,9 +81,31 @@ OPENING_SELECTION = Selection()
 def selected_instances(alerts: Alerts, selection: Selection = OPENING_SELECTION) -> DataFrame:
     """A selection straight from the published tables; its filters reach the scans below the joins."""
     first_year = alerts.notifications.agg(F.year(F.min("notification_date"))).scalar()
+    if selection.hazard != ALL:
+        alerts = alerts._replace(hazards=alerts.hazards.where(F.col("hazard_category") == selection.hazard))
     return selection.apply(alert_instances(alerts), first_year)
 
 
+def selected_facts(snapshot: Snapshot, selection: Selection = OPENING_SELECTION) -> DataFrame:
+    """A selection from a snapshot's stored facts, of which only the selected years are read."""
+    years = stored_years(snapshot)
+    ends = selection.years or years or [0]
+    wanted = (year for year in years if min(ends) - selection.include_first_year < year <= max(ends))
+    return selection.apply(stored_facts(snapshot, wanted), F.lit(min(ends)))
+
+
+def read_selection(spark: SparkSession, data: str, selection: Selection) -> tuple[Alerts, DataFrame]:
+    """The published tables of a store or data folder, and their selected instances, both from one state of it.
+
+    The instances come from the stored facts if there are current ones, and otherwise from joining the tables.
+    """
+    snapshot = Store(spark, data).snapshot()
+    if are_current(snapshot):
+        return published(snapshot), selected_facts(snapshot, selection)
+    alerts = read_published(spark, data)
+    return alerts, selected_instances(alerts, selection)
+
+
 def totals_by(facts: DataFrame, *labels: str) -> DataFrame:
     """``num_instances`` per combination of the labels. A null label has no place on a chart and drops out."""
     return facts.dropna(subset=labels).groupBy(*labels).agg(F.sum("num_instances").alias("num_instances"))
@@ -230,12 +256,13 @@ def _panel_frames(facts: DataFrame, country: str | None) -> dict[str, DataFrame]
     }
 
 
-def refresh_dashboard(alerts: Alerts, output: Store, selection: Selection = OPENING_SELECTION) -> Snapshot:
+def refresh_dashboard(data: str, output: Store, selection: Selection = OPENING_SELECTION) -> Snapshot:
     """Write a table ``panel_NAME`` per panel, ``filter_choices`` and ``alert_years``, all in one commit.
 
-    Take ``alerts`` from one snapshot of the store, and the panels agree even while loads are running.
+    All come from one state of the store or data folder ``data``, so they agree even while loads are running.
     """
-    panels = _panel_frames(selected_instances(alerts, selection), selection.country)
+    alerts, instances = read_selection(output.spark, data, selection)
+    panels = _panel_frames(instances, selection.country)
     years = alerts.notifications.select(F.year("notification_date").alias("alert_year")).dropna().distinct()
     return (
         output.snapshot()
@@ -251,3 +278,20 @@ def refresh_dashboard(alerts: Alerts, output: Store, selection: Selection = OPEN
 def read_panels(snapshot: Snapshot) -> DataFrame:
     """The stored panels in one frame, each row with the name of its ``panel``."""
     return union_all(snapshot.read(f"panel_{name}").select(F.lit(name).alias("panel"), "*") for name in PANELS)
+
+
+def drill_down(store: Store, selection: Selection) -> DataFrame:
+    """Every panel for a selection, with each country's and hazard's ``place``, the box plot's figures and outliers.
+
+    The answer comes from the stored facts, which are first brought up to date if anything has been published since.
+    """
+    panels = _panel_frames(selected_facts(refresh_facts(store.snapshot()), selection), selection.country)
+    summary = box_summary(panels["box"].withColumn("panel", F.lit("box")), "panel", "label", "amount")
+    summary = materialize(summary, "box-summary")
+    outliers = summary.select(F.explode("outliers").alias("label"), F.lit("outlier").alias("detail"))
+    panels["box"] = panels["box"].drop("detail").join(outliers, "label", "left")
+    panels["box_summary"] = summary.unpivot([F.lit(None).alias("detail")], list(BOX_FIGURES), "label", "amount")
+
+    rows = union_all(panels[name].select(F.lit(name).alias("panel"), "label", "detail", "amount") for name in panels)
+    place = F.row_number().over(Window.partitionBy("panel").orderBy(F.desc("amount"), "label"))
+    return rows.withColumn("place", F.when(F.col("panel").isin(*RANKED_PANELS), place))

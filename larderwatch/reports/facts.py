@@ -6,51 +6,48 @@ three countries and two hazard categories is six instances, so sums of instances
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Iterable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from larderwatch.execution import materialize
 from larderwatch.functions.text import reporter_name
 from larderwatch.operators.groups import count_by
 from larderwatch.operators.joins import narrowed
-from larderwatch.plans.lifecycle import LAST_RESET, published
+from larderwatch.plans.lifecycle import LAST_PUBLISH, LAST_RESET, published
 from larderwatch.plans.publishing import published_since
 from larderwatch.schemas import DISTRIBUTION, ORIGIN, Alerts
-from larderwatch.sources.store import Overwrite, Snapshot, Upsert
+from larderwatch.sources.partitions import BY_REFERENCE, partitions_of
+from larderwatch.sources.store import Append, Delete, Overwrite, Snapshot
 
 FACT_TABLE = "alert_fact"
 # The mark with the version of the store whose published tables the fact table reflects.
 FACTS_AS_OF = "facts_as_of"
 
 
-def _distinct_flags(countries: DataFrame) -> DataFrame:
-    """Each alert's distinct countries with their ``role``, and whether it ``has_nameless`` flags among them."""
-    role = F.when(F.isnotnull("country") & F.col("flag_type").isin(ORIGIN, DISTRIBUTION), F.col("flag_type"))
-    flags = countries.select("reference", "country", role.alias("role")).distinct()
-    return flags.withColumn("has_nameless", F.bool_or(F.isnull("country")).over(Window.partitionBy("reference")))
-
-
 def alert_instances(alerts: Alerts) -> DataFrame:
     """The instances of the published alerts, each with its ``reference``.
 
     An alert without countries or hazards keeps nulls there, and ``country`` falls back on the reporter.
-    Both child tables are made distinct before they are joined. That shrinks a hot alert to one row per name
-    inside the scan tasks, and the joins then produce only rows that belong to the result.
+    Each child table is shuffled once, as one set of names per alert. The scan tasks already reduce a hot alert to
+    such a set, which is no larger than the list of countries or categories, and the joins match row with row.
     """
-    notifications = alerts.notifications.select(
-        "reference",
-        reporter_name(F.col("notification_from")).alias("reported_by"),
-        F.year("notification_date").alias("alert_year"),
-        "notification_category",
-        "product_category",
-    )
-    country, role = F.col("country"), F.col("role")
-    # A nameless flag stands for the reporter, so a flag without a role that names the reporter would repeat it.
-    is_repeat = F.col("has_nameless") & role.isNull() & (country == F.col("reported_by"))
+    role = F.when(F.isnotnull("country") & F.col("flag_type").isin(ORIGIN, DISTRIBUTION), F.col("flag_type"))
+    flag_set = F.collect_set(F.struct("country", role.alias("role"))).alias("flags")
+    # A set skips null, but not a struct that holds one.
+    category_set = F.collect_set(F.struct("hazard_category"))["hazard_category"].alias("categories")
+
+    def with_name(flag: Column) -> Column:
+        return flag.withField("country", F.coalesce(flag["country"], "reported_by"))
+
+    country, role = F.col("flag.country"), F.col("flag.role")
     return (
-        notifications.join(_distinct_flags(alerts.countries), "reference", "left")
-        .where(~is_repeat.eqNullSafe(True))
-        .join(alerts.hazards.select("reference", "hazard_category").distinct(), "reference", "left")
+        alerts.notifications.withColumn("reported_by", reporter_name(F.col("notification_from")))
+        .withColumn("alert_year", F.year("notification_date"))
+        .join(alerts.countries.groupBy("reference").agg(flag_set), "reference", "left")
+        .join(alerts.hazards.groupBy("reference").agg(category_set), "reference", "left")
+        .withColumn("flag", F.explode_outer(F.array_distinct(F.transform("flags", with_name))))
         .select(
             "reference",
             F.coalesce(country, "reported_by").alias("country"),
@@ -59,37 +56,58 @@ def alert_instances(alerts: Alerts) -> DataFrame:
             "reported_by",
             "alert_year",
             "notification_category",
-            "hazard_category",
+            F.explode_outer("categories").alias("hazard_category"),
             "product_category",
             F.lit(1).cast("bigint").alias("num_instances"),
         )
     )
 
 
+def are_current(snapshot: Snapshot) -> bool:
+    """Whether the snapshot has facts, and nothing has changed its published tables since they were made."""
+    as_of = snapshot.marks.get(FACTS_AS_OF)
+    return as_of is not None and all(snapshot.marks.get(change, 0) <= as_of for change in (LAST_PUBLISH, LAST_RESET))
+
+
+def stored_years(snapshot: Snapshot) -> list[int]:
+    """The years of the stored facts in rising order. They are its partitions, so no data is read."""
+    return sorted(int(name) for name in snapshot.tables[FACT_TABLE].partition_names() if name.isdigit())
+
+
+def stored_facts(snapshot: Snapshot, years: Iterable[int]) -> DataFrame:
+    """The stored facts of some years. The files of the other years aren't even listed."""
+    return snapshot.read(FACT_TABLE, set(map(str, years)))
+
+
 def build_facts(snapshot: Snapshot, alerts: Alerts | None = None) -> Snapshot:
     """Write and commit the whole fact table, from ``alerts`` or else from the snapshot's published tables."""
-    facts = Overwrite(FACT_TABLE, alert_instances(published(snapshot) if alerts is None else alerts))
-    as_of = snapshot.version if alerts is None else None
-    return snapshot.write(facts).mark(FACTS_AS_OF, as_of).commit("build facts", audit=[FACT_TABLE])
+    instances = alert_instances(published(snapshot) if alerts is None else alerts)
+    built = snapshot.write(Overwrite(FACT_TABLE, instances, partition_by="alert_year"))
+    return built.mark(FACTS_AS_OF, snapshot.version if alerts is None else None).commit("build facts", [FACT_TABLE])
 
 
 def refresh_facts(snapshot: Snapshot) -> Snapshot:
     """Redo the facts of just the references that have been published since the last time, in one commit.
 
-    If there are no facts of this store yet, or its tables have been imported or cleared since, all are built anew.
+    Current facts are left alone. If there are none, or the tables have been changed wholesale, all are built anew.
     """
+    if are_current(snapshot):
+        return snapshot
     as_of = snapshot.marks.get(FACTS_AS_OF)
     if as_of is None or as_of < snapshot.marks.get(LAST_RESET, 0):
         return build_facts(snapshot)
     touched = materialize(published_since(snapshot, as_of).select("reference").distinct(), "touched")
-    notifications, hazards, countries = published(snapshot)
+    notifications, hazards, countries = published(snapshot, partitions_of(touched, BY_REFERENCE))
     changed = Alerts(
         notifications.join(touched, "reference", "left_semi"),
         narrowed(hazards, touched, "reference"),
         narrowed(countries, touched, "reference"),
     )
-    facts = Upsert(FACT_TABLE, alert_instances(changed), ["reference"], replacing=touched)
-    return snapshot.write(facts).mark(FACTS_AS_OF, snapshot.version).commit("refresh facts")
+    # An alert may have moved to another year, so only the stored facts can tell which years have to be rewritten.
+    outdated = snapshot.read(FACT_TABLE).join(touched, "reference", "left_semi").select("reference", "alert_year")
+    trimmed = snapshot.write(Delete(FACT_TABLE, materialize(outdated.distinct(), "outdated"), ["reference"]))
+    refreshed = trimmed.write(Append(FACT_TABLE, alert_instances(changed)))
+    return refreshed.mark(FACTS_AS_OF, snapshot.version).commit("refresh facts", audit=[FACT_TABLE])
 
 
 def compare_facts(before: DataFrame, after: DataFrame) -> DataFrame:

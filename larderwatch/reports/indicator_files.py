@@ -8,8 +8,9 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from larderwatch.execution import concurrently, materialize
 from larderwatch.functions.conversions import finite_number, four_digit_year, without_nan
-from larderwatch.sources.landing import read_csv_as_text
+from larderwatch.sources.landing import BAD_LINE, read_csv_as_text
 from larderwatch.sources.store import Overwrite, Snapshot, Store
 
 REFUSED_ROWS = "refused_indicator_rows"
@@ -44,7 +45,8 @@ def _split(table: str, texts: DataFrame) -> tuple[DataFrame, DataFrame]:
     layout, typed = _LAYOUTS[table], _conversions(table)
     country = F.coalesce(layout.country, F.lit(""))
     verdict = (
-        F.when(country == "", "no_country")
+        F.when(F.isnotnull(BAD_LINE), "bad_line")
+        .when(country == "", "no_country")
         .when(typed[layout.year].isNull(), "bad_year")
         .when(typed[layout.value].isNull(), "bad_value")
     )
@@ -54,13 +56,20 @@ def _split(table: str, texts: DataFrame) -> tuple[DataFrame, DataFrame]:
         verdict.alias("verdict"),
         F.to_json(F.struct("*"), {"ignoreNullFields": "false"}).alias("raw_values"),
     )
-    return texts.where(verdict.isNull()).withColumns(typed), refused
+    return texts.where(verdict.isNull()).withColumns(typed).drop(BAD_LINE), refused
 
 
-def load_indicator_files(store: Store, gdp_folder: str, tobacco_folder: str) -> Snapshot:
-    """Replace the tables ``country_gdp``, ``youth_tobacco`` and ``refused_indicator_rows`` in one commit."""
+def load_indicator_files(store: Store, gdp_folder: str, tobacco_folder: str, multi_line: bool = False) -> Snapshot:
+    """Replace the tables ``country_gdp``, ``youth_tobacco`` and ``refused_indicator_rows`` in one commit.
+
+    Each file is parsed once, and in parallel unless ``multi_line`` says that fields may hold line breaks.
+    """
+
+    def parse(table: str, folder: str) -> tuple[DataFrame, DataFrame]:
+        return _split(table, materialize(read_csv_as_text(store.spark, folder, table, multi_line), "csv"))
+
     folders = {"country_gdp": gdp_folder, "youth_tobacco": tobacco_folder}
-    parts = {table: _split(table, read_csv_as_text(store.spark, folder, table)) for table, folder in folders.items()}
+    parts = dict(zip(folders, concurrently(store.spark, [partial(parse, *source) for source in folders.items()])))
     writes = [Overwrite(table, usable) for table, (usable, _) in parts.items()]
     writes.append(Overwrite(REFUSED_ROWS, reduce(DataFrame.union, [refused for _, refused in parts.values()])))
     return store.snapshot().write(*writes).commit("load indicator files", audit=[write.table for write in writes])

@@ -1,6 +1,7 @@
 """Ready-made reports over a data folder. Each takes ``(spark, data_dir)`` and returns a DataFrame.
 
-Reports that write tables put them into the store at ``output``, or else into a scratch store.
+Reports that write tables put them into the store at ``output``, or else into a scratch store. Given a
+store with current facts in place of a data folder, the dashboard's views read those.
 """
 
 from __future__ import annotations
@@ -8,6 +9,7 @@ from __future__ import annotations
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from larderwatch.execution import concurrently, materialize, scratch_folder, use_all_cores
 from larderwatch.plans.lifecycle import rehearsal_store
@@ -15,16 +17,18 @@ from larderwatch.plans.publishing import publish_staged
 from larderwatch.reports import dashboard, facts, indicator_files, indicators
 from larderwatch.reports.dashboard import OPENING_SELECTION, Selection
 from larderwatch.reports.indicators import read_indicator_tables
-from larderwatch.schemas import ALERT_TABLES
+from larderwatch.schemas import ALERT_TABLES, PUBLISHED_TABLES
 from larderwatch.sources.landing import write_csv
 from larderwatch.sources.store import Overwrite, open_store
 from larderwatch.sources.tables import read_published, read_table, read_tables
 
 PESTICIDE_ORIGINS = Selection(dimension="origin", years=(2005, 2019), category="alert", hazard="pesticide traces")
+ONE_DESTINATION = Selection(dimension="distribution", years=(2000, 2019), category="alert", country="Fennoldia")
 
 
-def _opening_instances(spark: SparkSession, data_dir: str) -> DataFrame:
-    return dashboard.selected_instances(read_published(spark, data_dir))
+def _instances(spark: SparkSession, data_dir: str, selection: Selection) -> DataFrame:
+    _, instances = dashboard.read_selection(spark, data_dir, selection)
+    return instances
 
 
 def alert_fact(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -45,8 +49,12 @@ def dashboard_refresh(
     spark: SparkSession, data_dir: str, selection: Selection = OPENING_SELECTION, output: str | None = None
 ) -> DataFrame:
     """Write the data of every dashboard panel for one selection, and return all panels in one frame."""
-    stored = dashboard.refresh_dashboard(read_published(spark, data_dir), open_store(spark, output), selection)
-    return dashboard.read_panels(stored)
+    return dashboard.read_panels(dashboard.refresh_dashboard(data_dir, open_store(spark, output), selection))
+
+
+def dashboard_drilldown(spark: SparkSession, data_dir: str, selection: Selection = ONE_DESTINATION) -> DataFrame:
+    """Store the facts, and serve from them every panel for a selection with one country clicked, ranks included."""
+    return dashboard.drill_down(rehearsal_store(spark, data_dir, PUBLISHED_TABLES), selection)
 
 
 def dashboard_cube(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -55,39 +63,39 @@ def dashboard_cube(spark: SparkSession, data_dir: str, output: str | None = None
     return open_store(spark, output).snapshot().write(cube).commit("build dashboard cube").read(cube.table)
 
 
-def country_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def country_totals(spark: SparkSession, data_dir: str, selection: Selection = OPENING_SELECTION) -> DataFrame:
     """Countries ranked by instances under each of the four country views, with their real alert counts."""
-    return dashboard.rank_countries(_opening_instances(spark, data_dir))
+    return dashboard.rank_countries(_instances(spark, data_dir, selection))
 
 
 def filtered_country_map(spark: SparkSession, data_dir: str, selection: Selection = PESTICIDE_ORIGINS) -> DataFrame:
     """Instances per country for one selection of country view, years, category and hazard."""
-    return dashboard.totals_by(dashboard.selected_instances(read_published(spark, data_dir), selection), "country")
+    return dashboard.totals_by(_instances(spark, data_dir, selection), "country")
 
 
-def hazard_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def hazard_totals(spark: SparkSession, data_dir: str, selection: Selection = OPENING_SELECTION) -> DataFrame:
     """Hazard categories ranked by instances, with their shares."""
-    return dashboard.rank_hazards(_opening_instances(spark, data_dir))
+    return dashboard.rank_hazards(_instances(spark, data_dir, selection))
 
 
-def country_trend_vs_median(spark: SparkSession, data_dir: str) -> DataFrame:
+def country_trend_vs_median(spark: SparkSession, data_dir: str, selection: Selection = OPENING_SELECTION) -> DataFrame:
     """Every country's yearly instances beside the median country's and the overall total."""
-    return dashboard.trends_against_median(_opening_instances(spark, data_dir))
+    return dashboard.trends_against_median(_instances(spark, data_dir, selection))
 
 
-def product_top_hazard(spark: SparkSession, data_dir: str) -> DataFrame:
+def product_top_hazard(spark: SparkSession, data_dir: str, selection: Selection = OPENING_SELECTION) -> DataFrame:
     """The most common hazard category of each product category."""
-    return dashboard.top_hazards(_opening_instances(spark, data_dir))
+    return dashboard.top_hazards(_instances(spark, data_dir, selection))
 
 
-def top_hazard_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_hazard_alerts(spark: SparkSession, data_dir: str, selection: Selection = OPENING_SELECTION) -> DataFrame:
     """The alerts behind each product category's most common hazard, for drilling into that table."""
-    return dashboard.alerts_with_top_hazard(_opening_instances(spark, data_dir))
+    return dashboard.alerts_with_top_hazard(_instances(spark, data_dir, selection))
 
 
-def country_box_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def country_box_summary(spark: SparkSession, data_dir: str, selection: Selection = OPENING_SELECTION) -> DataFrame:
     """The box plot of instances per country, with its outlying countries, for each country view."""
-    return dashboard.country_boxes(_opening_instances(spark, data_dir))
+    return dashboard.country_boxes(_instances(spark, data_dir, selection))
 
 
 def filter_options(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,7 +113,9 @@ def load_indicator_files(spark: SparkSession, data_dir: str, output: str | None
     tables = read_tables(spark, data_dir, "country_gdp", "youth_tobacco")
     folders = [scratch_folder(spark, "landing") for _ in tables]
     concurrently(spark, [partial(write_csv, use_all_cores(rows), folder) for rows, folder in zip(tables, folders)])
-    return indicator_files.summarize_load(indicator_files.load_indicator_files(open_store(spark, output), *folders))
+    multi_line = any(not rows.where(F.concat_ws("", *rows.columns).rlike(r"[\r\n]")).isEmpty() for rows in tables)
+    loaded = indicator_files.load_indicator_files(open_store(spark, output), *folders, multi_line)
+    return indicator_files.summarize_load(loaded)
 
 
 def alerts_by_gdp(spark: SparkSession, data_dir: str) -> DataFrame:

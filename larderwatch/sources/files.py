@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyspark.sql import SparkSession
@@ -29,23 +30,16 @@ def exists(spark: SparkSession, location: str) -> bool:
     return file_system.exists(path)
 
 
-def total_bytes(spark: SparkSession, location: str) -> int:
-    """The size of a file, or of everything in a folder."""
-    file_system, path = _resolve(spark, location)
-    return file_system.getContentSummary(path).getLength()
-
-
-def matches(spark: SparkSession, pattern: str) -> list[str]:
-    """The locations that match a glob, in name order."""
-    file_system, path = _resolve(spark, pattern)
-    return [status.getPath().toString() for status in file_system.globStatus(path) or ()]
+def subfolders(spark: SparkSession, folder: str) -> list[str]:
+    """The folders directly within a folder, in name order; none if it doesn't exist."""
+    file_system, path = _resolve(spark, folder)
+    found = file_system.listStatus(path) if file_system.exists(path) else ()
+    return sorted(status.getPath().toString() for status in found if status.isDirectory())
 
 
-def last_match(spark: SparkSession, pattern: str) -> str | None:
-    """The last location in name order that matches a glob, if any does."""
-    file_system, path = _resolve(spark, pattern)
-    found = file_system.globStatus(path)
-    return found[-1].getPath().toString() if found else None
+def literally(location: str) -> str:
+    """A location for Spark's readers, which would otherwise take some of its characters for a glob."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", location)
 
 
 def read_text(spark: SparkSession, location: str) -> str:

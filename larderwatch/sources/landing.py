@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from larderwatch.schemas import SCHEMAS, TEXT, schema
 
+BAD_LINE = "bad_line"
 # RFC 4180: a quote inside a quoted field is doubled, and outer spaces belong to the field.
 _CSV_OPTIONS = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 # Spark's default format for JSON would drop the microseconds, which order the downloads of one alert.
@@ -26,10 +27,15 @@ def write_json_lines(rows: DataFrame, folder: str) -> None:
     rows.write.json(folder, timestampFormat=_JSON_TIMESTAMP, ignoreNullFields=False)
 
 
-def read_csv_as_text(spark: SparkSession, folder: str, table: str) -> DataFrame:
-    """CSV files whose headers name a table's columns, all read as text so that no bad value is lost."""
-    columns = schema(**dict.fromkeys(SCHEMAS[table].fieldNames(), TEXT))
-    return spark.read.schema(columns).options(**_CSV_OPTIONS, multiLine=True, enforceSchema=False).csv(folder)
+def read_csv_as_text(spark: SparkSession, folder: str, table: str, multi_line: bool = False) -> DataFrame:
+    """CSV files whose headers name a table's columns, all read as text so that no bad value is lost.
+
+    A line with too many or too few fields also comes whole, as ``BAD_LINE``. Spark notices that only if all
+    columns are read. With ``multi_line``, fields may hold line breaks, but each file is then read by one task.
+    """
+    columns = schema(**dict.fromkeys([*SCHEMAS[table].fieldNames(), BAD_LINE], TEXT))
+    reader = spark.read.schema(columns).options(**_CSV_OPTIONS, enforceSchema=False, columnNameOfCorruptRecord=BAD_LINE)
+    return reader.csv(folder, multiLine=multi_line)
 
 
 def write_csv(rows: DataFrame, folder: str) -> None:

@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+import codecs
+import re
+import time
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from datetime import datetime, timezone
+from http import HTTPStatus
 from http.client import HTTPException
 from urllib.error import HTTPError
 from urllib.request import urlopen
@@ -18,8 +22,13 @@ from pyspark.sql.types import StructType
 from larderwatch.execution import materialize
 from larderwatch.schemas import INT, PAGE_ROWS, TEXT, TIMESTAMP, schema
 
-_RESPONSE = schema(fetched_at=TIMESTAMP, http_status=INT, body=TEXT, error=TEXT)
+# A request that delivers nothing has a ``cause`` ('timeout', 'http_error', 'unreachable' or 'undecodable') and
+# the ``error`` in words.
+_RESPONSE = schema(fetched_at=TIMESTAMP, http_status=INT, body=TEXT, cause=TEXT, error=TEXT)
 _RESPONSES_IN_MEMORY = 256
+_BYTE_ORDER_MARKS = {codecs.BOM_UTF8: "utf-8-sig", codecs.BOM_UTF16_LE: "utf-16", codecs.BOM_UTF16_BE: "utf-16"}
+_DECLARED_ENCODING = re.compile(rb"""(?:\A\s*<\?xml[^>]*?encoding|<meta[^>]*?charset)\s*=\s*["']?([\w.:-]+)""", re.I)
+_DECLARATION_BYTES = 1024
 
 
 @dataclass(frozen=True)
@@ -27,42 +36,69 @@ class Portal:
     """Where a portal serves its pages and documents, and how hard it may be pressed.
 
     Attributes:
-        listing_url: the address of a listing page, with ``{start_row}`` for the place of its first entry.
+        listing_url: the address of a listing page, with ``{start_row}`` for the place of its first entry and, if
+            the portal has several lists, ``{list}`` for the name of one.
         document_url: the address of an alert's XML, with ``{reference}`` for the alert.
+        lists: the names of the lists.
+        end_of_list: a regular expression for what a page beyond the last entry says. Nothing else ends a list.
         page_rows: how many entries a listing page has.
         timeout: how many seconds to wait for an answer.
+        retry_pauses: the seconds to wait before each further attempt, after no answer or a server's error.
         connections: how many requests may be under way at once, across the whole cluster.
         open_url: what the executors call instead of ``urlopen``, for example to add headers or use a proxy.
     """
 
     listing_url: str
     document_url: str
+    lists: Sequence[str] = ("alerts",)
+    end_of_list: str = r"(?i)\bno (?:more )?(?:alerts|entries|notifications|results)\b"
     page_rows: int = PAGE_ROWS
     timeout: float = 10
+    retry_pauses: Sequence[float] = (1, 4)
     connections: int = 8
     open_url: Callable = urlopen
 
     def fetch_pages(self, requests: DataFrame) -> DataFrame:
-        """Download the page at each ``start_row``, adding ``fetched_at``, ``http_status``, ``html`` and ``error``."""
-        return self._fetch(requests, _fill(self.listing_url, "start_row")).withColumnRenamed("body", "html")
+        """Download the page of each ``list`` and ``start_row``, adding its ``url``, its ``html`` and the outcome."""
+        return self._fetch(requests, address(self.listing_url, "list", "start_row")).withColumnRenamed("body", "html")
 
     def fetch_documents(self, requests: DataFrame) -> DataFrame:
-        """Download each ``reference``, adding ``fetched_at``, ``http_status``, ``xml_text`` and ``error``."""
-        return self._fetch(requests, _fill(self.document_url, "reference")).withColumnRenamed("body", "xml_text")
+        """Download each ``reference``, adding its ``url``, its ``xml_text`` and the outcome."""
+        return self._fetch(requests, address(self.document_url, "reference")).withColumnRenamed("body", "xml_text")
 
     def _fetch(self, requests: DataFrame, url: Column) -> DataFrame:
-        """A failure or timeout gives a row with its error. Answers are materialized so that none is asked twice."""
-        open_url, timeout, response_schema = self.open_url, self.timeout, to_arrow_schema(_RESPONSE)
+        """A failure or timeout gives a row with its cause. Answers are materialized so that none is asked twice."""
+        open_url, timeout, pauses = self.open_url, self.timeout, self.retry_pauses
+        response_schema = to_arrow_schema(_RESPONSE)
 
-        def get(address: str) -> dict:
+        # Nested functions are shipped by value, so executors don't need this package installed.
+        def decoded(body: bytes, charset: str | None) -> str:
+            marked = [encoding for mark, encoding in _BYTE_ORDER_MARKS.items() if body.startswith(mark)]
+            declared = [name.decode() for name in _DECLARED_ENCODING.findall(body[:_DECLARATION_BYTES])]
+            return body.decode(next(filter(None, [*marked, charset, *declared, "utf-8"])))
+
+        def attempt(target: str) -> dict:
             try:
-                with open_url(address, timeout=timeout) as response:
-                    body = response.read().decode(response.headers.get_content_charset("utf-8-sig"), "replace")
-                    answer = {"http_status": response.status, "body": body}
+                with open_url(target, timeout=timeout) as response:
+                    status, body, charset = response.status, response.read(), response.headers.get_content_charset()
             except HTTPError as refusal:
-                answer = {"http_status": refusal.code, "error": str(refusal)}
-            except (OSError, HTTPException, LookupError) as failure:
-                answer = {"error": repr(failure)}
+                return {"http_status": refusal.code, "cause": "http_error", "error": str(refusal)}
+            except (OSError, HTTPException) as failure:
+                timed_out = isinstance(getattr(failure, "reason", failure), TimeoutError)
+                return {"http_status": None, "cause": "timeout" if timed_out else "unreachable", "error": repr(failure)}
+            if status not in (HTTPStatus.OK, None):
+                return {"http_status": status, "cause": "http_error", "error": f"HTTP status {status}"}
+            try:
+                return {"http_status": HTTPStatus.OK, "body": decoded(body, charset)}
+            except (UnicodeError, LookupError) as failure:
+                return {"http_status": HTTPStatus.OK, "cause": "undecodable", "error": str(failure)}
+
+        def get(target: str) -> dict:
+            answer = attempt(target)
+            for pause in pauses:
+                if (answer["http_status"] or HTTPStatus.GATEWAY_TIMEOUT) >= HTTPStatus.INTERNAL_SERVER_ERROR:
+                    time.sleep(pause)
+                    answer = attempt(target)
             return {"fetched_at": datetime.now(timezone.utc), **answer}
 
         def download(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -72,10 +108,14 @@ class Portal:
                     answers = pa.RecordBatch.from_pylist(list(map(get, asked["url"].to_pylist())), response_schema)
                     yield pa.record_batch(asked.columns + answers.columns, asked.column_names + answers.column_names)
 
-        addressed = requests.withColumn("url", url).repartition(self.connections, "url")
+        addressed = requests.withColumn("url", url).repartition(self.connections, "url").sortWithinPartitions("url")
         return materialize(addressed.mapInArrow(download, StructType([*addressed.schema, *_RESPONSE])), "responses")
 
 
-def _fill(template: str, column: str) -> Column:
-    encoded = F.replace(F.url_encode(F.col(column).cast("string")), F.lit("+"), F.lit("%20"))
-    return F.replace(F.lit(template), F.lit(f"{{{column}}}"), encoded)
+def address(template: str, *columns: str) -> Column:
+    """An address with the values of the columns, percent-encoded, in place of their names in braces."""
+    url = F.lit(template)
+    for column in columns:
+        encoded = F.replace(F.url_encode(F.col(column).cast("string")), F.lit("+"), F.lit("%20"))
+        url = F.replace(url, F.lit(f"{{{column}}}"), encoded)
+    return url

@@ -3,19 +3,19 @@
 Plain Parquet has neither MERGE nor a commit that spans tables. So jobs only ever write new folders, and
 then create one numbered JSON file that lists the folders of every table::
 
-    <location>/tables/<table>/<random name>/part-*.parquet
+    <location>/tables/<table>/<random name>/part=<partition>/part-*.parquet
     <location>/commits/000000000007.json
 
 Readers take the newest commit file, so a job that stops before creating its own leaves nothing visible.
-A change writes only the rows that it adds and the keys that it takes out, however large the table is;
-reading is a union of the folders and an anti join with those keys.
+Taking rows out of a table rewrites the partitions that they are in and no others. Reading is a plain scan.
 """
 
 from __future__ import annotations
 
 import json
 import logging
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from bisect import bisect_left
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from datetime import datetime, timezone
 from functools import partial
@@ -24,15 +24,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from larderwatch.execution import concurrently, scratch_folder, small_frame, write_counted
-from larderwatch.operators.groups import count_by, union_all
+from larderwatch.execution import concurrently, scratch_folder
+from larderwatch.operators.groups import count_by
 from larderwatch.sources import files
+from larderwatch.sources.partitions import Part, Table
 
 log = logging.getLogger(__name__)
 
-# A table that is spread over this many folders has its newest ones merged before it gets another.
-MAX_PARTS = 24
-
+# The mark with the version in which each table was last deleted.
+_DELETED = "deleted_tables"
 _HISTORY_SCHEMA = (
     "version bigint, job string, committed_at timestamp,"
     " row_counts array<struct<table_name: string, rows_before: bigint, rows_after: bigint>>"
@@ -48,82 +48,34 @@ class MissingTable(LookupError):
 
 
 @dataclass(frozen=True)
-class Append:
-    """Add rows to a table."""
+class Write:
+    """A change to a table, which from then on is partitioned by the SQL expression ``partition_by``, if given."""
 
     table: str
     rows: DataFrame
+    partition_by: str | None = field(default=None, kw_only=True)
 
 
-@dataclass(frozen=True)
-class Overwrite:
-    """Make these the only rows of a table."""
-
-    table: str
-    rows: DataFrame
-
+class Append(Write):
+    """Add the rows."""
 
-@dataclass(frozen=True)
-class Upsert:
-    """Take out any stored rows whose ``key`` is in ``replacing`` (by default in ``rows``), and add ``rows``."""
 
-    table: str
-    rows: DataFrame
-    key: Sequence[str]
-    replacing: DataFrame | None = None
+class Overwrite(Write):
+    """Make these the only rows."""
 
 
 @dataclass(frozen=True)
-class Replace:
-    """An upsert that knows which stored rows go: ``removed`` has the unique key of each, and nothing else.
-
-    The table's size then stays known without a count.
-    """
-
-    table: str
-    rows: DataFrame
-    removed: DataFrame
-
-    @property
-    def key(self) -> Sequence[str]:
-        """The columns that tell the table's rows apart."""
-        return self.removed.columns
-
-
-Write = Append | Overwrite | Upsert | Replace
+class Delete(Write):
+    """Take out the stored rows whose ``key`` is in ``rows``, which must also have what the table is partitioned by."""
 
-
-@dataclass(frozen=True)
-class Part:
-    """What one write left: a folder of rows and, if it took rows out of earlier parts, a folder of their keys."""
-
-    folder: str
-    row_count: int
-    removed_keys: str | None = None
+    key: Sequence[str]
 
 
 @dataclass(frozen=True)
-class Table:
-    """A table's schema as JSON, its parts from oldest to newest, the key of its upserts and its size, if known."""
-
-    schema: dict
-    parts: Sequence[Part] = ()
-    key: Sequence[str] = ()
-    row_count: int | None = 0
+class Upsert(Write):
+    """Add the rows in place of any stored ones with their ``key``, which must determine their partition."""
 
-    @classmethod
-    def empty(cls, schema: StructType) -> Table:
-        """A table without rows."""
-        return cls(schema.toNullable().jsonValue())
-
-    def plus(self, part: Part, removed_rows: int | None = 0) -> Table:
-        """The table with one more part, which takes out ``removed_rows`` rows; None if that isn't known."""
-        if removed_rows == 0:
-            part = replace(part, removed_keys=None)
-        is_known = self.row_count is not None and removed_rows is not None
-        row_count = self.row_count - removed_rows + part.row_count if is_known else None
-        earlier = [old for old in self.parts if old.row_count or old.removed_keys]
-        return replace(self, parts=[*earlier, part], row_count=row_count)
+    key: Sequence[str]
 
 
 class Store:
@@ -147,42 +99,55 @@ class Store:
         return folder if ":/" in folder else files.join(self.location, folder)
 
     def snapshot(self, version: int | None = None) -> Snapshot:
-        """The tables as of the given commit, by default the newest. Version 0 is the empty store."""
-        if version is None:
-            location = files.last_match(self.spark, files.join(self.location, "commits", "*.json"))
-        else:
-            location = self.commit_file(version) if version else None
-        if location is None:
-            return Snapshot(self)
-        record = json.loads(files.read_text(self.spark, location))
-        tables = {
-            name: Table(**table | {"parts": [Part(**part) for part in table["parts"]]})
-            for name, table in record["tables"].items()
-        }
-        return Snapshot(self, record["version"], record["job"], tables, record["marks"])
+        """The tables as of the given commit, by default the newest, but for those that have been deleted since."""
+        newest = self._as_committed(self._newest_version())
+        if version in (None, newest.version):
+            return newest
+        old, deleted = self._as_committed(version), newest.marks.get(_DELETED, {})
+        return replace(old, tables={name: kept for name, kept in old.tables.items() if deleted.get(name, 0) <= version})
 
     def history(self) -> DataFrame:
         """The audit trail: each commit with the row counts that its job recorded, one row per table."""
         folder = files.join(self.location, "commits")
-        folders = [folder] if files.exists(self.spark, folder) else []
+        folders = [files.literally(folder)] if files.exists(self.spark, folder) else []
         commits = self.spark.read.schema(_HISTORY_SCHEMA).json(folders, pathGlobFilter="*.json")
         counts = commits.select("version", "job", "committed_at", F.inline_outer("row_counts"))
         return counts.withColumn("rows_added", F.zeroifnull("rows_after") - F.zeroifnull("rows_before"))
 
     def compact(self) -> Snapshot:
-        """Rewrite the tables that have had rows taken out, so that reading them is a plain scan again."""
+        """Rewrite the tables that appends have scattered over many small folders."""
         before = self.snapshot()
-        patched = [name for name, table in before.tables.items() if any(part.removed_keys for part in table.parts)]
-        if not patched:
+        scattered = [name for name, table in before.tables.items() if table.is_scattered()]
+        if not scattered:
             return before
-        return before.write(*(Overwrite(name, before.read(name)) for name in patched)).commit("compact")
+        return before.write(*(Overwrite(name, before.read(name)) for name in scattered)).commit("compact")
 
     def unused_folders(self) -> list[str]:
         """Folders that the newest commit doesn't use: those of older versions and of stopped or running jobs."""
-        used = self.snapshot().folders()
-        found = files.matches(self.spark, files.join(self.location, "tables", "*", "*"))
+        used, inside = self.snapshot().folders(), partial(files.subfolders, self.spark)
+        partly_used = {folder.rpartition("/")[0] for folder in used}
+        written = [folder for table in inside(files.join(self.location, "tables")) for folder in inside(table)]
+        found = [part for folder in written for part in (inside(folder) if folder in partly_used else [folder])]
         return [folder for folder in found if folder not in used]
 
+    def _newest_version(self) -> int:
+        """Versions have no gaps, so the last is found by bisection, however many commits a stream has made."""
+
+        def is_free(version: int) -> bool:
+            return not files.exists(self.spark, self.commit_file(version))
+
+        free = 1
+        while not is_free(free):
+            free *= 2
+        return bisect_left(range(free), True, lo=free // 2 + 1, key=is_free) - 1
+
+    def _as_committed(self, version: int) -> Snapshot:
+        if not version:
+            return Snapshot(self)
+        record = json.loads(files.read_text(self.spark, self.commit_file(version)))
+        tables = [Table(**table | {"parts": [Part(**part) for part in table["parts"]]}) for table in record["tables"]]
+        return Snapshot(self, version, record["job"], {table.name: table for table in tables}, record["marks"])
+
 
 def open_store(spark: SparkSession, location: str | None = None) -> Store:
     """The store at ``location`` or, without one, a new store that lasts until the application ends."""
@@ -210,64 +175,66 @@ class Snapshot:
         """The session that reads and writes the store."""
         return self.store.spark
 
-    def read(self, name: str) -> DataFrame:
-        """A table's rows."""
-        return self._read(self._table(name), slice(None))
+    def read(self, name: str, partitions: Collection[str] | None = None) -> DataFrame:
+        """A table's rows; with ``partitions``, only those in these and any that haven't been partitioned yet."""
+        table = self._table(name)
+        return table.scan(self.store, table.split(partitions)[0])
 
     def last_written(self, name: str) -> DataFrame:
         """The rows that the latest write to a table added."""
-        return self._read(self._table(name), slice(-1, None))
+        return self._table(name).scan(self.store, self.tables[name].parts[-1:])
 
     def last_kept(self, name: str) -> DataFrame:
         """The older rows that the latest write to a table left in place."""
-        return self._read(self._table(name), slice(-1))
+        return self._table(name).scan(self.store, self.tables[name].parts[:-1])
 
     def count(self, name: str) -> int | None:
-        """A table's row count, or None if it doesn't exist. Takes a Spark job only after an :class:`Upsert`."""
-        if name not in self:
-            return None
-        known = self.tables[name].row_count
-        return self.read(name).count() if known is None else known
+        """A table's row count, or None if it doesn't exist."""
+        return self.tables[name].row_count if name in self else None
 
     def folders(self) -> set[str]:
         """Every folder that some table reads."""
-        parts = [part for table in self.tables.values() for part in table.parts]
-        return {self.store.resolve(folder) for part in parts for folder in (part.folder, part.removed_keys) if folder}
+        return {self.store.resolve(part.folder) for table in self.tables.values() for part in table.parts}
 
     def create(self, schemas: Mapping[str, StructType]) -> Snapshot:
         """Add those of the given tables that don't exist yet, without rows."""
-        return self._with({name: Table.empty(schema) for name, schema in schemas.items() if name not in self})
+        return self._with(Table.empty(name, schema) for name, schema in schemas.items() if name not in self)
 
     def link(self, folders: Mapping[str, str]) -> Snapshot:
         """Append existing Parquet data to existing tables without moving it. The store never changes that data."""
-        linked = {name: files.qualified(self.spark, folder) for name, folder in folders.items()}
-        counts = count_by([], {name: self._scan(self._table(name), [linked[name]]) for name in linked}).first()
-        return self._with({name: self.tables[name].plus(Part(linked[name], counts[name])) for name in linked})
+        parts = {name: Part(files.qualified(self.spark, folder)) for name, folder in folders.items()}
+        counts = count_by([], {name: self._table(name).scan(self.store, [parts[name]]) for name in parts}).first()
+        return self._with(self.tables[name].plus(part, counts[name]) for name, part in parts.items())
 
     def truncate(self, names: Iterable[str]) -> Snapshot:
         """Empty those of the named tables that exist."""
-        return self._with({name: Table(self.tables[name].schema) for name in names if name in self})
+        return self._with(replace(self.tables[name], parts=[], row_count=0) for name in names if name in self)
 
     def drop(self, names: Sequence[str]) -> Snapshot:
-        """Take out those of the named tables that exist."""
-        return replace(self, tables={name: table for name, table in self.tables.items() if name not in names})
+        """Take out those of the named tables that exist. Once that is committed, no older version has them either."""
+        kept = replace(self, tables={name: table for name, table in self.tables.items() if name not in names})
+        deleted = {name: self.version + 1 for name in names if name in self}
+        return kept.mark(_DELETED, self.marks.get(_DELETED, {}) | deleted) if deleted else self
 
     def mark(self, name: str, value: object) -> Snapshot:
         """Set a progress note to any value that JSON can hold."""
         return replace(self, marks={**self.marks, name: value})
 
+    def unmark(self, *names: str) -> Snapshot:
+        """Forget progress notes."""
+        return replace(self, marks={name: value for name, value in self.marks.items() if name not in names})
+
     def write(self, *writes: Write | Callable[[], Write]) -> Snapshot:
         """Run writes to different tables side by side. A table that doesn't exist takes the schema of its rows.
 
         A write that takes a while to prepare can be given as a function, so that the others needn't wait for it.
         """
 
-        def run(given: Write | Callable[[], Write]) -> tuple[str, Table]:
-            write = given() if callable(given) else given
-            return write.table, self._apply(write)
+        def run(given: Write | Callable[[], Write]) -> Table:
+            return self._apply(given() if callable(given) else given)
 
-        written = dict(concurrently(self.spark, [partial(run, write) for write in writes]))
-        if len(written) < len(writes):
+        written = concurrently(self.spark, [partial(run, write) for write in writes])
+        if len({table.name for table in written}) < len(writes):
             raise ValueError("writes to the same table must be made one after the other")
         return self._with(written)
 
@@ -286,7 +253,7 @@ class Snapshot:
                 for name in audit
             ],
             "marks": dict(self.marks),
-            "tables": {name: asdict(table) for name, table in self.tables.items()},
+            "tables": list(map(asdict, self.tables.values())),
         }
         try:
             files.create_text(self.spark, self.store.commit_file(record["version"]), json.dumps(record))
@@ -295,81 +262,23 @@ class Snapshot:
         log.info("committed '%s' as version %d of %s", job, record["version"], self.store.location)
         return replace(self, version=record["version"], job=job)
 
-    def _with(self, tables: Mapping[str, Table]) -> Snapshot:
-        return replace(self, tables={**self.tables, **tables})
+    def _with(self, tables: Iterable[Table]) -> Snapshot:
+        return replace(self, tables={**self.tables, **{table.name: table for table in tables}})
 
     def _table(self, name: str) -> Table:
         if name not in self:
             raise MissingTable(f"{self.store.location} has no table '{name}'")
         return self.tables[name]
 
-    def _scan(self, table: Table, folders: Sequence[str]) -> DataFrame:
-        schema = StructType.fromJson(table.schema)
-        if not folders:
-            return small_frame(self.spark, [], schema)
-        return self.spark.read.schema(schema).parquet(*map(self.store.resolve, folders))
-
-    def _read(self, table: Table, wanted: slice) -> DataFrame:
-        """The rows of the wanted parts that no later part has taken out."""
-        parts = list(enumerate(table.parts))
-        folders = {no: part.folder for no, part in parts[wanted]}
-        removals = {no: part.removed_keys for no, part in parts if part.removed_keys and no > min(folders, default=no)}
-        if not removals:
-            return self._scan(table, list(folders.values()))
-
-        def numbered(folders_by_no: Mapping[int, str]) -> DataFrame:
-            scans = {no: self._scan(table, [folder]) for no, folder in folders_by_no.items()}
-            return union_all(scan.withColumn("_part", F.lit(no)) for no, scan in scans.items())
-
-        older = numbered({no: folder for no, folder in folders.items() if no < max(removals)})
-        keys = numbered(removals)
-        removed_later = [older["_part"] < keys["_part"], *(older[column] == keys[column] for column in table.key)]
-        kept = older.join(keys, removed_later, "left_anti").drop("_part")
-        newer = [folder for no, folder in folders.items() if no >= max(removals)]
-        return kept.union(self._scan(table, newer)) if newer else kept
-
-    def _save(self, name: str, rows: DataFrame) -> Part:
-        folder = self.store.new_folder(name)
-        return Part(folder, write_counted(rows, self.store.resolve(folder)))
-
     def _apply(self, write: Write) -> Table:
         """Write the data of one change, and return what the table is afterwards."""
-        if isinstance(write, Overwrite) or write.table not in self:
-            table, rows = Table.empty(write.rows.schema), write.rows
-        else:
-            table = self._with_room(write.table)
-            rows = write.rows.to(StructType.fromJson(table.schema))
-        save = partial(self._save, write.table)
-        if isinstance(write, Append | Overwrite):
-            return table.plus(save(rows))
-
-        if table.key and list(table.key) != list(write.key):
-            raise ValueError(f"'{write.table}' is keyed by {', '.join(table.key)}")
-        table = replace(table, key=list(write.key))
-        if table.row_count == 0:
-            return table.plus(save(rows))
-        if isinstance(write, Upsert) and write.replacing is None:
-            added = save(rows)
-            return table.plus(replace(added, removed_keys=added.folder), removed_rows=None)
-        keys = write.removed if isinstance(write, Replace) else write.replacing.select(*write.key)
-        added, removed = concurrently(self.spark, [partial(save, rows), partial(save, keys)])
-        removed_rows = removed.row_count if isinstance(write, Replace) else None
-        return table.plus(replace(added, removed_keys=removed.folder), removed_rows)
-
-    def _with_room(self, name: str) -> Table:
-        """The table with fewer than ``MAX_PARTS`` parts, its newest ones merged if need be.
-
-        An older part joins in only if it is no larger than all that follow it, so that small changes
-        don't cause a large table to be rewritten.
-        """
-        table = self.tables[name]
-        if len(table.parts) < MAX_PARTS:
-            return table
-        sizes = [part.row_count for part in table.parts]
-        start = next((no for no, size in enumerate(sizes[:-2]) if size <= sum(sizes[no + 1 :])), len(sizes) - 2)
-        merged = self._save(name, self._read(table, slice(start, None)).hint("rebalance"))
-        key_folders = [part.removed_keys for part in table.parts[start:] if part.removed_keys]
-        if start and key_folders:
-            keys = self._scan(table, key_folders).select(*table.key).distinct()
-            merged = replace(merged, removed_keys=self._save(name, keys).folder)
-        return replace(table, parts=[*table.parts[:start], merged])
+        if isinstance(write, Delete):
+            return self._table(write.table).partitioned(write.partition_by).without(self.store, write.rows, write.key)
+        fresh = Table.empty(write.table, write.rows.schema)
+        table = self.tables.get(write.table, fresh).partitioned(write.partition_by)
+        if isinstance(write, Overwrite):
+            table = fresh.partitioned(table.partition_by)
+        added, count = table.save(self.store, write.rows)
+        if isinstance(write, Upsert) and count:
+            table = table.without(self.store, table.scan(self.store, [added]), write.key)
+        return table.plus(added, count)

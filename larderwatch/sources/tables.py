@@ -24,7 +24,7 @@ def read_tables(spark: SparkSession, data_dir: str, *tables: str) -> list[DataFr
     def read(table: str) -> DataFrame:
         if table in snapshot:
             return snapshot.read(table)
-        return spark.read.schema(SCHEMAS[table]).parquet(table_path(data_dir, table))
+        return spark.read.schema(SCHEMAS[table]).parquet(files.literally(table_path(data_dir, table)))
 
     return [read(table) for table in tables]
 

@@ -15,12 +15,13 @@ from pyspark.sql import functions as F
 
 from larderwatch.functions.conversions import day_month_year
 from larderwatch.functions.text import reporter_name
-from larderwatch.ingest.documents import DOWNLOAD_ORDER, accepted, newest_per_reference, parse_documents
+from larderwatch.ingest.documents import DOWNLOAD_ORDER, accepted, newest_per_reference
 from larderwatch.operators.groups import top_per_key
 from larderwatch.plans import staging
 from larderwatch.plans.merge import VERSION_ORDER, mergeable_notifications
 from larderwatch.reports.indicators import alerts_per_year, beside_gdp, reporter_and_year
 from larderwatch.schemas import BIGINT, INT, ORIGIN, TEXT, schema
+from larderwatch.sources.partitions import BY_REFERENCE, partitions_of
 from larderwatch.sources.store import Overwrite, Snapshot, Upsert
 from larderwatch.streaming.runner import StreamJob
 
@@ -46,9 +47,9 @@ class _RunningTotals:
 
     def revise(self, before: Snapshot, new_versions: DataFrame) -> Snapshot:
         """Let the new versions replace the stored ones in both tables. Emptied groups vanish."""
-        after = before.write(Upsert(self.versions, new_versions, ["reference"]))
+        after = before.write(Upsert(self.versions, new_versions, ["reference"], partition_by=BY_REFERENCE))
         new = after.last_written(self.versions)
-        old = before.read(self.versions).join(new, "reference", "left_semi")
+        old = before.read(self.versions, partitions_of(new, BY_REFERENCE)).join(new, "reference", "left_semi")
 
         totals = before.read(self.totals)
         measures = [name for name in totals.columns if name not in self.key]
@@ -92,7 +93,7 @@ _BY_REPORTER = _RunningTotals("live_alert_reporters", "live_reporters", ("countr
 
 def country_totals(downloads: DataFrame) -> StreamJob:
     """Keep ``live_country_totals``: instances and alerts per country and year, by the newest usable documents."""
-    usable = accepted(staging.reject_unpublishable(parse_documents(downloads)))
+    usable = accepted(staging.parse_publishable(downloads))
     current = newest_per_reference(_facts_in_brief(usable)).drop(*DOWNLOAD_ORDER)
     tables = {
         _BY_COUNTRY.versions: current.schema,
@@ -106,7 +107,7 @@ def alerts_by_gdp(staged: DataFrame, notifications: DataFrame, gdp: DataFrame) -
     versions = reporter_and_year(mergeable_notifications(staged), "reference", *VERSION_ORDER)
     current = top_per_key(versions, ["reference"], VERSION_ORDER).drop(*VERSION_ORDER)
     first_writes = [
-        Overwrite(_BY_REPORTER.versions, reporter_and_year(notifications, "reference")),
+        Overwrite(_BY_REPORTER.versions, reporter_and_year(notifications, "reference"), partition_by=BY_REFERENCE),
         Overwrite(_BY_REPORTER.totals, alerts_per_year(notifications)),
         Overwrite(GDP_MART, beside_gdp(alerts_per_year(notifications), gdp)),
     ]

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from larderwatch.execution import materialize, use_all_cores
 from larderwatch.functions.text import is_valid_reference
-from larderwatch.ingest.documents import DOWNLOAD_ORDER, accepted, newest_per_reference, parse_documents, rejected
+from larderwatch.ingest.documents import DOWNLOAD_ORDER, accepted, newest_per_reference, rejected
 from larderwatch.ingest.listing import page_links
 from larderwatch.operators.joins import narrowed
 from larderwatch.plans import staging
@@ -15,6 +15,7 @@ from larderwatch.plans.lifecycle import DOCUMENTS_IN_FORCE, STORE_SCHEMAS
 from larderwatch.plans.merge import MergeRules
 from larderwatch.plans.publishing import publish
 from larderwatch.schemas import ALERT_TABLES, BIGINT, TEXT, TIMESTAMP, Alerts, schema
+from larderwatch.sources.partitions import BY_REFERENCE, partitions_of
 from larderwatch.sources.store import Append, Snapshot, Upsert
 from larderwatch.streaming.runner import StreamJob
 
@@ -42,20 +43,22 @@ def queue_downloads(pages: DataFrame, notifications: DataFrame) -> StreamJob:
 
 def _load_batch(before: Snapshot, downloads: DataFrame) -> Snapshot:
     batch_id = staging.next_batch_id(before)
-    parsed = staging.reject_unpublishable(parse_documents(use_all_cores(downloads)))
+    parsed = staging.parse_publishable(use_all_cores(downloads))
     documents = staging.in_batch(materialize(parsed, "documents"), batch_id)
 
     arrived = accepted(documents).select("reference", *DOWNLOAD_ORDER)
-    rivals = before.read(DOCUMENTS_IN_FORCE).join(arrived.select("reference").distinct(), "reference", "left_semi")
+    nearby = before.read(DOCUMENTS_IN_FORCE, partitions_of(arrived, BY_REFERENCE))
+    rivals = nearby.join(arrived.select("reference").distinct(), "reference", "left_semi")
+    newest = newest_per_reference(arrived.union(rivals))
     notes = [
         Append(staging.QUARANTINED_DOCUMENTS, rejected(documents)),
-        Upsert(DOCUMENTS_IN_FORCE, newest_per_reference(arrived.union(rivals)), ["reference"]),
+        Upsert(DOCUMENTS_IN_FORCE, newest, ["reference"], partition_by=BY_REFERENCE),
     ]
     staged = staging.stage(before, accepted(documents), batch_id, notes, repeats=True)
 
     in_force = staged.last_written(DOCUMENTS_IN_FORCE)
     winning = Alerts(*(rows.join(in_force, "fetch_id", "left_semi") for rows in staging.just_staged(staged)))
-    return publish(staged, winning, MergeRules(whole_alerts=True))
+    return publish(staged, winning, [batch_id], MergeRules(whole_alerts=True))
 
 
 def load_documents(downloads: DataFrame) -> StreamJob:

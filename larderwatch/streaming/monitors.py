@@ -14,7 +14,8 @@ from larderwatch.operators.as_of import with_next_event
 from larderwatch.operators.groups import union_all
 from larderwatch.operators.joins import skew_safe_join
 from larderwatch.schemas import BIGINT, BOOLEAN, TEXT, TIMESTAMP, schema
-from larderwatch.sources.store import Append, Snapshot, Upsert
+from larderwatch.sources.partitions import BY_REFERENCE, partitions_of
+from larderwatch.sources.store import Append, Delete, Snapshot, Upsert
 from larderwatch.streaming.runner import StreamJob
 
 FETCH_HEALTH = "fetch_health"
@@ -73,7 +74,8 @@ def risk_escalations(downloads: DataFrame) -> StreamJob:
     def apply_batch(before: Snapshot, batch: DataFrame) -> Snapshot:
         changed = materialize(batch, "serious")
         escalated = changed.where(F.col("first_risk") != "serious")
-        return before.write(Upsert(RISK_ESCALATIONS, escalated, ["reference"], replacing=changed))
+        withdrawn = before.write(Delete(RISK_ESCALATIONS, changed, ["reference"], partition_by=BY_REFERENCE))
+        return withdrawn.write(Append(RISK_ESCALATIONS, escalated))
 
     return StreamJob("risk escalations", ever_serious, apply_batch, {RISK_ESCALATIONS: ever_serious.schema})
 
@@ -92,11 +94,25 @@ def _downloads_in_reach(history: DataFrame, listings: DataFrame, allowed_seconds
     return skew_safe_join(recent, reach, on=["reference", "period"], how="left_semi").select(*_DOWNLOAD)
 
 
+def _listings_to_revise(stored: DataFrame, events: DataFrame, allowed_seconds: int) -> DataFrame:
+    """The stored rows that a batch can change: those in the range of its crawls or in reach of its downloads."""
+    crawl, listed, downloaded = F.col("crawl_id"), F.unix_seconds("listed_at"), F.unix_seconds("downloaded_at")
+    ranges = events.groupBy("reference").agg(
+        F.min(crawl).alias("first_crawl"),
+        F.max(crawl).alias("last_crawl"),
+        (F.min(downloaded) - allowed_seconds).alias("earliest"),
+        F.max(downloaded).alias("latest"),
+    )
+    in_range = crawl.between(ranges.first_crawl, ranges.last_crawl) | listed.between(ranges.earliest, ranges.latest)
+    return materialize(skew_safe_join(stored, ranges, on=["reference"]).where(in_range), "revisable")
+
+
 def _revise_delays(allowed_seconds: int, before: Snapshot, batch: DataFrame) -> Snapshot:
     first_listed = F.min("listed_at").alias("listed_at")
     events = materialize(batch.groupBy("crawl_id", *_DOWNLOAD).agg(first_listed), "events")
     new_listings, new_downloads = events.select(*_LISTING).dropna(), events.select(*_DOWNLOAD).dropna()
-    stored = before.read(FETCH_DELAYS).join(events.select("reference").distinct(), "reference", "left_semi")
+    nearby = before.read(FETCH_DELAYS, partitions_of(events, BY_REFERENCE))
+    stored = _listings_to_revise(nearby, events, allowed_seconds)
     listings = new_listings.union(stored.select(*_LISTING)).groupBy("crawl_id", "reference").agg(first_listed)
 
     # A stored row already names its best earlier download. Only new listings have to search the history.
@@ -109,7 +125,8 @@ def _revise_delays(allowed_seconds: int, before: Snapshot, batch: DataFrame) ->
         .withColumn("downloaded_at", F.when(in_time, F.col("downloaded_at")))
         .withColumn("overdue", F.isnull("downloaded_at"))
     )
-    return before.write(Upsert(FETCH_DELAYS, delays, ["crawl_id", "reference"]), Append(DOWNLOAD_TIMES, new_downloads))
+    revised = Upsert(FETCH_DELAYS, delays, ["crawl_id", "reference"], partition_by=BY_REFERENCE)
+    return before.write(revised, Append(DOWNLOAD_TIMES, new_downloads))
 
 
 def fetch_delays(pages: DataFrame, downloads: DataFrame, allowed_hours: int = 168) -> StreamJob:

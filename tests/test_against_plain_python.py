@@ -2,13 +2,12 @@
 
 from collections import Counter, defaultdict
 from datetime import date, timedelta
-from itertools import groupby, takewhile
+from itertools import groupby, pairwise, takewhile
 
 import pytest
 
 from larderwatch.ingest import queries as ingest
 from larderwatch.plans import queries as plans
-from larderwatch.plans.backfill import month_windows
 from larderwatch.streaming import queries as streaming
 from tests.support import by_hand
 from tests.support.compare import assert_same_rows, pick, records
@@ -199,12 +198,15 @@ def test_backfill_months(result_of, data_dir):
 
 
 def test_backfill_gaps(result_of, data_dir):
-    def taken(whole_calendar):
-        windows = month_windows(2006, 10, whole_calendar)
+    starts = [date(year, month, 1) for year in range(1997, 2008) for month in range(1, 13)][:121]
+    usual = [(start, start.replace(day=28 if start.month == 2 else 30)) for start in starts[:-1] if start.month < 12]
+    whole = pairwise(start - timedelta(days=1) for start in starts)
+
+    def taken(windows):
         return [page for window in windows for page in by_hand.pages_taken(data_dir, *window)]
 
-    covered = by_hand.listed(taken(whole_calendar=False))
-    contents = sorted((page["content"] for page in taken(whole_calendar=True)), key=lambda content: content.seek_date)
+    covered = by_hand.listed(taken(usual))
+    contents = sorted((page["content"] for page in taken(whole)), key=lambda content: content.seek_date)
     latest = {reference: content.seek_date for content in contents for reference in content.references}
     expected = [dict(reference=reference, seek_date=latest[reference]) for reference in latest.keys() - covered]
 

@@ -31,7 +31,11 @@ def test_from_landed_files_to_a_dashboard_and_back_to_nothing(run, spark, store,
     assert store.snapshot().count("fetch_health") == 1
     run("query", "store_status", store.location, "--save", tmp_path / "status")
     assert spark.read.parquet(str(tmp_path / "status")).first().max_reference == "AA"
-    run("clear", store.location)
+    assert "Arland" in run("drilldown", store.location, "--dimension", "reported_by", "--years", 2020, 2021)
+    assert "prune staging" in run("prune", store.location)
+    assert "repair" in run("repair", store.location)
+    assert "only_old" in run("reconcile", tmp_path / "comparison", store.location, landing)
+    assert "tables/notifications/" in run("clear", store.location)
     assert "clear tables: all" in run("history", store.location)
     assert "no table 'notifications'" in run("show", store.location, "notifications", status=1)
 

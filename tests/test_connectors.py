@@ -2,21 +2,25 @@
 
 import os
 import uuid
+from dataclasses import replace
+from datetime import date
 from email import message_from_string
 from io import BytesIO
 from urllib.error import HTTPError
+from urllib.request import urlopen
 from urllib.response import addinfourl
 
 import pytest
 from py4j.protocol import Py4JJavaError
 
 from larderwatch.plans import lifecycle, loads, outside_sync, publishing
-from larderwatch.plans.download import download, download_documents
+from larderwatch.plans.download import FAILED_REQUESTS, IncompleteCrawl, download, download_documents
+from larderwatch.plans.refresh import refresh
 from larderwatch.schemas import PUBLISHED_TABLES, STAGED_TABLES, Alerts
 from larderwatch.sources.database import Database
 from larderwatch.sources.portal import Portal
 from larderwatch.sources.tables import read_published, read_staged, read_table, read_tables
-from tests.support.builders import alert_xml, frame, listing_html
+from tests.support.builders import alert_xml, frame, listing_html, write_tables
 from tests.support.compare import assert_same_rows
 
 
@@ -27,7 +31,17 @@ def portal(tmp_path):
         (tmp_path / f"list-{100 * place + 1}").write_text(listing_html(f"1/6/{2021 - place}", [f"é {place}"]), "utf-8")
         if place != 1:
             (tmp_path / f"case-É {place}").write_text(alert_xml(Subject=f"µ {place}"), "utf-8")
-    return Portal(f"{tmp_path.as_uri()}/list-{{start_row}}", f"{tmp_path.as_uri()}/case-{{reference}}", connections=2)
+    (tmp_path / "list-4001").write_text("<p>No more alerts.</p>")
+    urls = f"{tmp_path.as_uri()}/list-{{start_row}}", f"{tmp_path.as_uri()}/case-{{reference}}"
+    return Portal(*urls, connections=2, retry_pauses=())
+
+
+@pytest.fixture
+def behind(store, tmp_path):
+    """A store whose newest alert is from 2018."""
+    stored = [dict(reference=f"É {place}", notification_date=date(2018, 1, 1)) for place in (1, 3)]
+    lifecycle.import_tables(store, write_tables(tmp_path / "input", notifications=stored), link=True)
+    return store
 
 
 def test_a_crawl_skips_failures_and_feeds_a_load(spark, portal, store, tmp_path, caplog):
@@ -38,7 +52,7 @@ def test_a_crawl_skips_failures_and_feeds_a_load(spark, portal, store, tmp_path,
     succeeded = {row.reference: row.error is None for row in crawl.documents.collect()}
     assert succeeded == {"É 1": False, "É 3": True, "É 4": True}
     assert "1 of 3 requests for alert_documents failed" in caplog.text
-    assert "1 of 16 requests for listing_pages failed" in caplog.text
+    assert "1 of 5 requests for listing_pages failed" in caplog.text
     loaded = loads.load_between(store, landing, "2018-01-01", "2020-12-31").notifications()
     assert sorted(row.subject for row in loaded.collect()) == ["µ 3", "µ 4"]
 
@@ -55,22 +69,87 @@ def test_crawls_run_to_the_end_of_the_list_and_never_reuse_ids(spark, portal, tm
     assert len(documents) == 44
 
 
-def test_refusals_and_timeouts_land_without_text(spark, table, tmp_path):
+def test_a_crawl_goes_on_through_an_outage_of_sixteen_pages(spark, portal, tmp_path):
+    for place in range(16, 32):
+        (tmp_path / f"list-{100 * place + 1}").unlink()
+
+    crawl = download(spark, portal, str(tmp_path / "landing"), "1900-01-01", "2022-01-01")
+
+    assert {f"É {place}" for place in range(32, 40)} < {row.reference for row in crawl.documents.collect()}
+    failed = spark.read.parquet(f"{tmp_path}/landing/{FAILED_REQUESTS}.parquet").groupBy("table_name", "cause").count()
+    assert sorted(failed.collect()) == [("alert_documents", "unreachable", 1), ("listing_pages", "unreachable", 17)]
+
+
+def test_a_refresh_goes_from_the_high_water_mark_to_published_rows(portal, behind, tmp_path):
+    # Cut-off text, made up for the test.
+    (tmp_path / "case-É 4").write_text("<Export><Notif")
+
+    fates = refresh(behind, portal, str(tmp_path / "landing"), "2022-01-01").fates()
+
+    assert sorted(fates.drop("last_update").collect()) == [
+        ("É 0", 200, None, "inserted", 1, 1),
+        ("É 1", None, "unreachable", "failed", 0, 0),
+        ("É 3", 200, None, "updated", 1, 1),
+        ("É 4", 200, "malformed", "failed", 0, 0),
+    ]
+    assert [behind.snapshot().count(table) for table in ("notifications", "quarantined_documents")] == [3, 2]
+
+
+def test_a_list_that_leads_nowhere_fails_the_refresh(portal, behind, tmp_path):
+    silent = replace(portal, listing_url=f"{tmp_path.as_uri()}/moved-{{start_row}}")
+
+    with pytest.raises(IncompleteCrawl, match="no usable page"):
+        refresh(behind, silent, str(tmp_path / "landing"), "2022-01-01")
+
+    assert behind.snapshot().version == 1
+    assert [path.name for path in (tmp_path / "landing").iterdir()] == [f"{FAILED_REQUESTS}.parquet"]
+
+
+def test_a_page_that_is_not_found_lists_nothing(portal, behind, tmp_path):
+    def open_url(address, timeout):
+        if address.endswith("list-101"):
+            raise HTTPError(address, 404, "Not Found", message_from_string(""), None)
+        return urlopen(address, timeout=timeout)
+
+    refreshed = refresh(behind, replace(portal, open_url=open_url), str(tmp_path / "landing"), "2022-01-01")
+
+    assert refreshed.fates().isEmpty() and behind.snapshot().version == 1
+
+
+def test_the_declared_encoding_is_honoured_and_wrong_bytes_are_a_failure(portal, table, tmp_path):
+    text = '<?xml version="1.0" encoding="ISO-8859-1"?><a>µ â é</a>'
+    bodies = {"LATIN": text.encode("iso-8859-1"), "WIDE": "<a>µ</a>".encode("utf-16"), "WRONG": b"<a>\xb5</a>"}
+    for name, body in bodies.items():
+        (tmp_path / f"case-{name}").write_bytes(body)
+
+    answers = portal.fetch_documents(table("reference", zip(bodies))).select("reference", "xml_text", "cause")
+
+    expected = [("LATIN", text, None), ("WIDE", "<a>µ</a>", None), ("WRONG", None, "undecodable")]
+    assert sorted(answers.collect()) == expected
+
+
+def test_refusals_and_timeouts_are_retried_and_then_land_with_their_cause(spark, table, tmp_path):
+    asked = []
+
     def open_url(address, timeout):
         """Stands in for the network. The portal and its answers are made up for the test."""
-        if address.endswith("SLOW"):
+        asked.append(address)
+        if address.endswith("SLOW") or asked.count(address) == 1:
             raise TimeoutError(f"no answer in {timeout} seconds")
         headers = message_from_string("Content-Type: text/xml; charset=iso-8859-1")
         if address.endswith("BUSY"):
             raise HTTPError(address, 503, "Service Unavailable", headers, None)
         return addinfourl(BytesIO("<a>µg</a>".encode("iso-8859-1")), headers, address, 200)
 
-    portal = Portal("https://portal.invalid/{start_row}", "https://portal.invalid/{reference}", open_url=open_url)
+    urls = "https://portal.invalid/{start_row}", "https://portal.invalid/{reference}"
+    portal = Portal(*urls, retry_pauses=(0,), open_url=open_url)
 
     download_documents(portal, str(tmp_path), table("reference", [["FINE"], ["FINE"], ["BUSY"], ["SLOW"]]))
 
     landed = read_table(spark, str(tmp_path), "alert_documents").select("reference", "http_status", "xml_text")
     assert sorted(landed.collect()) == [("BUSY", 503, None), ("FINE", 200, "<a>µg</a>"), ("SLOW", None, None)]
+    failed = spark.read.parquet(f"{tmp_path}/{FAILED_REQUESTS}.parquet").orderBy("url")
+    assert [row.cause for row in failed.collect()] == ["http_error", "timeout"]
 
 
 @pytest.fixture

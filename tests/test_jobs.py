@@ -12,7 +12,7 @@ from larderwatch.plans.publishing import PublishRefused
 from larderwatch.reports import facts
 from larderwatch.schemas import ALERT_TABLES, PUBLISHED_TABLES, STAGED_TABLES
 from larderwatch.sources.landing import write_json_lines
-from larderwatch.sources.store import Store
+from larderwatch.sources.store import Append, Store
 from tests.support import by_hand
 from tests.support.builders import alert_xml, download, flagged_row, frame, hazard_row, page, write_tables
 from tests.support.compare import assert_same_rows, records
@@ -132,6 +132,30 @@ class TestStaging:
         in_order = after.read("staged_notifications").orderBy("stage_id").select("batch_id", "fetch_id").collect()
         assert in_order == [(40, None), (41, 2), (41, 1), (41, 3)]
 
+    def test_stage_ids_go_on_without_gaps_from_any_id_and_never_wrap(self, spark, filled):
+        store = filled(staged_notifications=[staged_row(2**63 - 4, "AA") | {"batch_id": 1}])
+        downloads = frame(spark, "alert_documents", [download(1, "AA"), download(2, "AA")]).repartition(3)
+
+        after = staging.stage_documents(store, downloads)
+
+        assert column(after, "staged_notifications", "stage_id") == [(2**63 - 4,), (2**63 - 3,), (2**63 - 2,)]
+        with pytest.raises(OverflowError, match="no room"):
+            staging.stage_documents(store, downloads)
+
+    def test_batch_ids_stay_fresh_through_clearing_and_importing(self, spark, store, filled):
+        staging.stage_documents(store, frame(spark, "alert_documents", [download(1, "AA")]))
+
+        assert staging.next_batch_id(lifecycle.clear_tables(store)) == 2
+        assert staging.next_batch_id(filled(staged_hazards=[dict(batch_id=22, reference="AA")]).snapshot()) == 23
+
+    def test_text_within_nested_tags_is_kept(self, spark, store):
+        xml_text = alert_xml(hazard_row("<b>E.</b> coli"), Subject="mould <i>in</i> figs")
+
+        after = staging.stage_documents(store, frame(spark, "alert_documents", [download(1, "AA", xml_text)]))
+
+        assert column(after, "staged_notifications", "subject") == [("mould in figs",)]
+        assert column(after, "staged_hazards", "substance") == [("E. coli",)]
+
     def test_the_head_of_a_long_text_can_be_kept(self, spark, store):
         downloads = frame(spark, "alert_documents", [download(1, "AA", alert_xml(Product="h" * 255 + "t" * 300))])
         after = staging.stage_documents(store, downloads, keep="head")
@@ -287,15 +311,18 @@ class TestLoads:
         with pytest.raises(ValueError):
             loads.load_between(store, landing, bound, "2021-04-01")
 
-    def test_a_rebuild_leaves_no_trace_of_the_old_store(self, spark, behind, tmp_path):
+    def test_a_rebuild_leaves_no_trace_of_the_old_alerts_and_spares_the_rest(self, spark, behind, tmp_path):
         downloads = [download(1, "AA", alert_xml(Subject="new"), hours=5), download(2, "aa"), download(3, "X")]
         write_json_lines(frame(spark, "alert_documents", downloads), str(tmp_path / "lines"))
+        behind.snapshot().write(Append("country_gdp", frame(spark, "country_gdp", [{}]))).mark("stream", 7).commit("x")
 
         rebuilt = loads.rebuild(behind, str(tmp_path / "lines"))
 
         assert column(rebuilt, "notifications", "reference", "subject") == [("AA", "new")]
         assert column(rebuilt, "staged_notifications", "fetch_id") == [(1,)]
-        assert column(rebuilt, staging.QUARANTINED_DOCUMENTS, "fetch_id", "reason") == [(3, "short_reference")]
+        quarantined = column(rebuilt, staging.QUARANTINED_DOCUMENTS, "fetch_id", "reason", "xml_text")
+        assert quarantined == [(3, "short_reference", alert_xml())]
+        assert (rebuilt.count("country_gdp"), rebuilt.marks["stream"]) == (1, 7)
 
 
 class TestBackfill:

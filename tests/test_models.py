@@ -124,7 +124,7 @@ class TestClassifiers:
         area = (tested["p_serious"].rank()[serious].mean() - (serious.sum() + 1) / 2) / (~serious).sum()
         assert sorted(scores["reference"]) == sorted(decisions)
         assert area >= 0.84
-        assert store.snapshot().read(risk.QUALITY_TABLE).first().area_under_roc == pytest.approx(area, abs=1e-3)
+        assert store.snapshot().read(risk.QUALITY_TABLE).first().area_under_roc == pytest.approx(area, abs=1e-12)
         unseen = frame(spark, "notifications", [dict(reference="AA", product_category="unheard of")])
         model = store.snapshot().read(risk.MODEL_TABLE)
         (new,) = risk.score(model, unseen, read_published(spark, sample_dir).hazards).collect()

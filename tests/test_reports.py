@@ -2,14 +2,18 @@
 
 from collections import Counter
 from datetime import date
+from pathlib import Path
 
 import pytest
 
-from larderwatch.reports import dashboard, indicator_files, indicators, queries
+from larderwatch.plans import lifecycle, publishing
+from larderwatch.reports import dashboard, facts, indicator_files, indicators, queries
 from larderwatch.reports.dashboard import Selection
-from larderwatch.sources.tables import read_table
-from tests.support.builders import frame
+from larderwatch.sources.landing import read_csv_as_text
+from larderwatch.sources.tables import read_published, read_table
+from tests.support.builders import frame, write_tables
 from tests.support.compare import assert_same_rows, run_statement
+from tests.support.sessions import as_if_large, settings
 
 SELECTIONS = [
     Selection("reported_by", years=(2019, 2005), category="alert"),
@@ -88,7 +92,7 @@ def test_loose_names_recover_other_spellings(spark):
     loose = tables.with_loose_names()
 
     assert indicators.alerts_by_gdp(tables.notifications, tables.gdp).isEmpty()
-    assert indicators.alerts_by_gdp(loose.notifications, loose.gdp).collect() == [("céland", 2020, 1.0, 2)]
+    assert indicators.alerts_by_gdp(loose.notifications, loose.gdp).collect() == [("Céland", 2020, 1.0, 2)]
 
 
 def test_marts_can_be_built_on_the_typed_tables_of_a_file_load(spark, awkward_dir, store):
@@ -106,3 +110,53 @@ def test_a_csv_file_with_other_columns_fails_the_load(store, tmp_path):
     with pytest.raises(Exception, match="header"):
         indicator_files.load_indicator_files(store, str(tmp_path / "gdp.csv"), str(tmp_path / "gdp.csv"))
     assert store.snapshot().version == 0
+
+
+def test_a_csv_line_with_extra_fields_is_quarantined_whole(spark, store, tmp_path):
+    gdp, tobacco = tmp_path / "gdp.csv", tmp_path / "tobacco.csv"
+    lines = ["country_name,country_code,gdp_year,gdp_value", "Arland,AR,2010,1,234,567", *["Borvia,BO,2010,5"] * 50]
+    gdp.write_text("\n".join(lines))
+    tobacco.write_text("survey_year,country,survey_site,sex,indicator_name,data_value,sample_size\n")
+
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "400"}):
+        assert read_csv_as_text(spark, str(gdp), "country_gdp").rdd.getNumPartitions() > 1
+        loaded = indicator_files.load_indicator_files(store, str(gdp), str(tobacco))
+
+    (refused,) = loaded.read(indicator_files.REFUSED_ROWS).collect()
+    assert refused.verdict == "bad_line" and "Arland,AR,2010,1,234,567" in refused.raw_values
+    assert loaded.count("country_gdp") == 50
+
+
+def test_each_child_table_is_shuffled_once_for_the_facts(spark, awkward_dir, capsys):
+    with as_if_large(spark):
+        facts.alert_instances(read_published(spark, awkward_dir)).explain()
+
+    assert capsys.readouterr().out.count("Exchange") == 3
+
+
+def test_views_read_only_the_selected_years_of_current_facts(spark, store, awkward_dir):
+    facts.build_facts(lifecycle.import_tables(store, awkward_dir, link=True))
+    selection = Selection("origin", years=(2016, 2018))
+    views = [queries.country_totals, queries.hazard_totals, queries.country_trend_vs_median, queries.product_top_hazard]
+
+    for view in [*views, queries.country_box_summary]:
+        served = view(spark, store.location, selection)
+        assert {Path(file).parent.name for file in served.inputFiles()} == {"part=2017", "part=2018"}
+        assert_same_rows(served, view(spark, awkward_dir, selection))
+    assert_same_rows(queries.dashboard_refresh(spark, store.location), run_statement("dashboard_refresh", awkward_dir))
+
+
+def test_facts_are_written_once_and_never_used_when_outdated(spark, store, tmp_path):
+    stored = [dict(reference="AA", notification_date=date(2020, 1, 1), notification_from="Arland (AR)")]
+    staged = [dict(stored[0], stage_id=1, batch_id=1, notification_date="1/1/2021", notification_from="Borvia (BO)")]
+    lifecycle.import_tables(store, write_tables(tmp_path, notifications=stored, staged_notifications=staged), link=True)
+    selection = Selection(years=(2000, 2030))
+
+    def labels():
+        return {row.label for row in dashboard.drill_down(store, selection).collect()}
+
+    assert labels() == labels() == {"Arland", "2020"}
+    assert store.snapshot().version == 2
+    publishing.publish_staged(store)
+    assert queries.filtered_country_map(spark, store.location, selection).collect() == [("Borvia", 1)]
+    assert labels() == {"Borvia", "2021"}

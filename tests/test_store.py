@@ -9,8 +9,7 @@ import pytest
 
 from larderwatch.execution import small_frame
 from larderwatch.schemas import INT, TEXT, schema
-from larderwatch.sources import store as store_module
-from larderwatch.sources.store import Append, ConcurrentChange, Overwrite, Replace, Store, Upsert
+from larderwatch.sources.store import Append, ConcurrentChange, Delete, MissingTable, Overwrite, Store, Upsert
 from tests.support.compare import assert_same_rows
 
 COLUMNS = schema(key=TEXT, value=INT)
@@ -54,30 +53,61 @@ def test_the_second_of_two_rival_commits_is_refused(store, pairs):
     assert len(store.unused_folders()) == 1
 
 
-def test_upsert_replaces_all_rows_of_a_key_and_can_delete(store, pairs):
+def test_upsert_and_delete_take_out_all_rows_of_a_key(store, pairs):
     base = store.snapshot().write(Append("t", pairs(("a", 1), ("a", 2), ("b", 3), ("c", 4))))
 
-    after = base.write(Upsert("t", pairs(("a", 9), ("a", 9)), ["key"], replacing=pairs(("a", 0), ("b", 0))))
+    after = base.write(Upsert("t", pairs(("a", 9), ("a", 9)), ["key"])).write(Delete("t", pairs(("b", 0)), ["key"]))
 
     assert content(after) == [("a", 9), ("a", 9), ("c", 4)]
     assert after.count("t") == 3
 
 
-def test_replace_keeps_the_size_known_and_tells_old_rows_from_new(store, pairs):
-    base = store.snapshot().write(Append("t", pairs(("a", 1), ("b", 2), ("c", 3))))
+def test_an_upsert_keeps_the_size_known_and_tells_old_rows_from_new(store, pairs):
+    base = store.snapshot().write(Append("t", pairs(("a", 1), ("a", 2), ("c", 3)), partition_by="key"))
 
-    after = base.write(Replace("t", pairs(("a", 9)), removed=pairs(("a", 1), ("b", 2)).select("key")))
+    after = base.write(Upsert("t", pairs(("a", 9)), ["key"]))
 
     assert after.tables["t"].row_count == 2
     assert (after.last_kept("t").collect(), after.last_written("t").collect()) == ([("c", 3)], [("a", 9)])
 
 
 def test_writes_that_would_undo_each_other_are_refused(store, pairs):
-    keyed = store.snapshot().write(Upsert("t", pairs(("a", 1)), ["key"]))
-    with pytest.raises(ValueError, match="keyed by key"):
-        keyed.write(Upsert("t", pairs(("a", 1)), ["value"]))
     with pytest.raises(ValueError, match="same table"):
-        keyed.write(Append("t", pairs()), Append("t", pairs()))
+        store.snapshot().write(Append("t", pairs()), Append("t", pairs()))
+
+
+def test_only_the_replaced_partitions_of_a_folder_are_unused(store, pairs):
+    base = store.snapshot().write(Append("t", pairs(("a", 1), ("b", 2)), partition_by="key"))
+
+    base.write(Upsert("t", pairs(("a", 9)), ["key"])).commit("change")
+
+    assert [Path(folder).name for folder in store.unused_folders() if "=" in folder] == ["part=a"]
+    assert base.folders().isdisjoint(store.unused_folders())
+
+
+def test_a_location_is_no_glob(spark, pairs, tmp_path):
+    store = Store(spark, str(tmp_path / "st[1] {a,b}*"))
+    for value in (1, 2):
+        store.snapshot().write(Upsert("t", pairs(("a", value)), ["key"], partition_by="key")).commit("fill")
+
+    assert content(store.snapshot()) == [("a", 2)]
+    assert store.history().count() == 2
+
+
+def test_the_newest_of_any_number_of_commits_is_found(store):
+    for version in range(1, 20):
+        assert store.snapshot().commit("nothing").version == version
+
+
+def test_a_deleted_table_cannot_be_read_through_an_old_version(store, pairs):
+    first = store.snapshot().write(Append("t", pairs(("a", 1))), Append("u", pairs(("b", 2)))).commit("fill")
+    again = first.drop(["t"]).commit("delete").write(Append("t", pairs(("c", 3)))).commit("fill again")
+    again.commit("nothing")
+
+    with pytest.raises(MissingTable):
+        store.snapshot(first.version).read("t")
+    assert content(store.snapshot(first.version), "u") == [("b", 2)]
+    assert content(store.snapshot(again.version)) == [("c", 3)]
 
 
 def test_a_copy_of_a_store_reads_its_own_files(spark, store, pairs, tmp_path):
@@ -90,30 +120,29 @@ def test_a_copy_of_a_store_reads_its_own_files(spark, store, pairs, tmp_path):
     assert all(folder.startswith(copy.location) for folder in copy.snapshot().folders())
 
 
-def test_random_changes_match_a_list_through_compactions(store, pairs, monkeypatch):
-    monkeypatch.setattr(store_module, "MAX_PARTS", 3)
+def test_random_changes_match_a_list_through_repartitioning(store, pairs):
     draw = random.Random(1)
     expected = [(key, 0) for key in "abcdefghijkl"]
     snapshot = store.snapshot().write(Append("t", pairs(*expected))).commit("base")
     for step in range(1, 11):
         rows = [(key, step) for key in draw.choices("abcdefgh", k=draw.randrange(5))]
-        gone = rows + [(draw.choice("abcdefghijkl"), 0)] if step % 3 else []
-        change = Upsert("t", pairs(*rows), ["key"], pairs(*gone)) if gone else Append("t", pairs(*rows))
-        expected = [row for row in expected if row[0] not in dict(gone)] + rows
+        partitioning = {"partition_by": {2: "ascii(key) % 4", 7: "nullif(key, 'a')"}.get(step)}
+        kind, key = [(Append, []), (Upsert, [["key"]]), (Delete, [["key"]])][step % 3]
+        expected = [row for row in expected if kind is Append or row[0] not in dict(rows)] + rows * (kind is not Delete)
 
-        snapshot = snapshot.write(change).commit("change")
+        snapshot = snapshot.write(kind("t", pairs(*rows), *key, **partitioning)).commit("change")
 
         assert content(store.snapshot()) == sorted(expected)
-        assert len(snapshot.tables["t"].parts) <= 3
+        assert snapshot.count("t") == len(expected)
 
 
-def test_compacting_keeps_the_rows_and_rewrites_only_patched_tables(store, pairs):
-    base = store.snapshot().write(Append("t", pairs(("a", 1), ("b", 2))), Append("u", pairs(("c", 3))))
-    base.write(Upsert("t", pairs(("a", 9)), ["key"])).commit("fill")
+def test_compacting_keeps_the_rows_and_rewrites_only_scattered_tables(store, pairs):
+    base = store.snapshot().write(Append("t", pairs(("a", 9))), Append("u", pairs(("c", 3))))
+    base.write(Append("t", pairs(("b", 2)))).write(Append("t", pairs(("b", 2)))).commit("fill")
 
     compacted = store.compact()
 
-    assert content(compacted) == [("a", 9), ("b", 2)] and len(compacted.tables["t"].parts) == 1
+    assert content(compacted) == [("a", 9), ("b", 2), ("b", 2)] and len(compacted.tables["t"].parts) == 1
     assert compacted.tables["u"].parts == base.tables["u"].parts
     assert store.compact().version == compacted.version
 
