@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import io
+import threading
 import uuid
 import zipfile
 from collections.abc import Callable, Iterator
@@ -112,16 +113,34 @@ def attach(docs: DataFrame, findings: DataFrame, column: str) -> DataFrame:
     return keyed.join(findings.select(*IDENTITY, column).toDF(*key, column), key, "left").drop(*key)
 
 
+class _ShuffleCleanup:
+    """Has Spark free a query's shuffle files as soon as it ends, for as long as any thread is within the block."""
+
+    def __init__(self, spark: SparkSession):
+        self._settings, self._lock, self._users = spark.conf, threading.Lock(), 0
+
+    def __enter__(self) -> None:
+        with self._lock:
+            if not self._users:
+                self._before = self._settings.get(_SHUFFLE_CLEANUP)
+                self._settings.set(_SHUFFLE_CLEANUP, "true")
+            self._users += 1
+
+    def __exit__(self, *failure: object) -> None:
+        with self._lock:
+            self._users -= 1
+            if not self._users:
+                self._settings.set(_SHUFFLE_CLEANUP, self._before)
+
+
+_cleanups: dict[SparkSession, _ShuffleCleanup] = {}
+
+
 def checkpoint(rows: DataFrame, purpose: str) -> DataFrame:
     """Write rows to shared scratch space and read them back, freeing the shuffle files that it took to make them.
 
     Spark would otherwise keep those until some later garbage collection, and a job would need the disk space of
     all its steps at once.
     """
-    settings = rows.sparkSession.conf
-    before = settings.get(_SHUFFLE_CLEANUP)
-    settings.set(_SHUFFLE_CLEANUP, "true")
-    try:
+    with _cleanups.setdefault(rows.sparkSession, _ShuffleCleanup(rows.sparkSession)):
         return materialize(rows, purpose)
-    finally:
-        settings.set(_SHUFFLE_CLEANUP, before)
