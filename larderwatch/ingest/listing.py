@@ -94,7 +94,7 @@ def pages_in_windows(places: DataFrame, windows: Sequence[DateWindow]) -> DataFr
         stop = F.coalesce(F.get("stops", number), "start_row")
         return (F.col("seek_date") <= window["max_date"]) & (F.col("start_row") <= stop)
 
-    candidates = places.where(F.col("seek_date") <= max(window.max_date for window in windows))
+    candidates = places.where(F.col("seek_date") <= max(window.max_date for window in windows).isoformat())
     walked = skew_safe_join(candidates, walks, on=["crawl_id"])
     return walked.select(*places.columns, F.inline(F.filter(bounds, takes_page)))
 

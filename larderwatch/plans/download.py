@@ -73,7 +73,7 @@ def _walk_lists(spark: SparkSession, portal: Portal, landing: str, min_date: dat
     place, seek_date = F.col("place"), F.col("seek_date")
     is_beyond_end = seek_date.isNull() & F.col("html").rlike(portal.end_of_list)
     landmarks = [
-        F.min(F.when(seek_date <= min_date, place).when(is_beyond_end, place - 1)),
+        F.min(F.when(seek_date <= min_date.isoformat(), place).when(is_beyond_end, place - 1)),
         F.min(F.when(F.col("http_status") == HTTPStatus.NOT_FOUND.value, place)),
         F.max(F.when(seek_date.isNotNull(), place)),
     ]
