@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from larderwatch.functions.conversions import day_month_year
 from larderwatch.functions.text import is_valid_reference
 from larderwatch.operators.groups import count_by, top_per_key, union_all
-from larderwatch.operators.ids import with_new_ids
+from larderwatch.operators.ids import top_id, with_new_ids
 from larderwatch.operators.joins import narrowed, skew_safe_join
 from larderwatch.plans.quality import quarantine_rows
 from larderwatch.schemas import DISTRIBUTION, HAZARD_FIELDS, NOTIFICATION_FIELDS, ORIGIN, PRIMARY_KEYS, Alerts
@@ -112,10 +112,12 @@ def replaced_references(table: str, plan: DataFrame, rules: MergeRules) -> DataF
     return plan.where(is_replaced).select("reference")
 
 
-def added_rows(table: str, plan: DataFrame, staged: Alerts, rules: MergeRules, top_id: int = 0) -> DataFrame:
-    """The rows that a merge adds to a published table. Child rows get new ids above ``top_id``.
+def added_rows(
+    table: str, plan: DataFrame, staged: Alerts, stored: DataFrame, rules: MergeRules, top_elsewhere: int = 0
+) -> DataFrame:
+    """The rows that a merge adds to a published table. Child rows get new ids.
 
-    If that is the greatest id of the rows that stay, not of all stored ones, a repeated merge gives the same ids.
+    ``stored`` has at least the rows that the merge replaces, and no other row has an id above ``top_elsewhere``.
     """
     if table == "notifications":
         winning_ids = plan.select(F.col("winner_stage_id").alias("stage_id"))
@@ -125,7 +127,11 @@ def added_rows(table: str, plan: DataFrame, staged: Alerts, rules: MergeRules, t
         rows, distinct = publishable_hazards(staged.hazards), rules.distinct_hazards
     else:
         rows, distinct = publishable_countries(staged.countries), rules.distinct_countries
-    numbered = with_new_ids(rows, PRIMARY_KEYS[table], F.lit(top_id + 1).cast("bigint"), distinct)
+    # Counting on from the rows that stay, not from all stored ones, gives a repeated publish the same ids.
+    tops = stored.groupBy("reference").agg(top_id(PRIMARY_KEYS[table]).alias("top"))
+    staying = tops.join(replaced_references(table, plan, rules), "reference", "left_anti")
+    first_id = staying.agg(F.greatest(F.max("top"), F.lit(top_elsewhere)) + 1).scalar()
+    numbered = with_new_ids(rows, PRIMARY_KEYS[table], first_id, distinct)
     added = skew_safe_join(numbered, _orphans(plan), on=["reference"], how="left_anti", sized_by=rows)
     return added.select(*numbered.columns)
 

@@ -19,7 +19,7 @@ from larderwatch.plans.lifecycle import LAST_PUBLISH, LAST_RESET, published
 from larderwatch.plans.publishing import published_since
 from larderwatch.schemas import DISTRIBUTION, ORIGIN, Alerts
 from larderwatch.sources.partitions import BY_REFERENCE, partitions_of
-from larderwatch.sources.store import Append, Delete, Overwrite, Snapshot
+from larderwatch.sources.store import Overwrite, Snapshot, Upsert
 
 FACT_TABLE = "alert_fact"
 # The mark with the version of the store whose published tables the fact table reflects.
@@ -105,9 +105,8 @@ def refresh_facts(snapshot: Snapshot) -> Snapshot:
     )
     # An alert may have moved to another year, so only the stored facts can tell which years have to be rewritten.
     outdated = snapshot.read(FACT_TABLE).join(touched, "reference", "left_semi").select("reference", "alert_year")
-    trimmed = snapshot.write(Delete(FACT_TABLE, materialize(outdated.distinct(), "outdated"), ["reference"]))
-    refreshed = trimmed.write(Append(FACT_TABLE, alert_instances(changed)))
-    return refreshed.mark(FACTS_AS_OF, snapshot.version).commit("refresh facts", audit=[FACT_TABLE])
+    facts = Upsert(FACT_TABLE, alert_instances(changed), ["reference"], materialize(outdated.distinct(), "outdated"))
+    return snapshot.write(facts).mark(FACTS_AS_OF, snapshot.version).commit("refresh facts", audit=[FACT_TABLE])
 
 
 def compare_facts(before: DataFrame, after: DataFrame) -> DataFrame:

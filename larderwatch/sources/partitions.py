@@ -114,7 +114,7 @@ class Table:
         written = files.subfolders(store.spark, store.resolve(folder))
         return Part(folder, [location.rpartition("=")[2] for location in written]), count
 
-    def without(self, store: Store, unwanted: DataFrame, key: Sequence[str]) -> Table:
+    def without(self, store: Store, key: Sequence[str], unwanted: DataFrame) -> Table:
         """The table after rewriting the partitions of ``unwanted`` without the rows that have one of its keys."""
         touched, spared = self.split(partitions_of(unwanted, self.partition_by) if self.partition_names() else None)
         if not touched or not self.row_count:

@@ -64,18 +64,15 @@ class Overwrite(Write):
     """Make these the only rows."""
 
 
-@dataclass(frozen=True)
-class Delete(Write):
-    """Take out the stored rows whose ``key`` is in ``rows``, which must also have what the table is partitioned by."""
-
-    key: Sequence[str]
-
-
 @dataclass(frozen=True)
 class Upsert(Write):
-    """Add the rows in place of any stored ones with their ``key``, which must determine their partition."""
+    """Take out the stored rows whose ``key`` is in ``replacing`` (by default in ``rows``), and add ``rows``.
+
+    They are looked for only in the partitions that the rows of ``replacing`` would belong in.
+    """
 
     key: Sequence[str]
+    replacing: DataFrame | None = None
 
 
 class Store:
@@ -272,13 +269,16 @@ class Snapshot:
 
     def _apply(self, write: Write) -> Table:
         """Write the data of one change, and return what the table is afterwards."""
-        if isinstance(write, Delete):
-            return self._table(write.table).partitioned(write.partition_by).without(self.store, write.rows, write.key)
         fresh = Table.empty(write.table, write.rows.schema)
         table = self.tables.get(write.table, fresh).partitioned(write.partition_by)
         if isinstance(write, Overwrite):
             table = fresh.partitioned(table.partition_by)
-        added, count = table.save(self.store, write.rows)
-        if isinstance(write, Upsert) and count:
-            table = table.without(self.store, table.scan(self.store, [added]), write.key)
-        return table.plus(added, count)
+        save = partial(table.save, self.store, write.rows)
+        if not isinstance(write, Upsert):
+            return table.plus(*save())
+        trim = partial(table.without, self.store, write.key)
+        if write.replacing is None:
+            added, count = save()
+            return (trim(table.scan(self.store, [added])) if count else table).plus(added, count)
+        trimmed, saved = concurrently(self.spark, [partial(trim, write.replacing), save])
+        return trimmed.plus(*saved)

@@ -15,7 +15,7 @@ from larderwatch.operators.groups import union_all
 from larderwatch.operators.joins import skew_safe_join
 from larderwatch.schemas import BIGINT, BOOLEAN, TEXT, TIMESTAMP, schema
 from larderwatch.sources.partitions import BY_REFERENCE, partitions_of
-from larderwatch.sources.store import Append, Delete, Snapshot, Upsert
+from larderwatch.sources.store import Append, Snapshot, Upsert
 from larderwatch.streaming.runner import StreamJob
 
 FETCH_HEALTH = "fetch_health"
@@ -74,8 +74,7 @@ def risk_escalations(downloads: DataFrame) -> StreamJob:
     def apply_batch(before: Snapshot, batch: DataFrame) -> Snapshot:
         changed = materialize(batch, "serious")
         escalated = changed.where(F.col("first_risk") != "serious")
-        withdrawn = before.write(Delete(RISK_ESCALATIONS, changed, ["reference"], partition_by=BY_REFERENCE))
-        return withdrawn.write(Append(RISK_ESCALATIONS, escalated))
+        return before.write(Upsert(RISK_ESCALATIONS, escalated, ["reference"], changed, partition_by=BY_REFERENCE))
 
     return StreamJob("risk escalations", ever_serious, apply_batch, {RISK_ESCALATIONS: ever_serious.schema})
 

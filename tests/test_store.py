@@ -9,7 +9,7 @@ import pytest
 
 from larderwatch.execution import small_frame
 from larderwatch.schemas import INT, TEXT, schema
-from larderwatch.sources.store import Append, ConcurrentChange, Delete, MissingTable, Overwrite, Store, Upsert
+from larderwatch.sources.store import Append, ConcurrentChange, MissingTable, Overwrite, Store, Upsert
 from tests.support.compare import assert_same_rows
 
 COLUMNS = schema(key=TEXT, value=INT)
@@ -53,10 +53,10 @@ def test_the_second_of_two_rival_commits_is_refused(store, pairs):
     assert len(store.unused_folders()) == 1
 
 
-def test_upsert_and_delete_take_out_all_rows_of_a_key(store, pairs):
+def test_upsert_replaces_all_rows_of_a_key_and_can_delete(store, pairs):
     base = store.snapshot().write(Append("t", pairs(("a", 1), ("a", 2), ("b", 3), ("c", 4))))
 
-    after = base.write(Upsert("t", pairs(("a", 9), ("a", 9)), ["key"])).write(Delete("t", pairs(("b", 0)), ["key"]))
+    after = base.write(Upsert("t", pairs(("a", 9), ("a", 9)), ["key"], replacing=pairs(("a", 0), ("b", 0))))
 
     assert content(after) == [("a", 9), ("a", 9), ("c", 4)]
     assert after.count("t") == 3
@@ -127,10 +127,11 @@ def test_random_changes_match_a_list_through_repartitioning(store, pairs):
     for step in range(1, 11):
         rows = [(key, step) for key in draw.choices("abcdefgh", k=draw.randrange(5))]
         partitioning = {"partition_by": {2: "ascii(key) % 4", 7: "nullif(key, 'a')"}.get(step)}
-        kind, key = [(Append, []), (Upsert, [["key"]]), (Delete, [["key"]])][step % 3]
-        expected = [row for row in expected if kind is Append or row[0] not in dict(rows)] + rows * (kind is not Delete)
+        gone = rows + [(draw.choice("abcdefghijkl"), 0)] if step % 3 else []
+        kind, keys = (Upsert, [["key"], pairs(*gone)]) if gone else (Append, [])
+        expected = [row for row in expected if row[0] not in dict(gone)] + rows
 
-        snapshot = snapshot.write(kind("t", pairs(*rows), *key, **partitioning)).commit("change")
+        snapshot = snapshot.write(kind("t", pairs(*rows), *keys, **partitioning)).commit("change")
 
         assert content(store.snapshot()) == sorted(expected)
         assert snapshot.count("t") == len(expected)
