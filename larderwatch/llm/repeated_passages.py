@@ -62,7 +62,7 @@ def _whole_buckets(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[pa
 
 @dataclass(frozen=True)
 class _Search:
-    """One round of the search, with keys of the given ``reach``."""
+    """One pass of the search, with keys of the given ``reach``."""
 
     min_bytes: int
     keep_first: bool
@@ -90,7 +90,7 @@ class _Search:
         return dealt.drop("key", "loops", "n_buckets")
 
     def settle(self, dealt: DataFrame) -> DataFrame:
-        """The spans to remove, whose ``key`` is null, and the pieces for the next round."""
+        """The spans to remove, whose ``key`` is null, and the pieces for the next pass."""
 
         def in_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for pieces in _whole_buckets(batches, self.bucket_bytes):
@@ -165,11 +165,11 @@ def repeated_spans(
     search = _Search(min_bytes, keep_first, bucket_bytes, reach=1 << ((2 * min_bytes // 3).bit_length() - 1))
     texts = docs.select(*frames.identity(), frames.text_or_empty().cast("binary").alias("bytes"))
     places = checkpoint(map_batches(texts, search.list_places, _PLACES), "places")
-    rounds = [search.settle(_with_bytes(checkpoint(search.deal(places), "shared-places"), texts))]
-    while not (unsettled := rounds[-1].where(F.col("key").isNotNull())).isEmpty():
+    passes = [search.settle(_with_bytes(checkpoint(search.deal(places), "shared-places"), texts))]
+    while not (unsettled := passes[-1].where(F.col("key").isNotNull())).isEmpty():
         search = search.finer()
-        rounds.append(search.settle(search.deal(unsettled)))
-    return union_all(rounds).where(F.col("key").isNull()).select(*IDENTITY, "start", "size")
+        passes.append(search.settle(search.deal(unsettled)))
+    return union_all(passes).where(F.col("key").isNull()).select(*IDENTITY, "start", "size")
 
 
 def _remains(rows: pa.StructArray) -> Iterator[pa.Array]:
