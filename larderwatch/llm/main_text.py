@@ -3,13 +3,14 @@
 The first pass classifies each block by itself, from its length, stop-word density and link density. Short blocks
 say too little for that. In the second pass they inherit from their nearest decided neighbours.
 
-Markup counts as far as a page has any. Menus, adverts, comments and the like are bad whatever they read like. The
-edges of a marked article, also those around an advert within it, stand in for good neighbours, so that an article
-of only short blocks isn't lost.
+Markup counts as far as a page has any. Menus, adverts, comments and the like are bad whatever they read like. Where
+it shows the extent of the article, the article's edges stand in for good neighbours, so that short blocks at its
+start and end, or an article of nothing else, aren't lost.
 """
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from enum import Enum
@@ -49,8 +50,9 @@ class BlockRules:
         long_chars: a block needs this length to be good by itself.
         min_stop_density: the share of ``stop_words`` from which a block reads like prose.
         max_link_density: the share of link text above which a block is bad,
-        max_article_link_density: and the same within a marked article.
-        min_article_share: if marked articles have this share of a page's promising text, nothing else is good.
+        max_article_link_density: and the same within the article.
+        min_marked_share: a marked part is the article if it has this share of a page's promising text,
+        min_sibling_share: and a run of like siblings is if it has this share.
     """
 
     short_chars: int = 70
@@ -58,18 +60,19 @@ class BlockRules:
     min_stop_density: float = 0.15
     max_link_density: float = 0.33
     max_article_link_density: float = 0.75
-    min_article_share: float = 0.25
+    min_marked_share: float = 0.25
+    min_sibling_share: float = 0.5
     stop_words: frozenset[str] = STOP_WORDS
 
 
 DEFAULT_RULES = BlockRules()
 
 
-def classify(block: Block, rules: BlockRules = DEFAULT_RULES) -> Label:
+def classify(block: Block, rules: BlockRules = DEFAULT_RULES, in_article: bool = False) -> Label:
     """The first pass."""
-    in_article = block.region is Region.ARTICLE
-    max_link_density = rules.max_article_link_density if in_article else rules.max_link_density
-    if block.region in (Region.FORM, Region.FURNITURE) or block.link_density > max_link_density:
+    if block.region in (Region.FORM, Region.FURNITURE):
+        return Label.BAD
+    if block.link_density > (rules.max_article_link_density if in_article else rules.max_link_density):
         return Label.UNCLEAR if in_article and block.is_heading else Label.BAD
     if not in_article and len(block.text) < rules.long_chars and "©" in block.text:
         return Label.BAD
@@ -99,18 +102,54 @@ def inherit(blocks: Sequence[Block], labels: Sequence[Label], in_article: bool =
     ]
 
 
+def _like_siblings(blocks: Sequence[Block], labels: Sequence[Label]) -> range:
+    """The places from the first to the last of the like siblings with the most text, and of good blocks like them."""
+    sizes = Counter()
+    for block, label in zip(blocks, labels):
+        sizes[block.path, block.parent] += len(block.text) * (label is not Label.BAD)
+    path, parent = max(sizes, key=sizes.get, default=(0, 0))
+    places = [
+        place
+        for place, (block, label) in enumerate(zip(blocks, labels))
+        if parent and (block.parent == parent and block.is_heading or block.path == path)
+        if block.parent == parent or label is Label.GOOD
+    ]
+    return range(min(places, default=0), max(places, default=-1) + 1)
+
+
+def _article(blocks: Sequence[Block], labels: Sequence[Label], rules: BlockRules) -> set[int]:
+    """The places of the article's blocks, from the most telling kind of markup that has enough of the text."""
+
+    def marked(*regions: Region) -> set[int]:
+        return {place for place, block in enumerate(blocks) if block.region in regions}
+
+    def characters(places: Iterable[int]) -> float:
+        return sum(len(blocks[place].text) * (1 - blocks[place].link_density) for place in places)
+
+    main, unmarked = marked(Region.ARTICLE, Region.MAIN), marked(Region.UNMARKED)
+    good = {place for place, label in enumerate(labels) if label is Label.GOOD}
+    for places, around, share in (
+        (marked(Region.ARTICLE), main, rules.min_marked_share),
+        (main, main, rules.min_marked_share),
+        (unmarked.intersection(_like_siblings(blocks, labels)), unmarked, rules.min_sibling_share),
+    ):
+        if characters(places) > share * characters(places | good):
+            title = min(places) - 1
+            return places | {title} if title in around and blocks[title].is_heading else places
+    return set()
+
+
 def main_text(html: str, rules: BlockRules = DEFAULT_RULES) -> str:
     """The good blocks of one page, with an empty line between them."""
     blocks = page_blocks(html)
     labels = [classify(block, rules) for block in blocks]
-    inside = [block.region is Region.ARTICLE for block in blocks]
-
-    def characters(in_article: bool, *wanted: Label) -> int:
-        return sum(len(b.text) for b, label, at in zip(blocks, labels, inside) if at == in_article and label in wanted)
-
-    marked = characters(True, Label.GOOD, Label.NEARLY_GOOD, Label.UNCLEAR)
-    if marked > rules.min_article_share * (marked + characters(False, Label.GOOD)):
-        labels = [label if in_article else Label.BAD for label, in_article in zip(labels, inside)]
+    article = _article(blocks, labels, rules)
+    inside = [place in article for place in range(len(blocks))]
+    if article:
+        labels = [
+            Label.BAD if not in_article else classify(block, rules, in_article) if label is Label.BAD else label
+            for block, label, in_article in zip(blocks, labels, inside)
+        ]
     elif Label.GOOD not in labels:
         labels = [Label.GOOD if label is Label.NEARLY_GOOD else label for label in labels]
 

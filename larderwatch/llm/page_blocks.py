@@ -10,6 +10,7 @@ from collections import Counter
 from collections.abc import Iterator
 from enum import Enum
 from html import unescape
+from itertools import count
 from typing import NamedTuple
 
 
@@ -36,14 +37,14 @@ _ENDED_BY = {
     "tr": _names("tr"),
 }
 
-# Words by which a class, id or role marks the furniture of a page, or its article.
+# Words by which a class, id or role marks the furniture of a page, or its main part.
 _FURNITURE_WORDS = _names(
     "ad ads adsense advert advertisement advertising adverts banner breadcrumb breadcrumbs comment comments"
     " complementary consent contentinfo cookie cookies copyright disclaimer disqus footer gdpr masthead menu modal nav"
     " navbar navigation newsletter notice pager pagination popup promo related replies reply share sharing sidebar"
     " signup social sponsor sponsored subscribe toolbar widget"
 )
-_ARTICLE_WORDS = _names("article articlebody content entry main post story")
+_MAIN_WORDS = _names("article articlebody content entry main post story")
 # A class such as 'has-sidebar' or 'tag-cookies' describes its element and doesn't say what that is.
 _QUALIFIERS = _names("category has layout no tag with without")
 
@@ -63,6 +64,7 @@ class Region(Enum):
     """What the markup says about a part of the page."""
 
     UNMARKED = "unmarked"
+    MAIN = "main"
     ARTICLE = "article"
     FORM = "form"
     FURNITURE = "furniture"
@@ -70,19 +72,30 @@ class Region(Enum):
 
 
 class Block(NamedTuple):
-    """Decoded text with single spaces, the share of its characters that are in links, and where it stands."""
+    """Decoded text with single spaces, the share of its characters that are in links, and where it stands.
+
+    ``path`` is the same for blocks whose elements, and all around those, agree in tag and class. ``parent`` is the
+    same for siblings, and 0 for those that stand directly in the page's body.
+    """
 
     text: str
     link_density: float
     region: Region
     is_heading: bool
+    path: int
+    parent: int
 
 
 class _Element(NamedTuple):
-    tag: str
-    region: Region
-    is_link: bool
-    is_heading: bool
+    """An open element. The last three fields are those of the innermost block element around or at it."""
+
+    tag: str = ""
+    region: Region = Region.UNMARKED
+    is_link: bool = False
+    is_heading: bool = False
+    path: int = 0
+    parent: int = 0
+    number: int = 0
 
 
 def _region(tag: str, attributes: dict[str, str], outer: Region) -> Region:
@@ -93,28 +106,30 @@ def _region(tag: str, attributes: dict[str, str], outer: Region) -> Region:
     if _INVISIBLE.search(attributes.get("style", "")):
         return Region.UNSEEN
     if tag == "main":
-        return Region.ARTICLE
+        return outer if outer is Region.ARTICLE else Region.MAIN
 
     words = set()
     for name in " ".join(attributes.get(key, "") for key in ("class", "id", "role", "itemprop")).split():
         parts = [part.lower() for part in _NAME_WORD.findall(name)]
         if _QUALIFIERS.isdisjoint(parts):
             words.update(parts)
-    is_page_header = outer is not Region.ARTICLE and (tag == "header" or "header" in words)
+    is_page_header = outer not in (Region.MAIN, Region.ARTICLE) and (tag == "header" or "header" in words)
     if outer is Region.FURNITURE or tag in _FURNITURE or is_page_header or words & _FURNITURE_WORDS:
         return Region.FURNITURE
     # Some sites wrap the whole page in a form, so an article element within one is still an article.
     if tag == "form" or outer is Region.FORM and tag != "article":
         return Region.FORM
-    return Region.ARTICLE if tag == "article" or words & _ARTICLE_WORDS else outer
+    if tag == "article":
+        return Region.ARTICLE
+    return Region.MAIN if outer is Region.UNMARKED and words & _MAIN_WORDS else outer
 
 
 class _OpenElements:
     """The elements around the place that is being read."""
 
     def __init__(self) -> None:
-        self._stack = [_Element("", Region.UNMARKED, False, False)]
-        self._counts = Counter()
+        self._stack = [_Element()]
+        self._counts, self._numbers, self._paths = Counter(), count(1), {}
 
     @property
     def innermost(self) -> _Element:
@@ -128,9 +143,13 @@ class _OpenElements:
         if tag in _VOID or source.endswith((" /", '"/', "'/")) or source == "/":
             return
         attributes = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(source)}
-        _, region, is_link, is_heading = self.innermost
+        _, region, is_link, is_heading, path, parent, number = self.innermost
+        if tag in _BLOCKS and tag not in ("html", "body"):
+            path = self._paths.setdefault((path, tag, attributes.get("class")), len(self._paths) + 1)
+            parent, number = number, next(self._numbers)
         is_link |= tag == "a" and "href" in attributes
-        self._stack.append(_Element(tag, _region(tag, attributes, region), is_link, is_heading or tag in _HEADINGS))
+        is_heading |= tag in _HEADINGS
+        self._stack.append(_Element(tag, _region(tag, attributes, region), is_link, is_heading, path, parent, number))
         self._counts[tag] += 1
 
     def close(self, tag: str) -> None:
@@ -180,5 +199,6 @@ def page_blocks(html: str) -> list[Block]:
             linked += size * element.is_link
         if total := by_region.total():
             text = " ".join("".join(text for text, _ in runs).split())
-            blocks.append(Block(text, linked / total, max(by_region, key=by_region.get), runs[0][1].is_heading))
+            region, (_, element) = max(by_region, key=by_region.get), runs[0]
+            blocks.append(Block(text, linked / total, region, element.is_heading, element.path, element.parent))
     return blocks

@@ -70,7 +70,8 @@ def test_unmarked_pages_are_decided_by_their_blocks_and_neighbours(page, kept):
         (f'<main><p>A.<p class="ad-slot">{LONG}<p>B.<div id="userComments"><article>{LONG}</div></main>', ["A.", "B."]),
         (f'<div class="cookie-notice">{LONG}</div><div class="has-sidebar">{MEDIUM}</div><aside>{LONG}', [MEDIUM]),
         (f"<article><p>{LONG}</p>{LINKS}<p>Tags</p>{LINKS}<form><p>{MEDIUM}</form></article>", [LONG]),
-        (f"<article>Teaser</article><nav></nav><div>{LONG}</div>", ["Teaser", LONG]),
+        (f"<article>Teaser</article><nav></nav><div>{LONG}</div>", [LONG]),
+        (f"<main><h1>Title</h1><article>{MEDIUM}</article><div>{MEDIUM}!</div></main>", ["Title", MEDIUM]),
         (f'<form id="page"><div class="with-sidebar"><article>{MEDIUM}</article></div></form>', [MEDIUM]),
     ],
 )
@@ -78,6 +79,18 @@ def test_markup_marks_furniture_and_articles(page, kept):
     assert main_text(page) == "\n\n".join(kept)
 
 
+def test_like_siblings_show_the_extent_of_an_unmarked_article():
+    article = ["Title", "Short.", LONG, "Point", LONG, "More", f"{LONG}!"]
+    page = (
+        f'{LINKS}<div class="a"><p>{MEDIUM}</div>'
+        '<div class="b"><h1>{}</h1><p>{}<p>{}<ul><li>{}</ul><p>{}</div><div class="b"><p>{}<p>{}</div>'
+        f'<div class="c"><div><a href="/kim">Kim</a><p>{LONG}?</div></div>'
+    )
+
+    assert main_text(page.format(*article)) == "\n\n".join(article)
+    assert main_text(f"{LINKS}<div><p>Brief.<p>Very.</div>{LINKS}") == "Brief.\n\nVery."
+
+
 @pytest.mark.parametrize("unit", ["<", "<a ", '<a b="', "<!--", "<div>", "</b>", "<script ", "&#1", "1", "<p><b>x"])
 def test_very_long_broken_pages_are_read(unit):
     assert main_text(f"<p>{LONG}</p>&#" + unit * 50_000).startswith(LONG)
