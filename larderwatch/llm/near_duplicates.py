@@ -70,34 +70,49 @@ class Likeness:
 DEFAULT_LIKENESS = Likeness()
 
 
-def _pivot_pairs(nodes: DataFrame) -> DataFrame:
-    """Each ``node`` with the ``pivot`` of each of its buckets, whose ``centrality`` is the size of all its buckets."""
-    entries = nodes.select("node", F.explode("buckets").alias("bucket"))
+def _pivot_pairs(nodes: DataFrame, threshold: float) -> DataFrame:
+    """Each ``node`` with the ``pivot`` of each of its buckets, and whether their ``sizes_fit`` a link.
+
+    A node's ``centrality`` is the size of all its buckets together.
+    """
+    entries = nodes.select("node", "size", F.explode("buckets").alias("bucket"))
     shared = checkpoint(entries.groupBy("bucket").count().where(F.col("count") > 1), "shared-buckets")
-    members = skew_safe_join(entries, shared, on=["bucket"])
     centrality = F.sum("count").over(Window.partitionBy("node"))
-    members = checkpoint(members.select("bucket", "node", centrality.alias("centrality")), "bucket-members")
+    members = skew_safe_join(entries, shared, on=["bucket"]).withColumn("centrality", centrality)
+    members = checkpoint(members.drop("count"), "bucket-members")
 
-    pivots = members.groupBy("bucket").agg(F.max(F.struct("centrality", F.col("node").alias("pivot"))).alias("best"))
-    pairs = skew_safe_join(members.drop("centrality"), pivots, on=["bucket"]).select("node", "best.*")
+    best = F.max(F.struct("centrality", F.col("node").alias("pivot"), "size")).alias("best")
+    pairs = skew_safe_join(members.drop("centrality"), members.groupBy("bucket").agg(best), on=["bucket"])
+    sizes_fit = F.least("size", "best.size") / F.greatest("size", "best.size") >= threshold
+    pairs = pairs.select("node", "best.pivot", "best.centrality", sizes_fit.alias("sizes_fit"))
     return checkpoint(pairs.where(F.col("node") != F.col("pivot")).distinct(), "pivot-pairs")
 
 
 def _shingle_sets(docs: DataFrame, nodes: DataFrame, pairs: DataFrame, likeness: Likeness) -> DataFrame:
-    """The ``shingles`` and ``size`` of each ``node`` that is in some pair."""
-    paired = pairs.select(F.explode(F.array("node", "pivot")).alias("node")).distinct()
-    wanted = nodes.join(paired, "node", "left_semi").select(*IDENTITY, "node", "size")
+    """Each ``node`` that is in some pair: its ``shingles``, its ``pivots``, and whether it ``is_pivot`` itself."""
+    roles = F.stack(F.lit(2), "node", F.struct("pivot", "centrality", "sizes_fit"), "pivot", F.lit(None))
+    paired = (
+        pairs.select(roles.alias("node", "pair"), "sizes_fit")
+        .where(F.isnotnull("pair") | F.col("sizes_fit"))
+        .groupBy("node")
+        .agg(F.collect_list("pair").alias("pivots"), F.some(F.isnull("pair")).alias("is_pivot"))
+    )
+    wanted = nodes.select(*IDENTITY, "node", "size").join(paired, "node")
     texts = docs.select(*frames.identity(), "text").join(wanted, list(IDENTITY)).dropDuplicates(list(IDENTITY))
     shingles = map_texts(likeness.shingles, "array<bigint>").alias("shingles")
-    return checkpoint(texts.select("node", "size", shingles), "shingle-sets")
+    return checkpoint(texts.select(*paired.columns, "size", shingles), "shingle-sets")
 
 
 def _verify(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
-    """Add whether each pair ``is_link``."""
-    both = skew_safe_join(pairs, sets.toDF("pivot", "pivot_size", "pivot_shingles"), on=["pivot"]).join(sets, "node")
+    """The pairs, each with whether it ``is_link``. Only the shingles of those whose sizes fit are shuffled."""
+    members = sets.select("node", "size", "shingles", F.inline("pivots")).where("sizes_fit")
+    pivots = sets.where("is_pivot").select("node", "size", "shingles").toDF("pivot", "pivot_size", "pivot_shingles")
+    both = skew_safe_join(members, pivots, on=["pivot"])
     both = both.withColumn("overlap", F.size(F.array_intersect("shingles", "pivot_shingles")))
     similarity = F.col("overlap") / (F.col("size") + F.col("pivot_size") - F.col("overlap"))
-    return checkpoint(both.select(*pairs.columns, (similarity >= threshold).alias("is_link")), "verified-pairs")
+    compared = both.select("node", "pivot", "centrality", (similarity >= threshold).alias("is_link"))
+    ruled_out = pairs.where(~F.col("sizes_fit")).withColumnRenamed("sizes_fit", "is_link")
+    return checkpoint(compared.unionByName(ruled_out), "verified-pairs")
 
 
 def _unsettled(verified: DataFrame) -> DataFrame:
@@ -191,10 +206,11 @@ def _links(docs: DataFrame, nodes: DataFrame, likeness: Likeness) -> DataFrame:
         roots = _spanning_forest(_similarities(tile["shingles"].combine_chunks()) >= likeness.threshold)
         return pa.table({"node": tile["node"], "neighbour": tile["node"].take(roots)})
 
-    pairs = _pivot_pairs(nodes)
+    pairs = _pivot_pairs(nodes, likeness.threshold)
     sets = _shingle_sets(docs, nodes, pairs, likeness)
     verified = _verify(pairs, sets, likeness.threshold)
-    unsettled = checkpoint(sets.join(_unsettled(verified), "node"), "unsettled-sets")
+    members = sets.where(F.size("pivots") > 0).select("node", "size", "shingles")
+    unsettled = checkpoint(members.join(checkpoint(_unsettled(verified), "unsettled"), "node"), "unsettled-sets")
     tiles = _tiles(_suspects(unsettled, likeness.threshold), likeness.block_shingles)
     filled = tiles.join(unsettled.select("node", "shingles"), "node")
     further = filled.groupBy("tile").applyInArrow(connect, "node bigint, neighbour bigint")
