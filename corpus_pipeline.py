@@ -49,9 +49,7 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> D
 
 def tokenize(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Each row's ``token_ids``, ``n_tokens``, and whether decoding them ``round_trips``. A null text has no tokens."""
-    vocabulary = Vocabulary.load()
-    decoded = byte_bpe.decode_ids(byte_bpe.encode_texts(docs.select(*COLUMNS), vocabulary), vocabulary)
-    return decoded.select(
+    return byte_bpe.encode_texts(docs.select(*COLUMNS), Vocabulary.load(), decode=True).select(
         "doc_id",
         "lang",
         "source",

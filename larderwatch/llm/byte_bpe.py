@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from bisect import bisect_left
 from collections.abc import Iterable, Iterator
-from itertools import accumulate, chain, pairwise
+from itertools import accumulate, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -70,23 +70,25 @@ def _chunk_boundaries(texts: DataFrame, chunk_chars: int, overlap_chars: int) ->
     return found.groupBy("digest").agg(ordered["boundaries"].alias("chunks"))
 
 
-def _encode(rows: pa.StructArray, vocabulary: Vocabulary) -> Iterator[pa.Array]:
+def _encode(rows: pa.StructArray, vocabulary: Vocabulary, decode: bool) -> Iterator[pa.Array]:
     for portion in frames.text_portions(rows.field("text"), _PORTION_BYTES):
         texts, chunks = rows[portion].flatten()
         proposals = ([chunk.values.to_numpy().tolist() for chunk in listed] for listed in chunks)
-        by_text = list(map(stitched_pieces, texts.to_pylist(), proposals))
-        pieces = pa.array(list(chain.from_iterable(by_text)), pa.large_string()).dictionary_encode()
+        by_text = [pa.array(found, pa.large_string()) for found in map(stitched_pieces, texts.to_pylist(), proposals)]
+        pieces = pa.concat_arrays(by_text).dictionary_encode()
         ids = vocabulary.encode(pieces.dictionary).take(pieces.indices)
-        yield pa.ListArray.from_arrays(ids.offsets.take(arrays.offsets_of(list(map(len, by_text)))), ids.values)
+        ids = pa.ListArray.from_arrays(ids.offsets.take(arrays.offsets_of(list(map(len, by_text)))), ids.values)
+        yield arrays.struct_of(token_ids=ids, **({"decoded": vocabulary.decode(ids)} if decode else {}))
 
 
 def encode_texts(
-    docs: DataFrame, vocabulary: Vocabulary, chunk_chars: int = 1 << 15, overlap_chars: int = 256
+    docs: DataFrame, vocabulary: Vocabulary, chunk_chars: int = 1 << 15, overlap_chars: int = 256, decode: bool = False
 ) -> DataFrame:
     """Add the ``token_ids`` of each whole ``text``, without special tokens.
 
     The ids don't depend on the size or overlap of the chunks. Texts that are one chunk aren't shuffled. A null or
-    empty text has no ids, and repeated rows each get theirs.
+    empty text has no ids, and repeated rows each get theirs. With ``decode``, the same worker also does what
+    :func:`decode_ids` does, which spares the ids a second trip between Spark and Python.
     """
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
     text, digest, chunks = frames.text_or_empty(), frames.unused_name(), frames.unused_name()
@@ -99,8 +101,9 @@ def encode_texts(
     short = docs.where(~is_long).withColumn(chunks, F.array().cast("array<array<int>>"))
 
     given = F.struct(text.alias("text"), F.col(chunks).alias("chunks"))
-    ids = frames.map_column(given, lambda rows: _encode(rows, shared.value), "array<int>")
-    return short.union(long).withColumn("token_ids", ids).drop(chunks)
+    fields = "token_ids array<int>" + ", decoded binary" * decode
+    encoded = frames.map_column(given, lambda rows: _encode(rows, shared.value, decode), fields)
+    return frames.with_fields(short.union(long), encoded).drop(chunks)
 
 
 def decode_ids(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:

@@ -123,9 +123,7 @@ def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of BPE tokens, with digests of their ids and of the bytes that they decode to."""
-    vocabulary = Vocabulary.load()
-    encoded = byte_bpe.encode_texts(_documents(spark, data_dir), vocabulary)
-    return byte_bpe.decode_ids(encoded, vocabulary).select(
+    return byte_bpe.encode_texts(_documents(spark, data_dir), Vocabulary.load(), decode=True).select(
         "doc_id",
         F.size("token_ids").cast("bigint").alias("n_tokens"),
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
