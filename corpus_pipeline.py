@@ -7,6 +7,8 @@ both, as well as null ids, further columns and an empty table.
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ from larderwatch.llm import byte_bpe, decontamination, language_id, near_duplica
 from larderwatch.llm.bpe_vocabulary import Vocabulary
 from larderwatch.llm.frames import checkpoint
 from larderwatch.llm.tables import read_corpus_table
+from larderwatch.session import build_session
 
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 MIN_LANGUAGE_SCORE = 0.3
@@ -75,3 +78,11 @@ def run(spark: SparkSession, data_dir: str) -> DataFrame:
     for name, stage in cleaning:
         docs = checkpoint(stage(spark, docs, data_dir), name)
     return last(spark, docs, data_dir)
+
+
+if __name__ == "__main__":
+    parser = ArgumentParser(description="Clean and tokenize a corpus.")
+    parser.add_argument("corpus", help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="new folder for the token ids, as Parquet")
+    arguments = parser.parse_args()
+    run(build_session(), arguments.corpus).write.parquet(arguments.output)
