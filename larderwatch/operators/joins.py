@@ -9,8 +9,9 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, MapType, StructType, VariantType
 
 from larderwatch.functions.literals import constant
 
@@ -41,6 +42,27 @@ def _slices_by_hot_key(rows: DataFrame, key: Sequence[str]) -> dict[int, int]:
     return {key_hash: math.ceil(count / slice_rows) for key_hash, count in counts if count > slice_rows}
 
 
+def _is_hashable(kind: DataType) -> bool:
+    if isinstance(kind, StructType):
+        return all(_is_hashable(field.dataType) for field in kind)
+    if isinstance(kind, ArrayType):
+        return _is_hashable(kind.elementType)
+    return not isinstance(kind, MapType | VariantType)
+
+
+def _salt(rows: DataFrame) -> Column:
+    """A number from a row's content and, to tell copies apart, its input partition. A retried task gets the same."""
+    names = [field.name.replace("`", "``") for field in rows.schema if _is_hashable(field.dataType)]
+    return F.hash(*(f"`{name}`" for name in names)).cast("bigint") + F.spark_partition_id()
+
+
+def _free_name(name: str, *frames: DataFrame) -> str:
+    taken = {column.lower() for rows in frames for column in rows.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
 def skew_safe_join(
     rows: DataFrame, *others: DataFrame, on: Sequence[str], how: str = "inner", sized_by: DataFrame | None = None
 ) -> DataFrame:
@@ -58,21 +80,19 @@ def skew_safe_join(
         how: "inner", "left", "left_semi" or "left_anti".
         sized_by: where to look for hot keys if ``rows`` is costly to compute, such as the table it comes from.
     """
-    key = list(on)
+    key, slice_no = list(on), _free_name("_slice", rows, *others)
     hot = {} if all(map(_fits_broadcast, others)) else _slices_by_hot_key(rows if sized_by is None else sized_by, key)
     if hot:
         by_hash = F.map_from_arrays(constant(list(hot), "array<bigint>"), constant(list(hot.values()), "array<bigint>"))
         slices = F.try_element_at(by_hash, F.xxhash64(*key))
-        # The input partition tells copies of a row apart. Like the content, it is the same when a task is retried.
-        salt = F.hash(*rows.columns).cast("bigint") + F.spark_partition_id()
-        own_slice = F.when(slices.isNotNull(), F.pmod(salt, slices)).otherwise(0)
+        own_slice = F.when(slices.isNotNull(), F.pmod(_salt(rows), slices)).otherwise(0)
         every_slice = F.explode(F.sequence(F.lit(0), F.zeroifnull(slices - 1)))
-        rows = rows.withColumn("_slice", own_slice)
-        others = [other.withColumn("_slice", every_slice) for other in others]
-        key.append("_slice")
+        rows = rows.withColumn(slice_no, own_slice)
+        others = [other.withColumn(slice_no, every_slice) for other in others]
+        key.append(slice_no)
     for other in others:
         rows = rows.join(other, key, how)
-    return rows.drop("_slice")
+    return rows.drop(slice_no)
 
 
 def narrowed(table: DataFrame, wanted: DataFrame, key: str) -> DataFrame:

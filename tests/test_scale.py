@@ -49,6 +49,17 @@ class TestSkewSafeJoin:
             assert largest_share(rows.join(lookup, "key")) > 1 / 3
             assert largest_share(joins.skew_safe_join(rows, lookup, on=["key"])) < 2 / 16
 
+    @pytest.mark.parametrize(
+        "extra", ["'x' AS `odd.``name`", "'x' AS _Slice", "array(struct(map(1, 2))) AS maps", "parse_json('1') AS any"]
+    )
+    def test_a_hot_key_keeps_columns_of_any_name_and_type(self, spark, extra):
+        rows = spark.range(40).selectExpr("0L AS key", extra)
+
+        with as_if_large(spark):
+            joined = joins.skew_safe_join(rows, spark.range(3).toDF("key"), on=["key"])
+
+            assert joined.columns == rows.columns and joined.count() == 40
+
     def test_a_small_side_is_left_for_spark_to_broadcast(self, spark, plan_of):
         rows = spark.range(10**12).withColumn("key", F.col("id") % 3)
         plan = plan_of(joins.skew_safe_join(rows, spark.range(10).toDF("key"), on=["key"]))
