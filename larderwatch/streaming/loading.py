@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from larderwatch.execution import materialize, use_all_cores
+from larderwatch.execution import concurrently, materialize, use_all_cores
 from larderwatch.functions.text import is_valid_reference
 from larderwatch.ingest.documents import DOWNLOAD_ORDER, accepted, newest_per_reference, rejected
 from larderwatch.ingest.listing import page_links
@@ -41,24 +43,28 @@ def queue_downloads(pages: DataFrame, notifications: DataFrame) -> StreamJob:
     return StreamJob("queue downloads", links, apply_batch, {DOWNLOAD_QUEUE: links.schema})
 
 
+def _taking_force(before: Snapshot, documents: DataFrame) -> DataFrame:
+    """For each reference, the newest of the accepted ``documents``, unless a newer one is already in force."""
+    arrived = documents.select("reference", *DOWNLOAD_ORDER)
+    nearby = before.read(DOCUMENTS_IN_FORCE, partitions_of(arrived, BY_REFERENCE))
+    rivals = narrowed(nearby, arrived, "reference").select("reference", F.struct(*DOWNLOAD_ORDER).alias("rival"))
+    compared = newest_per_reference(arrived).join(rivals, "reference", "left")
+    winning = compared.where(F.isnull("rival") | (F.struct(*DOWNLOAD_ORDER) >= F.col("rival")))
+    return materialize(winning.drop("rival"), "in-force")
+
+
 def _load_batch(before: Snapshot, downloads: DataFrame) -> Snapshot:
     batch_id = staging.next_batch_id(before)
     parsed = staging.parse_publishable(use_all_cores(downloads))
     documents = staging.in_batch(materialize(parsed, "documents"), batch_id)
 
-    arrived = accepted(documents).select("reference", *DOWNLOAD_ORDER)
-    nearby = before.read(DOCUMENTS_IN_FORCE, partitions_of(arrived, BY_REFERENCE))
-    rivals = nearby.join(arrived.select("reference").distinct(), "reference", "left_semi")
-    newest = newest_per_reference(arrived.union(rivals))
-    notes = [
-        Append(staging.QUARANTINED_DOCUMENTS, rejected(documents)),
-        Upsert(DOCUMENTS_IN_FORCE, newest, ["reference"], partition_by=BY_REFERENCE),
-    ]
-    staged = staging.stage(before, accepted(documents), batch_id, notes, repeats=True)
-
-    in_force = staged.last_written(DOCUMENTS_IN_FORCE)
+    quarantined = Append(staging.QUARANTINED_DOCUMENTS, rejected(documents))
+    stage = partial(staging.stage, before, accepted(documents), batch_id, [quarantined], repeats=True)
+    staged, in_force = concurrently(before.spark, [stage, partial(_taking_force, before, accepted(documents))])
+
     winning = Alerts(*(rows.join(in_force, "fetch_id", "left_semi") for rows in staging.just_staged(staged)))
-    return publish(staged, winning, [batch_id], MergeRules(whole_alerts=True))
+    noted = Upsert(DOCUMENTS_IN_FORCE, in_force, ["reference"], in_force, partition_by=BY_REFERENCE)
+    return publish(staged, winning, [batch_id], MergeRules(whole_alerts=True), also=[noted])
 
 
 def load_documents(downloads: DataFrame) -> StreamJob:

@@ -8,6 +8,8 @@ from itertools import count
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from larderwatch.plans.lifecycle import DOCUMENTS_IN_FORCE
+from larderwatch.schemas import PUBLISHED_TABLES
 from larderwatch.sources.landing import Feed, replay
 from larderwatch.sources.tables import read_table
 from larderwatch.streaming import live_totals, loading, monitors
@@ -101,6 +103,19 @@ def test_loading_follows_the_newest_document_and_stages_a_replayed_batch_once(la
     assert table(final, "staged_notifications", "batch_id", "fetch_id") == [(1, 2), (2, 3), (3, 1)]
 
 
+def test_a_late_older_document_rewrites_no_partition(landing, store):
+    job = loading.load_documents(landing.stream("alert_documents"))
+    landing.drop("alert_documents", download(2, "AA"))
+    before = job.catch_up(store)
+    landing.drop("alert_documents", download(1, "AA"))
+
+    after = job.catch_up(store)
+
+    assert after.count("staged_notifications") == 2
+    for name in (DOCUMENTS_IN_FORCE, *PUBLISHED_TABLES):
+        assert after.read(name).inputFiles() == before.read(name).inputFiles() != []
+
+
 def test_the_queue_never_rewrites_or_repeats_a_reference(spark, landing, store):
     job = loading.queue_downloads(
         landing.stream("listing_pages"), frame(spark, "notifications", [dict(reference="PP")])
