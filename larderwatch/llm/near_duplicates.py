@@ -70,6 +70,30 @@ class Likeness:
 DEFAULT_LIKENESS = Likeness()
 
 
+@dataclass(frozen=True)
+class _Corpus:
+    """The documents, and for each of their rows its identity and sketch."""
+
+    docs: DataFrame
+    sketches: DataFrame
+
+    @classmethod
+    def sketched(cls, docs: DataFrame, likeness: Likeness) -> _Corpus:
+        sketches = docs.select(*frames.identity(), map_texts(likeness.sketch, _SKETCH_TYPE).alias("sketch"))
+        return cls(docs, checkpoint(sketches.select(*IDENTITY, "sketch.*"), "sketches"))
+
+    def one_row_each(self, wanted: DataFrame, columns: str = "*") -> DataFrame:
+        """For each identity in ``wanted``, which names none twice: ``columns`` of a row, and what else ``wanted`` has.
+
+        A row that is repeated very often is a hot key. It is found in the sketches, which spares a scan of the texts.
+        """
+        key = {name: frames.unused_name() for name in IDENTITY}
+        keyed = self.docs.select(columns, *(part.alias(name) for part, name in zip(frames.identity(), key.values())))
+        wanted, sketches = (rows.withColumnsRenamed(key) for rows in (wanted, self.sketches))
+        on = list(key.values())
+        return skew_safe_join(keyed, wanted, on=on, sized_by=sketches).dropDuplicates(on).drop(*on)
+
+
 def _pivot_pairs(nodes: DataFrame, threshold: float) -> DataFrame:
     """Each ``node`` with the ``pivot`` of each of its buckets, and whether their ``sizes_fit`` a link.
 
@@ -88,7 +112,7 @@ def _pivot_pairs(nodes: DataFrame, threshold: float) -> DataFrame:
     return checkpoint(pairs.where(F.col("node") != F.col("pivot")).distinct(), "pivot-pairs")
 
 
-def _shingle_sets(docs: DataFrame, nodes: DataFrame, pairs: DataFrame, likeness: Likeness) -> DataFrame:
+def _shingle_sets(corpus: _Corpus, nodes: DataFrame, pairs: DataFrame, likeness: Likeness) -> DataFrame:
     """Each ``node`` that is in some pair: its ``shingles``, its ``pivots``, and whether it ``is_pivot`` itself."""
     roles = F.stack(F.lit(2), "node", F.struct("pivot", "centrality", "sizes_fit"), "pivot", F.lit(None))
     paired = (
@@ -97,8 +121,7 @@ def _shingle_sets(docs: DataFrame, nodes: DataFrame, pairs: DataFrame, likeness:
         .groupBy("node")
         .agg(F.collect_list("pair").alias("pivots"), F.some(F.isnull("pair")).alias("is_pivot"))
     )
-    wanted = nodes.select(*IDENTITY, "node", "size").join(paired, "node")
-    texts = docs.select(*frames.identity(), "text").join(wanted, list(IDENTITY)).dropDuplicates(list(IDENTITY))
+    texts = corpus.one_row_each(nodes.select(*IDENTITY, "node", "size").join(paired, "node"), "text")
     shingles = map_texts(likeness.shingles, "array<bigint>").alias("shingles")
     return checkpoint(texts.select(*paired.columns, "size", shingles), "shingle-sets")
 
@@ -199,7 +222,7 @@ def _spanning_forest(is_link: np.ndarray) -> np.ndarray:
     return roots
 
 
-def _links(docs: DataFrame, nodes: DataFrame, likeness: Likeness) -> DataFrame:
+def _links(corpus: _Corpus, nodes: DataFrame, likeness: Likeness) -> DataFrame:
     """Edges ``(node, neighbour)`` that connect what the links connect."""
 
     def connect(tile: pa.Table) -> pa.Table:
@@ -207,7 +230,7 @@ def _links(docs: DataFrame, nodes: DataFrame, likeness: Likeness) -> DataFrame:
         return pa.table({"node": tile["node"], "neighbour": tile["node"].take(roots)})
 
     pairs = _pivot_pairs(nodes, likeness.threshold)
-    sets = _shingle_sets(docs, nodes, pairs, likeness)
+    sets = _shingle_sets(corpus, nodes, pairs, likeness)
     verified = _verify(pairs, sets, likeness.threshold)
     members = sets.where(F.size("pivots") > 0).select("node", "size", "shingles")
     unsettled = checkpoint(members.join(checkpoint(_unsettled(verified), "unsettled"), "node"), "unsettled-sets")
@@ -217,21 +240,21 @@ def _links(docs: DataFrame, nodes: DataFrame, likeness: Likeness) -> DataFrame:
     return further.union(verified.where("is_link").select("node", "pivot"))
 
 
-def _classes(docs: DataFrame, likeness: Likeness) -> DataFrame:
-    """Each row's identity, the identity of the ``first`` document of its class, and the ``class_size``."""
-    sketches = docs.select(*frames.identity(), map_texts(likeness.sketch, _SKETCH_TYPE).alias("sketch"))
-    sketches = checkpoint(sketches.select(*IDENTITY, "sketch.*"), "sketches")
+def _components(corpus: _Corpus, likeness: Likeness) -> DataFrame:
+    """Each node's digest, the identity of its first row, its number of ``copies`` and its ``component``."""
     first = F.min(F.struct(*IDENTITY, "size", "buckets")).alias("first")
-    nodes = sketches.groupBy(*_DIGEST).agg(first, F.count("*").alias("copies"))
+    nodes = corpus.sketches.groupBy(*_DIGEST).agg(first, F.count("*").alias("copies"))
     nodes = nodes.select(F.monotonically_increasing_id().alias("node"), *_DIGEST, "copies", "first.*")
     nodes = checkpoint(nodes, "nodes")
 
-    linked = nodes.drop("buckets").join(connected_components(_links(docs, nodes, likeness)), "node", "left")
-    linked = checkpoint(linked.withColumn("component", F.coalesce("component", "node")), "components")
+    linked = nodes.drop("buckets").join(connected_components(_links(corpus, nodes, likeness)), "node", "left")
+    return checkpoint(linked.withColumn("component", F.coalesce("component", "node")), "components")
+
+
+def _classes(components: DataFrame) -> DataFrame:
+    """Each ``component`` with the identity of its ``first`` document and its ``class_size``."""
     totals = F.min(F.struct(*IDENTITY)).alias("first"), F.sum("copies").alias("class_size")
-    classes = linked.groupBy("component").agg(*totals)
-    by_digest = skew_safe_join(linked.select(*_DIGEST, "component"), classes, on=["component"])
-    return skew_safe_join(sketches.select(*IDENTITY, *_DIGEST), by_digest, on=_DIGEST)
+    return components.groupBy("component").agg(*totals)
 
 
 def near_duplicate_classes(docs: DataFrame, likeness: Likeness = DEFAULT_LIKENESS) -> DataFrame:
@@ -241,7 +264,10 @@ def near_duplicate_classes(docs: DataFrame, likeness: Likeness = DEFAULT_LIKENES
     included, are one class. Rows that agree in id and text each get the same result, and each counts in the class's
     size. A null id is the least, and a tie between different texts under one id is settled by their hash.
     """
-    return _classes(docs, likeness).select(
+    corpus = _Corpus.sketched(docs, likeness)
+    components = _components(corpus, likeness)
+    by_digest = skew_safe_join(components.select(*_DIGEST, "component"), _classes(components), on=["component"])
+    return skew_safe_join(corpus.sketches.select(*IDENTITY, *_DIGEST), by_digest, on=_DIGEST).select(
         frames.doc_id_of("doc").alias("doc_id"),
         frames.doc_id_of("first.doc").alias("class_id"),
         "class_size",
@@ -251,7 +277,5 @@ def near_duplicate_classes(docs: DataFrame, likeness: Likeness = DEFAULT_LIKENES
 
 def drop_near_duplicates(docs: DataFrame, likeness: Likeness = DEFAULT_LIKENESS) -> DataFrame:
     """Exactly one row, with all its columns, of each class of :func:`near_duplicate_classes`: that of the least id."""
-    key = [frames.unused_name() for _ in IDENTITY]
-    firsts = _classes(docs, likeness).where(F.struct(*IDENTITY) == F.col("first")).select(*IDENTITY).toDF(*key)
-    keyed = docs.withColumns(dict(zip(key, frames.identity())))
-    return keyed.join(firsts, key, "left_semi").dropDuplicates(key).drop(*key)
+    corpus = _Corpus.sketched(docs, likeness)
+    return corpus.one_row_each(_classes(_components(corpus, likeness)).select("first.*"))

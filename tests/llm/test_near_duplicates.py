@@ -9,8 +9,8 @@ import pytest
 
 from larderwatch.llm import arrays, queries
 from larderwatch.llm.bag_minhash import Bags, signatures
-from larderwatch.llm.near_duplicates import Likeness, near_duplicate_classes
-from tests.llm.corpora import ASCII_LOWER, WORD, documents, prose, read_rows
+from larderwatch.llm.near_duplicates import Likeness, drop_near_duplicates, near_duplicate_classes
+from tests.llm.corpora import ASCII_LOWER, WORD, documents, frame, prose, read_rows
 from tests.support.compare import assert_same_rows
 from tests.support.sessions import as_if_large
 
@@ -91,3 +91,16 @@ def test_no_link_is_lost_in_clouds_chains_and_crowds(spark):
         found = near_duplicate_classes(documents(spark, texts), Likeness(block_shingles=4000)).toArrow()
 
     assert_same_rows(found, classes_by_brute_force(dict(enumerate(texts))))
+
+
+def test_a_row_that_is_a_third_of_the_corpus_stays_once_with_all_its_columns(spark):
+    others = [{"doc_id": number, "text": prose(number, 60)} for number in range(80)]
+    repeated, near_copy = {"text": prose("hot", 100)}, {"doc_id": 80, "text": prose("hot", 100) + " more"}
+    docs = frame(spark, "documents", [*others, near_copy, *[repeated] * 40])
+    docs = docs.selectExpr("*", "map('a', 1) AS `odd.name`", "0 AS doc")
+
+    with as_if_large(spark):
+        kept = drop_near_duplicates(docs).toArrow()
+
+    assert kept.column_names == docs.columns
+    assert Counter(kept["doc_id"].to_pylist()) == Counter([None, *range(80)])
