@@ -14,6 +14,7 @@ from larderwatch.llm.bpe_vocabulary import Vocabulary
 from tests.llm.corpora import ODD_TEXTS, column, documents, prose, read_rows
 from tests.support.compare import assert_same_rows
 
+PUBLISHED_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 FRAGMENTS = [*"''  \n\t.!1é日😀\xa0\x1c\x85", "s", "ll", "re", "the", "   ", "aaaa"]
 
 
@@ -25,7 +26,7 @@ def vocabulary():
 @pytest.fixture(scope="module")
 def library(vocabulary):
     ranks = {token: rank for rank, token in enumerate(vocabulary.tokens.to_pylist())}
-    return tiktoken.Encoding("plain", pat_str=byte_bpe.PIECE.pattern, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("plain", pat_str=PUBLISHED_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
 
 def test_the_report_agrees_with_the_library(report, corpus_dir, library):
@@ -52,6 +53,15 @@ def test_stitched_chunks_give_the_pieces_of_the_whole_text(text, size, overlap):
     assert byte_bpe.stitched_pieces(text, chunks) == byte_bpe.PIECE.findall(text)
 
 
+def test_every_code_point_is_split_as_in_the_library(library):
+    # A mark takes the apostrophe from the contraction after it, so a character of the wrong class changes the ids.
+    for start in (*range(0, 0xD800, 0x800), *range(0xE000, 0x110000, 0x800)):
+        text = "".join(f" {chr(code)}'s" for code in range(start, start + 0x800))
+        ids = [token for piece in byte_bpe.PIECE.findall(text) for token in library.encode_ordinary(piece)]
+
+        assert ids == library.encode_ordinary(text), f"U+{start:04X} and following"
+
+
 def test_short_and_long_pieces_merge_as_in_the_library(vocabulary, library):
     chance = random.Random(8)
     alphabets = ["a", "ab", "etaoinshr", "=-", "0123456789", " ", "日本語"]
