@@ -1,35 +1,49 @@
 """Scoring texts with a probabilistic suffix tree over words (Ron, Singer and Tishby, 1996).
 
 Tokens are the words of a text, with A to Z in lower case, and then one end mark, which also stands for the start
-of the text in contexts. Words are known by 64-bit hashes.
+of the text in contexts. Words and their sequences are known by 64-bit hashes.
 
-The root's distribution covers every training word. It grows with the corpus and stays a table. The contexts below
-the root are grown from word sequences that make up at least ``min_share`` of the corpus. There are at most
-``1 / min_share`` of those per depth, so the tree can be broadcast. A rarer word has no entry of its own in any
-context, which means that its count only scales its probability and can be joined in afterwards.
+The root's distribution covers every training word, and the contexts below it are grown from every word sequence
+that occurs ``min_count`` times. Both grow with the corpus, so they are counted, tested and smoothed as tables.
+
+A text's log probability is a sum over its word sequences: a retained context adds its backoff, and an entry adds
+what it gains over backing off. So the tree can be split. Its frequent part is broadcast, and what the rarer
+sequences add is joined in afterwards.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
+from contextvars import copy_context
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from larderwatch.execution import scratch_scope
 from larderwatch.llm import arrays
 from larderwatch.llm.frames import checkpoint, map_batches, map_texts, text_or_empty, text_portions
+from larderwatch.llm.key_filter import KeyFilter, key_filter
+from larderwatch.operators.groups import union_all
 from larderwatch.operators.joins import skew_safe_join
 
-_END = 0
+_END, _UNKNOWN = 0, -1
 # A task sums up this many keys at a time before it hands them to Spark.
-_KEYS_PER_TALLY = 1 << 21
-_SCORES_TYPE = "n_tokens bigint, root_score double, score double, rare_words array<bigint>"
+_KEYS_PER_TALLY = 1 << 20
+# Sequences are shuffled as packed arrays, in buckets that get about this many at most.
+_KEYS_PER_BUCKET = 1 << 19
+_BUCKETS_PER_PARTITION = 4
+# More tokens than this are joined to the rare sequences in parts, and only one part's shuffle is on disk at a time.
+_TOKENS_PER_JOIN = 1 << 22
+_MAX_JOINS = 4
+_TALLY = np.dtype([("context", "<i8"), ("suffix", "<i8"), ("count", "<u4")])
+_SEQUENCES_TYPE = "key bigint, context bigint, suffix bigint, count bigint"
+_SCORES_TYPE = "n_tokens bigint, n_known bigint, root_score double, score double, rare_keys array<bigint>"
 
 
 @dataclass(frozen=True)
@@ -38,8 +52,9 @@ class TreeSettings:
 
     Attributes:
         max_depth: the most words in a context.
-        min_share: how much of the corpus a word sequence has to make up to be considered.
-        min_count: how often it has to occur besides.
+        broadcast_share: how much of the corpus a word sequence has to make up to be broadcast rather than joined.
+            There are at most ``1 / broadcast_share`` of those per depth. It has no effect on the result.
+        min_count: how often a word sequence has to occur to be considered, however large the corpus is.
         penalty: scales the divergence that a context needs. At 1 the test is the Bayesian information criterion.
         added_count: added to every word's count at the root, and to that of the unknown word.
         discount: taken from every count in a context, and shared out as the shorter context would.
@@ -47,7 +62,7 @@ class TreeSettings:
     """
 
     max_depth: int = 4
-    min_share: float = 1e-6
+    broadcast_share: float = 1e-6
     min_count: int = 3
     penalty: float = 1.0
     added_count: float = 0.1
@@ -60,10 +75,10 @@ DEFAULT_SETTINGS = TreeSettings()
 
 @dataclass(frozen=True)
 class Depth:
-    """The contexts of one length, numbered by their place in ``contexts``.
+    """The frequent retained contexts of one length.
 
-    ``contexts`` has the keys of (shorter context, oldest word) and ``entries`` those of (context, next word). An
-    entry has its own log probability. Other words have that of the shorter context plus the ``log_backoff``.
+    ``contexts`` has their keys and ``entries`` those of (context, next word). An entry has its own log probability.
+    Other words have that of the shorter context plus the ``log_backoff``.
     """
 
     contexts: pd.Index
@@ -83,40 +98,53 @@ class SuffixTree:
     def log_probabilities(self, words: np.ndarray) -> np.ndarray:
         """Walk back from each token to the longest context that the tree has. Rare words are numbered -1."""
         result = self.log_root[words]
-        tokens, nodes = np.arange(len(words)), np.zeros(len(words), np.int64)
-        for back, depth in enumerate(self.depths, start=1):
-            nodes = depth.contexts.get_indexer(_key(nodes, words.take(tokens - back, mode="wrap")))
-            tokens, nodes = tokens[nodes >= 0], nodes[nodes >= 0]
-            entries = depth.entries.get_indexer(_key(nodes, words[tokens]))
-            result[tokens] += depth.log_backoff[nodes]
+        keys = np.full(len(words), _UNKNOWN, np.int64)
+        keys[words >= 0] = self.words.to_numpy()[words[words >= 0]]
+        for depth in self.depths:
+            nodes, keys = depth.contexts.get_indexer(np.roll(keys, 1)), _longer(keys)
+            tokens = np.flatnonzero(nodes >= 0)
+            entries = depth.entries.get_indexer(keys[tokens])
+            result[tokens] += depth.log_backoff[nodes[tokens]]
             result[tokens[entries >= 0]] = depth.log_probability[entries[entries >= 0]]
         return result
 
-    def score(self, texts: pa.Array) -> pa.Array:
-        """Score texts as if their rare words were unknown, and list those words."""
+    def score(self, texts: pa.Array, rare: KeyFilter) -> pa.Array:
+        """Score texts by their frequent sequences alone, and list those that may be among the ``rare`` ones."""
         tokens, n_tokens = _tokens(texts)
-        words = self.words.get_indexer(tokens)
+        words, by_length = self.words.get_indexer(tokens), [tokens]
+        for _ in self.depths:
+            by_length.append(_longer(by_length[-1]))
+        listed = np.stack([rare.may_have(keys) for keys in by_length])
         return arrays.struct_of(
             n_tokens=n_tokens,
+            n_known=arrays.run_sums(words >= 0, n_tokens),
             root_score=arrays.run_sums(self.log_root[words], n_tokens),
             score=arrays.run_sums(self.log_probabilities(words), n_tokens),
-            rare_words=arrays.lists_of(tokens[words < 0], arrays.run_sums(words < 0, n_tokens)),
+            rare_keys=arrays.lists_of(np.stack(by_length).T[listed.T], arrays.run_sums(listed.sum(axis=0), n_tokens)),
         )
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """A tree, and the ``count`` by ``key`` of the training words that are too rare to be in it."""
+    """The frequent part of a tree, and the table of its ``rare`` sequences.
+
+    That has by ``key`` what each occurrence adds to a text's ``n_known``, ``root_score`` and ``score``.
+    """
 
     tree: SuffixTree
-    rare_words: DataFrame
+    rare: DataFrame
     train_tokens: int
     settings: TreeSettings
 
 
-def _key(number: np.ndarray, word: np.ndarray) -> np.ndarray:
-    """A sequence's number and a word's as one value, which is negative if either is."""
-    return number << 32 | word
+def _key(context: np.ndarray, suffix: np.ndarray) -> np.ndarray:
+    """A sequence's key, from that without its last word and that without its first."""
+    return arrays.mix((context.view(np.uint64) + 2) * arrays.GOLDEN + suffix.view(np.uint64)).view(np.int64)
+
+
+def _longer(keys: np.ndarray) -> np.ndarray:
+    """From the keys of the sequences that end at each token, those of the ones that start a word earlier."""
+    return _key(np.roll(keys, 1), keys)
 
 
 def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -124,106 +152,129 @@ def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.insert(words.view(np.int64), np.cumsum(counts), _END), counts + 1
 
 
-def _longer_sequences(texts: pa.Array, frequent: Sequence[pd.Index]) -> np.ndarray:
-    """The keys of the sequences that are one word longer than the ``frequent`` ones, and start and end with one."""
-    tokens, _ = _tokens(texts)
-    words = frequent[0].get_indexer(tokens)
-    ends, keys = np.arange(len(words)), _key(np.roll(words, 1), words)
-    ends, keys = ends[keys >= 0], keys[keys >= 0]
-    for known in frequent[1:]:
-        numbers = known.get_indexer(keys)
-        ends, numbers = ends[numbers >= 0], numbers[numbers >= 0]
-        goes_on = (np.diff(ends) == 1) & (tokens[ends[:-1]] != _END)
-        ends = ends[1:][goes_on]
-        keys = _key(numbers[:-1][goes_on], words[ends])
-    return keys
+def _candidates(tokens: np.ndarray, depth: int, shorter: KeyFilter) -> np.ndarray:
+    """The sequences of ``depth`` words and a next one within a text, if they may start and end with a ``shorter``."""
+    keys, within, goes_on = tokens, np.ones(len(tokens), bool), tokens != _END
+    for back in range(1, depth):
+        keys, within = _longer(keys), within & np.roll(goes_on, back)
+    known = shorter.may_have(keys)
+    ends = np.flatnonzero(within & known & np.roll(known, 1))
+    found = np.empty(len(ends), _TALLY)
+    found["context"], found["suffix"], found["count"] = keys[ends - 1], keys[ends], 1
+    return found
 
 
-def _count(docs: DataFrame, keys_in: Callable[[pa.Array], np.ndarray]) -> DataFrame:
-    """The ``count`` of each ``key`` in all texts."""
+def _token_portions(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+    return (_tokens(batch[0][portion])[0] for batch in batches for portion in text_portions(batch[0]))
 
-    def tally(found: list[np.ndarray]) -> list[pa.RecordBatch]:
-        return pa.table(np.unique(np.concatenate(found), return_counts=True), ["key", "count"]).to_batches(1 << 16)
 
-    def tallies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found = []
-        for batch in batches:
-            for portion in text_portions(batch[0]):
-                found.append(keys_in(batch[0][portion]))
-                if sum(map(len, found)) >= _KEYS_PER_TALLY:
-                    yield from tally(found)
-                    found = []
-        if found:
-            yield from tally(found)
+def _gathered(parts: Iterator[np.ndarray]) -> Iterator[np.ndarray]:
+    found, size = [], 0
+    for part in parts:
+        found.append(part)
+        size += len(part)
+        if size >= _KEYS_PER_TALLY:
+            yield np.concatenate(found)
+            found, size = [], 0
+    if size:
+        yield np.concatenate(found)
 
-    partial = map_batches(docs.select(text_or_empty().alias("text")), tallies, "key bigint, count bigint")
-    return partial.groupBy("key").agg(F.sum("count").alias("count"))
 
+def _summed(tallies: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The different keys of tallies, a tally with each of them, and the sums of their counts."""
+    keys = _key(tallies["context"], tallies["suffix"])
+    order = np.argsort(keys)
+    keys = keys[order]
+    firsts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
+    return keys[firsts], tallies.take(order[firsts]), np.add.reduceat(tallies["count"][order], firsts, dtype=np.int64)
 
-def _frequent(counts: DataFrame, floor: int) -> pd.Series:
-    found = counts.where(F.col("count") >= floor).toArrow()
-    return pd.Series(found["count"].to_numpy(), found["key"].to_numpy()).sort_index()
 
+def _count_words(texts: DataFrame) -> DataFrame:
+    """The ``count`` of each word's ``key``."""
 
-def _count_longer(docs: DataFrame, levels: Sequence[pd.Series], floor: int) -> pd.Series:
-    known = docs.sparkSession.sparkContext.broadcast([level.index for level in levels])
-    longer = _frequent(_count(docs, lambda texts: _longer_sequences(texts, known.value)), floor)
+    def tallies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for tokens in _gathered(_token_portions(batches)):
+            yield from pa.table(np.unique(tokens, return_counts=True), ["key", "count"]).to_batches(1 << 16)
+
+    partial = map_batches(texts, tallies, "key bigint, count bigint")
+    return checkpoint(partial.groupBy("key").agg(F.sum("count").alias("count")), "vocabulary")
+
+
+def _count_longer(texts: DataFrame, shorter: DataFrame, depth: int, n_tokens: int, min_count: int) -> DataFrame:
+    """Every sequence of ``depth`` words and a next one that occurs ``min_count`` times, as the ``shorter`` ones do."""
+    spark = texts.sparkSession
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n_buckets = max(math.ceil(n_tokens / _KEYS_PER_BUCKET), _BUCKETS_PER_PARTITION * partitions)
+    known = spark.sparkContext.broadcast(key_filter(shorter))
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        least_keys = np.array([(bucket << 64) // n_buckets - (1 << 63) for bucket in range(n_buckets)])
+        for found in _gathered(_candidates(tokens, depth, known.value) for tokens in _token_portions(batches)):
+            keys, tallies, counts = _summed(found)
+            tallies["count"] = counts
+            sizes = np.diff(keys.searchsorted(least_keys), append=len(keys))
+            packed = arrays.binaries_of(tallies.view(np.uint8), sizes[sizes > 0] * _TALLY.itemsize)
+            yield pa.record_batch({"bucket": np.flatnonzero(sizes), "tallies": packed})
+
+    def add_up(bucket: pa.Table) -> pa.Table:
+        keys, tallies, counts = _summed(np.frombuffer(b"".join(bucket["tallies"].to_pylist()), _TALLY))
+        columns = {"key": keys, "context": tallies["context"], "suffix": tallies["suffix"], "count": counts}
+        return pa.table({name: values[counts >= min_count] for name, values in columns.items()})
+
+    buckets = map_batches(texts, deal, "bucket bigint, tallies binary").groupBy("bucket")
+    longer = checkpoint(buckets.applyInArrow(add_up, _SEQUENCES_TYPE), "sequences")
     known.destroy()
     return longer
 
 
 def _test_and_smooth(
-    totals: np.ndarray, context: np.ndarray, counts: np.ndarray, inherited: np.ndarray, cost: float, how: TreeSettings
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Which contexts diverge from their shorter ones, their backoff factors, and the probabilities of all entries.
+    shorter: DataFrame, longer: DataFrame, cost: float, how: TreeSettings
+) -> tuple[DataFrame, DataFrame]:
+    """The ``shorter`` sequences that are retained as contexts, and the ``probability`` of all ``longer`` ones.
 
-    ``totals`` are by context. ``context``, ``counts`` and the probability ``inherited`` from the shorter context
-    are by entry. All words without an entry are one more outcome. A context is retained if its count times its
-    Kullback-Leibler divergence is more than ``cost`` per entry.
+    The longer ones are the contexts' entries. All words without an entry are one more outcome. A context is retained
+    if its count times its Kullback-Leibler divergence is more than ``cost`` per entry. It then has a ``backoff``
+    factor, and its entries have a log ``gain`` over backing off, which is null for other entries.
     """
+    count, total, inherited, n_entries = map(F.col, ("count", "total", "inherited", "n_entries"))
+    suffixes = shorter.select(F.col("key").alias("suffix"), F.col("probability").alias("inherited"))
+    entries = checkpoint(skew_safe_join(longer, suffixes, on=["suffix"]).drop("suffix"), "entries")
+    sums = entries.groupBy("context").agg(
+        F.count("*").alias("n_entries"),
+        F.sum(count).alias("count"),
+        F.sum(inherited).alias("inherited"),
+        F.sum(count * F.ln(count / inherited)).alias("surprise"),
+    )
+
+    others, inherited_by_others = total - count, F.greatest(1 - inherited, F.lit(math.ulp(1)))
+    divergence = F.col("surprise") - count * F.ln(total)
+    divergence += others * F.ln(F.greatest(others, F.lit(1)) / (total * inherited_by_others))
+    shared, mass = how.prior_weight + how.discount * n_entries, total + how.prior_weight
+    backoff = (others / inherited_by_others + shared) / mass
+    tested = sums.join(shorter.select(F.col("key").alias("context"), count.alias("total")), "context")
+    retained = tested.where(divergence > cost * n_entries).select("context", total, n_entries, backoff.alias("backoff"))
+    retained = checkpoint(retained, "contexts")
 
-    def by_context(values: np.ndarray | None = None) -> np.ndarray:
-        return np.bincount(context, values, len(totals))
+    own = (count - how.discount + shared * inherited) / mass
+    gain = F.log10(own / (inherited * F.col("backoff")))
+    entries = skew_safe_join(entries, retained, on=["context"], how="left")
+    entries = entries.select("key", count, F.coalesce(own, inherited).alias("probability"), gain.alias("gain"))
+    contexts = retained.select(F.col("context").alias("key"), total.alias("count"), "backoff")
+    return contexts, checkpoint(entries, "probabilities")
 
-    n_entries, others = by_context(), totals - by_context(counts)
-    inherited_by_others = np.maximum(1 - by_context(inherited), np.finfo(float).eps)
-    divergence = by_context(counts * np.log(counts / (totals[context] * inherited)))
-    divergence += others * np.log(np.maximum(others, 1) / (totals * inherited_by_others))
-    retained = divergence > cost * np.maximum(n_entries, 1)
 
-    shared, mass = how.prior_weight + how.discount * n_entries, totals + how.prior_weight
-    own = (counts - how.discount + shared[context] * inherited) / mass[context]
-    backoff = (others / inherited_by_others + shared) / mass
-    return retained, np.where(retained, backoff, 1), np.where(retained[context], own, inherited)
-
-
-def _grow(levels: Sequence[pd.Series], root: np.ndarray, cost: float, settings: TreeSettings) -> list[Depth]:
-    """Test the contexts from the shortest up. Then keep those that passed, and the way from the root to them."""
-    # By sequence of the current length: its number without its oldest word, that word, and its last word's chance.
-    shorter, oldest, probability = np.zeros(len(root), np.int64), np.arange(len(root)), root
-    tested = []
-    for contexts, entries in zip(levels, levels[1:]):
-        context, word = np.divmod(entries.index.to_numpy(), 1 << 32)
-        suffix = contexts.index.get_indexer(_key(shorter[context], word)) if tested else word
-        retained, backoff, probability = _test_and_smooth(
-            contexts.to_numpy(), context, entries.to_numpy(), probability[suffix], cost, settings
-        )
-        nodes = pd.DataFrame({"shorter": shorter, "oldest": oldest, "backoff": backoff, "needed": retained})
-        own = pd.DataFrame({"context": context, "word": word, "probability": probability})[retained[context]]
-        tested.append((nodes, own))
-        shorter, oldest = suffix, oldest[context]
+def _fetch_logs(rows: DataFrame, name: str) -> tuple[pd.Index, np.ndarray]:
+    found = rows.select("key", name).toArrow().sort_by("key")
+    return pd.Index(found["key"].to_numpy()), np.log10(found[name].to_numpy())
 
-    for (parents, _), (children, _) in reversed(list(zip(tested, tested[1:]))):
-        parents.loc[children.shorter[children.needed], "needed"] = True
 
-    depths, numbers = [], np.zeros(1, np.int64)
-    for nodes, own in tested:
-        kept = nodes[nodes.needed]
-        contexts = pd.Index(_key(numbers[kept.shorter], kept.oldest.to_numpy()))
-        numbers = np.cumsum(nodes.needed.to_numpy()) - 1
-        entries = pd.Index(_key(numbers[own.context], own.word.to_numpy()))
-        depths.append(Depth(contexts, np.log10(kept.backoff.to_numpy()), entries, np.log10(own.probability.to_numpy())))
-    return depths
+def _additions(rows: DataFrame, gain: Column, at_root: bool = False) -> DataFrame:
+    n_known, root_score = F.lit(int(at_root)), gain if at_root else F.lit(0.0)
+    return rows.select("key", n_known.alias("n_known"), root_score.alias("root_score"), gain.alias("score"))
+
+
+def _added_up(additions: DataFrame, key: str) -> DataFrame:
+    return additions.groupBy(key).agg(*(F.sum(name).alias(name) for name in ("n_known", "root_score", "score")))
 
 
 def fit_language_model(docs: DataFrame, settings: TreeSettings = DEFAULT_SETTINGS) -> LanguageModel:
@@ -232,17 +283,34 @@ def fit_language_model(docs: DataFrame, settings: TreeSettings = DEFAULT_SETTING
     A null or empty text is just its end mark, and repeated rows count each time. Without any text, all words are
     the one unknown word, whose probability is 1.
     """
-    vocabulary = checkpoint(_count(docs, lambda texts: _tokens(texts)[0]), "vocabulary")
+    texts, count = docs.select(text_or_empty().alias("text")), F.col("count")
+    vocabulary = _count_words(texts)
     n_tokens, n_distinct = vocabulary.agg(F.zeroifnull(F.sum("count")), F.count("*")).first()
-    floor = max(settings.min_count, math.ceil(n_tokens * settings.min_share))
-    levels = [_frequent(vocabulary, floor)]
-    while len(levels) <= settings.max_depth and len(longer := _count_longer(docs, levels, floor)):
-        levels.append(longer)
-
-    root = (np.append(levels[0], 0) + settings.added_count) / (n_tokens + settings.added_count * (n_distinct + 1))
-    depths = _grow(levels, root[:-1], settings.penalty * math.log(max(n_tokens, 2)) / 2, settings)
-    tree = SuffixTree(levels[0].index, np.log10(root), depths)
-    return LanguageModel(tree, vocabulary.where(F.col("count") < floor), n_tokens, settings)
+    mass = n_tokens + settings.added_count * (n_distinct + 1)
+    vocabulary = vocabulary.withColumn("probability", (count + settings.added_count) / mass)
+    cost = settings.penalty * math.log(max(n_tokens, 2)) / 2
+    is_frequent = count >= max(settings.min_count, math.ceil(n_tokens * settings.broadcast_share))
+
+    shorter, depths = vocabulary.where(count >= settings.min_count), []
+    rare = [_additions(vocabulary.where(~is_frequent), F.log10(1 + count / settings.added_count), at_root=True)]
+    # Of the tables made from here on, only that of the rare sequences outlasts the fitting.
+    lasting = copy_context()
+    with scratch_scope(docs.sparkSession):
+        for depth in range(1, settings.max_depth + 1):
+            longer = _count_longer(texts, shorter, depth, n_tokens, settings.min_count)
+            if longer.isEmpty():
+                break
+            contexts, shorter = _test_and_smooth(shorter, longer, cost, settings)
+            entries = shorter.where(F.col("gain").isNotNull())
+            backoffs = _fetch_logs(contexts.where(is_frequent), "backoff")
+            depths.append(Depth(*backoffs, *_fetch_logs(entries.where(is_frequent), "probability")))
+            rare.append(_additions(contexts.where(~is_frequent), F.log10("backoff")))
+            rare.append(_additions(entries.where(~is_frequent), F.col("gain")))
+        rare = lasting.run(checkpoint, _added_up(union_all(rare), "key"), "rare-sequences")
+
+    words, log_root = _fetch_logs(vocabulary.where(is_frequent), "probability")
+    tree = SuffixTree(words, np.append(log_root, math.log10(settings.added_count / mass)), depths)
+    return LanguageModel(tree, rare, n_tokens, settings)
 
 
 def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -252,18 +320,23 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     under the root alone (``root_score``) and under the whole tree (``score``), and its ``perplexity`` per token.
     A null or empty text is scored as its end mark.
     """
-    tree = docs.sparkSession.sparkContext.broadcast(model.tree)
-    scores = docs.select("doc_id", map_texts(lambda texts: tree.value.score(texts), _SCORES_TYPE).alias("scores"))
+    tree, rare = map(docs.sparkSession.sparkContext.broadcast, (model.tree, key_filter(model.rare)))
+    scored = map_texts(lambda texts: tree.value.score(texts, rare.value), _SCORES_TYPE)
+    scores = docs.select("doc_id", scored.alias("scores"))
     scores = checkpoint(scores.select(F.monotonically_increasing_id().alias("row"), "doc_id", "scores.*"), "scores")
 
-    uses = skew_safe_join(scores.select("row", F.explode("rare_words").alias("key")), model.rare_words, on=["key"])
-    gain = F.log10(1 + F.col("count") / model.settings.added_count)
-    gains = uses.groupBy("row").agg(F.count("*").alias("n_found"), F.sum(gain).alias("gain"))
+    (n_tokens,) = scores.agg(F.zeroifnull(F.sum("n_tokens"))).first()
+    n_parts, parts = min(n_tokens // _TOKENS_PER_JOIN + 1, _MAX_JOINS), []
+    uses = scores.select("row", F.explode("rare_keys").alias("key"))
+    for part in range(n_parts):
+        in_part = F.pmod("key", F.lit(n_parts)) == part
+        found = skew_safe_join(uses.where(in_part), model.rare.where(in_part), on=["key"])
+        parts.append(checkpoint(_added_up(found, "row"), "rare-scores"))
+    added = _added_up(union_all(parts), "row").select("row", F.struct("n_known", "root_score", "score").alias("added"))
 
-    scores = scores.withColumn("n_rare", F.size("rare_words")).drop("rare_words").join(gains, "row", "left")
+    scores = scores.drop("rare_keys").join(added, "row", "left")
     return scores.select(
         "doc_id",
         "n_tokens",
-        (F.col("n_tokens") - F.col("n_rare") + F.zeroifnull("n_found")).alias("n_known"),
-        *((F.col(name) + F.zeroifnull("gain")).alias(name) for name in ("root_score", "score")),
+        *((F.col(name) + F.zeroifnull(f"added.{name}")).alias(name) for name in ("n_known", "root_score", "score")),
     ).withColumn("perplexity", F.pow(10.0, -F.col("score") / F.col("n_tokens")))

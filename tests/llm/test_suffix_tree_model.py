@@ -1,14 +1,17 @@
 """The probabilistic suffix tree."""
 
+import math
 import random
 import zlib
+from collections import Counter, defaultdict
+from functools import cache
 from itertools import product
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from larderwatch.llm import queries
+from larderwatch.llm import queries, suffix_tree_model
 from larderwatch.llm.suffix_tree_model import TreeSettings, fit_language_model, score_texts
 from tests.llm.corpora import documents, read_rows
 from tests.llm.statements import run_statement
@@ -21,6 +24,35 @@ def phrases(seed, count=60):
     return " ".join(random.Random(seed).choices(choices, k=count))
 
 
+def scores_by_hand(training, texts):
+    """The default model, token by token."""
+
+    def histories(text):
+        tokens = (None, *text.split(), None)
+        return [tokens[max(end - 4, 0) : end + 1] for end in range(1, len(tokens))]
+
+    counts = Counter(run[start:] for text in training for run in histories(text) for start in range(len(run)))
+    words, entries = [count for run, count in counts.items() if len(run) == 1], defaultdict(dict)
+    for run, count in counts.items():
+        if count >= 3:
+            entries[run[:-1]][run] = count
+
+    @cache
+    def chance(run):
+        if len(run) == 1:
+            return (counts[run] + 0.1) / (sum(words) + 0.1 * (len(words) + 1))
+        own, total, inherited = entries[run[:-1]], counts[run[:-1]], chance(run[1:])
+        outcomes = [(count, chance(entry[1:])) for entry, count in own.items()]
+        others, rest = total - sum(own.values()), 1 - sum(expected for _, expected in outcomes)
+        divergence = sum(n * math.log(n / (total * expected)) for n, expected in [*outcomes, (others, rest)] if n)
+        if divergence <= math.log(sum(words)) / 2 * len(own):
+            return inherited
+        seen = own[run] - 0.75 if run in own else others * inherited / rest
+        return (seen + (4 + 0.75 * len(own)) * inherited) / (total + 4)
+
+    return [sum(math.log10(chance(run)) for run in histories(text)) for text in texts]
+
+
 @pytest.fixture(scope="module")
 def model(spark):
     return fit_language_model(documents(spark, [*map(phrases, range(60)), "once twice twice"]))
@@ -86,3 +118,25 @@ def test_without_training_texts_every_word_is_the_unknown_one(spark):
     scores = score_texts(documents(spark, ["a b", None]), fit_language_model(documents(spark, [])))
 
     assert sorted(scores.select("n_tokens", "n_known", "score").collect()) == [(1, 0, 0), (3, 0, 0)]
+
+
+def test_a_rare_context_is_learned_however_large_the_corpus(spark):
+    training = ["a " * 100_000] * 42 + ["salt pepper", "salt vinegar"] * 4 + ["pepper", "sugar"] * 4
+    model = fit_language_model(documents(spark, training), TreeSettings(max_depth=1))
+
+    seen, unseen = score_texts(documents(spark, ["salt vinegar", "salt sugar"]), model).orderBy("doc_id").collect()
+
+    assert seen.root_score == pytest.approx(unseen.root_score)
+    assert seen.score > unseen.score + 5
+
+
+@pytest.mark.parametrize("broadcast_share", [1e-6, 0.01, 1])
+def test_scores_are_those_of_the_whole_tree_whatever_part_is_broadcast(spark, monkeypatch, broadcast_share):
+    monkeypatch.setattr(suffix_tree_model, "_TOKENS_PER_JOIN", 400)
+    training = [*map(phrases, range(60)), *["p q r s t", "o q r s u", "alone", ""] * 9, "once twice twice"]
+    texts = [*training[55:], phrases("new"), "p q r s u", "q r new once red and then go"]
+
+    model = fit_language_model(documents(spark, training), TreeSettings(broadcast_share=broadcast_share))
+
+    scores = score_texts(documents(spark, texts), model).orderBy("doc_id").collect()
+    assert [row.score for row in scores] == pytest.approx(scores_by_hand(training, texts), rel=1e-9)
