@@ -1,6 +1,7 @@
 """Line-first cleaning: judge every line, remove those that fail, and reject documents that lose too much.
 
-The rules are column expressions over each document's array of lines, so texts are never shuffled.
+The rules are column expressions over each document's array of lines. The corpus's own boilerplate grows with the
+corpus and stays a table. It is joined in last, so texts are shuffled for it only if they are part of the result.
 """
 
 from __future__ import annotations
@@ -15,8 +16,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from larderwatch.llm import arrays
+from larderwatch.llm import arrays, frames
 from larderwatch.llm.frames import checkpoint, map_texts, text_or_empty, unused_name, with_fields
+from larderwatch.operators.joins import skew_safe_join
 
 _WORD_CHARACTER = r"[^\x20\x09-\x0D]"
 _SYMBOLS = b"#*$%&|<>"
@@ -62,20 +64,27 @@ def _lines() -> Column:
     return F.filter(F.split(text_or_empty(), "\n"), lambda line: line.rlike(_WORD_CHARACTER))
 
 
-def common_lines(
-    docs: DataFrame, rules: LineRules = DEFAULT_RULES, min_share: float = 5e-4, min_texts: int = 10
-) -> list[str]:
-    """The corpus's own boilerplate: short lines that stand in many different texts.
+def _short_lines(rules: LineRules) -> Column:
+    return F.filter(_lines(), lambda line: F.length(line) <= rules.short_line_chars)
 
-    Copies of a text count once. A line has to make up ``min_share`` of all short lines, so there are at most
-    ``1 / min_share`` of them, however large the corpus is.
+
+def common_lines(docs: DataFrame, rules: LineRules = DEFAULT_RULES, min_texts: int = 10) -> DataFrame:
+    """The corpus's own boilerplate: a table of every short ``line`` that stands in ``min_texts`` different texts.
+
+    Copies of a text count once. The threshold is the same however large the corpus is.
     """
-    short = F.filter(_lines(), lambda line: F.length(line) <= rules.short_line_chars)
-    uses = docs.select(F.xxhash64("text").alias("text"), short.alias("lines"))
+    uses = docs.select(F.xxhash64("text").alias("text"), _short_lines(rules).alias("lines"))
     uses = uses.select("text", F.explode_outer("lines").alias("line")).dropna(subset="line").distinct()
-    counts = checkpoint(uses.groupBy("line").count(), "line-counts")
-    floor = F.greatest(counts.agg(F.sum("count")).scalar() * min_share, F.lit(min_texts))
-    return sorted(row.line for row in counts.where(F.col("count") >= floor).collect())
+    return checkpoint(uses.groupBy("line").count().where(F.col("count") >= min_texts).select("line"), "common-lines")
+
+
+def _with_common_lines(docs: DataFrame, source: DataFrame, common: DataFrame, rules: LineRules, name: str) -> DataFrame:
+    """Add to ``docs``, which stem from ``source``, their ``common`` lines, each as often as they have it."""
+    uses = source.select(*frames.identity(), _short_lines(rules).alias("lines"))
+    uses = uses.select(*frames.IDENTITY, F.posexplode_outer("lines").alias("place", "line")).dropna(subset="line")
+    uses = skew_safe_join(uses, common.select("line"), on=["line"], how="left_semi")
+    found = uses.groupBy(*frames.IDENTITY).agg(F.collect_set(F.struct("place", "line"))["line"].alias(name))
+    return frames.attach(docs, checkpoint(found, "line-uses"), name).withColumn(name, F.coalesce(name, F.array()))
 
 
 def line_fault(line: Column, rules: LineRules = DEFAULT_RULES, boilerplate: Collection[str] = ()) -> Column:
@@ -95,14 +104,22 @@ def line_fault(line: Column, rules: LineRules = DEFAULT_RULES, boilerplate: Coll
     )
 
 
-def clean_lines(docs: DataFrame, rules: LineRules = DEFAULT_RULES, boilerplate: Collection[str] = ()) -> DataFrame:
-    """Remove failing, blank and repeated lines. ``boilerplate`` has lines to remove, as from :func:`common_lines`.
+def clean_lines(
+    docs: DataFrame,
+    rules: LineRules = DEFAULT_RULES,
+    boilerplate: Collection[str] = (),
+    common: DataFrame | None = None,
+) -> DataFrame:
+    """Remove failing, blank and repeated lines.
+
+    Short lines are also boilerplate if they are listed in ``boilerplate``, or in the table ``common``, as from
+    :func:`common_lines`. That may have any size, and ``docs`` needs a ``doc_id`` for it.
 
     Adds ``clean_text``, the number of lines with each fault (``navigation_lines`` and so on), the ``lost_share``
     of the characters in lines that aren't blank, and whether the document is ``kept``. A null, empty or blank text
     has lost everything. Every row is judged by itself, repeated or not, and a loss of just ``max_loss`` passes.
     """
-    judged, passed = unused_name(), unused_name()
+    judged, passed, total, left, found = (unused_name() for _ in range(5))
 
     def verdict(line: Column) -> Column:
         return F.struct(line.alias("line"), line_fault(line, rules, boilerplate).alias("fault"))
@@ -113,15 +130,28 @@ def clean_lines(docs: DataFrame, rules: LineRules = DEFAULT_RULES, boilerplate:
     def characters(lines: Column) -> Column:
         return F.length(F.array_join(lines, ""))
 
-    total = characters(F.col(judged)["line"])
-    return (
+    cleaned = (
         docs.withColumn(judged, F.transform(_lines(), verdict))
         .withColumn(passed, F.array_distinct(lines_with(None)))
         .withColumn("clean_text", F.array_join(passed, "\n"))
         .withColumns({f"{fault}_lines": F.size(lines_with(fault)).cast("bigint") for fault in FAULTS})
-        .withColumn("lost_share", F.coalesce(F.try_divide(total - characters(F.col(passed)), total), F.lit(1.0)))
+        .withColumns({total: characters(F.col(judged)["line"]), left: characters(F.col(passed))})
+    )
+    if common is not None:
+        # Common lines become boilerplate unless the rules gave them that fault or an earlier one.
+        removed, n_unpunctuated = lines_with(None), F.size(lines_with("punctuation"))
+        corrections = {
+            "clean_text": F.array_join(F.array_except(passed, removed), "\n"),
+            "boilerplate_lines": F.col("boilerplate_lines") + F.size(removed) + n_unpunctuated,
+            "punctuation_lines": F.col("punctuation_lines") - n_unpunctuated,
+            left: F.col(left) - characters(F.array_distinct(removed)),
+        }
+        cleaned = _with_common_lines(cleaned, docs, common, rules, found)
+        cleaned = cleaned.withColumn(judged, F.transform(found, verdict)).withColumns(corrections)
+    return (
+        cleaned.withColumn("lost_share", F.coalesce(F.try_divide(F.col(total) - F.col(left), total), F.lit(1.0)))
         .withColumn("kept", F.col("lost_share") <= rules.max_loss)
-        .drop(judged, passed)
+        .drop(judged, passed, total, left, found)
     )
 
 

@@ -45,8 +45,7 @@ def _held_out(fold: int, n_folds: int) -> Column:
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's word figures, whether it is too short or repetitive, and whether it survives line cleaning."""
     docs = _documents(spark, data_dir)
-    boilerplate = line_quality.common_lines(docs)
-    cleaned = line_quality.clean_lines(line_quality.with_text_figures(docs), boilerplate=boilerplate)
+    cleaned = line_quality.clean_lines(line_quality.with_text_figures(docs), common=line_quality.common_lines(docs))
     n_words = F.col("n_words")
     base_failed = (n_words < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * n_words)
     return cleaned.select(

@@ -4,9 +4,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from larderwatch.llm import line_quality, queries
-from tests.llm.corpora import column, documents, prose, read_rows
+from tests.llm.corpora import column, documents, prose, read_rows, write_corpus
 from tests.llm.statements import run_statement
 from tests.support.compare import assert_same_rows, pick
+from tests.support.sessions import as_if_large
 
 
 def test_figures_agree_with_sql(report, corpus_dir):
@@ -65,4 +66,24 @@ def test_a_document_may_lose_half_of_its_text_and_no_more(spark):
 def test_a_line_is_common_by_different_texts_and_not_by_copies(spark):
     texts = [f"Text number {number}.\nVisit our shop." for number in range(12)] + ["Copied a lot."] * 40
 
-    assert line_quality.common_lines(documents(spark, texts)) == ["Visit our shop."]
+    assert line_quality.common_lines(documents(spark, texts)).collect() == [("Visit our shop.",)]
+
+
+def test_ten_texts_make_a_line_boilerplate_however_many_such_lines_there_are(spark, tmp_path):
+    footers = ["\n".join(f"Footer {line} of site {site}." for line in range(50)) for site in range(50)]
+    docs = [{"doc_id": number, "text": f"Text number {number}.\n{footers[number // 10]}"} for number in range(499)]
+
+    judged = queries.document_quality(spark, write_corpus(tmp_path, documents=docs)).orderBy("doc_id").collect()
+
+    assert [row.boilerplate_lines for row in judged] == [50] * 490 + [0] * 9
+
+
+def test_a_table_of_lines_cleans_as_a_list_does(spark, table):
+    lines = ["Visit our shop.", "A heading", "Home", "This site uses cookies."]
+    mixed = "\n".join(["Own.", *lines, "Visit our shop.", "Own.", "no end", "Last."])
+    rows = [(1, mixed), (1, mixed), (1, "Other."), (None, mixed), (2, None), *((n, lines[0]) for n in range(3, 30))]
+    docs = table("doc_id text", rows)
+
+    with as_if_large(spark):
+        cleaned = line_quality.clean_lines(docs, common=table("line", [(line,) for line in lines]))
+        assert_same_rows(cleaned, line_quality.clean_lines(docs, boilerplate=lines).toArrow())
