@@ -5,7 +5,8 @@ The tree grows one level at a time, for all hosts at once:
 1. Variable segments become wildcards: numbers and identifiers by their shape (``{n}``, ``{id}``), and any other
    segment that few URLs of its branch have (``*``).
 2. Siblings whose labels don't differ significantly from those of the best-labelled one are merged into it
-   (``~name``), with everything below them. So ``/en/ads/`` and ``/fr/ads/`` can pool their evidence.
+   (``~name``), with everything below them. So ``/en/ads/`` and ``/fr/ads/`` can pool their evidence. This is
+   repeated among the siblings that are left, until each has been merged or has had its turn to lead.
 3. A finished template is rejected if nearly all its labels are bad, after smoothing towards its host's share.
 
 All steps are aggregations and joins on counts, so a host with a third of all URLs is no hot spot.
@@ -22,6 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from larderwatch.llm.frames import checkpoint, text_or_empty, unused_name, with_fields
+from larderwatch.operators.groups import union_all
 from larderwatch.operators.joins import skew_safe_join
 
 ALLOW, BLOCK = "allow", "block"
@@ -94,6 +96,23 @@ def _is_similar(one: Column, other: Column, settings: TemplateSettings) -> Colum
     return is_close & (F.least(n1, n2) >= settings.min_labels)
 
 
+def _merged_names(children: DataFrame, settings: TemplateSettings) -> DataFrame:
+    """The ``name`` of each ``child`` that is merged with a sibling, or is the best-labelled of several."""
+    parent, own = ["host", "template"], F.struct("labelled", "bad", "child")
+    waiting, turns = children.where(F.col("labelled") >= settings.min_labels), []
+    while not turns or not waiting.isEmpty():
+        leaders = waiting.groupBy(*parent).agg(F.max(own).alias("leader"), F.count("*").alias("siblings"))
+        compared = skew_safe_join(waiting, leaders.where(F.col("siblings") > 1), on=parent)
+        compared, is_similar = checkpoint(compared, "url-siblings"), _is_similar(own, F.col("leader"), settings)
+        turns.append(compared.where(is_similar).select(*parent, "child", F.col("leader.child").alias("leader")))
+        waiting = compared.where(~is_similar).select(*children.columns)
+
+    followers = union_all(turns).where(F.col("child") != F.col("leader"))
+    leaders = turns[0].union(followers).withColumn("child", F.col("leader")).distinct()
+    names = followers.union(leaders).select(*parent, "child", F.concat(F.lit("~"), "leader").alias("name"))
+    return checkpoint(names, "url-merges")
+
+
 def _grow_level(shapes: DataFrame, level: int, settings: TemplateSettings) -> DataFrame:
     """Extend the ``template`` of every shape that has a segment at this level."""
     parent, branch = ["host", "template"], ["host", "template", "segment"]
@@ -102,14 +121,9 @@ def _grow_level(shapes: DataFrame, level: int, settings: TemplateSettings) -> Da
     child = F.when(F.col("urls") >= settings.min_urls, F.col("segment")).otherwise("*")
     literal = checkpoint(literal.withColumn("child", child), "url-branches")
 
-    own = F.struct("labelled", "bad", "child")
-    children = _summed(literal, *parent, "child")
-    well_labelled = F.count_if(F.col("labelled") >= settings.min_labels).alias("well_labelled")
-    leaders = children.groupBy(*parent).agg(F.max(own).alias("leader"), well_labelled)
-    is_merged = (F.col("well_labelled") > 1) & _is_similar(own, F.col("leader"), settings)
-    name = F.when(is_merged, F.concat(F.lit("~"), "leader.child")).otherwise(F.col("child")).alias("name")
-    names = skew_safe_join(children, leaders, on=parent).select(*parent, "child", name)
-    names = skew_safe_join(literal.select(*branch, "child"), names, on=[*parent, "child"]).drop("child")
+    merged = _merged_names(_summed(literal, *parent, "child"), settings)
+    names = skew_safe_join(literal.select(*branch, "child"), merged, on=[*parent, "child"], how="left")
+    names = names.select(*branch, F.coalesce("name", "child").alias("name"))
 
     named = skew_safe_join(shapes, names, on=branch, how="left")
     grown = named.withColumn("template", F.concat_ws("/", "template", "name")).drop("segment", "name")

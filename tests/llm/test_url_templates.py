@@ -71,3 +71,20 @@ def test_verdicts(judged):
     }
 
     assert {url: judged[url].verdict for url in verdicts} == verdicts
+
+
+def test_siblings_that_differ_from_the_best_labelled_one_are_merged_with_each_other(spark):
+    labels = {
+        **{f"news/{n}": False for n in range(400)},
+        **{f"forum/{n}": n < 10 for n in range(50)},
+        **{f"{name}/{n}": True for name in ("ads", "bets", "pills") for n in range(3)},
+    }
+    rows = [(f"http://site.test/{path}", bad) for path, bad in labels.items()]
+
+    templates = learn_templates(spark.createDataFrame(rows, "url string, is_bad boolean")).collect()
+
+    assert {(row.template, row.rejected) for row in templates} == {
+        ("/~news/{n}", False),
+        ("/forum/{n}", False),
+        ("/~pills/{n}", True),
+    }
