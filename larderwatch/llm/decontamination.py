@@ -13,6 +13,7 @@ Case, punctuation and spacing are ignored on both sides.
 from __future__ import annotations
 
 import math
+import warnings
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
@@ -44,7 +45,8 @@ class Tolerance:
 
     Attributes:
         error_rate: an item's budget of inserted, deleted and replaced characters, as a share of its length.
-        min_item_chars: shorter items, such as "Yes.", turn up by chance and so prove nothing. They match no text.
+        min_item_chars: shorter items, such as "Yes.", turn up by chance and so prove nothing. They match no text,
+            and a warning tells how many there are.
         block_bytes: about the most benchmark text that is broadcast at once. It has no effect on the result.
     """
 
@@ -148,9 +150,12 @@ class ItemMatcher:
         text, offsets = _as_text(codes), arrays.offsets_of(lengths)
         folded = (text[start:end].strip() for start, end in zip(offsets, offsets[1:]))
         self.ids_by_item: dict[str, set[int | None]] = defaultdict(set)
+        self.n_skipped = 0
         for item_id, item in zip(items["item_id"].to_pylist(), folded):
             if len(item) >= tolerance.min_item_chars:
                 self.ids_by_item[item].add(item_id)
+            else:
+                self.n_skipped += 1
         self.items = list(self.ids_by_item)
         self.budgets = [int(len(item) * tolerance.error_rate) for item in self.items]
 
@@ -181,9 +186,11 @@ class ItemMatcher:
         return pa.array(matches, _MATCHES_ARROW_TYPE)
 
 
-def _matches_with(items: DataFrame, tolerance: Tolerance) -> Column:
-    matcher = items.sparkSession.sparkContext.broadcast(ItemMatcher(items.toArrow(), tolerance))
-    return frames.map_texts(lambda texts: matcher.value.match(texts), _MATCHES_TYPE)
+def _matches_with(items: DataFrame, tolerance: Tolerance) -> tuple[Column, int]:
+    """Each text's matches with the items, and the number of items that are too short to look for."""
+    matcher = ItemMatcher(items.toArrow(), tolerance)
+    shared = items.sparkSession.sparkContext.broadcast(matcher)
+    return frames.map_texts(lambda texts: shared.value.match(texts), _MATCHES_TYPE), matcher.n_skipped
 
 
 def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, tolerance: Tolerance = DEFAULT_TOLERANCE) -> DataFrame:
@@ -199,15 +206,21 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, tolerance: Toler
     (total_bytes,) = items.agg(F.zeroifnull(F.sum(F.octet_length("text") + 8))).first()
     n_blocks = math.ceil(total_bytes / tolerance.block_bytes)
     if n_blocks <= 1:
-        docs = docs.withColumn("matches", _matches_with(items, tolerance))
+        matches, n_skipped = _matches_with(items, tolerance)
+        docs = docs.withColumn("matches", matches)
     else:
         items = frames.checkpoint(items, "benchmark-items")
-        findings = []
+        findings, n_skipped = [], 0
         for block in range(n_blocks):
-            matches = _matches_with(items.where(F.pmod(F.xxhash64("item_id", "text"), n_blocks) == block), tolerance)
+            in_block = F.pmod(F.xxhash64("item_id", "text"), n_blocks) == block
+            matches, n_short = _matches_with(items.where(in_block), tolerance)
+            n_skipped += n_short
             found = docs.select(*frames.identity(), matches.alias("matches"))
             findings.append(frames.checkpoint(found.withColumn("matches", F.explode("matches")), "benchmark-matches"))
         listed = union_all(findings).groupBy(*frames.IDENTITY).agg(F.collect_set("matches").alias("matches"))
         docs = frames.attach(docs, listed, "matches")
+    if n_skipped:
+        message = f"benchmark items skipped for having under {tolerance.min_item_chars} characters: {n_skipped}"
+        warnings.warn(message, stacklevel=2)
     docs = docs.withColumn("matches", F.sort_array(F.array_distinct(F.coalesce("matches", F.array()))))
     return docs.withColumn("contaminated", F.size("matches") > 0)

@@ -80,3 +80,12 @@ def test_odd_items_in_one_block_or_several(spark, block_bytes):
 
     matches = [[tuple(match.values()) for match in matches] for matches in column(found, "matches")]
     assert matches == [[(1, 0), (7, 0)], [(None, 1)], [], [], [], []]
+
+
+@pytest.mark.parametrize("block_bytes", [1 << 20, 100])
+def test_items_too_short_to_look_for_are_reported(spark, block_bytes):
+    items = [prose("one", 20), "Yes.", "Salt and pepper"]
+    benchmark = frame(spark, "benchmark", [{"item_id": item_id, "text": text} for item_id, text in enumerate(items)])
+
+    with pytest.warns(UserWarning, match="under 20 characters: 2$"):
+        find_benchmark_items(documents(spark, items), benchmark, Tolerance(block_bytes=block_bytes))
