@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
@@ -9,6 +10,7 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
 from typing import TypeVar
+from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -111,6 +113,19 @@ def use_all_cores(rows: DataFrame) -> DataFrame:
     return rows if cores < 2 * splits else rows.repartition(cores)
 
 
+def spread_by_key(rows: DataFrame, key: str, source_bytes_per_task: int) -> DataFrame:
+    """Deal rows out by ``key``, to as many tasks as the files behind them call for, if that is more than the cores.
+
+    Spark sizes tasks by what they read from a shuffle, which says little about rows that multiply afterwards.
+    """
+    spark = rows.sparkSession
+    if not (sources := [files.literally(unquote(location)) for location in rows.inputFiles()]):
+        return rows
+    source_bytes = spark.read.load(sources, "binaryFile").agg(F.zeroifnull(F.sum("length"))).first()[0]
+    tasks = math.ceil(source_bytes / source_bytes_per_task)
+    return rows.repartition(tasks, key) if tasks > spark.sparkContext.defaultParallelism else rows
+
+
 def small_frame(spark: SparkSession, records: Sequence[dict], schema: StructType) -> DataFrame:
     """A frame of a few figures at hand, such as coefficients, that needs no Python worker to read."""
     return spark.createDataFrame(pa.Table.from_pylist(list(records), to_arrow_schema(schema)), schema)

@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from larderwatch.execution import materialize
+from larderwatch.execution import materialize, spread_by_key
 from larderwatch.operators.groups import union_all
 from larderwatch.operators.joins import skew_safe_join
 from larderwatch.operators.quantiles import Method, box_summary
@@ -27,6 +27,8 @@ DIMENSIONS = ("country", "reported_by", "origin", "distribution")
 ALL = "All"
 # The box plot shows only countries with more instances than this.
 BOX_THRESHOLD = 50
+# A task that tells alerts apart holds an entry per alert, dimension and country: far more than their files' bytes.
+SOURCE_BYTES_PER_TASK = 4 << 20
 
 PANELS = ("country", "hazard", "year", "year_median", "box", "product")
 RANKED_PANELS = ("country", "hazard")
@@ -120,7 +122,8 @@ def _in_all_dimensions(facts: DataFrame) -> DataFrame:
 
 def rank_countries(facts: DataFrame) -> DataFrame:
     """Per dimension and country: its instances, the distinct ``alerts`` behind them, and its ``place``."""
-    per_alert = totals_by(_in_all_dimensions(facts), "reference", "dimension", "country")
+    spread = spread_by_key(facts, "reference", SOURCE_BYTES_PER_TASK)
+    per_alert = totals_by(_in_all_dimensions(spread), "reference", "dimension", "country")
     totals = per_alert.groupBy("dimension", "country").agg(
         F.sum("num_instances").alias("num_instances"), F.count("*").alias("alerts")
     )

@@ -1,5 +1,7 @@
 """Dashboard selections other than the opening one, and what the reports write."""
 
+import math
+import re
 from collections import Counter
 from datetime import date
 from pathlib import Path
@@ -160,3 +162,22 @@ def test_facts_are_written_once_and_never_used_when_outdated(spark, store, tmp_p
     publishing.publish_staged(store)
     assert queries.filtered_country_map(spark, store.location, selection).collect() == [("Borvia", 1)]
     assert labels() == {"Borvia", "2021"}
+
+
+@pytest.mark.parametrize("alerts", [2000, 8000])
+def test_alerts_are_told_apart_in_more_tasks_as_the_tables_grow(spark, tmp_path, monkeypatch, capsys, alerts):
+    notifications = [
+        dict(reference=f"A{no}", notification_date=date(2000 + no % 5, 1, 1), notification_from="Arland (AR)")
+        for no in range(alerts)
+    ]
+    flags = [dict(flag_id=no, reference=f"A{no // 3}", country=f"C{no % 2}", flag_type=no % 3) for no in range(alerts)]
+    data_dir = write_tables(tmp_path / "odd name", notifications=notifications, notification_countries=flags)
+    source_bytes = sum(file.stat().st_size for file in Path(data_dir).glob("notification*"))
+    monkeypatch.setattr(dashboard, "SOURCE_BYTES_PER_TASK", 4096, raising=False)
+
+    totals = queries.country_totals(spark, data_dir)
+    totals.explain()
+
+    tasks = re.findall(r"hashpartitioning\(reference#\d+, (\d+)\)", capsys.readouterr().out)
+    assert int(tasks[0]) == math.ceil(source_bytes / 4096)
+    assert_same_rows(totals, run_statement("country_totals", data_dir))
