@@ -19,6 +19,9 @@ from pyspark.sql.pandas.types import to_arrow_type
 
 from larderwatch.schemas import TEXT, schema
 
+# As Python objects, documents take several times their size in Arrow, so a batch is parsed this many at a time.
+_DOCUMENTS_AT_ONCE = 256
+
 
 def _texts(tags: Sequence[str]) -> T.StructType:
     return schema(**dict.fromkeys(tags, TEXT))
@@ -61,8 +64,11 @@ def alert_sections(
     def parse_alert_xml(texts: pa.Array) -> pa.Array:
         # An alert is often downloaded again unchanged, so each distinct text of a batch is parsed only once.
         distinct = texts.dictionary_encode()
-        parsed = pa.array([sections(text) for text in distinct.dictionary.to_pylist()], arrow_type)
-        return parsed.take(distinct.indices)
+        parsed = [pa.array([], arrow_type)]
+        for start in range(0, len(distinct.dictionary), _DOCUMENTS_AT_ONCE):
+            some = distinct.dictionary.slice(start, _DOCUMENTS_AT_ONCE)
+            parsed.append(pa.array([sections(text) for text in some.to_pylist()], arrow_type))
+        return pa.concat_arrays(parsed).take(distinct.indices)
 
     # Unless it is marked non-deterministic, a filter on the result makes Spark parse every document twice.
     return F.arrow_udf(parse_alert_xml, sections_type).asNondeterministic()(xml_text)

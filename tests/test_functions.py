@@ -3,14 +3,18 @@
 import html
 import math
 import random
+import tracemalloc
 from datetime import date
+from unittest.mock import patch
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from larderwatch.execution import small_frame
 from larderwatch.functions import conversions, distributions, markup, text
+from larderwatch.functions.alert_xml import alert_sections
 from larderwatch.ingest import documents, inspection, listing
 from larderwatch.schemas import TEXT, schema
 from tests.support import by_hand
@@ -203,3 +207,22 @@ def test_every_named_entity_is_decoded(table):
     decoded = table("text", zip(entities)).select("text", markup.decode_entities(F.col("text")))
 
     assert dict(decoded.collect()) == {entity: html.unescape(entity) for entity in entities}
+
+
+def test_a_batch_of_documents_is_never_held_whole_as_python_objects(spark):
+    subjects = [f"{no} {'figs ' * 400}" for no in range(4000)]
+    texts = pa.array([None, "<cut", *(alert_xml(Subject=subject) for subject in [*subjects, subjects[0]])])
+    with patch.object(F, "arrow_udf") as registered:
+        alert_sections(F.col("xml_text"), documents.DETAIL_TAGS, documents.ROW_TAGS)
+    parse, _ = registered.call_args.args
+    assert parse(texts[:1]).to_pylist() == [None]
+
+    tracemalloc.start()
+    try:
+        parsed = parse(texts)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+
+    assert [row and row["Details"]["Subject"] for row in parsed.to_pylist()] == [None, None, *subjects, subjects[0]]
+    assert peak < texts.nbytes / 2
