@@ -120,7 +120,7 @@ def backfill_gaps(spark: SparkSession, data_dir: str, newest_year: int = 2006, y
 
 def _rebuilt(spark: SparkSession, data_dir: str) -> Snapshot:
     landing = scratch_folder(spark, "landing")
-    write_json_lines(use_all_cores(read_table(spark, data_dir, "alert_documents")), landing)
+    write_json_lines(use_all_cores(read_table(spark, data_dir, "alert_documents")), landing, compressed=True)
     return loads.rebuild(open_store(spark), landing)
 
 

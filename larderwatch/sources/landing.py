@@ -15,6 +15,8 @@ BAD_LINE = "bad_line"
 _CSV_OPTIONS = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 # Spark's default format for JSON would drop the microseconds, which order the downloads of one alert.
 _JSON_TIMESTAMP = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+# A gzip file can't be split between tasks, so each is kept small.
+_COMPRESSED = {"compression": "gzip", "maxRecordsPerFile": 10_000}
 
 
 def read_json_lines(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -22,9 +24,10 @@ def read_json_lines(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[table]).json(folder, mode="FAILFAST", recursiveFileLookup=True)
 
 
-def write_json_lines(rows: DataFrame, folder: str) -> None:
-    """Write JSON-lines files, with nulls spelled out, into a folder that doesn't exist yet."""
-    rows.write.json(folder, timestampFormat=_JSON_TIMESTAMP, ignoreNullFields=False)
+def write_json_lines(rows: DataFrame, folder: str, compressed: bool = False) -> None:
+    """Write JSON-lines files, plain or as gzip, with nulls spelled out, into a folder that doesn't exist yet."""
+    writer = rows.write.options(**_COMPRESSED) if compressed else rows.write
+    writer.json(folder, timestampFormat=_JSON_TIMESTAMP, ignoreNullFields=False)
 
 
 def read_csv_as_text(spark: SparkSession, folder: str, table: str, multi_line: bool = False) -> DataFrame:

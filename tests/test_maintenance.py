@@ -1,9 +1,13 @@
 """Pruning, repairing and reconciling stores, and what a small change to a large store has to read."""
 
 import os
+import re
 from collections import Counter
+from contextlib import nullcontext
 from datetime import date
 from pathlib import Path
+from unittest.mock import patch
+from urllib.parse import urlparse
 
 import pytest
 
@@ -105,6 +109,41 @@ def test_reconciling_writes_the_differing_rows_with_their_store(store, tmp_path)
     assert found.count("differing_notifications") == 0
 
 
+@pytest.mark.parametrize("size", [nullcontext, as_if_large])
+def test_reconciling_ignores_children_whose_notification_is_only_in_the_other_store(store, tmp_path, size):
+    flags = [dict(flag_id=key, reference=name, country="Ar") for key, name in enumerate(["AA", "BB", "CC", None] * 9)]
+    old, new = (
+        write_tables(tmp_path / name, notifications=[dict(reference=name)], notification_countries=flags)
+        for name in ("AA", "BB")
+    )
+
+    with size(store.spark):
+        found = reconciling.reconcile(old, new, store).read("differing_countries")
+
+    assert sorted(found.select("store", "reference").collect()) == [("new", "BB"), ("old", "AA")]
+
+
+def test_reconciling_shuffles_the_content_of_child_rows_once(store, awkward_dir, capsys):
+    with patch.object(Table, "save", autospec=True, side_effect=Table.save) as save:
+        reconciling.reconcile(awkward_dir, awkward_dir, store)
+
+    written = {table.name: rows for (table, _, rows), _ in save.call_args_list}
+    written["differing_hazards"].explain()
+
+    assert len(re.findall(r"Exchange hashpartitioning.*substance", capsys.readouterr().out)) == 1
+
+
+def test_downloads_land_compressed_for_a_rebuild(spark, tmp_path):
+    downloads = [download(no, f"2020.{no:05}") for no in range(300)]
+
+    with patch.object(loads, "rebuild", wraps=loads.rebuild) as rebuild:
+        assert queries.reconcile_stores(spark, write_tables(tmp_path, alert_documents=downloads)).count() == 300
+
+    _, landing = rebuild.call_args.args
+    landed_bytes = sum(file.stat().st_size for file in Path(urlparse(landing).path).glob("part-*"))
+    assert 0 < landed_bytes < sum(len(row["xml_text"]) for row in downloads) / 4
+
+
 def test_publishing_one_alert_reads_and_rewrites_only_its_partition(store, monkeypatch, capsys):
     stage(store, *(download(year, f"{year}.00001") for year in range(2015, 2020)), download(1, "2017.00002"))
     before = publishing.publish_staged(store).after
