@@ -3,12 +3,14 @@
 import random
 import shutil
 from pathlib import Path
+from unittest.mock import patch
 from urllib.parse import urlparse
 
 import pytest
 
 from larderwatch.execution import small_frame
 from larderwatch.schemas import INT, TEXT, schema
+from larderwatch.sources import partitions
 from larderwatch.sources.store import Append, ConcurrentChange, MissingTable, Overwrite, Store, Upsert
 from tests.support.compare import assert_same_rows
 
@@ -175,3 +177,18 @@ def test_only_folders_written_in_this_run_can_be_removed(spark, store, pairs):
 def test_a_missing_table_is_named_in_the_error(store):
     with pytest.raises(LookupError, match="no table 'absent'"):
         store.snapshot().read("absent")
+
+
+def test_rows_that_stay_take_their_partition_from_their_folder(spark, pairs, tmp_path, capsys):
+    names = {"2019.AB": "2019AB", "../é 1\n=x": "1x", "-05": "05", "./": "other", "": "other", None: "other"}
+    empty = Store(spark, str(tmp_path / "part=odd")).snapshot()
+    base = empty.write(Append("t", pairs(*((key, value) for key in names for value in (1, 2))), partition_by="key"))
+
+    with patch.object(partitions, "write_counted", wraps=partitions.write_counted) as write:
+        after = base.write(Upsert("t", pairs(*((key, 2) for key in names)), ["value"]))
+
+    assert_same_rows(after.read("t"), base.read("t"))
+    assert set(map(tuple, after.read_named("t").select("key", "part").collect())) == set(names.items())
+    kept, *_ = write.call_args.args
+    kept.explain()
+    assert "regexp" not in capsys.readouterr().out
