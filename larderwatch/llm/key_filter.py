@@ -10,47 +10,55 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from larderwatch.llm.frames import ship_package
+from larderwatch.llm import buckets
 
 _KEYS_PER_CELL = 4
-_CELLS_PER_SLICE = 1 << 8
+_KEYS_PER_SLICE = 1 << 16
 # 128 MB. A filter with more keys than this is meant for lets more others through, and still misses none.
-_MAX_SLICES = 1 << 16
+_MAX_CELLS = 1 << 24
+_KEY = np.dtype([("key", "<i8")])
 _TWO_BITS = np.array([1 << first | 1 << second for first in range(64) for second in range(64)], np.uint64)
 
 
-def _cell(keys: np.ndarray) -> np.ndarray:
-    return (keys >> 32) & (_CELLS_PER_SLICE - 1)
-
-
 def _bits(keys: np.ndarray) -> np.ndarray:
-    return _TWO_BITS.take((keys >> 40) & 0xFFF) | _TWO_BITS.take((keys >> 52) & 0xFFF)
+    return _TWO_BITS.take(keys & 0xFFF) | _TWO_BITS.take((keys >> 12) & 0xFFF)
 
 
 @dataclass(frozen=True)
 class KeyFilter:
-    """Slices of 64-bit ``cells``. A key sets four bits of one cell."""
+    """64-bit ``cells``, one per range of keys. A key sets four bits of its cell."""
 
     cells: np.ndarray
 
     def may_have(self, keys: np.ndarray) -> np.ndarray:
         """True for every key of the table, and for a few others."""
         bits = _bits(keys)
-        return self.cells.take(keys % len(self.cells) * _CELLS_PER_SLICE + _cell(keys)) & bits == bits
+        return self.cells.take(buckets.bucket_of(keys, len(self.cells))) & bits == bits
 
 
-def key_filter(rows: DataFrame) -> KeyFilter:
-    """The filter of a stored table's ``key``, a 64-bit hash. Executors build the slices, and only those are fetched."""
-    n_slices = min(math.ceil(rows.count() / (_KEYS_PER_CELL * _CELLS_PER_SLICE)), _MAX_SLICES) or 1
+def _built(dealt: DataFrame, kind: np.dtype, n_buckets: int, n_keys: int) -> KeyFilter:
+    """Executors build a slice of the cells from each bucket, and only those are fetched."""
+    width = math.ceil(min(n_keys / _KEYS_PER_CELL, _MAX_CELLS) / n_buckets) or 1
 
     def build(group: pa.Table) -> pa.Table:
-        keys, cells = group["key"].to_numpy(), np.zeros(_CELLS_PER_SLICE, np.uint64)
-        np.bitwise_or.at(cells, _cell(keys), _bits(keys))
-        return pa.table({"slice": group["slice"][:1], "cells": [cells.tobytes()]})
-
-    ship_package(rows.sparkSession)
-    sliced = rows.select(F.pmod("key", F.lit(n_slices)).alias("slice"), "key").groupBy("slice")
-    cells = np.zeros((n_slices, _CELLS_PER_SLICE), np.uint64)
-    for number, packed in sliced.applyInArrow(build, "slice bigint, cells binary").collect():
+        keys, cells = buckets.unpacked(group["records"], kind)[0]["key"], np.zeros(width, np.uint64)
+        np.bitwise_or.at(cells, buckets.bucket_of(keys, n_buckets * width) % width, _bits(keys))
+        return pa.table({"slice": group["bucket"][:1], "cells": [cells.tobytes()]})
+
+    cells = np.zeros((n_buckets, width), np.uint64)
+    for number, packed in dealt.groupBy("bucket").applyInArrow(build, "slice bigint, cells binary").collect():
         cells[number] = np.frombuffer(packed, np.uint64)
-    return KeyFilter(cells)
+    return KeyFilter(cells.ravel())
+
+
+def key_filter(rows: DataFrame) -> KeyFilter:
+    """The filter of a stored table's ``key``, a 64-bit hash."""
+    n_keys = rows.count()
+    n_buckets = n_keys // _KEYS_PER_SLICE + 1
+    return _built(buckets.deal(rows, _KEY, n_buckets), _KEY, n_buckets, n_keys)
+
+
+def packed_key_filter(dealt: DataFrame, kind: np.dtype, n_buckets: int) -> KeyFilter:
+    """The filter of a table that was stored after :func:`buckets.deal`."""
+    (n_bytes,) = dealt.agg(F.zeroifnull(F.sum(F.length("records")))).first()
+    return _built(dealt, kind, n_buckets, n_bytes // kind.itemsize)

@@ -8,7 +8,8 @@ that occurs ``min_count`` times. Both grow with the corpus, so they are counted,
 
 A text's log probability is a sum over its word sequences: a retained context adds its backoff, and an entry adds
 what it gains over backing off. So the tree can be split. Its frequent part is broadcast, and what the rarer
-sequences add is joined in afterwards.
+sequences add is joined in afterwards. For that, a block of texts asks for each of its sequences just once, so a
+sequence that is common in the scored texts makes no hot key.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ import math
 from collections.abc import Iterator, Sequence
 from contextvars import copy_context
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pandas as pd
@@ -24,26 +26,33 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from larderwatch.execution import scratch_scope
-from larderwatch.llm import arrays
-from larderwatch.llm.frames import checkpoint, map_batches, map_texts, text_or_empty, text_portions
-from larderwatch.llm.key_filter import KeyFilter, key_filter
+from larderwatch.llm import arrays, buckets
+from larderwatch.llm.frames import checkpoint, map_batches, text_or_empty, text_portions
+from larderwatch.llm.key_filter import KeyFilter, key_filter, packed_key_filter
 from larderwatch.operators.groups import union_all
 from larderwatch.operators.joins import skew_safe_join
 
 _END, _UNKNOWN = 0, -1
-# A task sums up this many keys at a time before it hands them to Spark.
-_KEYS_PER_TALLY = 1 << 20
 # Sequences are shuffled as packed arrays, in buckets that get about this many at most.
 _KEYS_PER_BUCKET = 1 << 19
 _BUCKETS_PER_PARTITION = 4
 # More tokens than this are joined to the rare sequences in parts, and only one part's shuffle is on disk at a time.
 _TOKENS_PER_JOIN = 1 << 22
 _MAX_JOINS = 4
+# Texts ask for their rare sequences in blocks of this size.
+_BLOCK_BYTES = 1 << 23
+_WORD_TALLY = np.dtype([("key", "<i8"), ("count", "<u4")])
 _TALLY = np.dtype([("context", "<i8"), ("suffix", "<i8"), ("count", "<u4")])
+_ADDITION = np.dtype([("n_known", "u1"), ("root_score", "<f8"), ("score", "<f8")])
+_RARE = np.dtype([("key", "<i8"), *_ADDITION.descr])
+_KEY, _PLACE = np.dtype("<i8"), np.dtype("<u4")
 _SEQUENCES_TYPE = "key bigint, context bigint, suffix bigint, count bigint"
-_SCORES_TYPE = "n_tokens bigint, n_known bigint, root_score double, score double, rare_keys array<bigint>"
+_SCORES_TYPE = "n_tokens bigint, n_known bigint, root_score double, score double"
+_BLOCKS_TYPE = f"{_SCORES_TYPE}, places binary, bucket bigint, records binary, block bigint"
+_ANSWERS_TYPE = "block bigint, bucket bigint, additions binary"
 
 
 @dataclass(frozen=True)
@@ -86,6 +95,19 @@ class Depth:
     entries: pd.Index
     log_probability: np.ndarray
 
+    @cached_property
+    def _endings(self) -> np.ndarray:
+        """Which low bits a context's key may end in. That rules out most other keys sooner than the index does."""
+        endings = np.zeros(8 << len(self.contexts).bit_length(), bool)
+        endings[self.contexts.to_numpy() & (len(endings) - 1)] = True
+        return endings
+
+    def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The places of the keys that are contexts, and the numbers of those contexts."""
+        places = np.flatnonzero(self._endings.take(keys & (len(self._endings) - 1)))
+        nodes = self.contexts.get_indexer(keys[places])
+        return places[nodes >= 0], nodes[nodes >= 0]
+
 
 @dataclass(frozen=True)
 class SuffixTree:
@@ -101,38 +123,41 @@ class SuffixTree:
         keys = np.full(len(words), _UNKNOWN, np.int64)
         keys[words >= 0] = self.words.to_numpy()[words[words >= 0]]
         for depth in self.depths:
-            nodes, keys = depth.contexts.get_indexer(np.roll(keys, 1)), _longer(keys)
-            tokens = np.flatnonzero(nodes >= 0)
+            (tokens, nodes), keys = depth.find(np.roll(keys, 1)), _longer(keys)
             entries = depth.entries.get_indexer(keys[tokens])
-            result[tokens] += depth.log_backoff[nodes[tokens]]
+            result[tokens] += depth.log_backoff[nodes]
             result[tokens[entries >= 0]] = depth.log_probability[entries[entries >= 0]]
         return result
 
-    def score(self, texts: pa.Array, rare: KeyFilter) -> pa.Array:
+    def score(self, texts: pa.Array, rare: KeyFilter) -> pa.RecordBatch:
         """Score texts by their frequent sequences alone, and list those that may be among the ``rare`` ones."""
         tokens, n_tokens = _tokens(texts)
         words, by_length = self.words.get_indexer(tokens), [tokens]
         for _ in self.depths:
             by_length.append(_longer(by_length[-1]))
-        listed = np.stack([rare.may_have(keys) for keys in by_length])
-        return arrays.struct_of(
-            n_tokens=n_tokens,
-            n_known=arrays.run_sums(words >= 0, n_tokens),
-            root_score=arrays.run_sums(self.log_root[words], n_tokens),
-            score=arrays.run_sums(self.log_probabilities(words), n_tokens),
-            rare_keys=arrays.lists_of(np.stack(by_length).T[listed.T], arrays.run_sums(listed.sum(axis=0), n_tokens)),
-        )
+        listed = np.flatnonzero(np.stack([rare.may_have(keys) for keys in by_length], axis=1))
+        n_listed = np.diff(listed.searchsorted(arrays.offsets_of(n_tokens) * len(by_length)))
+        columns = {
+            "n_tokens": n_tokens,
+            "n_known": arrays.run_sums(words >= 0, n_tokens),
+            "root_score": arrays.run_sums(self.log_root[words], n_tokens),
+            "score": arrays.run_sums(self.log_probabilities(words), n_tokens),
+            "rare_keys": arrays.lists_of(np.stack(by_length, axis=1).take(listed), n_listed),
+        }
+        return pa.record_batch(columns)
 
 
 @dataclass(frozen=True)
 class LanguageModel:
     """The frequent part of a tree, and the table of its ``rare`` sequences.
 
-    That has by ``key`` what each occurrence adds to a text's ``n_known``, ``root_score`` and ``score``.
+    That has by key what each occurrence adds to a text's ``n_known``, ``root_score`` and ``score``, packed into
+    ``n_buckets``. A sequence that is both a context and an entry has a record for each.
     """
 
     tree: SuffixTree
     rare: DataFrame
+    n_buckets: int
     train_tokens: int
     settings: TreeSettings
 
@@ -168,61 +193,65 @@ def _token_portions(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
     return (_tokens(batch[0][portion])[0] for batch in batches for portion in text_portions(batch[0]))
 
 
-def _gathered(parts: Iterator[np.ndarray]) -> Iterator[np.ndarray]:
-    found, size = [], 0
-    for part in parts:
-        found.append(part)
-        size += len(part)
-        if size >= _KEYS_PER_TALLY:
-            yield np.concatenate(found)
-            found, size = [], 0
-    if size:
-        yield np.concatenate(found)
+def _runs(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The different keys, the order that sorts all of them, and where in that order each one first comes."""
+    keys, order = buckets.sorted_keys(keys)
+    firsts = np.flatnonzero(np.append(len(keys) > 0, keys[1:] != keys[:-1]))
+    return keys[firsts], order, firsts
+
+
+def _numbered(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The different keys in order, and the place of each given key among them."""
+    different, order, firsts = _runs(keys)
+    places = np.zeros(len(keys), _PLACE)
+    places[firsts[1:]] = 1
+    places[order] = np.cumsum(places, dtype=_PLACE)
+    return different, places
 
 
 def _summed(tallies: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The different keys of tallies, a tally with each of them, and the sums of their counts."""
-    keys = _key(tallies["context"], tallies["suffix"])
-    order = np.argsort(keys)
-    keys = keys[order]
-    firsts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
-    return keys[firsts], tallies.take(order[firsts]), np.add.reduceat(tallies["count"][order], firsts, dtype=np.int64)
+    keys, order, firsts = _runs(_key(tallies["context"], tallies["suffix"]))
+    return keys, tallies.take(order[firsts]), np.add.reduceat(tallies["count"][order], firsts, dtype=np.int64)
 
 
-def _count_words(texts: DataFrame) -> DataFrame:
-    """The ``count`` of each word's ``key``."""
+def _count_words(texts: DataFrame, n_buckets: int) -> DataFrame:
+    """The ``count`` of each word's ``key``. Most tallies are added up while packed, and Spark adds up the rest."""
 
-    def tallies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for tokens in _gathered(_token_portions(batches)):
-            yield from pa.table(np.unique(tokens, return_counts=True), ["key", "count"]).to_batches(1 << 16)
-
-    partial = map_batches(texts, tallies, "key bigint, count bigint")
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for tokens in buckets.gathered(_token_portions(batches)):
+            keys, counts = np.unique(tokens, return_counts=True)
+            yield buckets.by_bucket(keys, np.rec.fromarrays([keys, counts], _WORD_TALLY), n_buckets)
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for tallies in buckets.gathered(buckets.unpacked(batch["records"], _WORD_TALLY)[0] for batch in batches):
+            keys, order, firsts = _runs(tallies["key"])
+            counts = np.add.reduceat(tallies["count"][order], firsts, dtype=np.int64)
+            yield from pa.table({"key": keys, "count": counts}).to_batches(1 << 16)
+
+    dealt = map_batches(texts, deal, buckets.PACKED_TYPE).repartition("bucket").sortWithinPartitions("bucket")
+    partial = map_batches(dealt, add_up, "key bigint, count bigint")
     return checkpoint(partial.groupBy("key").agg(F.sum("count").alias("count")), "vocabulary")
 
 
-def _count_longer(texts: DataFrame, shorter: DataFrame, depth: int, n_tokens: int, min_count: int) -> DataFrame:
+def _count_longer(texts: DataFrame, shorter: DataFrame, depth: int, n_buckets: int, min_count: int) -> DataFrame:
     """Every sequence of ``depth`` words and a next one that occurs ``min_count`` times, as the ``shorter`` ones do."""
-    spark = texts.sparkSession
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    n_buckets = max(math.ceil(n_tokens / _KEYS_PER_BUCKET), _BUCKETS_PER_PARTITION * partitions)
-    known = spark.sparkContext.broadcast(key_filter(shorter))
+    known = texts.sparkSession.sparkContext.broadcast(key_filter(shorter))
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        least_keys = np.array([(bucket << 64) // n_buckets - (1 << 63) for bucket in range(n_buckets)])
-        for found in _gathered(_candidates(tokens, depth, known.value) for tokens in _token_portions(batches)):
+        for found in buckets.gathered(_candidates(tokens, depth, known.value) for tokens in _token_portions(batches)):
             keys, tallies, counts = _summed(found)
             tallies["count"] = counts
-            sizes = np.diff(keys.searchsorted(least_keys), append=len(keys))
-            packed = arrays.binaries_of(tallies.view(np.uint8), sizes[sizes > 0] * _TALLY.itemsize)
-            yield pa.record_batch({"bucket": np.flatnonzero(sizes), "tallies": packed})
+            yield buckets.by_bucket(keys, tallies, n_buckets)
 
     def add_up(bucket: pa.Table) -> pa.Table:
-        keys, tallies, counts = _summed(np.frombuffer(b"".join(bucket["tallies"].to_pylist()), _TALLY))
+        keys, tallies, counts = _summed(buckets.unpacked(bucket["records"], _TALLY)[0])
         columns = {"key": keys, "context": tallies["context"], "suffix": tallies["suffix"], "count": counts}
-        return pa.table({name: values[counts >= min_count] for name, values in columns.items()})
+        often = np.flatnonzero(counts >= min_count)
+        return pa.table({name: values[often] for name, values in columns.items()})
 
-    buckets = map_batches(texts, deal, "bucket bigint, tallies binary").groupBy("bucket")
-    longer = checkpoint(buckets.applyInArrow(add_up, _SEQUENCES_TYPE), "sequences")
+    dealt = map_batches(texts, deal, buckets.PACKED_TYPE).groupBy("bucket")
+    longer = checkpoint(dealt.applyInArrow(add_up, _SEQUENCES_TYPE), "sequences")
     known.destroy()
     return longer
 
@@ -273,10 +302,6 @@ def _additions(rows: DataFrame, gain: Column, at_root: bool = False) -> DataFram
     return rows.select("key", n_known.alias("n_known"), root_score.alias("root_score"), gain.alias("score"))
 
 
-def _added_up(additions: DataFrame, key: str) -> DataFrame:
-    return additions.groupBy(key).agg(*(F.sum(name).alias(name) for name in ("n_known", "root_score", "score")))
-
-
 def fit_language_model(docs: DataFrame, settings: TreeSettings = DEFAULT_SETTINGS) -> LanguageModel:
     """Learn from exact counts over every ``text``, with one pass for the words and one per depth.
 
@@ -284,12 +309,14 @@ def fit_language_model(docs: DataFrame, settings: TreeSettings = DEFAULT_SETTING
     the one unknown word, whose probability is 1.
     """
     texts, count = docs.select(text_or_empty().alias("text")), F.col("count")
-    vocabulary = _count_words(texts)
+    least_buckets = _BUCKETS_PER_PARTITION * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    vocabulary = _count_words(texts, least_buckets)
     n_tokens, n_distinct = vocabulary.agg(F.zeroifnull(F.sum("count")), F.count("*")).first()
     mass = n_tokens + settings.added_count * (n_distinct + 1)
     vocabulary = vocabulary.withColumn("probability", (count + settings.added_count) / mass)
     cost = settings.penalty * math.log(max(n_tokens, 2)) / 2
     is_frequent = count >= max(settings.min_count, math.ceil(n_tokens * settings.broadcast_share))
+    n_buckets = max(math.ceil(n_tokens / _KEYS_PER_BUCKET), least_buckets)
 
     shorter, depths = vocabulary.where(count >= settings.min_count), []
     rare = [_additions(vocabulary.where(~is_frequent), F.log10(1 + count / settings.added_count), at_root=True)]
@@ -297,7 +324,7 @@ def fit_language_model(docs: DataFrame, settings: TreeSettings = DEFAULT_SETTING
     lasting = copy_context()
     with scratch_scope(docs.sparkSession):
         for depth in range(1, settings.max_depth + 1):
-            longer = _count_longer(texts, shorter, depth, n_tokens, settings.min_count)
+            longer = _count_longer(texts, shorter, depth, n_buckets, settings.min_count)
             if longer.isEmpty():
                 break
             contexts, shorter = _test_and_smooth(shorter, longer, cost, settings)
@@ -306,11 +333,66 @@ def fit_language_model(docs: DataFrame, settings: TreeSettings = DEFAULT_SETTING
             depths.append(Depth(*backoffs, *_fetch_logs(entries.where(is_frequent), "probability")))
             rare.append(_additions(contexts.where(~is_frequent), F.log10("backoff")))
             rare.append(_additions(entries.where(~is_frequent), F.col("gain")))
-        rare = lasting.run(checkpoint, _added_up(union_all(rare), "key"), "rare-sequences")
+        rare = lasting.run(checkpoint, buckets.deal(union_all(rare), _RARE, n_buckets), "rare-sequences")
 
     words, log_root = _fetch_logs(vocabulary.where(is_frequent), "probability")
     tree = SuffixTree(words, np.append(log_root, math.log10(settings.added_count / mass)), depths)
-    return LanguageModel(tree, rare, n_tokens, settings)
+    return LanguageModel(tree, rare, n_buckets, n_tokens, settings)
+
+
+def _with_id(docs: DataFrame, columns: str) -> StructType:
+    return StructType([*docs.select("doc_id").schema, *StructType.fromDDL(columns)]).toNullable()
+
+
+def _score_blocks(docs: DataFrame, model: LanguageModel) -> DataFrame:
+    """Two kinds of rows for each ``block`` of texts.
+
+    Those with a ``bucket`` hold the different keys that the block asks for, in order. Each of the others is a text,
+    scored by the frequent part of the tree, with the ``places`` of its own rare sequences among those keys.
+    """
+    n_buckets, broadcast = model.n_buckets, docs.sparkSession.sparkContext.broadcast
+    tree, rare = broadcast(model.tree), broadcast(packed_key_filter(model.rare, _RARE, n_buckets))
+
+    def score_block(block: pa.RecordBatch) -> pa.Table:
+        row_numbers, ids, texts = block.columns
+        scores = pa.concat_batches([tree.value.score(texts[portion], rare.value) for portion in text_portions(texts)])
+        keys, places = _numbered(scores["rare_keys"].flatten().to_numpy())
+        places = buckets.packed(places, scores["rare_keys"].value_lengths().to_numpy())
+        scores = scores.drop_columns("rare_keys").add_column(0, "doc_id", ids).append_column("places", places)
+        kinds = [pa.table(scores), pa.table(buckets.by_bucket(keys, keys, n_buckets))]
+        rows = pa.concat_tables(kinds, promote_options="default")
+        return rows.append_column("block", pa.repeat(row_numbers[0], len(rows)))
+
+    def score_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block in text_portions(batch["text"], _BLOCK_BYTES):
+                yield from score_block(batch[block]).to_batches()
+
+    numbered = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", text_or_empty().alias("text"))
+    return map_batches(numbered, score_batches, _with_id(docs, _BLOCKS_TYPE))
+
+
+def _answer(requests: pa.Table, rare: pa.Table) -> pa.Table:
+    """What each of the keys that are asked of a bucket adds, which is nothing if it isn't there."""
+    asked, lengths = buckets.unpacked(requests["records"], _KEY)
+    answers = np.zeros(len(asked), _ADDITION)
+    if len(rare) and len(requests):
+        records, _ = buckets.unpacked(rare["records"], _RARE)
+        keys, order, firsts = _runs(records["key"])
+        additions = np.zeros(len(keys) + 1, _ADDITION)
+        for name in _ADDITION.names:
+            additions[name][:-1] = np.add.reduceat(records[name][order], firsts)
+        answers = additions.take(pd.Index(keys).get_indexer(asked))
+    return requests.select(["block", "bucket"]).append_column("additions", buckets.packed(answers, lengths))
+
+
+def _add_answers(texts: pa.Table, answers: pa.Table) -> pa.Table:
+    """A block's texts with their whole scores."""
+    places, lengths = buckets.unpacked(texts["places"], _PLACE)
+    added = buckets.unpacked(answers.sort_by("bucket")["additions"], _ADDITION)[0].take(places)
+    sums = {name: texts[name].to_numpy() for name in _ADDITION.names}
+    sums = {name: own + arrays.run_sums(added[name].astype(own.dtype), lengths) for name, own in sums.items()}
+    return pa.table({"doc_id": texts["doc_id"], "n_tokens": texts["n_tokens"], **sums})
 
 
 def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -320,23 +402,19 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     under the root alone (``root_score``) and under the whole tree (``score``), and its ``perplexity`` per token.
     A null or empty text is scored as its end mark.
     """
-    tree, rare = map(docs.sparkSession.sparkContext.broadcast, (model.tree, key_filter(model.rare)))
-    scored = map_texts(lambda texts: tree.value.score(texts, rare.value), _SCORES_TYPE)
-    scores = docs.select("doc_id", scored.alias("scores"))
-    scores = checkpoint(scores.select(F.monotonically_increasing_id().alias("row"), "doc_id", "scores.*"), "scores")
-
-    (n_tokens,) = scores.agg(F.zeroifnull(F.sum("n_tokens"))).first()
+    blocks = checkpoint(_score_blocks(docs, model), "scores")
+    (n_tokens,) = blocks.agg(F.zeroifnull(F.sum("n_tokens"))).first()
     n_parts, parts = min(n_tokens // _TOKENS_PER_JOIN + 1, _MAX_JOINS), []
-    uses = scores.select("row", F.explode("rare_keys").alias("key"))
+    # Where far more is scored than was learned from, several copies of each bucket share its requests.
+    n_copies = n_tokens // (n_parts * model.n_buckets * _KEYS_PER_BUCKET) + 1
+    rare = model.rare.withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(n_copies - 1)))).groupBy("bucket", "copy")
+    copy = F.pmod(F.hash("block"), F.lit(n_copies)).alias("copy")
+
     for part in range(n_parts):
-        in_part = F.pmod("key", F.lit(n_parts)) == part
-        found = skew_safe_join(uses.where(in_part), model.rare.where(in_part), on=["key"])
-        parts.append(checkpoint(_added_up(found, "row"), "rare-scores"))
-    added = _added_up(union_all(parts), "row").select("row", F.struct("n_known", "root_score", "score").alias("added"))
-
-    scores = scores.drop("rare_keys").join(added, "row", "left")
-    return scores.select(
-        "doc_id",
-        "n_tokens",
-        *((F.col(name) + F.zeroifnull(f"added.{name}")).alias(name) for name in ("n_known", "root_score", "score")),
-    ).withColumn("perplexity", F.pow(10.0, -F.col("score") / F.col("n_tokens")))
+        in_part = blocks.where(F.pmod(F.xxhash64("block"), F.lit(n_parts)) == part)
+        requests = in_part.where(F.isnotnull("bucket")).select("bucket", copy, "block", "records")
+        answers = requests.groupBy("bucket", "copy").cogroup(rare).applyInArrow(_answer, _ANSWERS_TYPE)
+        texts = in_part.where(F.isnull("bucket")).drop("bucket", "records")
+        answered = texts.groupBy("block").cogroup(answers.groupBy("block"))
+        parts.append(checkpoint(answered.applyInArrow(_add_answers, _with_id(docs, _SCORES_TYPE)), "whole-scores"))
+    return union_all(parts).withColumn("perplexity", F.pow(10.0, -F.col("score") / F.col("n_tokens")))

@@ -13,9 +13,10 @@ import pytest
 
 from larderwatch.llm import queries, suffix_tree_model
 from larderwatch.llm.suffix_tree_model import TreeSettings, fit_language_model, score_texts
-from tests.llm.corpora import documents, read_rows
+from tests.llm.corpora import documents, frame, read_rows
 from tests.llm.statements import run_statement
 from tests.support.compare import assert_same_rows, pick
+from tests.support.sessions import as_if_large, shuffled_rows
 
 
 def phrases(seed, count=60):
@@ -140,3 +141,25 @@ def test_scores_are_those_of_the_whole_tree_whatever_part_is_broadcast(spark, mo
 
     scores = score_texts(documents(spark, texts), model).orderBy("doc_id").collect()
     assert [row.score for row in scores] == pytest.approx(scores_by_hand(training, texts), rel=1e-9)
+
+
+def test_scoring_shuffles_far_fewer_rows_than_there_are_rare_words(spark, model):
+    docs = documents(spark, ["once twice " * 5_000] * 8)
+
+    with as_if_large(spark), shuffled_rows(spark) as by_stage:
+        scores = score_texts(docs, model).collect()
+
+    assert [row.n_known for row in scores] == [10_001] * 8
+    assert 0 < sum(by_stage) < 1_000
+
+
+def test_each_row_keeps_its_own_score_across_blocks_and_copies_of_buckets(spark, monkeypatch, model):
+    monkeypatch.setattr(suffix_tree_model, "_BLOCK_BYTES", 200)
+    monkeypatch.setattr(suffix_tree_model, "_KEYS_PER_BUCKET", 4)
+    ids, texts = [None, 7, 7] * 5, [None, "", *(f"{phrases(no, 9)} new {'twice ' * no}" for no in range(13))]
+    docs = frame(spark, "documents", ({"doc_id": doc_id, "text": text} for doc_id, text in zip(ids, texts)))
+    by_hand = scores_by_hand([*map(phrases, range(60)), "once twice twice"], [text or "" for text in texts])
+
+    scores = score_texts(docs, model).select("doc_id", "score")
+
+    assert_same_rows(scores, [{"doc_id": doc_id, "score": score} for doc_id, score in zip(ids, by_hand)])

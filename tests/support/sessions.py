@@ -1,5 +1,6 @@
 """Changing the shared session's behaviour for a while."""
 
+import uuid
 from contextlib import contextmanager
 from threading import Event, Thread
 from unittest.mock import patch
@@ -29,6 +30,21 @@ def as_if_large(spark):
         yield
 
 
+@contextmanager
+def shuffled_rows(spark):
+    """Gives a list that, after the block, has how many rows each of its stages wrote to a shuffle."""
+    context, tag, by_stage = spark.sparkContext._jsc.sc(), uuid.uuid4().hex, []
+    context.addJobTag(tag)
+    try:
+        yield by_stage
+    finally:
+        context.removeJobTag(tag)
+    context.listenerBus().waitUntilEmpty()
+    jobs = map(spark.sparkContext.statusTracker().getJobInfo, context.statusTracker().getJobIdsForTag(tag))
+    stages = {stage for job in jobs for stage in job.stageIds}
+    by_stage.extend(context.statusStore().lastStageAttempt(stage).shuffleWriteRecords() for stage in stages)
+
+
 @contextmanager
 def losing_shuffle_output(spark):
     """Again and again, Spark finds all shuffle output gone, as after the loss of an executor."""
