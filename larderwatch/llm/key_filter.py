@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -11,12 +11,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from larderwatch.llm import buckets
+from larderwatch.llm.frames import map_batches
 
 _KEYS_PER_CELL = 4
 _KEYS_PER_SLICE = 1 << 16
 # 128 MB. A filter with more keys than this is meant for lets more others through, and still misses none.
 _MAX_CELLS = 1 << 24
 _KEY = np.dtype([("key", "<i8")])
+_SLICES_TYPE = "first bigint, cells binary"
 _TWO_BITS = np.array([1 << first | 1 << second for first in range(64) for second in range(64)], np.uint64)
 
 
@@ -36,29 +38,46 @@ class KeyFilter:
         return self.cells.take(buckets.bucket_of(keys, len(self.cells))) & bits == bits
 
 
-def _built(dealt: DataFrame, kind: np.dtype, n_buckets: int, n_keys: int) -> KeyFilter:
-    """Executors build a slice of the cells from each bucket, and only those are fetched."""
-    width = math.ceil(min(n_keys / _KEYS_PER_CELL, _MAX_CELLS) / n_buckets) or 1
+def _n_cells(n_keys: int) -> int:
+    return min(n_keys // _KEYS_PER_CELL + 1, _MAX_CELLS)
 
-    def build(group: pa.Table) -> pa.Table:
-        keys, cells = buckets.unpacked(group["records"], kind)[0]["key"], np.zeros(width, np.uint64)
-        np.bitwise_or.at(cells, buckets.bucket_of(keys, n_buckets * width) % width, _bits(keys))
-        return pa.table({"slice": group["bucket"][:1], "cells": [cells.tobytes()]})
 
-    cells = np.zeros((n_buckets, width), np.uint64)
-    for number, packed in dealt.groupBy("bucket").applyInArrow(build, "slice bigint, cells binary").collect():
-        cells[number] = np.frombuffer(packed, np.uint64)
-    return KeyFilter(cells.ravel())
+def _slice(records: pa.Array | pa.ChunkedArray, kind: np.dtype, n_cells: int) -> pa.RecordBatch:
+    """The ``cells`` from the ``first`` to the last that the keys of packed records set bits in."""
+    keys = buckets.unpacked(records, kind)[0]["key"]
+    places = buckets.bucket_of(keys, n_cells)
+    first, cells = places.min(), np.zeros(np.ptp(places) + 1, np.uint64)
+    np.bitwise_or.at(cells, places - first, _bits(keys))
+    return pa.record_batch({"first": [first], "cells": [cells.tobytes()]})
+
+
+def _fetched(slices: DataFrame, n_cells: int) -> KeyFilter:
+    """Executors build a slice of the cells from each range of keys, and only those are fetched."""
+    cells = np.zeros(n_cells, np.uint64)
+    for first, packed in slices.collect():
+        bits = np.frombuffer(packed, np.uint64)
+        cells[first : first + len(bits)] |= bits
+    return KeyFilter(cells)
 
 
 def key_filter(rows: DataFrame) -> KeyFilter:
     """The filter of a stored table's ``key``, a 64-bit hash."""
     n_keys = rows.count()
-    n_buckets = n_keys // _KEYS_PER_SLICE + 1
-    return _built(buckets.deal(rows, _KEY, n_buckets), _KEY, n_buckets, n_keys)
+    n_cells = _n_cells(n_keys)
+
+    def build(bucket: pa.Table) -> pa.Table:
+        return pa.table(_slice(bucket["records"], _KEY, n_cells))
+
+    dealt = buckets.deal(rows, _KEY, n_keys // _KEYS_PER_SLICE + 1).groupBy("bucket")
+    return _fetched(dealt.applyInArrow(build, _SLICES_TYPE), n_cells)
+
+
+def packed_key_filter(ranges: DataFrame, kind: np.dtype) -> KeyFilter:
+    """The filter of a stored table whose rows each have the packed ``records`` of their own range of keys."""
+    (n_bytes,) = ranges.agg(F.zeroifnull(F.sum(F.length("records")))).first()
+    n_cells = _n_cells(n_bytes // kind.itemsize)
 
+    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (_slice(batch[0][row : row + 1], kind, n_cells) for batch in batches for row in range(len(batch)))
 
-def packed_key_filter(dealt: DataFrame, kind: np.dtype, n_buckets: int) -> KeyFilter:
-    """The filter of a table that was stored after :func:`buckets.deal`."""
-    (n_bytes,) = dealt.agg(F.zeroifnull(F.sum(F.length("records")))).first()
-    return _built(dealt, kind, n_buckets, n_bytes // kind.itemsize)
+    return _fetched(map_batches(ranges.select("records"), build, _SLICES_TYPE), n_cells)

@@ -24,6 +24,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -39,9 +40,13 @@ _END, _UNKNOWN = 0, -1
 # Sequences are shuffled as packed arrays, in buckets that get about this many at most.
 _KEYS_PER_BUCKET = 1 << 19
 _BUCKETS_PER_PARTITION = 4
-# More tokens than this are joined to the rare sequences in parts, and only one part's shuffle is on disk at a time.
+# A bucket of rare sequences is stored in rows of this many at most.
+_RECORDS_PER_ROW = 1 << 12
+# More tokens than this are scored in parts, and only one part's requests and shuffles are on disk at a time.
 _TOKENS_PER_JOIN = 1 << 22
 _MAX_JOINS = 4
+# About what a word and its space take. It only serves to choose the number of parts.
+_BYTES_PER_TOKEN = 7
 # Texts ask for their rare sequences in blocks of this size.
 _BLOCK_BYTES = 1 << 23
 _WORD_TALLY = np.dtype([("key", "<i8"), ("count", "<u4")])
@@ -152,7 +157,7 @@ class LanguageModel:
     """The frequent part of a tree, and the table of its ``rare`` sequences.
 
     That has by key what each occurrence adds to a text's ``n_known``, ``root_score`` and ``score``, packed into
-    ``n_buckets``. A sequence that is both a context and an entry has a record for each.
+    ``n_buckets``. Each key has one record, and each row has its own range of keys within a ``bucket``.
     """
 
     tree: SuffixTree
@@ -302,6 +307,16 @@ def _additions(rows: DataFrame, gain: Column, at_root: bool = False) -> DataFram
     return rows.select("key", n_known.alias("n_known"), root_score.alias("root_score"), gain.alias("score"))
 
 
+def _merged(bucket: pa.Table) -> pa.Table:
+    """The pieces that tasks have dealt to a bucket as few rows, with a context's and an entry's additions summed."""
+    pieces, _ = buckets.unpacked(bucket["records"], _RARE)
+    keys, order, firsts = _runs(pieces["key"])
+    sums = [np.add.reduceat(pieces[name][order], firsts) for name in _ADDITION.names]
+    lengths = np.diff(np.arange(0, len(keys), _RECORDS_PER_ROW), append=len(keys))
+    rows = buckets.packed(np.rec.fromarrays([keys, *sums], _RARE), lengths)
+    return pa.table({"bucket": pa.repeat(bucket["bucket"][0], len(rows)), "records": rows})
+
+
 def fit_language_model(docs: DataFrame, settings: TreeSettings = DEFAULT_SETTINGS) -> LanguageModel:
     """Learn from exact counts over every ``text``, with one pass for the words and one per depth.
 
@@ -333,7 +348,8 @@ def fit_language_model(docs: DataFrame, settings: TreeSettings = DEFAULT_SETTING
             depths.append(Depth(*backoffs, *_fetch_logs(entries.where(is_frequent), "probability")))
             rare.append(_additions(contexts.where(~is_frequent), F.log10("backoff")))
             rare.append(_additions(entries.where(~is_frequent), F.col("gain")))
-        rare = lasting.run(checkpoint, buckets.deal(union_all(rare), _RARE, n_buckets), "rare-sequences")
+        dealt = buckets.deal(union_all(rare), _RARE, n_buckets).groupBy("bucket")
+        rare = lasting.run(checkpoint, dealt.applyInArrow(_merged, buckets.PACKED_TYPE), "rare-sequences")
 
     words, log_root = _fetch_logs(vocabulary.where(is_frequent), "probability")
     tree = SuffixTree(words, np.append(log_root, math.log10(settings.added_count / mass)), depths)
@@ -344,14 +360,12 @@ def _with_id(docs: DataFrame, columns: str) -> StructType:
     return StructType([*docs.select("doc_id").schema, *StructType.fromDDL(columns)]).toNullable()
 
 
-def _score_blocks(docs: DataFrame, model: LanguageModel) -> DataFrame:
+def _score_blocks(docs: DataFrame, tree: Broadcast, rare: Broadcast, n_buckets: int) -> DataFrame:
     """Two kinds of rows for each ``block`` of texts.
 
     Those with a ``bucket`` hold the different keys that the block asks for, in order. Each of the others is a text,
     scored by the frequent part of the tree, with the ``places`` of its own rare sequences among those keys.
     """
-    n_buckets, broadcast = model.n_buckets, docs.sparkSession.sparkContext.broadcast
-    tree, rare = broadcast(model.tree), broadcast(packed_key_filter(model.rare, _RARE, n_buckets))
 
     def score_block(block: pa.RecordBatch) -> pa.Table:
         row_numbers, ids, texts = block.columns
@@ -368,7 +382,7 @@ def _score_blocks(docs: DataFrame, model: LanguageModel) -> DataFrame:
             for block in text_portions(batch["text"], _BLOCK_BYTES):
                 yield from score_block(batch[block]).to_batches()
 
-    numbered = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", text_or_empty().alias("text"))
+    numbered = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text")
     return map_batches(numbered, score_batches, _with_id(docs, _BLOCKS_TYPE))
 
 
@@ -378,11 +392,10 @@ def _answer(requests: pa.Table, rare: pa.Table) -> pa.Table:
     answers = np.zeros(len(asked), _ADDITION)
     if len(rare) and len(requests):
         records, _ = buckets.unpacked(rare["records"], _RARE)
-        keys, order, firsts = _runs(records["key"])
-        additions = np.zeros(len(keys) + 1, _ADDITION)
+        additions = np.zeros(len(records) + 1, _ADDITION)
         for name in _ADDITION.names:
-            additions[name][:-1] = np.add.reduceat(records[name][order], firsts)
-        answers = additions.take(pd.Index(keys).get_indexer(asked))
+            additions[name][:-1] = records[name]
+        answers = additions.take(pd.Index(records["key"]).get_indexer(asked))
     return requests.select(["block", "bucket"]).append_column("additions", buckets.packed(answers, lengths))
 
 
@@ -395,26 +408,39 @@ def _add_answers(texts: pa.Table, answers: pa.Table) -> pa.Table:
     return pa.table({"doc_id": texts["doc_id"], "n_tokens": texts["n_tokens"], **sums})
 
 
+def _whole_scores(blocks: DataFrame, model: LanguageModel) -> DataFrame:
+    """The texts of stored blocks, with what their rare sequences add."""
+    (n_tokens,) = blocks.agg(F.zeroifnull(F.sum("n_tokens"))).first()
+    # Where far more is scored than was learned from, several copies of each bucket share its requests.
+    n_copies = n_tokens // (model.n_buckets * _KEYS_PER_BUCKET) + 1
+    rare = model.rare.withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(n_copies - 1)))).groupBy("bucket", "copy")
+    copy = F.pmod(F.hash("block"), F.lit(n_copies)).alias("copy")
+
+    requests = blocks.where(F.isnotnull("bucket")).select("bucket", copy, "block", "records")
+    answers = requests.groupBy("bucket", "copy").cogroup(rare).applyInArrow(_answer, _ANSWERS_TYPE)
+    texts = blocks.where(F.isnull("bucket")).drop("bucket", "records")
+    answered = texts.groupBy("block").cogroup(answers.groupBy("block"))
+    return answered.applyInArrow(_add_answers, _with_id(blocks, _SCORES_TYPE))
+
+
 def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """One row per row of ``docs``, whether or not its ``doc_id`` is null or repeated. Other columns are left behind.
 
     The columns are ``doc_id``, ``n_tokens``, ``n_known`` (tokens seen in training), the text's log10 probability
     under the root alone (``root_score``) and under the whole tree (``score``), and its ``perplexity`` per token.
-    A null or empty text is scored as its end mark.
+    A null or empty text is scored as its end mark. As in fitting, ``docs`` is read several times and has to give the
+    same rows each time.
     """
-    blocks = checkpoint(_score_blocks(docs, model), "scores")
-    (n_tokens,) = blocks.agg(F.zeroifnull(F.sum("n_tokens"))).first()
-    n_parts, parts = min(n_tokens // _TOKENS_PER_JOIN + 1, _MAX_JOINS), []
-    # Where far more is scored than was learned from, several copies of each bucket share its requests.
-    n_copies = n_tokens // (n_parts * model.n_buckets * _KEYS_PER_BUCKET) + 1
-    rare = model.rare.withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(n_copies - 1)))).groupBy("bucket", "copy")
-    copy = F.pmod(F.hash("block"), F.lit(n_copies)).alias("copy")
+    spark, docs = docs.sparkSession, docs.select("doc_id", text_or_empty().alias("text"))
+    tree, rare = map(spark.sparkContext.broadcast, (model.tree, packed_key_filter(model.rare, _RARE)))
+    n_texts, n_bytes = docs.agg(F.count("*"), F.zeroifnull(F.sum(F.octet_length("text")))).first()
+    n_parts = min((n_texts + n_bytes // _BYTES_PER_TOKEN) // _TOKENS_PER_JOIN + 1, _MAX_JOINS)
 
+    # Blocks take about as much space as their texts, so only a part's whole scores outlast it.
+    lasting, parts = copy_context(), []
     for part in range(n_parts):
-        in_part = blocks.where(F.pmod(F.xxhash64("block"), F.lit(n_parts)) == part)
-        requests = in_part.where(F.isnotnull("bucket")).select("bucket", copy, "block", "records")
-        answers = requests.groupBy("bucket", "copy").cogroup(rare).applyInArrow(_answer, _ANSWERS_TYPE)
-        texts = in_part.where(F.isnull("bucket")).drop("bucket", "records")
-        answered = texts.groupBy("block").cogroup(answers.groupBy("block"))
-        parts.append(checkpoint(answered.applyInArrow(_add_answers, _with_id(docs, _SCORES_TYPE)), "whole-scores"))
+        with scratch_scope(spark):
+            in_part = docs.where(F.pmod(F.xxhash64("text"), F.lit(n_parts)) == part)
+            blocks = checkpoint(_score_blocks(in_part, tree, rare, model.n_buckets), "scores")
+            parts.append(lasting.run(checkpoint, _whole_scores(blocks, model), "whole-scores"))
     return union_all(parts).withColumn("perplexity", F.pow(10.0, -F.col("score") / F.col("n_tokens")))

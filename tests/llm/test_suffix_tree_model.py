@@ -6,17 +6,20 @@ import zlib
 from collections import Counter, defaultdict
 from functools import cache
 from itertools import product
+from pathlib import Path
+from urllib.parse import urlparse
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
 from larderwatch.llm import queries, suffix_tree_model
+from larderwatch.llm.frames import checkpoint
 from larderwatch.llm.suffix_tree_model import TreeSettings, fit_language_model, score_texts
 from tests.llm.corpora import documents, frame, read_rows
 from tests.llm.statements import run_statement
 from tests.support.compare import assert_same_rows, pick
-from tests.support.sessions import as_if_large, shuffled_rows
+from tests.support.sessions import as_if_large, settings, shuffled_rows
 
 
 def phrases(seed, count=60):
@@ -25,6 +28,11 @@ def phrases(seed, count=60):
     return " ".join(random.Random(seed).choices(choices, k=count))
 
 
+def texts_of_new_words(count, length):
+    """Texts in which no word comes twice."""
+    return [" ".join(f"w{no}x{place}" for place in range(length)) for no in range(count)]
+
+
 def scores_by_hand(training, texts):
     """The default model, token by token."""
 
@@ -163,3 +171,44 @@ def test_each_row_keeps_its_own_score_across_blocks_and_copies_of_buckets(spark,
     scores = score_texts(docs, model).select("doc_id", "score")
 
     assert_same_rows(scores, [{"doc_id": doc_id, "score": score} for doc_id, score in zip(ids, by_hand)])
+
+
+def test_the_rare_sequences_take_no_more_rows_for_coming_from_many_tasks(spark):
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        model = fit_language_model(documents(spark, texts_of_new_words(20, 100)), TreeSettings(max_depth=1))
+
+    assert model.rare.count() == model.n_buckets
+
+
+def test_no_sequence_is_lost_from_a_bucket_of_several_rows(spark):
+    docs = documents(spark, texts_of_new_words(20, 1_000))
+    with settings(spark, {"spark.sql.shuffle.partitions": "1"}):
+        model = fit_language_model(docs, TreeSettings(max_depth=1))
+
+    scores = score_texts(docs, model).collect()
+
+    assert model.rare.count() == 2 * model.n_buckets
+    assert [row.n_known for row in scores] == [1_001] * 20
+
+
+def test_scoring_in_parts_stores_the_requests_of_one_part_at_a_time(spark, monkeypatch):
+    docs = documents(spark, texts_of_new_words(200, 500))
+    model = fit_language_model(docs, TreeSettings(max_depth=1))
+
+    def scores_and_most_bytes(tokens_per_join):
+        written, sizes = [], []
+
+        def watched(rows, purpose):
+            stored = checkpoint(rows, purpose)
+            written.extend(Path(urlparse(location).path) for location in stored.inputFiles())
+            sizes.append(sum(path.stat().st_size for path in written if path.exists()))
+            return stored
+
+        monkeypatch.setattr(suffix_tree_model, "checkpoint", watched)
+        monkeypatch.setattr(suffix_tree_model, "_TOKENS_PER_JOIN", tokens_per_join)
+        return sorted(score_texts(docs, model).collect()), max(sizes)
+
+    (at_once, all_bytes), (in_parts, part_bytes) = map(scores_and_most_bytes, (10**9, 1_000))
+
+    assert in_parts == at_once and len(in_parts) == 200
+    assert part_bytes < all_bytes / 2
